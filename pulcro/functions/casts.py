@@ -56,11 +56,19 @@ def number_text(number: ColumnOrName) -> Column:
     return (
         F.when(number.isNull() | F.isnan(number), None)
         .when((F.abs(number) < 1e15) & (number == F.rint(number)), number.cast("bigint").cast("string"))
+        .when((F.abs(number) < 2.0**63) & (number == F.rint(number)), _shortest_integer(number).cast("string"))
         .when(usual.rlike(r"\A-?[0-9.]{1,16}\z"), usual)
         .otherwise(F.concat(F.when(number < 0, "-").otherwise(""), size))
     )
 
 
+def _shortest_integer(number: Column) -> Column:
+    """In this range Java prints digits that are already rounded, and rounding them again can be off by one."""
+    exact = number.cast("bigint").cast("decimal(20, 0)")
+    attempts = (F.bround(exact, -zeros) for zeros in (4, 3, 2, 1))
+    return F.coalesce(*(F.when(attempt.cast("double") == number, attempt) for attempt in attempts), exact)
+
+
 def _without_exponent(scientific: Column) -> Column:
     digits = F.regexp_replace(scientific, r"\.|e.*", "")
     point = F.substring_index(scientific, "e", -1).cast("int") + 1

@@ -61,7 +61,7 @@ def with_neighbour(
         passed = Window.partitionBy(*partition).orderBy(direction(position)).rowsBetween(Window.unboundedPreceding, -1)
         return F.last(candidate, ignorenulls=True).over(passed)
 
-    edges = sliced.where(value.isNotNull()).groupBy(*group, SLICE).agg(at_edge(value, PLACE).alias("_edge"))
+    edges = sliced.groupBy(*group, SLICE).agg(at_edge(value, F.when(value.isNotNull(), F.col(PLACE))).alias("_edge"))
     carried = edges.select(*group, SLICE, nearest(F.col("_edge"), group, SLICE).alias("_carried"))
     local = sliced.withColumn(name, nearest(value, [*group, SLICE], PLACE))
     return _carry_over(local, carried.where("_carried IS NOT NULL"), group, name, F.coalesce(name, "_carried"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pulcro.session import spread
+from pulcro.storage import literal_glob
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,7 +15,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a table."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(literal_glob(table_path(data_dir, name)))
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

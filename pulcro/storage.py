@@ -33,6 +33,11 @@ def confined(path: str) -> str:
     return posixpath.normpath("/" + plain).lstrip("/")
 
 
+def literal_glob(path: str) -> str:
+    """``path`` in a form that Spark's readers do not take for a pattern."""
+    return re.sub(r"([*?\[\]{},\\])", r"\\\1", path)
+
+
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path within it. Nothing is percent-decoded."""
     uri = _URI.fullmatch(path)

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from pulcro.sinks.journal import Journal
+from pulcro.storage import literal_glob
 
 # State grows with the number of keys, so it lives on disk, and a checkpoint uploads only its changes.
 _STATE_DEFAULTS = {
@@ -24,13 +24,13 @@ _TABLE = "rows"
 
 def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet folder, or a single file, as a stream with a declared schema."""
-    return _reader(spark, schema, files_per_batch).parquet(_literal_glob(path))
+    return _reader(spark, schema, files_per_batch).parquet(_as_glob(path))
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The files that land in ``folder``, as a stream of ``file_path``, ``location`` and ``size_bytes``."""
     schema = "path string, modificationTime timestamp, length long, content binary"
-    files = _reader(spark, schema, files_per_batch).format("binaryFile").load(_literal_glob(folder))
+    files = _reader(spark, schema, files_per_batch).format("binaryFile").load(_as_glob(folder))
     return files.selectExpr("path AS file_path", "path AS location", "length AS size_bytes")
 
 
@@ -75,7 +75,7 @@ def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> Da
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def _literal_glob(path: str) -> str:
+def _as_glob(path: str) -> str:
     """A glob that matches only ``path``. A stream accepts a single file only in this form."""
-    folder, slash, name = re.sub(r"([*?\[\]{},\\])", r"\\\1", str(path).rstrip("/")).rpartition("/")
+    folder, slash, name = literal_glob(str(path).rstrip("/")).rpartition("/")
     return f"{folder}{slash}{{{name}}}"
