@@ -12,7 +12,7 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulcro.functions.columns import character_ranges, let
+from pulcro.functions.columns import character_ranges
 
 # Hangul syllables decompose by arithmetic into a lead, a vowel and an optional tail.
 _SYLLABLES = range(0xAC00, 0xD7A4)
@@ -23,16 +23,25 @@ _OTHER_CODE_POINTS = (range(0x80, _SYLLABLES.start), range(0xF900, 0x30000), ran
 
 
 def unaccented(text: str) -> str:
-    """Python's version of :func:`drop_accents`, from which the tables are built."""
+    """The bare form of ``text``, from which the tables are built."""
     return "".join(c for c in unicodedata.normalize("NFD", text) if unicodedata.category(c) != "Mn")
 
 
 def drop_accents(text: Column) -> Column:
-    """Decompose ``text`` and drop its non-spacing marks: ``ñ`` gives ``n``, ``ß`` and ``ø`` stay."""
+    """Replace each character by its bare form: ``ñ`` gives ``n``, marks vanish, ``ß`` and ``ø`` stay.
+
+    Characters whose bare form is several characters are left to :func:`split_compounds`.
+    """
     swapped = {old: new for old, new in _changes().items() if len(new) == 1}
     dropped = [old for old, new in _changes().items() if not new]
-    one_to_one = F.translate(text, "".join([*swapped, *dropped]), "".join(swapped.values()))
-    return let(one_to_one, _split_compounds)
+    return F.translate(text, "".join([*swapped, *dropped]), "".join(swapped.values()))
+
+
+def split_compounds(text: Column) -> Column:
+    """Decompose the characters that become several, which only Hangul and a few other scripts have."""
+    without_compounds, expand = _compound_rules()
+    expanded = F.array_join(F.call_function("transform", F.split(text, ""), F.expr(expand)), "")
+    return F.when(text.rlike(without_compounds), text).otherwise(expanded)
 
 
 @cache
@@ -45,13 +54,6 @@ def _changes() -> dict[str, str]:
     return {c: plain for c in candidates if (plain := unaccented(c)) != c}
 
 
-def _split_compounds(text: Column) -> Column:
-    """Expand the characters that become several, which only Hangul and a few other scripts have."""
-    without_compounds, expand = _compound_rules()
-    expanded = F.array_join(F.call_function("transform", F.split(text, ""), F.expr(expand)), "")
-    return F.when(text.rlike(without_compounds), text).otherwise(expanded)
-
-
 @cache
 def _compound_rules() -> tuple[str, str]:
     compounds = {old: new for old, new in _changes().items() if len(new) > 1}
@@ -59,12 +61,12 @@ def _compound_rules() -> tuple[str, str]:
     leads, vowels, tails = ("".join(map(chr, points)) for points in (_LEADS, _VOWELS, _TAILS))
     index = f"(ascii(letter) - {_SYLLABLES.start})"
     endings = len(tails) + 1
-    listed = " ".join(f"WHEN letter = '{old}' THEN '{new}'" for old, new in compounds.items())
+    listed, bare_forms = "".join(compounds), ",".join(compounds.values())
     expand = f"""letter -> CASE
         WHEN {index} >= 0 AND {index} < {len(_SYLLABLES)} THEN concat(
             substr('{leads}', 1 + {index} div {endings * len(vowels)}, 1),
             substr('{vowels}', 1 + {index} div {endings} % {len(vowels)}, 1),
             trim(substr(' {tails}', 1 + {index} % {endings}, 1)))
-        {listed}
+        WHEN contains('{listed}', letter) THEN split_part('{bare_forms}', ',', instr('{listed}', letter))
         ELSE letter END"""
     return rf"\A[^{blocks}]*+\z", expand

@@ -48,7 +48,9 @@ def restrict_charset(text: ColumnOrName, charset: str) -> Column:
     decoder = codecs.getincrementaldecoder(codec)
     if all(len(decoder("replace").decode(bytes([byte]))) == 1 for byte in range(256)):
         repertoire = bytes(range(256)).decode(codec, "ignore")
-        return F.regexp_replace(text, f"[^{character_ranges(repertoire)}]", "")
+        # Java tries the ranges of a class one by one, so ASCII is settled first.
+        usual = character_ranges(filter(str.isascii, repertoire))
+        return F.regexp_replace(text, f"[[^{usual}]&&[^{character_ranges(repertoire)}]]", "")
 
     @F.arrow_udf("string")
     def narrowed(texts: pa.Array) -> pa.Array:

@@ -34,9 +34,9 @@ def parse_mixed(text: ColumnOrName, day_first: Column | bool = False) -> Column:
 
 
 def date_layout(text: ColumnOrName) -> Column:
-    """The layout of a readable date, else null: its ``punctuation`` and whether it is ``day_first``."""
+    """The layout of a readable date, else null: the ``shape`` of its parts and whether it is ``day_first``."""
     text = as_column(text)
-    layout = F.struct(_punctuation(text).alias("punctuation"), text.rlike(rf"\A{_OVER_TWELVE}/").alias("day_first"))
+    layout = F.struct(_shape(text).alias("shape"), text.rlike(rf"\A{_OVER_TWELVE}/").alias("day_first"))
     return F.when(parse_mixed(text).isNotNull(), layout)
 
 
@@ -45,7 +45,7 @@ def parse_in_layout(text: ColumnOrName, layout: ColumnOrName) -> Column:
     text, layout = as_column(text), as_column(layout)
     is_open, day_first = layout.isNull(), layout["day_first"]
     return F.when(
-        is_open | (_punctuation(text) == layout["punctuation"]),
+        is_open | (_shape(text) == layout["shape"]),
         _parse(text, allow_month_first=is_open | ~day_first, allow_day_first=is_open | day_first),
     )
 
@@ -72,8 +72,9 @@ def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.when(end >= start, seconds / 3600)
 
 
-def _punctuation(text: Column) -> Column:
-    return F.translate(text, "0123456789", "")
+def _shape(text: Column) -> Column:
+    """Which separators a readable date has; a second colon means seconds."""
+    return F.struct(*(text.contains(separator) for separator in "/ T."), F.substring_index(text, ":", 2) != text)
 
 
 def _parse(text: Column, allow_month_first: Column, allow_day_first: Column) -> Column:

@@ -8,7 +8,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulcro.functions.columns import ColumnOrName, as_column
+from pulcro.functions.columns import ColumnOrName, as_column, let
 from pulcro.functions.text import strip
 
 
@@ -20,14 +20,14 @@ def split_by(path: ColumnOrName, delimiter: str = ">", index: int = 0) -> Column
 
 def split_by_rest(path: ColumnOrName, delimiter: str = ">", start_index: int = 2, join_with: str = " > ") -> Column:
     """The stripped segments from ``start_index`` on, joined again; null if there are none."""
-    segments = _segments(path, delimiter)
-    count = F.array_size(segments)
-    if operator.index(start_index) >= 0:
-        first = F.lit(start_index + 1)
-    else:
-        first = F.greatest(count + (start_index + 1), F.lit(1))
-    rest = F.transform(F.slice(segments, first, count), strip)
-    return F.when(count >= first, F.array_join(rest, join_with))
+    start_index = operator.index(start_index)
+
+    def joined(segments: Column) -> Column:
+        count = F.array_size(segments)
+        first = F.lit(start_index + 1) if start_index >= 0 else F.greatest(count + (start_index + 1), F.lit(1))
+        return F.when(count >= first, F.array_join(F.transform(F.slice(segments, first, count), strip), join_with))
+
+    return let(_segments(path, delimiter), joined)
 
 
 def _segments(path: ColumnOrName, delimiter: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pulcro.functions.accents import drop_accents, unaccented
+from pulcro.functions.accents import drop_accents, split_compounds, unaccented
 from pulcro.functions.columns import ColumnOrName, as_column
 
 # Unicode's White_Space characters plus U+001C to U+001F, as text and inside a Java regex class.
@@ -47,7 +47,8 @@ def normalize_text(
     pass over the characters.
     """
     text = as_column(text)
-    general = squeeze(text) if trim else text
+    general = split_compounds(text) if strip_accents else text
+    general = squeeze(general) if trim else general
     general = F.lower(general) if lowercase else general
     general = drop_accents(general) if strip_accents else general
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -16,6 +18,7 @@ from pulcro.session import checkpoint
 _MIN_CATEGORY_SHARE = 0.002
 _HASHED_TERMS = 1 << 15
 _CLUSTER_TERMS = 4096
+_MIN_FILLER_USES = 10
 
 
 def subject_words() -> Column:
@@ -48,22 +51,33 @@ def predict_category(model: PipelineModel, tickets: DataFrame) -> DataFrame:
     return model.transform(_with_terms(tickets)).select(*tickets.columns, "predicted_category")
 
 
-def cluster_subjects(tickets: DataFrame, clusters: int = 24, seed: int = 7) -> DataFrame:
+def filler_words(tickets: DataFrame) -> list[str]:
+    """Frequent words of ``asunto`` that say nothing about ``known_category``, such as ``funciona``.
+
+    A word is filler if no category accounts for half of its uses.
+    """
+    uses = tickets.select("known_category", F.explode(subject_words()).alias("word")).groupBy("word", "known_category")
+    words = uses.count().groupBy("word").agg(F.sum("count").alias("uses"), F.max("count").alias("top"))
+    spread_thin = words.where(f"2 * top < uses AND uses >= {_MIN_FILLER_USES}")
+    return [row.word for row in spread_thin.orderBy(F.desc("uses"), "word").take(_CLUSTER_TERMS)]
+
+
+def cluster_subjects(tickets: DataFrame, ignored: Sequence[str] = (), clusters: int = 40, seed: int = 7) -> DataFrame:
     """Add ``cluster_no`` and a ``proposed_category`` made of the cluster's three heaviest words.
 
-    This is k-means on unit-length TF-IDF vectors. Equal wordings are fitted once, weighted by the
-    logarithm of their count so that boilerplate does not claim several clusters. Subjects with no
-    word in common with any other get nulls.
+    This is k-means on unit-length TF-IDF vectors, without Spanish stop words and the ``ignored``
+    ones. Equal wordings are fitted once, weighted by their count. Subjects that share no word with
+    any other wording get nulls.
     """
-    stop_words = StopWordsRemover.loadDefaultStopWords("spanish")
-    worded = tickets.withColumn("words", F.array_sort(F.array_except(subject_words(), F.split(F.lit(" ".join(stop_words)), " "))))
-    wordings = checkpoint(worded.groupBy("words").agg(F.expr("1 + ln(count(*)) AS weight")))
+    stop_words = _word_array([*StopWordsRemover.loadDefaultStopWords("spanish"), *ignored])
+    worded = tickets.withColumn("words", F.sort_array(F.array_except(subject_words(), stop_words)))
+    wordings = checkpoint(worded.groupBy("words").agg(F.expr("count(*) AS weight")))
     counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_CLUSTER_TERMS, minDF=2).fit(wordings)
     terms = counter.vocabulary
     if not terms:
         return tickets.selectExpr("*", "int(NULL) AS cluster_no", "string(NULL) AS proposed_category")
 
-    has_terms = F.arrays_overlap("words", F.split(F.lit(" ".join(terms)), " "))
+    has_terms = F.arrays_overlap("words", _word_array(terms))
     vectorizer = Pipeline(
         stages=[counter, IDF(inputCol="counts", outputCol="weights"), Normalizer(inputCol="weights", outputCol="features")]
     ).fit(wordings)
@@ -75,6 +89,10 @@ def cluster_subjects(tickets: DataFrame, clusters: int = 24, seed: int = 7) -> D
     return assigned.select(*tickets.columns, "cluster_no", F.try_element_at(F.lit(names), "cluster_no").alias("proposed_category"))
 
 
+def _word_array(words: Sequence[str]) -> Column:
+    return F.split(F.lit(" ".join(words)), " ")
+
+
 def _with_terms(tickets: DataFrame) -> DataFrame:
     pairs = "transform(slice(words, 2, size(words)), (word, before) -> words[before] || ' ' || word)"
     return tickets.withColumn("words", subject_words()).withColumn("terms", F.expr(f"concat(words, {pairs})"))

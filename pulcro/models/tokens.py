@@ -1,31 +1,43 @@
-"""Predicting token counts from cheap counts of characters, so that text can be priced without a vocabulary."""
+"""Predicting token counts from counts of bytes, so that text can be priced without a vocabulary."""
 
 from __future__ import annotations
 
+import string
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# BPE spends about one token per word, number or symbol, and more on long, capitalized or accented words.
-_COUNTED_PATTERNS = {
-    "words": r"\p{L}+",
-    "numbers": r"[0-9]{1,3}",
-    "symbols": r"[!-/:-@\[-`{-~\t\n\r]",
-    "capital_pairs": r"\p{Lu}\p{Lu}",
+from pulcro.functions.arrow import text_bytes
+from pulcro.session import ship_package
+
+# BPE spends about one token per word, number or symbol, and more on long, capitalized or accented
+# words. So the features are, for each of these kinds of UTF-8 byte, how many there are and in how many runs.
+_BYTE_KINDS = {
+    "control": [*range(0x20), 0x7F],
+    "space": b" ",
+    "lower": string.ascii_lowercase.encode(),
+    "upper": string.ascii_uppercase.encode(),
+    "digit": string.digits.encode(),
+    "symbol": string.punctuation.encode(),
+    "other": range(0x80, 0x100),
 }
-_FEATURES = ["characters", "extra_bytes", *_COUNTED_PATTERNS]
+_FEATURES = [f"{kind}_{measure}" for measure in ("bytes", "runs") for kind in _BYTE_KINDS]
+_KIND_OF = np.array([[byte in kind for kind in _BYTE_KINDS.values()].index(True) for byte in range(256)], np.int8)
 
 
 def fit_token_estimator(texts: DataFrame) -> PipelineModel:
     """Fit a linear model to rows of ``body`` and its true ``n_tokens``.
 
     Errors grow with length, so rows are weighted by its inverse. That keeps a few pasted logs from
-    deciding the fit, and makes the errors over the training set add up to about zero.
+    deciding the fit, and makes the errors over the training set add up to zero.
     """
     regression = LinearRegression(labelCol="n_tokens", weightCol="weight", fitIntercept=False, solver="normal")
-    weighted = _with_features(texts).withColumn("weight", F.expr("1 / greatest(characters, 1)"))
+    weighted = _with_features(texts).withColumn("weight", F.expr("1 / greatest(octet_length(body), 1)"))
     return Pipeline(stages=[VectorAssembler(inputCols=_FEATURES, outputCol="features"), regression]).fit(weighted)
 
 
@@ -36,6 +48,15 @@ def predict_tokens(model: PipelineModel, texts: DataFrame) -> DataFrame:
 
 
 def _with_features(texts: DataFrame) -> DataFrame:
-    counts = {name: F.regexp_count("body", F.lit(pattern)) for name, pattern in _COUNTED_PATTERNS.items()}
-    sizes = {"characters": F.length("body"), "extra_bytes": F.expr("octet_length(body) - length(body)")}
-    return texts.withColumns(sizes | counts)
+    ship_package(texts.sparkSession)
+    count_bytes = F.arrow_udf(_count_bytes, ", ".join(f"{name} bigint" for name in _FEATURES))
+    return texts.withColumn("counts", count_bytes("body")).select(*texts.columns, "counts.*")
+
+
+def _count_bytes(texts: pa.Array) -> pa.Array:
+    content, offsets = text_bytes(texts)
+    shape = (len(texts), len(_BYTE_KINDS))
+    cells = np.repeat(np.arange(len(texts)) * len(_BYTE_KINDS), np.diff(offsets)) + _KIND_OF[content]
+    run_starts = cells[np.diff(cells, prepend=-1) != 0]
+    tables = (np.bincount(found, minlength=np.prod(shape)).reshape(shape) for found in (cells, run_starts))
+    return pa.StructArray.from_arrays([column for table in tables for column in table.T], _FEATURES)

@@ -27,6 +27,16 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 
+def greatest_per_key(rows: DataFrame, keys: Sequence[Column | str], by: Column, *aggregates: Column) -> DataFrame:
+    """The row of each key that is greatest ``by`` an expression, plus aggregates over all the key's rows.
+
+    Unlike :func:`first_per_key` this is an aggregation, and so also works on a stream.
+    """
+    winner = F.max_by(F.struct(*map(quoted, rows.columns)), by).alias("_winner")
+    grouped = rows.groupBy(*keys).agg(winner, *aggregates)
+    return grouped.select("_winner.*", *grouped.columns[len(keys) + 1 :])
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str], row: str) -> DataFrame:
     """The earliest row of each key."""
     return first_per_key(rows, keys, [quoted(row)])

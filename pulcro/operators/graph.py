@@ -1,46 +1,45 @@
 """Chains and connected groups of linked keys, in a logarithmic number of passes.
 
 Each pass is stored in the shared folder. No node's neighbours are ever gathered in one task:
-minima are combined before the shuffle, and joins run between stored tables, where adaptive
-execution splits the partitions of a much-linked node.
+minima are combined before the shuffle, and joins run against stored tables, so adaptive execution
+can split the partition of a much-linked node.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulcro.session import stash
 
+_JUMPS_PER_PASS = 3
+
 
 def follow_links(links: DataFrame) -> DataFrame:
     """Follow ``links`` (``node``, ``target``; one per node) until a node without a link.
 
     Returns ``node``, that ``root`` and the ``hops`` to it; both are null if the path runs into a loop.
-    Every pass doubles the distance covered. A pass in which no path ends leaves only loops, because
-    a path to a root holds a node at every smaller distance as well.
+    This is pointer jumping: every pass quadruples the distance covered, and rewrites only the paths
+    that are still open. A pass in which no path ends leaves only loops, because a path to a root
+    holds a node at every smaller distance as well.
     """
-    onward = links.selectExpr("node AS target", "true AS goes_on")
-    first_hops = links.join(onward, "target", "left")
-    passes = [stash(first_hops.selectExpr("node", "target", "1L AS hops", "goes_on IS NULL AS ended"))]
-    while _partly_ended(passes[-1]):
-        known = _ended(passes[:-1], passes[-1])
-        ahead = known.selectExpr("node AS target", "target AS next", "hops AS more_hops", "ended")
-        jumped = passes[-1].where("NOT ended").drop("ended").join(ahead, "target")
-        passes.append(stash(jumped.selectExpr("node", "next AS target", "hops + more_hops AS hops", "ended")))
-    paths = _ended(passes[:-1], passes[-1])
-    return paths.selectExpr("node", "IF(ended, target, NULL) AS root", "IF(ended, hops, NULL) AS hops")
-
-
-def _partly_ended(paths: DataFrame) -> bool:
-    return bool(paths.selectExpr("any(ended) AND any(NOT ended)").first()[0])
+    paths = stash(links.selectExpr("node", "target", "1L AS hops", "false AS ended"))
+    known, ended_earlier = paths, paths.limit(0)
+    while True:
+        paths = stash(_jump(paths.where("NOT ended"), known))
+        known = ended_earlier.unionByName(paths)
+        if not paths.selectExpr("any(ended) AND any(NOT ended)").first()[0]:
+            return known.selectExpr("node", "IF(ended, target, NULL) AS root", "IF(ended, hops, NULL) AS hops")
+        ended_earlier = known.where("ended")
 
 
-def _ended(earlier: list[DataFrame], latest: DataFrame) -> DataFrame:
-    """The paths that ended in ``earlier`` passes, together with all paths of the ``latest``."""
-    return reduce(DataFrame.unionByName, (paths.where("ended") for paths in earlier), latest)
+def _jump(paths: DataFrame, known: DataFrame) -> DataFrame:
+    ahead = known.toDF("target", "next", "more_hops", "ends_there")
+    for _ in range(_JUMPS_PER_PASS):
+        paths = paths.join(ahead, "target", "left").selectExpr(
+            "node", "nvl(next, target) AS target", "hops + nvl(more_hops, 0) AS hops", "nvl(ends_there, true) AS ended"
+        )
+    return paths
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -49,24 +48,20 @@ def connected_groups(links: DataFrame) -> DataFrame:
     Every node joins its smallest neighbour, if that is smaller than itself. The resulting trees are
     contracted to their roots, and the same is done to the smaller graph until no link is left.
     """
-    edges = _edges(links)
-    unmerged = edges.selectExpr("low AS node", "low AS root").limit(0)
-    levels = []
+    edges = _edges(links.select("node", "target"))
+    members = edges.selectExpr("explode(array(high, low)) AS node").distinct().withColumn("root", F.col("node"))
     while not edges.isEmpty():
-        parents = stash(edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("target")))
-        roots = follow_links(parents).drop("hops")
-        levels.append(roots)
-        high_moved = stash(edges.join(roots.toDF("high", "node"), "high").select("node", "low"))
-        both_moved = high_moved.join(roots.toDF("low", "root"), "low", "left")
-        edges = _edges(both_moved.selectExpr("node", "coalesce(root, low) AS target"))
-
-    members = levels.pop() if levels else unmerged
-    for roots in reversed(levels):
-        moved = roots.join(members.toDF("root", "final"), "root", "left")
-        members = stash(moved.selectExpr("node", "coalesce(final, root) AS root").unionByName(members))
-    return members.unionByName(members.selectExpr("root AS node", "root").distinct())
-
-
-def _edges(links: DataFrame) -> DataFrame:
-    ordered = links.where("node <> target").selectExpr("greatest(node, target) AS high", "least(node, target) AS low")
+        roots = follow_links(edges.groupBy("high").agg(F.min("low")).toDF("node", "target"))
+        members = _contract(members, "root", roots)
+        edges = _edges(_contract(_contract(edges, "high", roots), "low", roots))
+    return stash(members)
+
+
+def _contract(table: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    moved = table.join(roots.selectExpr(f"node AS {column}", "root AS moved_to"), column, "left")
+    return moved.withColumn(column, F.coalesce("moved_to", column)).select(*table.columns)
+
+
+def _edges(pairs: DataFrame) -> DataFrame:
+    ordered = pairs.toDF("a", "b").where("a <> b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
     return stash(ordered.distinct())

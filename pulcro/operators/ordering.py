@@ -2,12 +2,15 @@
 
 A window takes each group through one task. Here rows are range-partitioned instead, so a large
 group spreads over many slices, and only one summary row per group and slice crosses between them.
-The order must be total within a group.
+The order must be total within a group. Finding the ranges reads the input once more, so costly
+inputs should be checkpointed first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,17 +19,10 @@ from pulcro.functions.columns import ColumnOrName, as_column
 from pulcro.operators.lookup import attach, join_null_safe
 from pulcro.session import checkpoint
 
-SLICE, PLACE = "_slice", "_place"
+_SLICE, _PLACE = "_slice", "_place"
 
-
-def slice_in_order(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Sort ``rows`` into evenly sized slices, ready for :func:`with_position` and :func:`with_neighbour`.
-
-    The result may be filtered and extended first. It is checkpointed, because range boundaries come
-    from a sample and every later step must see the same ones.
-    """
-    in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    return checkpoint(in_order.withColumns({SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}))
+# ``monotonically_increasing_id`` counts a partition's rows in its lower 33 bits.
+_OPENS_SLICE = f"{_PLACE} = shiftleft(bigint({_SLICE}), 33)"
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -34,44 +30,73 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
 
     The rows are shuffled once and come out sorted by group and position.
     """
-    sliced = slice_in_order(rows, group, order)
-    spans = sliced.groupBy(*group, SLICE).agg(F.expr("count(*) AS _rows"), F.expr(f"min({PLACE}) AS _first"))
+    sliced = _sliced(rows, group, order)
+    spans = sliced.groupBy(*group, _SLICE).agg(F.expr("count(*) AS _rows"), F.min(_PLACE).alias("_first"))
     shift = _rows_in_earlier_slices(group) - F.col("_first") + 1
-    shifts = spans.select(*group, SLICE, "_rows", shift.alias("_shift"))
-    shifted = attach(sliced, shifts, [*group, SLICE], weight="_rows", spread_by=[PLACE])
-    return shifted.withColumn(name, F.expr(f"{PLACE} + _shift")).drop(SLICE, PLACE, "_rows", "_shift")
-
+    shifts = spans.select(*group, _SLICE, "_rows", shift.alias("_shift"))
+    shifted = attach(sliced, shifts, [*group, _SLICE], weight="_rows", spread_by=[_PLACE])
+    return shifted.withColumn(name, F.expr(f"{_PLACE} + _shift")).drop(_SLICE, _PLACE, "_rows", "_shift")
 
-def with_position(sliced: DataFrame, group: Sequence[str], name: str) -> DataFrame:
-    """Add each row's position, from 1, among the rows of its group that are still in ``sliced``."""
-    spans = sliced.groupBy(*group, SLICE).agg(F.expr("count(*) AS _rows"))
-    carried = spans.select(*group, SLICE, _rows_in_earlier_slices(group).alias("_carried")).where("_carried > 0")
-    local = sliced.withColumn(name, F.row_number().over(Window.partitionBy(*group, SLICE).orderBy(PLACE)))
-    return _carry_over(local, carried, group, name, F.expr(f"{name} + coalesce(_carried, 0)"))
 
+@dataclass(frozen=True)
+class OrderedGroups:
+    """Rows sorted into slices, for what ``lag``, ``lead`` and ``row_number`` would do over a window.
 
-def with_neighbour(
-    sliced: DataFrame, group: Sequence[str], name: str, value: ColumnOrName, following: bool = False
-) -> DataFrame:
-    """Add the nearest non-null ``value`` among the group's earlier rows, or its later ones."""
-    value = as_column(value)
-    direction, at_edge = (F.desc, F.min_by) if following else (F.asc, F.max_by)
-
-    def nearest(candidate: Column, partition: Sequence[str], position: str) -> Column:
-        passed = Window.partitionBy(*partition).orderBy(direction(position)).rowsBetween(Window.unboundedPreceding, -1)
-        return F.last(candidate, ignorenulls=True).over(passed)
+    ``crossing`` has the first group of every slice. No other group can reach across a boundary, so
+    whatever is broadcast here has at most one row per slice.
+    """
 
-    edges = sliced.groupBy(*group, SLICE).agg(at_edge(value, F.when(value.isNotNull(), F.col(PLACE))).alias("_edge"))
-    carried = edges.select(*group, SLICE, nearest(F.col("_edge"), group, SLICE).alias("_carried"))
-    local = sliced.withColumn(name, nearest(value, [*group, SLICE], PLACE))
-    return _carry_over(local, carried.where("_carried IS NOT NULL"), group, name, F.coalesce(name, "_carried"))
+    rows: DataFrame
+    group: tuple[str, ...]
+    crossing: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
+        """Sort ``rows`` by ``order`` within each ``group``."""
+        sliced = _sliced(rows, group, order)
+        return cls(sliced, tuple(group), sliced.where(_OPENS_SLICE).select(*group))
+
+    def apply(self, operator: Callable[..., DataFrame], *args: Any) -> OrderedGroups:
+        """Filter, extend or checkpoint the rows. Those that remain keep their order."""
+        return replace(self, rows=operator(self.rows, *args))
+
+    def with_position(self, name: str) -> OrderedGroups:
+        """Add each row's position, from 1, within its group."""
+        spans = self._per_crossing_slice(F.expr("count(*) AS _rows"))
+        carried = spans.withColumn("_carried", _rows_in_earlier_slices(self.group)).where("_carried > 0")
+        local = F.row_number().over(Window.partitionBy(*self.group, _SLICE).orderBy(_PLACE))
+        return self._combine(name, local, carried, F.expr("_local + coalesce(_carried, 0)"))
+
+    def with_neighbour(self, name: str, value: ColumnOrName, following: bool = False) -> OrderedGroups:
+        """Add the nearest non-null ``value`` among the group's earlier rows, or its later ones."""
+        value = as_column(value)
+        direction, at_edge = (F.desc, F.min_by) if following else (F.asc, F.max_by)
+
+        def nearest(candidate: ColumnOrName, partition: Sequence[str], position: str) -> Column:
+            window = Window.partitionBy(*partition).orderBy(direction(position))
+            return F.last(candidate, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+        edges = self._per_crossing_slice(at_edge(value, F.when(value.isNotNull(), F.col(_PLACE))).alias("_edge"))
+        carried = edges.withColumn("_carried", nearest("_edge", self.group, _SLICE)).where("_carried IS NOT NULL")
+        local = nearest(value, [*self.group, _SLICE], _PLACE)
+        return self._combine(name, local, carried, F.coalesce("_local", "_carried"))
+
+    def _per_crossing_slice(self, aggregate: Column) -> DataFrame:
+        rows = join_null_safe(self.rows, F.broadcast(self.crossing), self.group, "left_semi")
+        return rows.groupBy(*self.group, _SLICE).agg(aggregate)
+
+    def _combine(self, name: str, local: Column, carried: DataFrame, result: Column) -> OrderedGroups:
+        keys = [*self.group, _SLICE]
+        carried = F.broadcast(carried.select(*keys, "_carried"))
+        joined = join_null_safe(self.rows.withColumn("_local", local), carried, keys, "left")
+        return replace(self, rows=joined.withColumn(name, result).drop("_local", "_carried"))
+
+
+def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Checkpointed, because range boundaries come from a sample and all later steps must see the same ones."""
+    in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    return checkpoint(in_order.withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}))
 
 
 def _rows_in_earlier_slices(group: Sequence[str]) -> Column:
-    return F.sum("_rows").over(Window.partitionBy(*group).orderBy(SLICE)) - F.col("_rows")
-
-
-def _carry_over(local: DataFrame, carried: DataFrame, group: Sequence[str], name: str, result: Column) -> DataFrame:
-    # Only the first group of a slice can have begun earlier, so this broadcasts at most one row per slice.
-    joined = join_null_safe(local, F.broadcast(carried), [*group, SLICE], "left")
-    return joined.withColumn(name, result).drop("_carried")
+    return F.sum("_rows").over(Window.partitionBy(*group).orderBy(_SLICE)) - F.col("_rows")

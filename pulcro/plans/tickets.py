@@ -6,7 +6,7 @@ That table has ``export_id``, ``row_no``, ``exported_at`` and the raw columns of
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from pulcro.operators.mapping import Field, Mapping
 from pulcro.operators.schema import with_declared_types
 from pulcro.plans.cleaning import clean, handle_duplicates
 from pulcro.plans.spec import DuplicateRule, Rules
+from pulcro.session import checkpoint
 from pulcro.sinks.tables import BLOCK, replace_groups
 
 # The raw columns of a loaded export, and their headers in the export files.
@@ -151,7 +152,11 @@ def validate_exports(rows: DataFrame) -> Validated:
     with_raw = _with_headers(rows.withColumn("raw", F.struct(*RAW_COLUMNS)))
     mapping = Mapping.start(with_raw, rules.fields, SCOPE, ROW, keep=["raw"]).derive(*DATES)
     bad = (F.when(F.isnull(name) & has_content(mapping.raw_column(name)), name) for name in sorted(DATES))
-    checked = mapping.apply(DataFrame.withColumn, "bad_fields", empty_to_null(F.concat_ws(",", *bad)))
+    checked = (
+        mapping.apply(DataFrame.withColumn, "bad_fields", empty_to_null(F.concat_ws(",", *bad)))
+        .apply(DataFrame.withColumn, "raw", F.expr("IF(bad_fields IS NULL, NULL, raw)"))
+        .apply(checkpoint)
+    )
 
     good = checked.apply(lambda checked_rows: checked_rows.where("bad_fields IS NULL").drop("bad_fields", "raw"))
     kept = enforce_status(handle_duplicates(good, rules.duplicates, SCOPE, ROW).finish())

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulcro import storage
+from pulcro.operators.duplicates import repeated_keys
+from pulcro.operators.lookup import attach
 from pulcro.plans.folder import clean_folder
 from pulcro.plans.ingest import header_drift, ingest
 from pulcro.plans.resume import resume_folder
@@ -34,6 +36,18 @@ def list_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.unionByName(missing, allowMissingColumns=True)
 
 
+def copied_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Non-empty files that repeat an older one byte for byte, and so would be cleaned and billed twice."""
+    files = read_table(spark, data_dir, "source_files").selectExpr(
+        "file_path", "modified_at", "bigint(length(file_bytes)) AS size_bytes", "sha2(file_bytes, 256) AS digest"
+    )
+    digests = checkpoint(files.where("size_bytes > 0"))
+    oldest = F.expr("min(struct(modified_at, file_path)).file_path AS original_path")
+    originals = repeated_keys(digests, ["digest"], oldest)
+    paired = attach(digests, originals, ["digest"], weight="_copies", spread_by=["file_path"], how="inner")
+    return paired.where("file_path <> original_path").select("file_path", "original_path", "size_bytes")
+
+
 def scan_csv_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cells of all delimited files, whatever their delimiter. Unreadable files go into a report."""
     return _scan_all(spark, data_dir, DELIMITED_NAMES, output_dir).drop("sheet_no", "sheet_name")

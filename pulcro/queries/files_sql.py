@@ -16,6 +16,11 @@ FROM source_files JOIN entries
 UNION ALL
 SELECT entry, entry, 'missing', NULL FROM entries WHERE NOT is_file AND NOT is_folder"""
 
+COPIED_FILES = """
+SELECT file_path, first(file_path) OVER (PARTITION BY file_bytes ORDER BY modified_at, file_path) AS original_path,
+    octet_length(file_bytes) AS size_bytes
+FROM source_files WHERE size_bytes > 0 QUALIFY file_path <> original_path"""
+
 WRITTEN_NOTES = f"""
 SELECT note_id, nullif(ticket_id, '') AS ticket_id, {iso_text("posted_at")} AS posted_at,
     nullif(author, '') AS author, nullif(body, '') AS body

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pulcro.functions import hours_between
 from pulcro.operators.duplicates import first_per_key
 from pulcro.operators.lookup import attach, join_null_safe
-from pulcro.operators.ordering import slice_in_order, with_neighbour, with_position
+from pulcro.operators.ordering import OrderedGroups
 from pulcro.operators.quantiles import exact_percentiles
 from pulcro.plans.tickets import FIELDS, current_tickets, newest_first, surviving_tickets, ticket_mapping
 from pulcro.session import checkpoint
@@ -22,18 +22,23 @@ def ticket_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     tracked = ["estado", "mesa_de_ayuda", "nivel"]
     mapping = ticket_mapping(read_table(spark, data_dir, "ticket_rows").where("id <> ''"), ["id", *tracked])
     sightings = mapping.derive("id").apply(first_per_key, ["id", "exported_at"], newest_first()).finish()
-    states = slice_in_order(sightings.select("id", "exported_at", F.struct(*tracked).alias("state")), ["id"], ["exported_at"])
-
-    changes = checkpoint(with_neighbour(states, ["id"], "before", "state").where("before IS DISTINCT FROM state").drop("before"))
-    versions = with_position(with_neighbour(changes, ["id"], "valid_to", "exported_at", following=True), ["id"], "version_no")
+    states = checkpoint(sightings.select("id", "exported_at", F.struct(*tracked).alias("state")))
+    versions = (
+        OrderedGroups.of(states, ["id"], ["exported_at"])
+        .with_neighbour("before", "state")
+        .apply(lambda rows: checkpoint(rows.where("before IS DISTINCT FROM state").drop("before")))
+        .with_neighbour("valid_to", "exported_at", following=True)
+        .with_position("version_no")
+        .rows
+    )
     return versions.selectExpr("id", "version_no", "state.*", "exported_at AS valid_from", "valid_to")
 
 
 def export_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cleaned export, how many of its tickets are new, changed or merely sent again."""
     tickets = surviving_tickets(read_table(spark, data_dir, "ticket_rows"), timestamps=True).where("id <> ''")
-    contents = tickets.select("id", "exported_at", "export_id", F.struct(*FIELDS).alias("content"))
-    compared = with_neighbour(slice_in_order(contents, ["id"], ["exported_at", "export_id"]), ["id"], "before", "content")
+    contents = checkpoint(tickets.select("id", "exported_at", "export_id", F.struct(*FIELDS).alias("content")))
+    compared = OrderedGroups.of(contents, ["id"], ["exported_at", "export_id"]).with_neighbour("before", "content").rows
     return compared.groupBy("export_id").agg(
         F.expr("count_if(before IS NULL) AS n_new"),
         F.expr("count_if(before <> content) AS n_changed"),
@@ -48,11 +53,14 @@ def refiled_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     tickets = current_tickets(read_table(spark, data_dir, "ticket_rows"), [*topic, "fecha_creacion"], timestamps=True)
     filed = checkpoint(tickets.select(*topic, "id", "fecha_creacion"))
     complete = filed.where("mesa_de_ayuda <> '' AND asunto <> '' AND fecha_creacion IS NOT NULL")
-    in_order = slice_in_order(complete, topic, ["fecha_creacion", "id"])
-
     previous_id = F.expr("IF(fecha_creacion <= before.fecha_creacion + INTERVAL 24 HOURS, before.id, NULL)")
-    linked = with_neighbour(in_order, topic, "before", F.struct("id", "fecha_creacion")).withColumn("previous_id", previous_id)
-    in_series = with_neighbour(linked, topic, "first_id", F.expr("IF(previous_id IS NULL, id, NULL)"))
+    in_series = (
+        OrderedGroups.of(complete, topic, ["fecha_creacion", "id"])
+        .with_neighbour("before", F.struct("id", "fecha_creacion"))
+        .apply(DataFrame.withColumn, "previous_id", previous_id)
+        .with_neighbour("first_id", F.expr("IF(previous_id IS NULL, id, NULL)"))
+        .rows
+    )
     refiled = checkpoint(in_series.where("previous_id IS NOT NULL").select("id", "previous_id", "first_id"))
     sizes = refiled.groupBy("first_id").agg(F.expr("count(*) + 1 AS series_size"))
     sized = attach(refiled, sizes, ["first_id"], weight="series_size", spread_by=["id"])

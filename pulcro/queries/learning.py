@@ -6,15 +6,13 @@ Each fitted model is saved as ``model`` in the output folder, and its score on t
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulcro.functions import empty_to_null, hours_between, token_counts
 from pulcro.models.resolution import PREDICTORS, fit_resolution_model, predict_hours
-from pulcro.models.subjects import cluster_subjects, fit_category_model, predict_category
+from pulcro.models.subjects import cluster_subjects, filler_words, fit_category_model, predict_category
 from pulcro.models.tokens import fit_token_estimator, predict_tokens
 from pulcro.operators.duplicates import first_per_key
 from pulcro.operators.lookup import attach
@@ -24,8 +22,6 @@ from pulcro.session import checkpoint, new_folder
 from pulcro.sinks.tables import write_report
 from pulcro.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 # Rows from before this moment are learned from; later ones are held out.
 _CUT_OFF = "TIMESTAMP_NTZ '2025-07-01'"
 
@@ -72,8 +68,9 @@ def predict_resolution_time(spark: SparkSession, data_dir: str, output_dir: str
 def cluster_ticket_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each uncategorized ticket with the cluster of its wording, and that cluster's name and size."""
     tickets = current_tickets(read_table(spark, data_dir, "ticket_rows"), ["asunto", "categoria_principal"])
-    uncategorized = checkpoint(tickets.where("nvl(categoria_principal, '') = ''").select("id", "asunto"))
-    clustered = checkpoint(cluster_subjects(uncategorized))
+    labelled = tickets.withColumn("known_category", empty_to_null("categoria_principal"))
+    categorized, uncategorized = _split(labelled, "known_category IS NOT NULL", "id", "asunto", "known_category")
+    clustered = checkpoint(cluster_subjects(uncategorized.select("id", "asunto"), filler_words(categorized)))
     sizes = clustered.where("cluster_no IS NOT NULL").groupBy("cluster_no").agg(F.expr("count(*) AS cluster_size"))
     sized = attach(clustered, sizes, ["cluster_no"], weight="cluster_size", spread_by=["id"])
     return sized.select(*clustered.columns, "cluster_size")

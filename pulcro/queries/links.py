@@ -11,7 +11,7 @@ from pulcro.operators.mapping import map_fields
 from pulcro.operators.similarity import close_pairs
 from pulcro.plans.notes import duplicate_links
 from pulcro.plans.tickets import HEADERS, STANDARD_RULES
-from pulcro.session import checkpoint, spread, stash
+from pulcro.session import checkpoint, spread
 from pulcro.sources.tables import read_table
 
 # A name is taken for a typo of another only if that has this many times its rows.
@@ -30,7 +30,7 @@ def duplicate_ticket_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_duplicate_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ticket closed as a duplicate, the ticket that finally carries the work, unless it loops."""
     links = duplicate_links(read_table(spark, data_dir, "ticket_notes"))
-    latest = stash(links.groupBy("node").agg(F.max_by("target", "note_id").alias("target")))
+    latest = links.groupBy("node").agg(F.max_by("target", "note_id").alias("target"))
     return follow_links(latest).selectExpr("node AS id", "root AS master_id", "hops AS n_hops", "root IS NULL AS looping")
 
 
@@ -45,7 +45,7 @@ def merge_desk_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     established = names.where(f"n_rows >= {_PARENT_WEIGHT}").toDF("target", "target_rows")
     candidates = close_pairs(spread(names), established).where(f"target_rows >= {_PARENT_WEIGHT} * n_rows")
     parents = candidates.groupBy(F.expr("text AS node")).agg(F.expr("min(struct(-target_rows, target)).target AS target"))
-    roots = follow_links(stash(parents)).withColumnRenamed("node", "text")
+    roots = follow_links(parents).withColumnRenamed("node", "text")
 
     merged = checkpoint(
         names.join(roots, "text", "left").selectExpr(

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulcro.functions import has_content, normalize_text
+from pulcro.functions import has_content, normalize_text, parse_mixed, strip_leading_zeros
 from pulcro.functions.patterns import java_pattern
-from pulcro.operators.allowed import FALLBACK, fields_with_lists, flag_unlisted, violations
+from pulcro.operators.allowed import FALLBACK, fields_with_lists, flag_unlisted, violation_counts, violations
 from pulcro.operators.cells import profile_columns, spellings, value_counts
-from pulcro.operators.duplicates import field_conflicts, repeated_keys, repeated_rows
+from pulcro.operators.duplicates import duplicate_counts, field_conflicts, greatest_per_key, repeated_keys, repeated_rows
 from pulcro.operators.lookup import attach, broadcast_if_small
 from pulcro.operators.schema import type_mismatches
 from pulcro.operators.similarity import close_pairs
@@ -57,13 +57,9 @@ def schema_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters of the standard cleaning per export: rows in and out, duplicates and replaced statuses."""
-
-    def survivors(rows: DataFrame) -> DataFrame:
-        survivor = F.max_by(F.struct(*rows.columns), F.expr(_SURVIVAL))
-        return rows.groupBy(*_TICKET_KEY).agg(survivor.alias("row"), F.expr("count(*) AS copies")).select("row.*", "copies")
-
-    mapping = ticket_mapping(read_table(spark, data_dir, "ticket_rows"), ["id", "fecha_creacion", "estado"], timestamps=True)
-    tickets = mapping.derive("id", "fecha_creacion").apply(survivors).finish()
+    rows = read_table(spark, data_dir, "ticket_rows")
+    mapping = ticket_mapping(rows, ["id", "fecha_creacion", "estado"], timestamps=True).derive("id", "fecha_creacion")
+    tickets = mapping.apply(greatest_per_key, _TICKET_KEY, F.expr(_SURVIVAL), F.expr("count(*) AS copies")).finish()
     replaced = violations(tickets, STANDARD_RULES.allowed_values)["estado"]
     counters = tickets.groupBy(*SCOPE).agg(
         F.expr("sum(copies) AS rows_in"),
@@ -77,6 +73,38 @@ def export_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return register.join(counters, "export_id", "full").fillna(0)
 
 
+def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export, the rows that repeat a cleaned id. It reads two columns, so it is a cheap check before cleaning."""
+    return duplicate_counts(ticket_mapping(read_table(spark, data_dir, "ticket_rows"), ["id"]).finish(), SCOPE, "id")
+
+
+def violation_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export, the rows whose normalized status is not permitted, duplicates included."""
+    statuses = ticket_mapping(read_table(spark, data_dir, "ticket_rows"), ["estado"]).finish()
+    return violation_counts(statuses, STANDARD_RULES.allowed_values, SCOPE)
+
+
+def date_layout_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export and date field, the valid dates that are lost only because the first one had another layout."""
+    rows = read_spread(spark, data_dir, "ticket_rows")
+    mapping = ticket_mapping(rows, list(DATES), timestamps=True).derive(*DATES)
+    raw = {name: mapping.raw_column(name) for name in DATES}
+    offers = {name: (column, parse_mixed(column).isNotNull()) for name, column in raw.items()}
+    losses = type_mismatches(mapping.rows, SCOPE, ROW, offers).where("n_mismatched > 0")
+    return losses.withColumnsRenamed({"n_offered": "n_valid", "n_mismatched": "n_lost"})
+
+
+def unmatched_ticket_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned ids that notes, time entries or mails name but no export holds, with the rows that name them."""
+    tables = {"ticket_notes": "n_notes", "work_logs": "n_work_logs", "mail_bodies": "n_mails"}
+    mentions = read_table(spark, data_dir, "ticket_rows").selectExpr("id", "'n_exported' AS counter")
+    for table, counter in tables.items():
+        mentions = mentions.union(read_table(spark, data_dir, table).select("ticket_id", F.lit(counter)))
+    counts = (F.expr(f"count_if(counter = '{name}') AS {name}") for name in ("n_exported", *tables.values()))
+    per_id = mentions.where("id <> ''").groupBy(strip_leading_zeros("id").alias("id")).agg(*counts)
+    return per_id.where("n_exported = 0").drop("n_exported")
+
+
 def enforce_allowed_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row's listed fields, normalized and held to ``allowed_lists``, with the number replaced."""
     fields = ticket_mapping(read_spread(spark, data_dir, "ticket_rows"), LISTED_FIELDS).finish()

@@ -1,7 +1,7 @@
 """The results of :mod:`pulcro.queries.quality` in DuckDB's SQL."""
 
 from pulcro.plans import tickets
-from pulcro.queries.shared_sql import BAD_STATUS, TICKETS, normalized, stripped
+from pulcro.queries.shared_sql import BAD_STATUS, TICKETS, cleaned_id, normalized, stripped, timestamp_of
 
 _LISTED = ("prioridad", "origen", "estado", "tipo")
 _OTHER_FIELDS = sorted(name for name in tickets.FIELDS if name != "id")
@@ -62,6 +62,28 @@ SELECT export_id, file_name, coalesce(rows_in, 0) AS rows_in, coalesce(rows_out,
     coalesce(n_replaced, 0) AS n_replaced, coalesce(n_undated, 0) AS n_undated
 FROM before JOIN after USING (export_id) FULL JOIN ticket_exports USING (export_id)"""
 
+DUPLICATE_COUNTS = f"{TICKETS} SELECT export_id, count(*) - count(DISTINCT [id]) AS n_duplicates FROM typed GROUP BY 1"
+
+VIOLATION_COUNTS = f"{TICKETS} SELECT export_id, count(*) FILTER ({BAD_STATUS}) AS n_replaced FROM typed GROUP BY 1"
+
+_VALID_DATES = " UNION ALL ".join(
+    f"""SELECT export_id, row_no, '{name}' AS field_name, {raw} AS value, {name} IS NULL AS lost
+    FROM dated WHERE ({timestamp_of(f"parts_{name}")}) IS NOT NULL"""
+    for name, raw in tickets.DATES.items()
+)
+
+LAYOUT_LOSSES = f"""{TICKETS}
+SELECT export_id, field_name, count(*) AS n_valid, count(*) FILTER (lost) AS n_lost,
+    min(row_no) FILTER (lost) AS first_row_no, arg_min(value, row_no) FILTER (lost) AS first_raw_value
+FROM ({_VALID_DATES}) GROUP BY ALL HAVING n_lost > 0"""
+
+UNMATCHED_IDS = f"""
+SELECT {cleaned_id("ticket_id")} AS id, count(note_id) AS n_notes, count(row_id) AS n_work_logs,
+    count(mail_id) AS n_mails
+FROM (FROM ticket_notes UNION ALL BY NAME FROM work_logs UNION ALL BY NAME FROM mail_bodies)
+WHERE id <> '' AND id NOT IN (SELECT {cleaned_id("id")} FROM ticket_rows WHERE id IS NOT NULL)
+GROUP BY ALL"""
+
 _JUDGED = f"""{TICKETS}, judged AS (
     SELECT *, value IS NOT NULL AND name IN (SELECT field_name FROM allowed_lists)
         AND NOT EXISTS (FROM allowed_lists WHERE field_name = name AND allowed_value = value) AS rejected

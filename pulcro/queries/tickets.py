@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulcro.operators.duplicates import DUPLICATE_FLAG, keep_first, mark_duplicates, merge_fields
+from pulcro.operators.duplicates import DUPLICATE_FLAG, greatest_per_key, keep_first, mark_duplicates, merge_fields
 from pulcro.plans.tickets import (
     FIELDS,
     ROW,
@@ -62,16 +62,15 @@ def dedup_mark(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_across_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket's latest row over all exports. Undated rows lose, and rows without an id are never merged."""
-
-    def latest(rows: DataFrame) -> DataFrame:
-        winner = F.max_by(F.struct(*rows.columns), F.struct("fecha_creacion", *VERSION))
-        groups = rows.groupBy("id", own_group_without_id()).agg(
-            winner.alias("winner"), F.expr("count(*) AS n_rows"), F.expr("count(DISTINCT export_id) AS n_exports")
-        )
-        return groups.select("winner.*", "n_rows", "n_exports")
-
     mapping = ticket_mapping(read_table(spark, data_dir, "ticket_rows")).derive("id", "fecha_creacion")
-    return mapping.apply(latest).finish().select("export_id", ROW, *FIELDS, "n_rows", "n_exports")
+    latest = mapping.apply(
+        greatest_per_key,
+        ["id", own_group_without_id()],
+        F.struct("fecha_creacion", *VERSION),
+        F.expr("count(*) AS n_rows"),
+        F.expr("count(DISTINCT export_id) AS n_exports"),
+    )
+    return latest.finish().select("export_id", ROW, *FIELDS, "n_rows", "n_exports")
 
 
 def merge_duplicate_fields(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,8 +106,9 @@ def repair_day_first_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three dates in any human layout. The export supplies the day order and any missing year."""
     rows = _with_day_first(read_spread(spark, data_dir, "ticket_rows"))
-    dates = (fn.parse_free_form(raw, F.col("day_first"), "exported_at").alias(name) for name, raw in DATES.items())
-    return rows.select(*SCOPE, ROW, *dates)
+    dates = F.transform(F.array(*DATES.values()), lambda raw: fn.parse_free_form(raw, F.col("day_first"), "exported_at"))
+    parsed = rows.withColumn("dates", dates)
+    return parsed.selectExpr(*SCOPE, ROW, *(f"dates[{i}] AS {name}" for i, name in enumerate(DATES)))
 
 
 def _with_day_first(rows: DataFrame) -> DataFrame:

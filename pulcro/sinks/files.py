@@ -5,9 +5,9 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import count, groupby, pairwise, takewhile
-from operator import itemgetter
-from typing import Any
+from itertools import batched, count, groupby, pairwise, takewhile
+from operator import attrgetter
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_type
 
 from pulcro import storage
+from pulcro.functions.arrow import text_bytes
 from pulcro.functions.casts import to_text
 from pulcro.operators.lookup import broadcast_if_small
 from pulcro.operators.ordering import number_rows
@@ -25,6 +26,15 @@ from pulcro.session import checkpoint, ship_package
 from pulcro.sinks.formats import FileFormat
 
 _COUNTS = ("n_rows", "filled_rows", "filled_cells", "n_chars")
+_RECEIPTS_PER_BATCH = 1000
+
+
+class _Chunk(NamedTuple):
+    """Consecutive rendered rows of the file that ``head`` describes."""
+
+    head: dict[str, Any]
+    content: memoryview
+    counts: np.ndarray
 
 
 def write_files(
@@ -95,47 +105,50 @@ def _write_partition(
     batches: Iterator[pa.RecordBatch], header: list[str], file_format: FileFormat, receipt: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
     titles = [file_format.fit(pa.array([title], pa.large_string())) for title in header]
-    first_line = _content(file_format.render(titles, pa.array([1])))
-    for head, chunks in groupby(_chunks(batches, len(header), file_format), key=itemgetter(0)):
-        if head["_parts"] > 1 and not file_format.continues:
-            yield pa.RecordBatch.from_pylist([head | {"outcome": "oversize", "output_path": None}], receipt)
-            continue
-        path, totals = _part_path(head["output_path"], head["part_no"]), np.zeros(len(_COUNTS), np.int64)
-        with storage.atomic_writer(path) as stream:
-            with file_format.open(stream) as body:
-                body.write(first_line)
-                for _, content, counts in chunks:
-                    body.write(content)
-                    totals += counts
-            written = {"outcome": "written", "output_path": path, "size_bytes": stream.tell()}
-        if file_format.continues and head["part_no"] == head["_parts"]:
-            _blank_later_parts(head["output_path"], head["_parts"], first_line)
-        yield pa.RecordBatch.from_pylist([head | written | dict(zip(_COUNTS, totals))], receipt)
-
-
-def _chunks(
-    batches: Iterator[pa.RecordBatch], width: int, file_format: FileFormat
-) -> Iterator[tuple[dict[str, Any], pa.Buffer, np.ndarray]]:
-    """Render whole batches, then cut them at the head rows into (head, bytes, counts)."""
+    first_line = file_format.render(titles, pa.array([1]))[0].as_py().encode()
+    files = groupby(_chunks(batches, len(header), file_format), key=attrgetter("head"))
+    receipts = (head | _write_file(head, first_line, chunks, file_format) for head, chunks in files)
+    for group in batched(receipts, _RECEIPTS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(group), receipt)
+
+
+def _write_file(
+    head: dict[str, Any], first_line: bytes, chunks: Iterator[_Chunk], file_format: FileFormat
+) -> dict[str, Any]:
+    if head["_parts"] > 1 and not file_format.continues:
+        return {"outcome": "oversize", "output_path": None}
+    path, totals = _part_path(head["output_path"], head["part_no"]), np.zeros(len(_COUNTS), np.int64)
+    with storage.atomic_writer(path) as stream:
+        with file_format.open(stream) as body:
+            body.write(first_line)
+            for chunk in chunks:
+                body.write(chunk.content)
+                totals += chunk.counts
+        size = stream.tell()
+    if file_format.continues and head["part_no"] == head["_parts"]:
+        _blank_later_parts(head["output_path"], head["_parts"], first_line)
+    return {"outcome": "written", "output_path": path, "size_bytes": size, **dict(zip(_COUNTS, totals.tolist()))}
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], width: int, file_format: FileFormat) -> Iterator[_Chunk]:
+    """Render whole batches at once, then cut them at the head rows."""
     head, lines_so_far = {}, 0
     for batch in filter(len, batches):
-        cells = [file_format.fit(c.cast(pa.large_string()).fill_null("")) for c in batch.columns[-width:]]
+        cells = [file_format.fit(column.cast(pa.large_string()).fill_null("")) for column in batch.columns[-width:]]
         lengths = np.column_stack([pc.utf8_length(column) for column in cells])
+        filled = np.count_nonzero(lengths, axis=1)
+        counts = np.column_stack([np.ones_like(filled), filled > 0, filled, lengths.sum(axis=1)])
+
         is_head, index = batch["_parts"].is_valid().to_numpy(zero_copy_only=False), np.arange(len(batch))
         line_numbers = index + 1 - np.maximum.accumulate(np.where(is_head, index, -lines_so_far))
-        lines, lines_so_far = file_format.render(cells, pa.array(line_numbers)), line_numbers[-1]
+        content, offsets = text_bytes(file_format.render(cells, pa.array(line_numbers)))
+        lines_so_far = line_numbers[-1]
+
+        heads = iter(batch.select(batch.column_names[:-width]).filter(is_head).to_pylist())
         for start, end in pairwise(sorted({0, *np.flatnonzero(is_head).tolist(), len(batch)})):
             if is_head[start]:
-                head, start = batch.slice(start, 1).to_pylist()[0], start + 1
-            part = lengths[start:end]
-            counts = [len(part), np.count_nonzero(part.any(axis=1)), np.count_nonzero(part), part.sum()]
-            yield head, _content(lines[start:end]), np.array(counts)
-
-
-def _content(lines: pa.LargeStringArray) -> pa.Buffer:
-    _, offset_buffer, data = lines.buffers()
-    offsets = np.frombuffer(offset_buffer, np.int64)
-    return data[offsets[lines.offset] : offsets[lines.offset + len(lines)]]
+                head, start = next(heads), start + 1
+            yield _Chunk(head, content[offsets[start] : offsets[end]].data, counts[start:end].sum(axis=0))
 
 
 def _part_path(path: str, part_no: int) -> str:
@@ -143,7 +156,7 @@ def _part_path(path: str, part_no: int) -> str:
     return path if part_no == 1 else f"{stem}.part{part_no}{extension}"
 
 
-def _blank_later_parts(path: str, parts: int, first_line: pa.Buffer) -> None:
+def _blank_later_parts(path: str, parts: int, first_line: bytes) -> None:
     """An earlier, longer run may have left further parts. Each is replaced by a bare header."""
     later = (_part_path(path, part_no) for part_no in count(parts + 1))
     for stale in takewhile(lambda part: storage.describe(part).is_file, later):

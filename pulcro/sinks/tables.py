@@ -44,7 +44,9 @@ def write_csv_table(rows: DataFrame, folder: str, name: str) -> str:
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """Read what :func:`write_csv_table` wrote; empty fields are null."""
-    return spark.read.schema(schema).options(**_CSV_OPTIONS, multiLine=True, mode="FAILFAST").csv(path)
+    # Left at its default of NUL, the last option would make the reader drop NULs next to quotes.
+    options = _CSV_OPTIONS | {"multiLine": True, "mode": "FAILFAST", "charToEscapeQuoteEscaping": '"'}
+    return spark.read.schema(schema).options(**options).csv(path)
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -24,6 +24,7 @@ MAX_SHEET_COLUMNS = 16_384
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 _ESCAPED_CHARACTER = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
+_HALF_SECOND = timedelta(seconds=0.5)
 _BINARY_SIGNATURE = b"\xd0\xcf\x11\xe0"
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
 
@@ -45,9 +46,11 @@ class _Workbook:
         main = dict(self._relations("").values())["officeDocument"]
         self.book = ElementTree.fromstring(archive.read(main))
         self.ns = self.book.tag.removesuffix("workbook")
+        self.value_tag, self.inline_tag, self.run_tag, self.text_tag = (self.ns + tag for tag in ("v", "is", "r", "t"))
         self.relations = self._relations(main)
         parts = dict(self.relations.values())
-        self.strings = list(map(self._text, self._elements(parts["sharedStrings"], "si"))) if "sharedStrings" in parts else []
+        items = self._children(parts["sharedStrings"], f"{self.ns}sst") if "sharedStrings" in parts else []
+        self.strings = list(map(self._text, items))
         self.date_styles = self._date_styles(parts["styles"]) if "styles" in parts else set()
         self.from_1904 = any(p.get("date1904") in ("1", "true") for p in self.book.iter(f"{self.ns}workbookPr"))
 
@@ -63,22 +66,27 @@ class _Workbook:
 
     def _rows(self, part: str) -> Iterator[tuple[int, Cells]]:
         number = 0
-        for row in self._elements(part, "row"):
+        for row in self._children(part, f"*/{self.ns}sheetData"):
             number, column, cells = int(row.get("r", number + 1)), 0, []
+            if number > MAX_SHEET_ROWS:
+                raise ValueError(f"row {number} lies outside the sheet")
             for cell in row:
                 column = _column_number(address.rstrip("0123456789")) if (address := cell.get("r")) else column + 1
-                if number > MAX_SHEET_ROWS or column > MAX_SHEET_COLUMNS:
-                    raise ValueError("a cell lies outside the sheet")
-                if (value := self._value(cell)) != "":
+                if (value := self._value(cell)) == "":
+                    continue
+                if column == len(cells) + 1:
+                    cells.append(value)
+                else:
                     cells += [None] * (column - len(cells))
                     cells[column - 1] = value
             yield number, cells
 
     def _value(self, cell: Element) -> str | None:
         """The text of a cell: empty if it holds nothing, ``None`` if it holds an error."""
-        kind, stored = cell.get("t", "n"), cell.findtext(f"{self.ns}v")
-        if kind == "inlineStr":
-            return "".join(map(self._text, cell.findall(f"{self.ns}is")))
+        kind = cell.get("t", "n")
+        if kind == "inlineStr" and (item := cell.find(self.inline_tag)) is not None:
+            return self._text(item)
+        stored = cell.findtext(self.value_tag)
         if not stored:
             return ""
         match kind:
@@ -105,8 +113,10 @@ class _Workbook:
             return None
 
     def _text(self, item: Element) -> str:
-        runs = [item, *item.findall(f"{self.ns}r")]
-        return _unescape("".join([run.findtext(f"{self.ns}t", "") for run in runs]))
+        text = item.findtext(self.text_tag, "")
+        for run in item.findall(self.run_tag):
+            text += run.findtext(self.text_tag, "")
+        return _unescape(text) if "_x" in text else text
 
     def _date_styles(self, part: str) -> set[str]:
         styles = ElementTree.fromstring(self.archive.read(part))
@@ -129,23 +139,31 @@ class _Workbook:
             for link in links
         }
 
-    def _elements(self, part: str, name: str) -> Iterator[Element]:
-        tag = self.ns + name
+    def _children(self, part: str, path: str) -> Iterator[Element]:
+        """The children of the element at ``path``, handed over and let go of as the part is read."""
+        builder = ElementTree.TreeBuilder()
+        document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
         with self.archive.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag == tag:
-                    yield element
-                    element.clear()
+            while chunk := stream.read(1 << 15):
+                parser.feed(chunk)
+                for parent in document.findall(path):
+                    yield from parent[:-1]
+                    del parent[:-1]
+        parser.close()
+        yield from document.findall(f"{path}/*")
 
 
 @cache
 def _column_number(letters: str) -> int:
-    return sum(26**place * (ord(letter) - ord("A") + 1) for place, letter in enumerate(reversed(letters.upper())))
+    number = sum(26**place * (ord(letter) - ord("A") + 1) for place, letter in enumerate(reversed(letters.upper())))
+    if not 0 < number <= MAX_SHEET_COLUMNS:
+        raise ValueError(f"column {letters} lies outside the sheet")
+    return number
 
 
 def _to_the_second(moment: datetime) -> str:
-    return (moment + timedelta(seconds=0.5)).isoformat(" ", "seconds")
+    return (moment + _HALF_SECOND).isoformat(" ", "seconds")
 
 
 def _unescape(text: str) -> str:
-    return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
+    return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulcro.functions import normalize_text, parse_mixed
+from pulcro.operators.duplicates import greatest_per_key
 from pulcro.operators.lookup import broadcast_if_small
 from pulcro.plans.tickets import RAW_COLUMNS, STATUSES, VERSION, enforce_status, ticket_mapping
 from pulcro.streaming.runner import start_upserts
@@ -23,10 +24,10 @@ def start_current_status(rows: DataFrame, folder: str, every: str | None = None)
 
     The newest row wins by its own version, not by arrival, so a late row only raises the count.
     """
-    tickets = enforce_status(ticket_mapping(rows.where("id <> ''"), ["id", *_STATUS_FIELDS]).finish())
-    newest = F.max_by(F.struct(*_STATUS_FIELDS, "exported_at"), F.struct(*VERSION))
-    status = tickets.groupBy("id").agg(newest.alias("newest"), F.expr("count(*) AS n_rows"))
-    return start_upserts(status.select("id", "newest.*", "n_rows"), STATUS_KEY, folder, every)
+    mapping = ticket_mapping(rows.where("id <> ''"), ["id", *_STATUS_FIELDS]).derive("id")
+    newest = mapping.apply(greatest_per_key, STATUS_KEY, F.struct(*VERSION), F.expr("count(*) AS n_rows")).finish()
+    status = enforce_status(newest).select("id", *_STATUS_FIELDS, "exported_at", "n_rows")
+    return start_upserts(status, STATUS_KEY, folder, every)
 
 
 def start_quality_by_day(rows: DataFrame, register: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:

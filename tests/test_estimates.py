@@ -11,7 +11,7 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from pulcro.models.resolution import PREDICTORS, predict_hours
-from pulcro.models.subjects import cluster_subjects, predict_category
+from pulcro.models.subjects import cluster_subjects, filler_words, predict_category
 from pulcro.models.tokens import predict_tokens
 from pulcro.plans.tickets import current_tickets
 from pulcro.queries import learning, links, sketches
@@ -139,9 +139,12 @@ def test_predict_resolution_time(spark, data_dir, tickets, tmp_path):
 
 
 def test_clusters_recover_categories_that_they_never_saw(spark, tickets):
-    known = [(t["asunto"], t["categoria_principal"]) for t in tickets if t["categoria_principal"]]
+    labelled = sorted((t["id"], t["asunto"], t["categoria_principal"]) for t in tickets if t["categoria_principal"])
+    seen, known = ([row[1:] for row in labelled[half::2]] for half in (0, 1))
+    filler = filler_words(spark.createDataFrame(seen, "asunto string, known_category string"))
+    clustered = cluster_subjects(spark.createDataFrame(known, "asunto string, truth string"), filler)
     clusters = defaultdict(Counter)
-    for _, category, number, _ in rows_of(cluster_subjects(spark.createDataFrame(known, "asunto string, truth string"))):
+    for _, category, number, _ in rows_of(clustered):
         clusters[number][category] += 1
     purity = sum(max(cluster.values()) for cluster in clusters.values()) / len(known)
     assert purity >= max(Counter(category for _, category in known).values()) / len(known) + 0.25

@@ -69,17 +69,20 @@ def test_number_rows(skewed, join_mode):
 
 
 def test_neighbours_and_positions_cross_slices(skewed):
-    sliced = ordering.slice_in_order(skewed, ["key"], ["row"]).where("row NOT BETWEEN 2000 AND 6500")
-    rare = F.expr("IF(row % 500 < 3, row, NULL)")
-    found = ordering.with_neighbour(sliced, ["key"], "before", rare)
-    found = ordering.with_neighbour(found, ["key"], "after", "value", following=True)
+    found = (
+        ordering.OrderedGroups.of(skewed, ["key"], ["row"])
+        .apply(lambda rows: rows.where("row NOT BETWEEN 2000 AND 6500"))
+        .with_neighbour("before", F.expr("IF(row % 500 < 3, row, NULL)"))
+        .with_neighbour("after", "value", following=True)
+        .with_position("n")
+    )
     expected = []
     for group in groups():
         group = [row for row in group if not 2000 <= row[1] <= 6500]
         for i, row in enumerate(group):
             before = next((r[1] for r in reversed(group[:i]) if r[1] % 500 < 3), None)
             expected.append((row[1], before, next((r[2] for r in group[i + 1 :] if r[2] is not None), None), i + 1))
-    assert_rows(ordering.with_position(found, ["key"], "n").select("row", "before", "after", "n"), expected)
+    assert_rows(found.rows.select("row", "before", "after", "n"), expected)
 
 
 def test_exact_percentiles(skewed):
