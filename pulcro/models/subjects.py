@@ -78,15 +78,17 @@ def cluster_subjects(tickets: DataFrame, ignored: Sequence[str] = (), clusters:
         return tickets.selectExpr("*", "int(NULL) AS cluster_no", "string(NULL) AS proposed_category")
 
     has_terms = F.arrays_overlap("words", _word_array(terms))
-    vectorizer = Pipeline(
-        stages=[counter, IDF(inputCol="counts", outputCol="weights"), Normalizer(inputCol="weights", outputCol="features")]
-    ).fit(wordings)
+    weigh = IDF(inputCol="counts", outputCol="weights")
+    vectorizer = Pipeline(stages=[counter, weigh, Normalizer(inputCol="weights", outputCol="features")]).fit(wordings)
     vectors = checkpoint(vectorizer.transform(wordings.where(has_terms)).select("features", "weight"))
     means = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=12, tol=1e-3).fit(vectors)
 
     names = [" ".join(terms[i] for i in np.argsort(-centre)[:3] if centre[i] > 0) for centre in means.clusterCenters()]
-    assigned = means.transform(vectorizer.transform(worded)).withColumn("cluster_no", F.when(has_terms, F.expr("prediction + 1")))
-    return assigned.select(*tickets.columns, "cluster_no", F.try_element_at(F.lit(names), "cluster_no").alias("proposed_category"))
+    return (
+        means.transform(vectorizer.transform(worded))
+        .select(*tickets.columns, F.when(has_terms, F.expr("prediction + 1")).alias("cluster_no"))
+        .withColumn("proposed_category", F.try_element_at(F.lit(names), "cluster_no"))
+    )
 
 
 def _word_array(words: Sequence[str]) -> Column:

@@ -12,6 +12,7 @@ from pulcro.functions.casts import to_text
 from pulcro.functions.columns import quoted
 from pulcro.functions.text import has_content, normalize_text
 from pulcro.functions.tokens import NULL_TEXT
+from pulcro.session import text_table
 
 # What an empty cell of a date column turns into when a table is sent to a model as text.
 NULL_DATE_TEXT = "NaT"
@@ -40,7 +41,7 @@ def value_counts(table: DataFrame, columns: Sequence[str], per: Sequence[str] =
 
 def value_counts_of_every_column(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """:func:`value_counts` plus a weightless null per column, so that an empty table still reports each."""
-    names = table.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(columns))).alias("column_name"))
+    names = text_table(table.sparkSession, column_name=columns)
     return value_counts(table, columns).unionByName(names.selectExpr("*", "string(NULL) AS value", "0L AS n_rows"))
 
 

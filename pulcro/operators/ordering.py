@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulcro.functions.columns import ColumnOrName, as_column
-from pulcro.operators.lookup import attach, join_null_safe
+from pulcro.operators.lookup import fits_broadcast, join_null_safe
 from pulcro.session import checkpoint
 
 _SLICE, _PLACE = "_slice", "_place"
@@ -28,14 +28,21 @@ _OPENS_SLICE = f"{_PLACE} = shiftleft(bigint({_SLICE}), 33)"
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's position, from 1, within its group; an empty ``group`` is the whole table.
 
-    The rows are shuffled once and come out sorted by group and position.
+    The rows come out sorted by group and position. Each row's place in its slice is shifted by an
+    offset per group. If those are too many to broadcast, each slice is numbered by a window instead.
     """
-    sliced = _sliced(rows, group, order)
-    spans = sliced.groupBy(*group, _SLICE).agg(F.expr("count(*) AS _rows"), F.min(_PLACE).alias("_first"))
-    shift = _rows_in_earlier_slices(group) - F.col("_first") + 1
-    shifts = spans.select(*group, _SLICE, "_rows", shift.alias("_shift"))
-    shifted = attach(sliced, shifts, [*group, _SLICE], weight="_rows", spread_by=[_PLACE])
-    return shifted.withColumn(name, F.expr(f"{_PLACE} + _shift")).drop(_SLICE, _PLACE, "_rows", "_shift")
+    if not group:
+        return number_rows(rows.withColumn("_table", F.lit(0)), ["_table"], order, name).drop("_table")
+    ordered, keys = OrderedGroups.of(rows, group, order), [*group, _SLICE]
+    spans = ordered.rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"), F.min(_PLACE).alias("_first"))
+    shifts = checkpoint(spans.select(*keys, (_rows_in_earlier_slices(group) - F.col("_first") + 1).alias("_shift")))
+    if fits_broadcast(shifts):
+        shifted = join_null_safe(ordered.rows, F.broadcast(shifts), keys, "left")
+        numbered = shifted.withColumn(name, F.expr(f"{_PLACE} + _shift"))
+    else:
+        slices = shifts.selectExpr(f"nvl(max({_SLICE}), 0) + 1").first()[0]
+        numbered = ordered.apply(lambda rows: rows.repartitionById(slices, _SLICE)).with_position(name).rows
+    return numbered.drop(_SLICE, _PLACE, "_shift")
 
 
 @dataclass(frozen=True)
@@ -52,8 +59,10 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
-        """Sort ``rows`` by ``order`` within each ``group``."""
-        sliced = _sliced(rows, group, order)
+        """Sort ``rows`` and checkpoint them: the ranges come from a sample, and must not change later."""
+        in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+        places = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
+        sliced = checkpoint(in_order.withColumns(places))
         return cls(sliced, tuple(group), sliced.where(_OPENS_SLICE).select(*group))
 
     def apply(self, operator: Callable[..., DataFrame], *args: Any) -> OrderedGroups:
@@ -92,11 +101,5 @@ class OrderedGroups:
         return replace(self, rows=joined.withColumn(name, result).drop("_local", "_carried"))
 
 
-def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Checkpointed, because range boundaries come from a sample and all later steps must see the same ones."""
-    in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    return checkpoint(in_order.withColumns({_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}))
-
-
 def _rows_in_earlier_slices(group: Sequence[str]) -> Column:
     return F.sum("_rows").over(Window.partitionBy(*group).orderBy(_SLICE)) - F.col("_rows")

@@ -24,5 +24,5 @@ def exact_percentiles(
     sizes = ranked.groupBy(*group).agg(F.expr("count(*) AS _size"))
     sized = attach(ranked, sizes, group, weight="_size", spread_by=[row])
     return sized.groupBy(*group).agg(
-        *(F.expr(f"min({value}) FILTER (WHERE 100 * _rank >= {share} * _size) AS {name}") for name, share in percents.items())
+        *(F.expr(f"min({value}) FILTER (WHERE 100 * _rank >= {percents[name]} * _size) AS {name}") for name in percents)
     )

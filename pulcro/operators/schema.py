@@ -60,5 +60,6 @@ def type_mismatches(
             ) AS {quoted(name)}""")
         )
     keys = list(map(quoted, scope))
-    per_field = tested.groupBy(*keys).agg(*summaries).unpivot(keys, list(map(as_column, offers)), "field_name", "_found")
+    per_scope = tested.groupBy(*keys).agg(*summaries)
+    per_field = per_scope.unpivot(keys, list(map(as_column, offers)), "field_name", "_found")
     return per_field.select(*keys, "field_name", "_found.*")

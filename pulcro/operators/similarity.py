@@ -9,7 +9,7 @@ of remainders per text is fixed, however long the text is.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +27,9 @@ def close_pairs(texts: DataFrame, targets: DataFrame, scope: Sequence[str] = ())
     as_they_are = [(first, second, 0, 0) for first, second in left_out]
     # How much longer each left-out block may be in the text. Neighbouring blocks form one gap, which
     # also covers two edits within one block; blocks apart take one edit each.
-    edited = [(first, first + 1, 0, growth) for first in range(_BLOCKS - 1) for growth in range(-2, 3)] + [
-        (first, second, a, b) for first, second in left_out if second > first + 1 for a in (-1, 0, 1) for b in (-1, 0, 1)
-    ]
+    edited = [(first, first + 1, 0, growth) for first in range(_BLOCKS - 1) for growth in range(-2, 3)]
+    apart = [(first, second) for first, second in left_out if second > first + 1]
+    edited += [(*blocks, *growths) for blocks in apart for growths in product((-1, 0, 1), repeat=2)]
     candidates = _remainders(texts, "text", edited).join(_remainders(targets, "target", as_they_are), [*scope, "_key"])
     distance = F.levenshtein("text", "target", MAX_DISTANCE)
     return candidates.drop("_key").distinct().withColumn("distance", distance).where("distance >= 0")

@@ -34,7 +34,8 @@ def clean(
     if position:
         mapping = mapping.apply(number_rows, scope, output_order(rules.duplicates, row), position)
     cleaned = enforce_allowed(mapping.finish(), rules.allowed_values)
-    return cleaned.selectExpr(*map(quoted, [*scope, row, *keep, *([position] if position else []), *output_names(rules)]))
+    leading = [*scope, row, *keep, position] if position else [*scope, row, *keep]
+    return cleaned.selectExpr(*map(quoted, [*leading, *output_names(rules)]))
 
 
 def handle_duplicates(mapping: Mapping, rule: DuplicateRule | None, scope: Sequence[str], row: str) -> Mapping:

@@ -146,7 +146,8 @@ def name_outputs(
     extension = Workbook.extension if output.format == Workbook.extension else SemicolonText.extension
     stem = F.regexp_replace(name_of("file_path"), r"(?s)(?<=.)\.[^.]*\z", "")
     folder = _output_folder(files.sparkSession, output, output_root)
-    named = files.select("file_path", F.concat(folder, F.lit("/"), stem, F.lit(output.suffix.replace("/", "_"))).alias("base"))
+    base = F.concat(folder, F.lit("/"), stem, F.lit(output.suffix.replace("/", "_")))
+    named = files.select("file_path", base.alias("base"))
 
     claims = named.selectExpr("file_path", f"base || '.{extension}' AS output_path")
     if taken is not None:

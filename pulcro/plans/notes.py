@@ -18,5 +18,7 @@ def duplicate_links(notes: DataFrame) -> DataFrame:
     likely = notes.where("ticket_id <> '' AND contains(body, ' #')")
     # A filter on the extracted id would be pushed below the extraction and repeat it; a generator keeps it above.
     named = likely.withColumn("named", F.explode(F.array(regex_extract("body", DUPLICATE_OF))))
-    links = named.select("note_id", strip_leading_zeros("ticket_id").alias("node"), strip_leading_zeros("named").alias("target"))
+    links = named.select(
+        "note_id", strip_leading_zeros("ticket_id").alias("node"), strip_leading_zeros("named").alias("target")
+    )
     return links.where("node <> target")

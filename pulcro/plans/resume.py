@@ -9,7 +9,6 @@ from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulcro.operators.lookup import broadcast_if_small
 from pulcro.plans.folder import checked_spec, clean_listing, list_inputs, name_outputs
@@ -17,7 +16,8 @@ from pulcro.plans.spec import Spec
 from pulcro.session import checkpoint
 from pulcro.sinks.journal import Journal
 
-_RECORD = "file_path string, run_no int, outcome string, rows_read bigint, rows_written bigint, reason string, output_path string"
+_RECORD = """file_path string, run_no int, outcome string, rows_read bigint, rows_written bigint,
+    reason string, output_path string"""
 
 
 def resume_folder(

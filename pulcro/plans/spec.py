@@ -129,9 +129,10 @@ def parse_spec(spec: Spec | Mapping[str, Any] | str, registry: Registry = BUILT_
     if isinstance(spec, Spec):
         return spec
     try:
-        document = _section(yaml.safe_load(spec) if isinstance(spec, str) else spec, "the spec", required=True)
+        document = yaml.safe_load(spec) if isinstance(spec, str) else spec
     except (yaml.YAMLError, ValueError) as error:
         raise SpecError(f"invalid YAML: {error}") from error
+    document = _section(document, "the spec", required=True)
     output = _section(document.get("output"), "output", required=True)
     settings = {name: str(output[name]) for name in vars(Output()) if output.get(name) is not None}
     entries = tuple(map(str, _items(document.get("input_files"), "input_files")))
@@ -152,8 +153,8 @@ def parse_rules(document: Mapping[str, Any], registry: Registry = BUILT_IN) -> R
         fields=tuple(fields.values()),
         duplicates=_duplicate_rule(_section(quality.get("duplicates"), "duplicates"), fields),
         allowed_values={str(name): tuple(_items(values, f"the list for {name}")) for name, values in lists.items()},
-        schema={str(name): str(kind) for name, kind in _section(document.get("schema"), "schema").items()},
-        fill_with_null=bool(_section(quality.get("null_handling"), "null_handling").get("fill_with_null")),
+        schema={str(name): str(kind) for name, kind in _optional(document.get("schema")).items()},
+        fill_with_null=bool(_optional(quality.get("null_handling")).get("fill_with_null")),
     )
 
 
@@ -188,6 +189,11 @@ def _section(value: Any, what: str, required: bool = False) -> Mapping[Any, Any]
     return value
 
 
+def _optional(value: Any) -> Mapping[Any, Any]:
+    """A section that applies only on request, and so cannot make a spec invalid."""
+    return value if isinstance(value, Mapping) else {}
+
+
 def _items(value: Any, what: str) -> list[Any]:
     if not isinstance(value, (list, tuple, type(None))):
         raise SpecError(f"{what} must be a list")

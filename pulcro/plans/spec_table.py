@@ -16,6 +16,7 @@ from pulcro.functions.casts import to_text
 from pulcro.functions.registry import BUILT_IN, Registry
 from pulcro.plans.folder import FolderRun, checked_spec, clean_listing, list_inputs
 from pulcro.plans.spec import Spec, SpecError
+from pulcro.session import text_table
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +33,7 @@ class SpecRuns:
 
     def report(self) -> DataFrame:
         """Every run's report under its ``spec_name``, plus one row per rejected spec."""
-        reasons = F.map_from_arrays(*(F.lit(list(texts)).cast("array<string>") for texts in (self.rejected, self.rejected.values())))
-        rejected = self.spark.range(1, numPartitions=1).select(F.explode(reasons).alias("spec_name", "reason"))
+        rejected = text_table(self.spark, spec_name=self.rejected, reason=self.rejected.values())
         reports = (run.report.withColumn("spec_name", F.lit(name)) for name, run in self.runs.items())
         return reduce(
             lambda left, right: left.unionByName(right, allowMissingColumns=True),

@@ -39,7 +39,11 @@ HEADERS = {
 RAW_COLUMNS = tuple(HEADERS)
 
 # The date fields, and the raw column of each.
-DATES = {"fecha_creacion": "fecha_de_creacion", "fecha_cierre": "fecha_de_cierre", "fecha_solucion": "fecha_de_solucion"}
+DATES = {
+    "fecha_creacion": "fecha_de_creacion",
+    "fecha_cierre": "fecha_de_cierre",
+    "fecha_solucion": "fecha_de_solucion",
+}
 
 # The statuses that a cleaned ticket may have.
 STATUSES = ("abierto", "cerrado", "en espera", "otro")
@@ -49,7 +53,7 @@ VERSION = ("exported_at", "export_id", "row_no")
 
 SCOPE, ROW = ("export_id",), "row_no"
 
-_EXPORTS_PER_BLOCK = 256
+EXPORTS_PER_BLOCK = 256
 
 _step = BUILT_IN.step
 _NORMALIZE = _step("normalize_text")
@@ -87,14 +91,17 @@ def clean_exports(rows: DataFrame, rules: Rules = STANDARD_RULES, legacy: bool =
     return clean(_with_headers(rows), rules.legacy() if legacy else rules, scope=SCOPE, row=ROW, position="out_pos")
 
 
-def store_exports(cleaned: DataFrame, path: str) -> DataFrame:
-    """Put cleaned exports into the table at ``path``, replacing only their own earlier rows."""
-    return replace_groups(cleaned, path, "export_id", _block_of(F.col("export_id")), ["out_pos"])
+def store_exports(cleaned: DataFrame, path: str, block_size: int = EXPORTS_PER_BLOCK) -> DataFrame:
+    """Put cleaned exports into the table at ``path``, replacing only their own earlier rows.
+
+    Each run of ``block_size`` export ids shares a folder. The size must stay the same for a table.
+    """
+    return replace_groups(cleaned, path, "export_id", F.expr(f"export_id div {block_size}"), ["out_pos"])
 
 
-def read_export(spark: SparkSession, path: str, export_id: int) -> DataFrame:
+def read_export(spark: SparkSession, path: str, export_id: int, block_size: int = EXPORTS_PER_BLOCK) -> DataFrame:
     """One export of a table written by :func:`store_exports`, in order, without scanning the others."""
-    wanted = (F.col(BLOCK) == _block_of(F.lit(export_id))) & (F.col("export_id") == export_id)
+    wanted = f"{BLOCK} = {export_id:d} div {block_size} AND export_id = {export_id:d}"
     return spark.read.parquet(path).where(wanted).drop(BLOCK).orderBy("out_pos")
 
 
@@ -165,7 +172,3 @@ def validate_exports(rows: DataFrame) -> Validated:
 
 def _with_headers(rows: DataFrame) -> DataFrame:
     return rows.toDF(*(HEADERS.get(name, name) for name in rows.columns))
-
-
-def _block_of(export_id: Column) -> Column:
-    return F.call_function("div", export_id, F.lit(_EXPORTS_PER_BLOCK))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pulcro.functions.tokens import NULL_TEXT, Vocabulary
 from pulcro.operators.duplicates import first_per_key
 from pulcro.operators.pricing import BUNDLED_VOCABULARIES, PriceList, billed_cost
-from pulcro.session import checkpoint
+from pulcro.session import checkpoint, text_table
 from pulcro.sources.listing import WORKBOOK_NAMES, list_files, name_of
 from pulcro.sources.scan import scan_cells
 
@@ -41,7 +41,7 @@ def price_workbooks(
     The folder lies in the file system, or in the table ``files``. Unreadable workbooks stay in the
     report with no tokens. A model that ``prices`` lacks uses the first vocabulary and costs nothing.
     """
-    named = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(models))).alias("model_name"))
+    named = text_table(spark, model_name=models)
     price_list = PriceList.of(named.join(prices, "model_name", "left"), vocabularies)
 
     cells = scan_cells(list_files(spark, [folder], files, WORKBOOK_NAMES)).records
@@ -87,7 +87,9 @@ def estimate_note_tokens(notes: DataFrame, prices: PriceList, sample_size: int =
     stands_for = F.greatest(F.lit(1.0), F.try_divide(F.lit(threshold), "size"))
     counted = sample.select("size", stands_for.alias("weight"), prices.count("body").alias("tokens"))
     totals = counted.agg(
-        F.expr("count(*) AS n_sampled"), F.expr("sum(size * weight) AS size"), prices.total("tokens", "weight").alias("tokens")
+        F.expr("count(*) AS n_sampled"),
+        F.expr("sum(size * weight) AS size"),
+        prices.total("tokens", "weight").alias("tokens"),
     )
     estimates = f"transform(tokens, counted -> bigint(rint(try_divide(counted, size) * {total_size}L)))"
     return totals.selectExpr(f"{n_notes}L AS n_notes", "n_sampled", f"{estimates} AS est_tokens")

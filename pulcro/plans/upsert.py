@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from pulcro.operators.duplicates import first_per_key
 from pulcro.operators.lookup import attach
-from pulcro.plans.tickets import FIELDS, ROW, SCOPE, VERSION, enforce_status, newest_first, own_group_without_id, ticket_mapping
+from pulcro.plans.tickets import (
+    FIELDS,
+    ROW,
+    SCOPE,
+    VERSION,
+    enforce_status,
+    newest_first,
+    own_group_without_id,
+    ticket_mapping,
+)
 from pulcro.session import checkpoint, stash
 from pulcro.sinks.journal import Journal
 

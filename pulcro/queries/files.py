@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,11 +88,9 @@ def clean_folder_resume(
     """Clean the files from before ``stop_at``, then restart for the rest; returns the record of both runs."""
     output_dir = output_dir or new_folder(spark, "resume")
     files = read_table(spark, data_dir, "source_files")
-    for modified_before in (stop_at, None):
-        record = resume_folder(
-            spark, _csv_spec(), f"{output_dir}/record", files=files, output_root=output_dir, modified_before=modified_before
-        )
-    return record.select("file_path", "run_no", "outcome", "rows_read", "rows_written")
+    run = partial(resume_folder, spark, _csv_spec(), f"{output_dir}/record", files=files, output_root=output_dir)
+    run(modified_before=stop_at)
+    return run().select("file_path", "run_no", "outcome", "rows_read", "rows_written")
 
 
 def clean_by_spec(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -86,7 +86,8 @@ def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolution_time_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, exact median and exact 90th percentile of the hours to solve, per desk and priority."""
     group = ["mesa_de_ayuda", "prioridad"]
-    tickets = current_tickets(read_table(spark, data_dir, "ticket_rows"), [*group, "fecha_creacion", "fecha_solucion"], timestamps=True)
+    fields = [*group, "fecha_creacion", "fecha_solucion"]
+    tickets = current_tickets(read_table(spark, data_dir, "ticket_rows"), fields, timestamps=True)
     timed = checkpoint(tickets.select(*group, "id", hours_between("fecha_creacion", "fecha_solucion").alias("hours")))
     means = timed.groupBy(*group).agg(
         F.expr("count(*) AS n_tickets"), F.expr("count(hours) AS n_timed"), F.expr("avg(hours) AS mean_hours")
@@ -100,9 +101,10 @@ def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     fields = ["mesa_de_ayuda", "fecha_creacion", "fecha_cierre"]
     tickets = current_tickets(read_table(spark, data_dir, "ticket_rows"), fields, timestamps=True)
     moments = "IF(nvl(fecha_cierre, fecha_creacion) >= fecha_creacion, array(fecha_creacion, fecha_cierre), NULL)"
-    events = tickets.selectExpr("mesa_de_ayuda", f"posexplode({moments}) AS (closes, moment)").where("moment IS NOT NULL")
+    events = tickets.selectExpr("mesa_de_ayuda", f"posexplode({moments}) AS (closes, moment)").dropna(subset="moment")
     days = events.groupBy("mesa_de_ayuda", F.expr("date(moment) AS calendar_day")).agg(
         F.expr("sum(1 - closes) AS n_created"), F.expr("sum(closes) AS n_closed")
     )
     # The window sees one row per calendar day, however many tickets a desk has.
-    return days.selectExpr("*", "sum(n_created - n_closed) OVER (PARTITION BY mesa_de_ayuda ORDER BY calendar_day) AS backlog")
+    backlog = F.expr("sum(n_created - n_closed) OVER (PARTITION BY mesa_de_ayuda ORDER BY calendar_day)")
+    return days.withColumn("backlog", backlog)

@@ -3,7 +3,8 @@
 from pulcro.queries.shared_sql import FIELDS, NEWEST_FIRST, TICKETS
 
 STATUS_PERIODS = f"""{TICKETS}, sightings AS (
-    SELECT * FROM mapped WHERE id <> '' QUALIFY row_number() OVER (PARTITION BY id, exported_at ORDER BY {NEWEST_FIRST}) = 1
+    SELECT * FROM mapped WHERE id <> ''
+    QUALIFY row_number() OVER (PARTITION BY id, exported_at ORDER BY {NEWEST_FIRST}) = 1
 ), changes AS (
     SELECT * FROM sightings
     QUALIFY (estado, mesa_de_ayuda, nivel)
@@ -34,7 +35,8 @@ REFILED_SERIES = f"""{TICKETS}, linked AS (
         OVER (PARTITION BY mesa_de_ayuda, asunto ORDER BY fecha_creacion, id) AS series_no
     FROM linked
 )
-SELECT id, previous_id, max(id) FILTER (previous_id IS NULL) OVER series AS first_id, count(*) OVER series AS series_size
+SELECT id, previous_id, max(id) FILTER (previous_id IS NULL) OVER series AS first_id,
+    count(*) OVER series AS series_size
 FROM numbered WINDOW series AS (PARTITION BY mesa_de_ayuda, asunto, series_no)
 QUALIFY previous_id IS NOT NULL"""
 
@@ -60,6 +62,7 @@ BACKLOG_PER_DAY = f"""{TICKETS}, usable AS (
     UNION ALL
     SELECT mesa_de_ayuda, fecha_cierre::DATE, -1 FROM usable WHERE fecha_cierre IS NOT NULL
 )
-SELECT mesa_de_ayuda, calendar_day, count(*) FILTER (change = 1) AS n_created, count(*) FILTER (change = -1) AS n_closed,
+SELECT mesa_de_ayuda, calendar_day,
+    count(*) FILTER (change = 1) AS n_created, count(*) FILTER (change = -1) AS n_closed,
     (sum(sum(change)) OVER (PARTITION BY mesa_de_ayuda ORDER BY calendar_day))::BIGINT AS backlog
 FROM moves GROUP BY mesa_de_ayuda, calendar_day"""

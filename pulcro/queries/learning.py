@@ -28,9 +28,11 @@ _CUT_OFF = "TIMESTAMP_NTZ '2025-07-01'"
 
 def learn_token_estimator(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """True and predicted token counts of the held-out notes."""
-    notes = first_per_key(read_table(spark, data_dir, "ticket_notes").where("body IS NOT NULL"), ["note_id"], ["note_id"])
+    deliveries = read_table(spark, data_dir, "ticket_notes").where("body IS NOT NULL")
+    notes = first_per_key(deliveries, ["note_id"], ["note_id"])
     true_count = token_counts(["body"], BUNDLED_VOCABULARIES[:1])[0]
-    training, held_out = _split(notes.withColumn("n_tokens", true_count), f"posted_at < {_CUT_OFF}", "note_id", "body", "n_tokens")
+    counted = notes.withColumn("n_tokens", true_count)
+    training, held_out = _split(counted, f"posted_at < {_CUT_OFF}", "note_id", "body", "n_tokens")
     if training.isEmpty():
         return training.selectExpr("note_id", "n_tokens", "double(NULL) AS predicted_tokens")
     model = fit_token_estimator(training)
@@ -62,7 +64,8 @@ def predict_resolution_time(spark: SparkSession, data_dir: str, output_dir: str
     if model is None:
         return held_out.selectExpr("id", "known_hours", "double(NULL) AS predicted_hours")
     predicted = predict_hours(model, held_out).select("id", "known_hours", "predicted_hours")
-    return _publish(model, predicted, "avg(abs(log1p(predicted_hours) - log1p(known_hours))) AS mean_log_error", output_dir)
+    score = "avg(abs(log1p(predicted_hours) - log1p(known_hours))) AS mean_log_error"
+    return _publish(model, predicted, score, output_dir)
 
 
 def cluster_ticket_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +87,7 @@ def _split(rows: DataFrame, is_training: str, *columns: str) -> tuple[DataFrame,
 
 def _publish(model: PipelineModel, predicted: DataFrame, score: str, output_dir: str | None) -> DataFrame:
     output_dir = output_dir or new_folder(predicted.sparkSession, "model")
-    model.write().overwrite().save(f"{output_dir}/model")
+    model.save(f"{output_dir}/model")
     predicted = checkpoint(predicted)
     write_report(predicted.selectExpr(score), output_dir, "score")
     return predicted

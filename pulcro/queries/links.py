@@ -31,7 +31,8 @@ def resolve_duplicate_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ticket closed as a duplicate, the ticket that finally carries the work, unless it loops."""
     links = duplicate_links(read_table(spark, data_dir, "ticket_notes"))
     latest = links.groupBy("node").agg(F.max_by("target", "note_id").alias("target"))
-    return follow_links(latest).selectExpr("node AS id", "root AS master_id", "hops AS n_hops", "root IS NULL AS looping")
+    paths = follow_links(latest)
+    return paths.selectExpr("node AS id", "root AS master_id", "hops AS n_hops", "root IS NULL AS looping")
 
 
 def merge_desk_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +45,8 @@ def merge_desk_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     established = names.where(f"n_rows >= {_PARENT_WEIGHT}").toDF("target", "target_rows")
     candidates = close_pairs(spread(names), established).where(f"target_rows >= {_PARENT_WEIGHT} * n_rows")
-    parents = candidates.groupBy(F.expr("text AS node")).agg(F.expr("min(struct(-target_rows, target)).target AS target"))
+    heaviest = F.expr("min(struct(-target_rows, target)).target AS target")
+    parents = candidates.groupBy(F.expr("text AS node")).agg(heaviest)
     roots = follow_links(parents).withColumnRenamed("node", "text")
 
     merged = checkpoint(
@@ -52,6 +54,8 @@ def merge_desk_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
             "text AS mesa_de_ayuda", "n_rows", "nvl(root, text) AS canonical_name", "int(nvl(hops, 0)) AS n_hops"
         )
     )
-    totals = merged.groupBy("canonical_name").agg(F.expr("sum(n_rows) AS canonical_rows"), F.expr("count(*) AS n_names"))
+    totals = merged.groupBy("canonical_name").agg(
+        F.expr("sum(n_rows) AS canonical_rows"), F.expr("count(*) AS n_names")
+    )
     with_totals = attach(merged, totals, ["canonical_name"], weight="n_names", spread_by=["mesa_de_ayuda"])
     return with_totals.select(*merged.columns, "canonical_rows")

@@ -12,7 +12,9 @@ WITH RECURSIVE links AS (
 LINKED_GROUPS = f"""{_LINKS}, edges AS (
     SELECT origin, named FROM links UNION SELECT named, origin FROM links
 ), reached(id, other) AS (
-    SELECT origin, origin FROM edges UNION SELECT named, other FROM reached JOIN edges ON id = origin WHERE other < named
+    SELECT origin, origin FROM edges
+    UNION
+    SELECT named, other FROM reached JOIN edges ON id = origin WHERE other < named
 )
 SELECT id, min(other) AS group_id, count(*) OVER (PARTITION BY min(other)) AS group_size FROM reached GROUP BY id"""
 

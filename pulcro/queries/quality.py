@@ -9,11 +9,26 @@ from pulcro.functions import has_content, normalize_text, parse_mixed, strip_lea
 from pulcro.functions.patterns import java_pattern
 from pulcro.operators.allowed import FALLBACK, fields_with_lists, flag_unlisted, violation_counts, violations
 from pulcro.operators.cells import profile_columns, spellings, value_counts
-from pulcro.operators.duplicates import duplicate_counts, field_conflicts, greatest_per_key, repeated_keys, repeated_rows
+from pulcro.operators.duplicates import (
+    duplicate_counts,
+    field_conflicts,
+    greatest_per_key,
+    repeated_keys,
+    repeated_rows,
+)
 from pulcro.operators.lookup import attach, broadcast_if_small
 from pulcro.operators.schema import type_mismatches
 from pulcro.operators.similarity import close_pairs
-from pulcro.plans.tickets import DATES, FIELDS, RAW_COLUMNS, ROW, SCOPE, STANDARD_RULES, surviving_tickets, ticket_mapping
+from pulcro.plans.tickets import (
+    DATES,
+    FIELDS,
+    RAW_COLUMNS,
+    ROW,
+    SCOPE,
+    STANDARD_RULES,
+    surviving_tickets,
+    ticket_mapping,
+)
 from pulcro.session import checkpoint
 from pulcro.sources.tables import read_spread, read_table
 
@@ -163,7 +178,8 @@ def dedup_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     content = F.expr(f"IF(reason = 'tie', struct({', '.join(FIELDS)}), NULL) AS content")
     doubtful = suspects.apply(DataFrame.where, "reason IS NOT NULL").finish()
-    doubtful = checkpoint(doubtful.select(*_TICKET_KEY, ROW, "reason", "_copies", F.expr(f"kept.{ROW} AS kept_row_no"), content))
+    kept_row_no = F.expr(f"kept.{ROW} AS kept_row_no")
+    doubtful = checkpoint(doubtful.select(*_TICKET_KEY, ROW, "reason", "_copies", kept_row_no, content))
 
     kept = doubtful.where(f"{ROW} = kept_row_no").selectExpr(*_TICKET_KEY, "_copies", "content AS kept_content")
     dropped = doubtful.where(f"{ROW} <> kept_row_no").drop("_copies")
@@ -176,4 +192,4 @@ def date_consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per cleaned ticket and rule of :data:`DATE_RULES` that it breaks."""
     tickets = surviving_tickets(read_table(spark, data_dir, "ticket_rows"), ["estado", *DATES], timestamps=True)
     broken = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in DATE_RULES.items())
-    return tickets.selectExpr(*SCOPE, ROW, f"explode(array({broken})) AS rule_name", "id").where("rule_name IS NOT NULL")
+    return tickets.selectExpr(*SCOPE, ROW, f"explode(array({broken})) AS rule_name", "id").dropna(subset="rule_name")

@@ -45,7 +45,8 @@ TYPE_MISMATCHES = f"""{TICKETS}, offers AS (
     FROM ticket_rows raw JOIN typed USING (export_id, row_no)
     UNION ALL {_DATE_OFFERS}
 )
-SELECT export_id, field_name, count(*) FILTER (offered) AS n_offered, count(*) FILTER (offered AND lost) AS n_mismatched,
+SELECT export_id, field_name,
+    count(*) FILTER (offered) AS n_offered, count(*) FILTER (offered AND lost) AS n_mismatched,
     min(row_no) FILTER (offered AND lost) AS first_row_no,
     arg_min(value, row_no) FILTER (offered AND lost) AS first_raw_value
 FROM offers GROUP BY ALL"""

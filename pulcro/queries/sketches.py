@@ -15,6 +15,7 @@ _HLL_BITS = 15
 # finds every subject with 0.2% of the rows and none with less than 0.1%.
 _COUNTERS = 12_000
 _REPORTED_SHARE = 0.0015
+_MERGING_TASKS = 1000
 
 
 def approx_distinct_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +39,14 @@ def approx_frequent_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
         read_spread(spark, data_dir, "ticket_rows")
         .select(remove_pattern(normalize_text("asunto"), "[0-9]+").alias("form"))
         .selectExpr("IF(form = '', NULL, form) AS form")
+        # Merging fails without any sketch; this row makes one and counts for nothing.
+        .union(spark.sql("SELECT string(NULL)"))
     )
-    top = forms.selectExpr(f"approx_top_k(form, {int(2 / _REPORTED_SHARE)}, {_COUNTERS}) AS top", "count(form) AS total")
+    # Merging in two levels keeps any one task from receiving the sketches of all others.
+    sketches = forms.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(
+        F.expr(f"approx_top_k_accumulate(form, {_COUNTERS}) AS sketch"), F.expr("count(form) AS total")
+    )
+    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_COUNTERS}), {int(2 / _REPORTED_SHARE)})"
+    top = sketches.selectExpr(f"{merged} AS top", "sum(total) AS total")
     frequent = top.selectExpr("inline(top)", "total").where(f"count >= {_REPORTED_SHARE} * total")
     return frequent.selectExpr("item AS subject_form", "count AS est_rows").dropna()

@@ -6,7 +6,8 @@ from pulcro.queries.shared_sql import ENFORCED_STATUS, FIELDS, LEGACY_DESK, NEWE
 _OTHER_FIELDS = [name for name in tickets.FIELDS if name != "id"]
 _TEXT_FIELDS = [name for name in tickets.FIELDS if name not in ("nivel", *tickets.DATES)]
 _BAD_DATES = ", ".join(
-    f"CASE WHEN {name} IS NULL AND {stripped(raw)} <> '' THEN '{name}' END" for name, raw in sorted(tickets.DATES.items())
+    f"CASE WHEN {name} IS NULL AND {stripped(raw)} <> '' THEN '{name}' END"
+    for name, raw in sorted(tickets.DATES.items())
 )
 
 MAPPED_FIELDS = f"{TICKETS} SELECT export_id, row_no, {FIELDS} FROM mapped"

@@ -55,7 +55,11 @@ def token_cost_by_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw column's share of the bill, and how much of it pays for empty or repeated cells."""
     prices = price_list(spark, data_dir)
     values = value_counts_of_every_column(read_spread(spark, data_dir, "ticket_rows"), RAW_COLUMNS)
-    weights = {"n_tokens": "n_rows", "null_tokens": "IF(value IS NULL, n_rows, 0)", "distinct_tokens": "int(value IS NOT NULL)"}
+    weights = {
+        "n_tokens": "n_rows",
+        "null_tokens": "IF(value IS NULL, n_rows, 0)",
+        "distinct_tokens": "IF(value IS NULL, 0, 1)",
+    }
     counted = values.withColumn("tokens", prices.count("value"))
     totals = counted.groupBy("column_name").agg(*(prices.total("tokens", w).alias(name) for name, w in weights.items()))
     priced = prices.per_model(totals, *weights)
@@ -76,7 +80,8 @@ def note_cost_by_desk_month(spark: SparkSession, data_dir: str) -> DataFrame:
     tokens = prices.total("n_tokens").alias("n_tokens")
     # Summing per ticket and month first leaves the join one row per month, however many notes a ticket has.
     month = F.expr("trunc(date(posted_at), 'month') AS month_start")
-    per_ticket = notes.groupBy(strip_leading_zeros("ticket_id").alias("id"), month).agg(F.expr("count(*) AS n_notes"), tokens)
+    ticket = strip_leading_zeros("ticket_id").alias("id")
+    per_ticket = notes.groupBy(ticket, month).agg(F.expr("count(*) AS n_notes"), tokens)
 
     desks = current_tickets(read_table(spark, data_dir, "ticket_rows"), ["mesa_de_ayuda"])
     key = ["mesa_de_ayuda", "month_start"]
@@ -111,14 +116,17 @@ def approx_note_token_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
         F.expr("percentile_approx(n_tokens, array(0.5, 0.9, 0.99), 2000) AS p"),
         F.expr("max(n_tokens) AS max_tokens"),
     )
-    return prices.with_models(sizes).selectExpr("model_name", "n_notes", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99", "max_tokens")
+    return prices.with_models(sizes).selectExpr(
+        "model_name", "n_notes", "p[0] AS p50", "p[1] AS p90", "p[2] AS p99", "max_tokens"
+    )
 
 
 def estimate_token_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick quote for all notes per model, from tokenizing a sample of 5,000."""
     prices = price_list(spark, data_dir)
     priced = prices.per_model(estimate_note_tokens(read_table(spark, data_dir, "ticket_notes"), prices), "est_tokens")
-    return priced.select("model_name", "n_notes", "n_sampled", "est_tokens", input_cost("est_tokens").alias("est_cost_usd"))
+    cost = input_cost("est_tokens").alias("est_cost_usd")
+    return priced.select("model_name", "n_notes", "n_sampled", "est_tokens", cost)
 
 
 def _tokens_per_export(rows: DataFrame, columns: tuple[str, ...], prices: PriceList, name: str) -> DataFrame:

@@ -96,17 +96,20 @@ def parse_dates_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_day_first_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three dates in the day order that most of their export shows, and whether that ``changed`` them."""
-    inferred = ticket_mapping(_with_day_first(read_spread(spark, data_dir, "ticket_rows")), list(DATES), timestamps=True)
+    rows = _with_day_first(read_spread(spark, data_dir, "ticket_rows"))
+    inferred = ticket_mapping(rows, list(DATES), timestamps=True)
     repaired = {f"new_{name}": fn.parse_mixed(inferred.raw_column(name), F.col("day_first")) for name in DATES}
     changed = " OR ".join(f"{name} IS DISTINCT FROM new_{name}" for name in DATES)
     compared = inferred.derive(*DATES).rows.withColumns(repaired)
-    return compared.selectExpr(*SCOPE, ROW, *(f"new_{name} AS {name}" for name in DATES), "day_first", f"{changed} AS changed")
+    dates = (f"new_{name} AS {name}" for name in DATES)
+    return compared.selectExpr(*SCOPE, ROW, *dates, "day_first", f"{changed} AS changed")
 
 
 def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three dates in any human layout. The export supplies the day order and any missing year."""
     rows = _with_day_first(read_spread(spark, data_dir, "ticket_rows"))
-    dates = F.transform(F.array(*DATES.values()), lambda raw: fn.parse_free_form(raw, F.col("day_first"), "exported_at"))
+    texts = F.array(*DATES.values())
+    dates = F.transform(texts, lambda text: fn.parse_free_form(text, F.col("day_first"), "exported_at"))
     parsed = rows.withColumn("dates", dates)
     return parsed.selectExpr(*SCOPE, ROW, *(f"dates[{i}] AS {name}" for i, name in enumerate(DATES)))
 

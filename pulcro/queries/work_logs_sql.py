@@ -49,7 +49,8 @@ FROM (
 TOTALS_PER_TICKET = f"""
 WITH entries AS (
     SELECT *, {_MINUTES} AS minutes, {_AMOUNT} AS amount FROM work_logs
-    QUALIFY log_id IS NULL OR row_number() OVER (PARTITION BY log_id ORDER BY edited_at DESC NULLS LAST, row_id DESC) = 1
+    QUALIFY log_id IS NULL
+        OR row_number() OVER (PARTITION BY log_id ORDER BY edited_at DESC NULLS LAST, row_id DESC) = 1
 )
 SELECT {cleaned_id("ticket_id")} AS id, count(*) AS n_entries, sum(minutes)::DECIMAL(38, 0) AS total_minutes,
     sum(amount) AS total_amount,

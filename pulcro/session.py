@@ -8,10 +8,12 @@ import threading
 import uuid
 import weakref
 import zipfile
+from collections.abc import Iterable
 from pathlib import Path
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pulcro import storage
 
@@ -80,6 +82,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores)
 
 
+def text_table(spark: SparkSession, **columns: Iterable[str]) -> DataFrame:
+    """A few rows of constant text, given by column. Unlike ``createDataFrame`` it needs no Python worker."""
+    arrays = (F.lit(list(texts)).cast("array<string>").alias(name) for name, texts in columns.items())
+    return spark.range(1, numPartitions=1).select(F.inline(F.arrays_zip(*arrays))).toDF(*columns)
+
+
 def ship_package(spark: SparkSession | None = None) -> None:
     """Make this package importable in Python workers, whether or not it is installed there."""
     spark = spark or SparkSession.active()

@@ -118,12 +118,15 @@ def _write_file(
     if head["_parts"] > 1 and not file_format.continues:
         return {"outcome": "oversize", "output_path": None}
     path, totals = _part_path(head["output_path"], head["part_no"]), np.zeros(len(_COUNTS), np.int64)
+
+    def rendered() -> Iterator[bytes]:
+        yield first_line
+        for chunk in chunks:
+            totals[:] += chunk.counts
+            yield chunk.content
+
     with storage.atomic_writer(path) as stream:
-        with file_format.open(stream) as body:
-            body.write(first_line)
-            for chunk in chunks:
-                body.write(chunk.content)
-                totals += chunk.counts
+        file_format.write(stream, rendered())
         size = stream.tell()
     if file_format.continues and head["part_no"] == head["_parts"]:
         _blank_later_parts(head["output_path"], head["_parts"], first_line)

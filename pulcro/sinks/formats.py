@@ -5,8 +5,8 @@ from __future__ import annotations
 import re
 import zipfile
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import chain
 from typing import BinaryIO, ClassVar
 from xml.sax.saxutils import quoteattr
 
@@ -21,6 +21,9 @@ MAX_CELL_CHARS = 32_767
 _FORBIDDEN_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]"
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
+_LARGE_SHEET_BYTES = 256 << 20
+
+_DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
 _SCHEMAS = "http://schemas.openxmlformats.org"
 _SHEET_NAMESPACE = f"{_SCHEMAS}/spreadsheetml/2006/main"
 _RELATION_KINDS = f"{_SCHEMAS}/officeDocument/2006/relationships"
@@ -48,10 +51,9 @@ class SemicolonText:
             pieces += [pc.if_else(pc.match_substring_regex(cells, needs_quotes), in_quotes, cells), OUTPUT_DELIMITER]
         return _concat(*pieces[:-1], "\n")
 
-    @contextmanager
-    def open(self, stream: BinaryIO) -> Iterator[BinaryIO]:
-        """Where the rendered rows go."""
-        yield stream
+    def write(self, stream: BinaryIO, rendered: Iterator[bytes]) -> None:
+        """Write a whole file from its rendered rows."""
+        stream.writelines(rendered)
 
 
 @dataclass(frozen=True)
@@ -85,17 +87,20 @@ class Workbook:
             elements.append(pc.if_else(pc.equal(cells, ""), cells, element))
         return _concat('<row r="', numbers, '">', *elements, "</row>")
 
-    @contextmanager
-    def open(self, stream: BinaryIO) -> Iterator[BinaryIO]:
-        """Where the rendered rows go: the sheet's entry in the archive, compressed as it is written."""
+    def write(self, stream: BinaryIO, rendered: Iterator[bytes]) -> None:
+        """Write a whole file from its rendered rows, compressing them as they come.
+
+        An entry that may outgrow 2 GiB has to say so first, in a form that older readers refuse.
+        So the start of the sheet is held back, and only a sheet that goes on is marked that way.
+        """
+        start = bytearray(f'{_DECLARATION}<worksheet xmlns="{_SHEET_NAMESPACE}"><sheetData>'.encode())
+        while len(start) < _LARGE_SHEET_BYTES and (rows := next(rendered, None)) is not None:
+            start += rows
         with zipfile.ZipFile(stream, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
             for name, content in self._fixed_parts().items():
-                with archive.open(name, "w") as part:
-                    part.write(content.encode())
-            with archive.open("xl/worksheets/sheet1.xml", "w") as sheet:
-                sheet.write(f'<worksheet xmlns="{_SHEET_NAMESPACE}"><sheetData>'.encode())
-                yield sheet
-                sheet.write(b"</sheetData></worksheet>")
+                archive.writestr(zipfile.ZipInfo(name), _DECLARATION + content, zipfile.ZIP_DEFLATED, 1)
+            with archive.open("xl/worksheets/sheet1.xml", "w", force_zip64=len(start) >= _LARGE_SHEET_BYTES) as sheet:
+                sheet.writelines(chain([start], rendered, [b"</sheetData></worksheet>"]))
 
     def _fixed_parts(self) -> dict[str, str]:
         title = re.sub(r"[\x00-\x1f\[\]:*?/\\]", "_", self.sheet_name)[:31]

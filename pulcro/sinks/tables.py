@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +36,12 @@ _CSV_OPTIONS = {
 def write_csv_table(rows: DataFrame, folder: str, name: str) -> str:
     """Write ``rows`` as semicolon-separated files that give every character back; returns their path.
 
-    They replace an earlier table ``name`` in ``folder``. Nothing else in the folder is touched.
+    They replace an earlier table ``name`` in ``folder``. If anything else lies there, nothing is written.
     """
     path = f"{folder}/{name}"
+    for entry in storage.children(storage.qualified(rows.sparkSession, path)):
+        if not entry.base_name.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary")):
+            raise FileExistsError(f"{entry.path} is not part of an earlier output")
     texts = rows.select(*(to_text(column.name, column.dataType).alias(column.name) for column in rows.schema))
     texts.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
     return path
@@ -50,16 +55,17 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | str) -
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store ``rows`` as the Parquet table ``name`` in ``folder``, in place of an earlier one, and scan it."""
+    """Store ``rows`` as a new Parquet table ``name`` in ``folder``, and scan it."""
     path = f"{folder}/{name}"
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_report(report: DataFrame, folder: str, name: str) -> None:
-    """Store a report for people to read, as JSON lines, and log where it is."""
-    report.write.mode("overwrite").json(f"{folder}/{name}")
-    log.info("report written to %s/%s", folder, name)
+    """Store a report as JSON lines, next to those of earlier runs, and log where it is."""
+    path = f"{folder}/{name}/run={datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+    report.write.json(path)
+    log.info("report written to %s", path)
 
 
 def replace_groups(

@@ -32,13 +32,14 @@ class DelimitedFile:
             raise UnreadableFile("the file holds no record")
         self._delimiter = delimiter or max(DELIMITERS, key=first_line.count)
         lines = _Lines(stream, start)
-        self.header: Cells = next(filter(None, self._records(lines)))
+        self.header: Cells = next(filter(None, self._split(lines)))
         self._body_start = lines.position
+        self.ends_in_quotes = False
 
-    def read(self, start: int = 0, end: float = math.inf, in_quotes: bool = False) -> tuple[list[Cells], bool]:
-        """The records that begin in the byte range, and whether the first line after it is within quotes.
+    def records(self, start: int = 0, end: float = math.inf, in_quotes: bool = False) -> Iterator[Cells]:
+        """The records that begin in the byte range, whose first line may begin ``in_quotes``.
 
-        ``in_quotes`` says the same of the first line in the range.
+        Once they are all read, ``ends_in_quotes`` says the same of the first line after the range.
         """
         if start <= self._body_start:
             start = self._body_start
@@ -48,19 +49,20 @@ class DelimitedFile:
                 rest_of_record = _Lines(self._stream, start, end, prefix='"')
                 next(csv.reader(rest_of_record, delimiter=self._delimiter), None)
                 if rest_of_record.exhausted:
-                    return [], True
+                    self.ends_in_quotes = True
+                    return
                 start = rest_of_record.position
 
-        lines, records = _Lines(self._stream, start), []
-        reader = self._records(lines)
+        lines = _Lines(self._stream, start)
+        reader = self._split(lines)
         while lines.position < end and (record := next(reader, None)) is not None:
             if len(record) > len(self.header):
                 raise UnreadableFile("a record is longer than the header")
             if record:
-                records.append(record)
-        return records, lines.position > end and lines.position > self._next_line(int(end))
+                yield record
+        self.ends_in_quotes = lines.position > end and lines.position > self._next_line(int(end))
 
-    def _records(self, lines: _Lines) -> Iterator[Cells]:
+    def _split(self, lines: _Lines) -> Iterator[Cells]:
         try:
             for record in csv.reader(lines, delimiter=self._delimiter):
                 if lines.exhausted:

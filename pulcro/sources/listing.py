@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulcro import storage
-from pulcro.session import checkpoint, ship_package, spread
+from pulcro.session import checkpoint, ship_package, spread, text_table
 from pulcro.settings import BYTES_PER_READ
 
 # Which names count when a folder is expanded, as regular expressions.
@@ -25,7 +25,8 @@ WORKBOOK_NAMES = r"(?i)\.(?:xlsx|xls)\z"
 DELIMITED_NAMES = r"(?i)\.(?:csv|txt)\z"
 
 _FILES_PER_TASK = 500
-_FOUND = "input_entry string, named boolean, file_path string, location string, size_bytes long, modified_at timestamp_ntz"
+_FOUND = """input_entry string, named boolean, file_path string, location string,
+    size_bytes bigint, modified_at timestamp_ntz"""
 
 
 @dataclass(frozen=True)
@@ -64,8 +65,7 @@ class Listing:
 
     def missing_entries(self) -> DataFrame:
         """The entries that led nowhere, as ``file_path``."""
-        entries = F.lit(list(self.missing)).cast("array<string>")
-        return self.files.sparkSession.range(1, numPartitions=1).select(F.explode(entries).alias("file_path"))
+        return text_table(self.files.sparkSession, file_path=self.missing)
 
 
 def list_files(

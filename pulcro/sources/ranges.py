@@ -87,7 +87,8 @@ def _probe(batches: Iterator[pa.RecordBatch], delimiter: str | None) -> Iterator
 def _outcome(piece: dict[str, Any], delimiter: str | None, in_quotes: bool) -> tuple[int, bool, str | None]:
     try:
         with io.BufferedReader(storage.open_reader(piece["location"]), 1 << 20) as stream:
-            records, ends_in_quotes = DelimitedFile(stream, delimiter).read(piece["start"], piece["end"], in_quotes)
+            file = DelimitedFile(stream, delimiter)
+            n_rows = sum(1 for _ in file.records(piece["start"], piece["end"], in_quotes))
     except UnreadableFile as problem:
         return 0, False, str(problem)
-    return len(records), ends_in_quotes, None
+    return n_rows, file.ends_in_quotes, None

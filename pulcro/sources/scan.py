@@ -9,11 +9,12 @@ a file fails the task, which Spark then retries.
 from __future__ import annotations
 
 import io
+from collections import namedtuple
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched
-from typing import Any
+from itertools import batched, islice
+from typing import Any, BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,21 +34,25 @@ from pulcro.sources.workbook import read_workbook
 OUTPUT_DELIMITER = ";"
 
 _ROWS_PER_BATCH = 4096
+_ROWS_KEPT = 200_000
 
-# One row per record, plus row 0 of each file: its first header, its row count and its problem, if any.
+_TEXTS = pa.list_(pa.string())
 _RECORD = pa.schema(
     {
         "file_path": pa.string(),
+        "row_no": pa.int64(),
+        "cells": _TEXTS,
+        "header": _TEXTS,
         "sheet_no": pa.int32(),
         "sheet_name": pa.string(),
-        "row_no": pa.int64(),
-        "header": pa.list_(pa.string()),
-        "cells": pa.list_(pa.string()),
         "n_rows": pa.int64(),
         "problem": pa.string(),
     }
 )
 
+# A record of a file or, as row 0, the file's first header, its row count and its problem, if any.
+_Record = namedtuple("_Record", _RECORD.names, defaults=[None] * len(_RECORD))
+
 
 @dataclass(frozen=True)
 class Scan:
@@ -92,7 +97,8 @@ def scan_cells(listing: Listing) -> Scan:
     per_column = records.select("*", F.posexplode_outer(F.expr("IF(row_no > 0, headers, NULL)")).alias("at", "header"))
     cells = per_column.selectExpr(
         "file_path", "sheet_no", "row_no", "at + 1 AS col_no", "sheet_name", "header",
-        f"{_cell('at', own_output=False)} AS cell_text", "IF(row_no = 0, headers, NULL) AS headers", "n_rows", "problem",
+        f"{_cell('at', own_output=False)} AS cell_text",
+        "IF(row_no = 0, headers, NULL) AS headers", "n_rows", "problem",
     )
     return Scan(cells, ("file_path", "sheet_no", "row_no", "col_no", "sheet_name", "header", "cell_text"))
 
@@ -117,36 +123,46 @@ def _read_pieces(
         yield pa.record_batch(list(map(list, zip(*group))), schema=_RECORD)
 
 
-def _records(piece: dict[str, Any], wanted: Sequence[str] | None, own_output: bool) -> Iterator[tuple]:
+def _records(piece: dict[str, Any], wanted: Sequence[str] | None, own_output: bool) -> Iterator[_Record]:
     path = piece["file_path"]
-    try:
-        sheets = _sheets(piece, own_output) or [Sheet(None, [], [])]
-    except UnreadableFile as problem:
-        yield path, None, None, 0, None, None, None, str(problem)
-        return
-    if piece["start"] == 0:
-        yield path, None, None, 0, sheets[0].header, None, piece.get("n_rows") or len(sheets[0].records), None
-
-    first_row = (piece.get("rows_before") or 0) + 1
-    if wanted is None:
-        for sheet_no, sheet in enumerate(sheets, 1):
-            for row_no, cells in enumerate(sheet.records, first_row):
-                yield path, sheet_no, sheet.name, row_no, sheet.header, cells, None, None
-    elif wanted:
-        header = sheets[0].header
-        places = [header.index(name) if name in header else len(header) for name in wanted]
-        for row_no, cells in enumerate(sheets[0].records, first_row):
-            padded = cells + [None] * (len(header) + 1 - len(cells))
-            yield path, 1, None, row_no, None, [padded[place] for place in places], None, None
-
-
-def _sheets(piece: dict[str, Any], own_output: bool) -> list[Sheet]:
+    source = io.BytesIO(piece["file_bytes"]) if piece["location"] is None else storage.open_reader(piece["location"])
+    with io.BufferedReader(source, 1 << 18) as stream:
+        try:
+            sheets, n_rows = _checked_sheets(stream, piece, own_output)
+        except UnreadableFile as problem:
+            yield _Record(path, 0, problem=str(problem))
+            return
+        if piece["start"] == 0:
+            yield _Record(path, 0, header=sheets[0].header, n_rows=n_rows)
+
+        first_row = (piece.get("rows_before") or 0) + 1
+        if wanted is None:
+            for sheet_no, sheet in enumerate(sheets, 1):
+                for row_no, cells in enumerate(sheet.records, first_row):
+                    yield _Record(path, row_no, cells, sheet.header, sheet_no, sheet.name)
+        elif wanted:
+            header = sheets[0].header
+            places = [header.index(name) if name in header else len(header) for name in wanted]
+            for row_no, cells in enumerate(sheets[0].records, first_row):
+                padded = cells + [None] * (len(header) + 1 - len(cells))
+                yield _Record(path, row_no, [padded[place] for place in places])
+
+
+def _checked_sheets(stream: BinaryIO, piece: dict[str, Any], own_output: bool) -> tuple[list[Sheet], int]:
+    """The sheets of a piece and the row count of the file's first, once the whole file is known to be readable."""
     if piece.get("problem"):
         raise UnreadableFile(piece["problem"])
-    source = io.BytesIO(piece["file_bytes"]) if piece["location"] is None else storage.open_reader(piece["location"])
-    with io.BufferedReader(source, 1 << 20) as stream:
-        if piece["file_kind"] == "workbook":
-            return read_workbook(stream, keep_blank_rows=own_output)
-        file = DelimitedFile(stream, OUTPUT_DELIMITER if own_output else None)
-        records, _ = file.read(piece["start"], piece["end"], piece["in_quotes"]) if piece.get("end") else file.read()
-        return [Sheet(None, file.header, records)]
+    if piece["file_kind"] == "workbook":
+        sheets = read_workbook(stream, keep_blank_rows=own_output) or [Sheet(None, [], [])]
+        return sheets, sum(1 for _ in sheets[0].records)
+
+    file = DelimitedFile(stream, OUTPUT_DELIMITER if own_output else None)
+    if piece.get("end"):
+        records, n_rows = file.records(piece["start"], piece["end"], piece["in_quotes"]), piece["n_rows"]
+    else:
+        # A short file is kept while it is checked; a long one is read a second time.
+        reader = file.records()
+        kept = list(islice(reader, _ROWS_KEPT))
+        n_rows = len(kept) + sum(1 for _ in reader)
+        records = kept if n_rows == len(kept) else file.records()
+    return [Sheet(None, file.header, records)], n_rows

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 Cells = list[str | None]
@@ -17,4 +18,4 @@ class Sheet:
 
     name: str | None
     header: Cells
-    records: list[Cells]
+    records: Iterable[Cells]

@@ -28,9 +28,11 @@ def start_clean_notes(notes: DataFrame, folder: str, every: str | None = None) -
         first_deliveries(notes.select("note_id", "ticket_id", "posted_at", "body"))
         .withColumn("body", remove_pattern("body", MAIL_TAG))
         .withColumn("body", normalize_text("body"))
-        .select("note_id", strip_leading_zeros("ticket_id").alias("id"), "posted_at", empty_to_null("body").alias("clean_body"))
+        .withColumns({"id": strip_leading_zeros("ticket_id"), "clean_body": empty_to_null("body")})
+        .select("note_id", "id", "posted_at", "clean_body")
     )
-    return start(notes.sparkSession, cleaned.writeStream.format("parquet").option("path", f"{folder}/table"), folder, every)
+    writer = cleaned.writeStream.format("parquet").option("path", f"{folder}/table")
+    return start(notes.sparkSession, writer, folder, every)
 
 
 def read_clean_notes(spark: SparkSession, folder: str) -> DataFrame:

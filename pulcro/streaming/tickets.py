@@ -12,7 +12,9 @@ from pulcro.operators.lookup import broadcast_if_small
 from pulcro.plans.tickets import RAW_COLUMNS, STATUSES, VERSION, enforce_status, ticket_mapping
 from pulcro.streaming.runner import start_upserts
 
-TICKET_ROWS = "export_id bigint, row_no bigint, exported_at timestamp_ntz, " + ", ".join(f"{c} string" for c in RAW_COLUMNS)
+TICKET_ROWS = ", ".join(
+    ["export_id bigint", "row_no bigint", "exported_at timestamp_ntz", *(f"{name} string" for name in RAW_COLUMNS)]
+)
 STATUS_KEY = ("id",)
 QUALITY_KEY = ("site", "export_day")
 

@@ -3,22 +3,27 @@
 import random
 from datetime import datetime, timedelta
 
-IDS = [None, "", " ", "0", "000", "7.0", " 7", "REQ-07", "req-07", "0" + "9" * 25, "ñ", "🔥", "ｍ", *map(str, range(10, 150))]
+IDS = [None, "", " ", "0", "000", "7.0", " 7", "REQ-07", "req-07", "0" + "9" * 25, "ñ", "🔥", "ｍ"]
+IDS += map(str, range(10, 150))
 DESKS = [None, "", "Campo Nivel 2 Sur", "CAMPO\xa0nivel02  sur", "Nivel", "nivel " + "9" * 20, "Nível 3", "NIVEL\x1f1"]
 WORDS = [None, "", " N/A ", "Abierto", "CERRADO", "en\tespera", "Otro", "cerrádo", "cerrádo", "cerado", "abierto​"]
 PATHS = [None, "", ">", "TI", "TI>Redes", "TI > Redes >", "TI>Redes>Wi-Fi>Alta>>Más ", ">>>", "TI>\xa0Ñ>b>c"]
 DATES = [
-    None, "", " ", "pendiente", "2025-02-30", "2025-03-09 02:30", "2025-3-9 2:30", "2025-03-10 02:30", "2025-03-11 02:31",
+    None, "", " ", "pendiente", "2025-02-30",
+    "2025-03-09 02:30", "2025-3-9 2:30", "2025-03-10 02:30", "2025-03-11 02:31",
     "2025-03-09T02:30", "2025-03-09 02:30:00.5", "2025-03-09", "05/07/2025", "25/07/2025", "07/25/2025", "1677-01-01",
 ]
-NUMBERS = [None, "", "45", " 045.0 ", "-1e2", "45.5", "1,200", "inf", "1e999", "9223372036854775807", "9223372036854775808"]
-BODIES = [None, "", " \n", "[REF:ab]", "x[ref:[ref:1]2] Error:\xa00042 pc-007", "error " + "9" * 20, 'a;"b"\r\nNULL\\', "ñ€œł"]
+NUMBERS = [None, "", "45", " 045.0 ", "-1e2", "45.5", "1,200", "inf", "1e999", str(2**63 - 1), str(2**63)]
+BODIES = [
+    None, "", " \n", "[REF:ab]", "x[ref:[ref:1]2] Error:\xa00042 pc-007", "error " + "9" * 20,
+    'a;"b"\r\nNULL\\', "ñ€œł",
+]
 
 
 def odd_tables():
     chance = random.Random(9)
     pick = chance.choice
-    moments = [datetime(2025, 3, 9, 2, 30) + timedelta(days=days, microseconds=days % 2 * 500) for days in range(0, 200, 5)]
+    moments = [datetime(2025, 3, 9, 2, 30, 0, days % 2 * 500) + timedelta(days) for days in range(0, 200, 5)]
 
     def ticket():
         return pick(["7", "007", *chance.choices(IDS, k=4)])
@@ -73,7 +78,12 @@ def odd_tables():
         "ticket_notes": notes + notes[:1] * 150 + notes[:30],
         "work_logs": work_logs,
         "ticket_exports": [
-            {"export_id": export, "file_name": "same.csv", "site": pick([None, "Sur", "sur"]), "received_at": pick(moments)}
+            {
+                "export_id": export,
+                "file_name": "same.csv",
+                "site": pick([None, "Sur", "sur"]),
+                "received_at": pick(moments),
+            }
             for export in range(5, 25)
         ],
         "mail_bodies": [{"mail_id": mail_id, "ticket_id": pick([ticket(), "0999"])} for mail_id in range(20)],

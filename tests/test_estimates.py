@@ -33,7 +33,7 @@ def tickets(spark, data_dir):
 
 
 def saved_score(folder):
-    [line] = [line for path in folder.glob("score/*.json") for line in path.read_text().splitlines()]
+    [line] = [line for path in folder.glob("score/*/*.json") for line in path.read_text().splitlines()]
     [score] = json.loads(line).values()
     return score
 
@@ -50,9 +50,10 @@ def test_approx_distinct_tickets(spark, data_dir, raw):
         assert up_to_month == pytest.approx(len(so_far), rel=0.05, abs=2)
 
 
-def test_approx_frequent_subjects(spark, data_root):
+def test_approx_frequent_subjects(spark, data_root, many_partitions):
     folder = str(data_root / "sf0.1")
-    forms = (plain.squeeze(re.sub("[0-9]+", "", plain.normalize(row["asunto"] or ""))) for row in load(folder, "ticket_rows"))
+    subjects = (plain.normalize(row["asunto"] or "") for row in load(folder, "ticket_rows"))
+    forms = (plain.squeeze(re.sub("[0-9]+", "", subject)) for subject in subjects)
     exact = Counter(filter(None, forms))
     reported = dict(rows_of(sketches.approx_frequent_subjects(spark, folder)))
     assert reported and {form for form in exact if exact[form] >= 0.002 * exact.total()} <= reported.keys()
@@ -64,7 +65,8 @@ def merged_spellings(names):
     established = sorted((name for name in names if names[name] >= 5), key=lambda name: (-names[name], name))
 
     def resolved(name):
-        heavier = (other for other in established if names[other] >= 5 * names[name] and abs(len(other) - len(name)) <= 2)
+        similar = (other for other in established if abs(len(other) - len(name)) <= 2)
+        heavier = (other for other in similar if names[other] >= 5 * names[name])
         parent = next((other for other in heavier if plain.distance(name, other) <= 2), None)
         root, hops = resolved(parent) if parent else (name, -1)
         return root, hops + 1
@@ -106,7 +108,8 @@ def test_learn_token_estimator(spark, data_dir, tmp_path):
 
 
 def test_predict_ticket_category(spark, data_dir, tickets, tmp_path):
-    training = {t["id"]: t["categoria_principal"] for t in tickets if t["categoria_principal"] and t["exported_at"] < CUT_OFF}
+    older = [ticket for ticket in tickets if ticket["exported_at"] < CUT_OFF]
+    training = {t["id"]: t["categoria_principal"] for t in older if t["categoria_principal"]}
     commonest = statistics.mode(training.values())
     results = rows_of(learning.predict_ticket_category(spark, data_dir, str(tmp_path)))
     held_out = {t["id"]: t["categoria_principal"] or None for t in tickets if t["id"] not in training}
@@ -117,7 +120,8 @@ def test_predict_ticket_category(spark, data_dir, tickets, tmp_path):
     assert accuracy >= statistics.mean(known == commonest for _, known, _ in results if known) + 0.3
     assert saved_score(tmp_path) == pytest.approx(accuracy)
     wordless = spark.createDataFrame([(None,), ("",)], "asunto string")
-    assert_rows(predict_category(PipelineModel.load(f"{tmp_path}/model"), wordless), [(None, commonest), ("", commonest)])
+    saved = PipelineModel.load(f"{tmp_path}/model")
+    assert_rows(predict_category(saved, wordless), [(None, commonest), ("", commonest)])
 
 
 def test_predict_resolution_time(spark, data_dir, tickets, tmp_path):
@@ -155,3 +159,23 @@ def test_cluster_ticket_subjects(spark, data_dir, tickets):
     assert sorted(row[0] for row in results) == sorted(t["id"] for t in tickets if not t["categoria_principal"])
     sizes = Counter(number for _, _, number, _, _ in results if number)
     assert len(sizes) > 5 and all(size == sizes[number] and name for _, _, number, name, size in results if number)
+
+
+def test_models_cope_with_a_single_training_row_and_with_none(spark, data_dir, tmp_path):
+    solved = {"fecha_de_creacion": "2025-01-01", "fecha_de_solucion": "2025-01-02", "categoria": "TI>Redes"}
+    rows = [
+        {"export_id": 1, "row_no": 1, "exported_at": CUT_OFF, "id": "new", "asunto": "sin red"},
+        {"export_id": 1, "row_no": 2, "exported_at": datetime(2025, 1, 3), "id": "old", **solved},
+    ]
+    notes = [{"note_id": 1, "body": ""}, {"note_id": 2, "posted_at": datetime(2025, 1, 3), "body": "hello"}]
+
+    one = store(tmp_path / "one", data_dir, ticket_rows=rows, ticket_notes=notes)
+    assert_rows(learning.predict_ticket_category(spark, one), [("new", None, "redes")])
+    assert_rows(learning.predict_resolution_time(spark, one), [("new", None, 24.0)])
+    assert_rows(learning.learn_token_estimator(spark, one), [(1, 0, 0.0)])
+    assert_rows(learning.cluster_ticket_subjects(spark, one), [("new", "sin red", None, None, None)])
+
+    none = store(tmp_path / "none", data_dir, ticket_rows=rows[:1], ticket_notes=notes[:1])
+    assert_rows(learning.predict_ticket_category(spark, none), [("new", None, None)])
+    assert_rows(learning.predict_resolution_time(spark, none), [("new", None, None)])
+    assert_rows(learning.learn_token_estimator(spark, none), [])

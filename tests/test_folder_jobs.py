@@ -1,7 +1,6 @@
 """Cleaning real folders: names, reruns, limits and restarts."""
 
 import zipfile
-from datetime import datetime
 
 import pytest
 
@@ -78,7 +77,8 @@ def test_an_empty_suffix_never_overwrites_an_input(spark, inbox):
 def test_survivors_are_ordered_by_their_date_before_it_is_replaced(spark, inbox, tmp_path):
     (inbox / "a.csv").write_text("ID,At\n1,z\n2,a\n3,\n4,p\n")
     quality = {"duplicates": {"key": "id", "action": "keep_latest", "latest_by": "at"}, "allowed_values": {"at": ["p"]}}
-    clean_folder(spark, spec_for(inbox) | {"mappings": {"id": {"source": "ID"}, "at": {"source": "At"}}, "quality": quality})
+    mappings = {"id": {"source": "ID"}, "at": {"source": "At"}}
+    clean_folder(spark, spec_for(inbox) | {"mappings": mappings, "quality": quality})
     assert contents(tmp_path / "out/new") == {"a_clean.csv": b"id;at\n2;otro\n4;p\n1;otro\n3;\n"}
 
 
@@ -100,7 +100,8 @@ def test_specs_from_a_table_cannot_write_outside_their_folder(spark, tmp_path):
     files = spark.createDataFrame([("../in/a.csv", b"ID\n1\n")], "file_path string, file_bytes binary")
     text = "{input_files: [../in], mappings: {id: {source: ID}}, output: {format: csv, %s}}"
     specs = [("../up", text % "suffix: /../x"), ("root", text % "dir: 'file:///../../etc'"), ("bad", "{")]
-    runs = run_specs(spark.createDataFrame(specs, ["spec_name", "spec_yaml"]), files=files, output_root=f"{tmp_path}/out")
+    table = spark.createDataFrame(specs, ["spec_name", "spec_yaml"])
+    runs = run_specs(table, files=files, output_root=f"{tmp_path}/out")
     written = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.rglob("*.csv"))
     assert written == ["out/+2e++2e++2f+up/in/a_.._x.csv", "out/root/etc/a_clean.csv"]
     assert list(runs.rejected) == ["bad"]
@@ -137,7 +138,7 @@ def test_a_restart_finishes_the_rest_and_leaves_finished_outputs_alone(spark, in
 
 def test_a_later_file_with_the_same_stem_does_not_take_a_finished_output(spark, tmp_path):
     def run(path, content):
-        files = spark.createDataFrame([(path, datetime(2025, 1, 1), content)], ["file_path", "modified_at", "file_bytes"])
+        files = spark.createDataFrame([(path, content)], ["file_path", "file_bytes"])
         spec = spec_for(tmp_path, dir="out") | {"input_files": ["old", "new"]}
         return resume.resume_folder(spark, spec, f"{tmp_path}/record", files=files, output_root=str(tmp_path))
 

@@ -49,7 +49,8 @@ def test_normalize_text_on_every_assigned_character(spark):
 
 def test_strip_and_leading_zeros(spark):
     check_like(spark, fn.strip, str.strip, made_of("a \t\r\x1c\x85\xa0　​à€🔥"))
-    check_like(spark, fn.strip_leading_zeros, plain.clean_id, made_of("00017-. \n²٣", longest=4) + ["0" * 99 + "1" * 99])
+    ids = [*made_of("00017-. \n²٣", longest=4), "0" * 99 + "1" * 99]
+    check_like(spark, fn.strip_leading_zeros, plain.clean_id, ids)
 
 
 def test_missing_values(spark):
@@ -76,7 +77,7 @@ def test_patterns_mean_what_they_mean_in_python(spark, pattern):
 def test_pattern_examples(spark):
     check(spark, lambda c: fn.remove_pattern(c, r"nivel\s*\d+"), {"a NIVEL 2 b": "a b", " x\ty ": "x y", "nivel3": ""})
     check(spark, lambda c: fn.regex_extract(c, r"(?P<kind>pc)-\d", "kind"), {"un Pc-1": "Pc", "nada": None})
-    numbers = {"A-001": 1, "A-9223372036854775808": None, "A- +7 ": 7, "A-1.5": None, "A-x": None, "B": None, None: None}
+    numbers = {"A-001": 1, "A- +7 ": 7} | dict.fromkeys(["A-9223372036854775808", "A-1.5", "A-x", "B", None])
     check(spark, lambda c: fn.regex_extract(c, "-(.+)", as_type="int"), numbers)
 
 
@@ -136,7 +137,8 @@ def test_timestamps_as_text_ignore_the_session_zone(spark):
 def test_parse_mixed(spark):
     days = ["2024-2-29", "2025-02-29", "1677-12-31", "2261-12-31", "2262-1-1", "25/07/2025", "05/07/2025", "13/13/2025"]
     days += ["2025-03-09", "0/1/2025", "2025/07/05", "1/1/25", " 2025-1-1", "２０２５-01-01", "31/4/2025"]
-    times = ["", " 2:30", "T23:59:59", " 24:00", " 1:60", " 1:2:60", " 1:2:3.5", " 1:2:3.1234567", " ", " 1", "\n", "  1:2"]
+    times = ["", " 2:30", "T23:59:59", " 24:00", " 1:60", " 1:2:60", " 1:2:3.5", " 1:2:3.1234567"]
+    times += [" ", " 1", "\n", "  1:2"]
     check_like(spark, fn.parse_mixed, lambda text: plain.read_date(text)[0], [d + t for d in days for t in times])
     either = {"05/07/2025": datetime(2025, 7, 5), "07/25/2025": datetime(2025, 7, 25)}
     check(spark, partial(fn.parse_mixed, day_first=True), either)
@@ -153,7 +155,8 @@ def test_parse_with_format_reads_what_python_writes(spark, layout):
 
 def test_parse_with_format_is_strict(spark):
     cases = {"5-JAN-69": datetime(1969, 1, 5), "29-feb-68": datetime(2068, 2, 29), "29-Feb-69": None, None: None}
-    check(spark, lambda c: fn.parse_with_format(c, "%d-%b-%y"), cases | dict.fromkeys(["1-Ene-20", "1-Jan-20 ", "1-Jan-2020"]))
+    cases |= dict.fromkeys(["1-Ene-20", "1-Jan-20 ", "1-Jan-2020"])
+    check(spark, lambda c: fn.parse_with_format(c, "%d-%b-%y"), cases)
     offsets = {"10:00+05:30": datetime(1900, 1, 1, 4, 30), "10:00-0100": datetime(1900, 1, 1, 11), "10:00": None}
     check(spark, lambda c: fn.parse_with_format(c, "%H:%M%z"), offsets | {"10:00Z": datetime(1900, 1, 1, 10)})
     for layout in ("%Q", "%d %d", "plain", "%"):
@@ -179,7 +182,8 @@ def test_parse_free_form(spark):
         "Dec 24": datetime(2024, 12, 24),
         "45487.5": datetime(2024, 7, 14, 12),
     }
-    unreadable = ["pendiente", "########", "", None, "30 de febrero de 2025", "1 may 2025 25:00", "123", "9" * 30, "1 2 3 4"]
+    unreadable = ["pendiente", "########", "", None, "30 de febrero de 2025", "1 may 2025 25:00"]
+    unreadable += ["123", "9" * 30, "1 2 3 4"]
     written = F.lit("2025-06-01").cast("timestamp_ntz")
     check(spark, partial(fn.parse_free_form, written_at=written), cases | dict.fromkeys(unreadable))
     check(spark, partial(fn.parse_free_form, day_first=True), {"5-7-2025": datetime(2025, 7, 5), "12 de marzo": None})
@@ -193,7 +197,8 @@ def test_parse_free_form_never_fails(spark):
 @pytest.mark.parametrize("charset", ["ascii", "latin-1", "cp1252", "koi8-r", "shift_jis", "utf-16"])
 def test_restrict_charset(spark, charset):
     texts = made_of([*"a \x00\x81ñ€œłй印🔥]^\\", "ñ"], count=300)
-    check_like(spark, lambda c: fn.restrict_charset(c, charset), lambda t: t.encode(charset, "ignore").decode(charset), texts)
+    restricted = partial(fn.restrict_charset, charset=charset)
+    check_like(spark, restricted, lambda text: text.encode(charset, "ignore").decode(charset), texts)
 
 
 def test_decode_bytes_drops_only_what_is_broken(spark):
@@ -213,7 +218,8 @@ def test_decode_mail_bodies(spark, data_dir):
         name = "utf-16" if name is None else name.lower()
         return payload.decode(name, "ignore") if payload is not None and name in MAIL_CHARSETS else None
 
-    expected = [(mail["mail_id"], body(mail["payload"], mail["charset_name"])) for mail in load(data_dir, "mail_bodies")]
+    mails = load(data_dir, "mail_bodies")
+    expected = [(mail["mail_id"], body(mail["payload"], mail["charset_name"])) for mail in mails]
     assert_rows(decode_mail_bodies(spark, data_dir), expected)
 
 

@@ -64,6 +64,8 @@ def test_number_rows(skewed, join_mode):
     numbered = ordering.number_rows(skewed, ["key"], order, "n")
     assert_rows(numbered, [(*row, n) for group in groups(nulls_last) for n, row in enumerate(group, 1)])
     assert largest_partition(numbered) < len(SKEWED) / 4
+    as_stored = [(row.key is not None, row.key or "", row.n) for row in numbered.collect()]
+    assert as_stored == sorted(as_stored)
     overall = [(*row, n) for n, row in enumerate(sorted(SKEWED, key=nulls_last), 1)]
     assert_rows(ordering.number_rows(skewed, [], order, "n"), overall)
 
@@ -172,7 +174,7 @@ def test_close_pairs_finds_exactly_what_comparing_all_pairs_finds(spark):
     texts = {mistyped(target) for target in targets for _ in range(25)}
     near = ((a, b) for a in texts for b in targets if abs(len(a) - len(b)) <= 2)
     expected = [(a, b, d) for a, b in near if (d := plain.distance(a, b)) <= 2]
-    frames = (spark.createDataFrame([(t,) for t in side], [name]) for name, side in {"text": texts, "target": targets}.items())
+    frames = spark.createDataFrame(zip(texts), ["text"]), spark.createDataFrame(zip(targets), ["target"])
     assert_rows(close_pairs(*frames), expected)
     assert len(Counter(distance for *_, distance in expected)) == 3
 

@@ -16,10 +16,16 @@ from tests.helpers import assert_rows
 from tests.workbooks import inline_row, workbook
 
 
+def file_with_quoted_line_breaks(chance):
+    cells = ["x", "", 'a"b', '"q,\n"', '"\n\n\n""\n,"', '""', "é" * 20, '"' + "line\n" * 30 + '"']
+    rows = (",".join(chance.choices(cells, k=chance.randint(1, 3))) for _ in range(25))
+    return chance.choice(["\n", "\r\n"]).join(['a,b,"c\nd"', *rows]).encode()
+
+
 def read_delimited(content):
     try:
         file = DelimitedFile(io.BytesIO(content))
-        return [file.header, *file.read()[0]]
+        return [file.header, *file.records()]
     except UnreadableFile:
         return None
 
@@ -46,11 +52,23 @@ def test_delimited_files(content, records):
 def test_delimited_files_of_random_pieces():
     chance = random.Random(5)
     for _ in range(5000):
-        body = "".join(chance.choices(["x", "é", ",", '"', '""', "\n", "\r\n", "\r", " ", "\x00"], k=chance.randrange(12)))
+        body = "".join(chance.choices([*'xé,"', '""', "\n", "\r\n", *"\r \x00"], k=chance.randrange(12)))
         content = f"a,b,c\n{body}".encode()
         assert read_delimited(content) == plain.csv_records(content), content
 
 
+@pytest.mark.parametrize("share", [1, 2, 3, 7, 19])
+def test_byte_ranges_of_any_size_add_up_to_the_file(share):
+    chance = random.Random(share)
+    for _ in range(40):
+        content, records, in_quotes = file_with_quoted_line_breaks(chance), [], False
+        for start in range(0, len(content), share):
+            file = DelimitedFile(io.BytesIO(content))
+            records += file.records(start, start + share, in_quotes)
+            in_quotes = file.ends_in_quotes
+        assert records == plain.csv_records(content)[1:]
+
+
 def test_workbook_cell_types():
     strings = "<si><t> a&#13;b_x000A_</t></si><si><r><t>bo</t></r><r><t>ld</t></r><rPh><t>x</t></rPh></si>"
     cells = {
@@ -143,16 +161,13 @@ def test_both_sources_list_and_read_alike(spark, tmp_path, source):
     assert_rows(scan.unreadable(), [(f"{root}in/empty.csv", "the file holds no record")])
 
 
-@pytest.mark.parametrize("share", [7, 64])
-def test_large_files_are_shared_between_tasks(spark, tmp_path, configure, share):
-    chance = random.Random(share)
-    cells = ["x", "", 'a"b', '"q,\n"', '"\n\n\n""\n,"', '""', "é" * 20, '"' + "line\n" * 30 + '"']
+def test_large_files_are_shared_between_tasks(spark, tmp_path, configure):
+    chance = random.Random(64)
     for name in range(6):
-        rows = (",".join(chance.choices(cells, k=chance.randint(1, 3))) for _ in range(25))
-        (tmp_path / f"{name}.csv").write_bytes(chance.choice(["\n", "\r\n"]).join(['a,b,"c\nd"', *rows]).encode())
+        (tmp_path / f"{name}.csv").write_bytes(file_with_quoted_line_breaks(chance))
     for name, ending in {"quote": b'"x\n' + b"1\n" * 50, "bytes": b"\xff\n1\n", "long": b"1,2\n"}.items():
         (tmp_path / f"broken {name}.csv").write_bytes(b"a\n" + b"1\n" * 80 + ending)
-    configure(BYTES_PER_READ.key, share)
+    configure(BYTES_PER_READ.key, 64)
 
     listing = list_files(spark, [str(tmp_path)])
     scan = scan_cells(listing).checkpoint()

@@ -36,12 +36,17 @@ def test_a_csv_table_gives_every_character_back(spark, tmp_path):
     assert sorted(held) == sorted([str(n), a or "", b or ""] for n, a, b in rows)
     assert (tmp_path / "other.txt").exists()
 
+    (tmp_path / "notes/by hand.txt").write_text("kept")
+    with pytest.raises(FileExistsError):
+        write_csv_table(frame, str(tmp_path), "notes")
+
 
 @pytest.mark.parametrize("file_format", [SemicolonText(10_000), Workbook("a/b & c")], ids=["csv", "xlsx"])
 def test_named_files_hold_their_rows_in_order(spark, tmp_path, configure, file_format):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     texts = [*AWKWARD, "\x01" + "é" * 40_000]
-    rows = spark.createDataFrame([(n % 20, n, text) for n, text in enumerate(texts)][::-1], "key long, n long, text string")
+    backwards = [(n % 20, n, text) for n, text in enumerate(texts)][::-1]
+    rows = spark.createDataFrame(backwards, "key long, n long, text string")
     outputs = spark.range(21).selectExpr("id AS key", f"'{tmp_path}/' || id AS output_path")
     receipts = write_files(rows, outputs, "key", ["n"], {"a;<b>": "text"}, file_format)
     assert receipts.groupBy().sum("n_rows").first()[0] == len(texts)
@@ -58,7 +63,8 @@ def test_named_files_hold_their_rows_in_order(spark, tmp_path, configure, file_f
 
 
 def test_an_oversize_export_does_not_stop_the_others(spark, data_dir, tmp_path):
-    rows = [{"export_id": export, "row_no": n, "id": "é" * n} for export, size in {1: 4, 2: 3}.items() for n in range(size)]
+    sizes = {1: 4, 2: 3}
+    rows = [{"export_id": export, "row_no": n, "id": "é" * n} for export in sizes for n in range(sizes[export])]
     register = [{"export_id": export, "file_name": "../same.csv"} for export in (1, 2, 3)]
     tables = store(tmp_path / "tables", data_dir, ticket_rows=rows, ticket_exports=register)
     report = files.export_ticket_workbooks(spark, tables, str(tmp_path / "out"), Workbook(max_rows=3))

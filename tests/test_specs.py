@@ -71,7 +71,9 @@ def test_chains_see_raw_columns_of_any_type_by_exact_name(spark):
     rules = rules_of(r"""
         mappings:
           a.b: {source: a.b, transforms: [{name: normalize_text}, {name: remove_pattern, pattern: '\d+'}]}
-          room: {source: a.b, transforms: [{name: regex_extract, pattern: '(\d+)', as_type: int}, {name: cast_type, to: float}]}
+          room:
+            source: a.b
+            transforms: [{name: regex_extract, pattern: '(\d+)', as_type: int}, {name: cast_type, to: float}]
           wrong_case: {source: A.B, transforms: [{name: trim}]}
           digits: {source: n, transforms: [{name: strip_leading_zeros}]}
           n: {source: n, transforms: [{name: cast_type, to: money}]}
@@ -97,7 +99,8 @@ def test_own_transforms_leave_the_built_in_ones_alone(spark):
 def test_the_first_date_of_each_file_fixes_its_layout(spark):
     columns = {
         "month first": {"": None, "05/07/2025": (2025, 5, 7), "25/07/2025": None, "5/8/2025": (2025, 5, 8)},
-        "day first": {"25/07/2025": (2025, 7, 25), "05/07/2025": (2025, 7, 5), "7/25/2025": None, "1/1/2025 1:00": None},
+        "day first": {"25/07/2025": (2025, 7, 25), "05/07/2025": (2025, 7, 5)}
+        | {"7/25/2025": None, "1/1/2025 1:00": None},
         "iso": {"2025-1-1T1:00": (2025, 1, 1, 1), "2025-1-1 1:00": None, "2025-01-02T03:04": (2025, 1, 2, 3, 4)},
         "undecided": {" ": None, "25/07/2025": (2025, 7, 25), "05/07/2025": (2025, 5, 7), "2025-1-1": (2025, 1, 1)},
     }
@@ -113,7 +116,7 @@ def test_the_first_date_of_each_file_fixes_its_layout(spark):
 def export(spark):
     rows = [
         ("007", "Soporte Técnico Nivel 1", "Abierto", "2025-07-01 09:00:00", "TI > Redes"),
-        ("7", "REDES NIVEL2", "En revisión", "2025-07-02 09:00:00", "TI > Accesos > Contraseña > Restablecer>Vía portal"),
+        ("7", "REDES NIVEL2", "En revisión", "2025-07-02 09:00:00", "TI>Accesos > Contraseña > Restablecer>Vía portal"),
         ("INC-08", "Atención", "CERRADO", "sin fecha", "TI>Impresión>"),
         ("INC-08", "Atención", "Abierto", "2025-07-03 09:00:00", "TI"),
         (None, "Mesa nivel 03 Bogotá", None, "2025-07-05 09:00:00", None),
@@ -126,7 +129,9 @@ def export(spark):
 def test_the_standard_rules(export):
     cleaned = clean(export, STANDARD_RULES, row="row", position="at")
     assert_rows(
-        cleaned.select("at", "row", "id", "mesa_de_ayuda", "nivel", "estado", "fecha_creacion", "subcategoria", "accion"),
+        cleaned.select(
+            "at", "row", "id", "mesa_de_ayuda", "nivel", "estado", "fecha_creacion", "subcategoria", "accion"
+        ),
         [
             (1, 1, "7", "redes", 2, "otro", "2025-07-02 09:00:00", "contrasena", "restablecer > via portal"),
             (2, 4, None, "mesa bogota", 3, None, "2025-07-05 09:00:00", None, None),

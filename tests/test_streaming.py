@@ -69,6 +69,7 @@ def test_watching_a_real_folder(spark, tmp_path):
         folder.start_folder_cleaning(runner.stream_folder(spark, str(inbox)), STANDARD_RULES, output).awaitTermination()
 
     name = "substring_index(file_path, '/', -1)"
-    assert_rows(folder.read_cleaned(spark, output).selectExpr(name, "row_no", "id"), [("a 1%.csv", 2, "1"), ("b.csv", 1, "1")])
-    assert_rows(folder.read_unreadable(spark, output).selectExpr(name, "reason"), [("c.csv", "the file ends inside quotes")])
+    cleaned, unreadable = folder.read_cleaned(spark, output), folder.read_unreadable(spark, output)
+    assert_rows(cleaned.selectExpr(name, "row_no", "id"), [("a 1%.csv", 2, "1"), ("b.csv", 1, "1")])
+    assert_rows(unreadable.selectExpr(name, "reason"), [("c.csv", "the file ends inside quotes")])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
