@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulcro.functions import empty_to_null, normalize_text, remove_pattern, strip_leading_zeros
+from pulcro.session import checkpoint
 from pulcro.sources.tables import read_spread, read_table
 
 # 2^15 registers give a standard error of 0.6%.
 _HLL_BITS = 15
 
-# With this many counters a count is off by less than 0.03% of the rows. Reporting from 0.15% on thus
-# finds every subject with 0.2% of the rows and none with less than 0.1%.
-_COUNTERS = 12_000
+# With these sizes a count is off by less than 0.04% of the rows. Reporting from 0.15% on thus finds
+# every subject with 0.2% of the rows and none with less than 0.1%.
+_COUNTERS, _KEPT_PER_SHARE = 24_000, 5_000
 _REPORTED_SHARE = 0.0015
 _MERGING_TASKS = 1000
 
@@ -35,18 +36,15 @@ def approx_distinct_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boilerplate subjects, normalized and without numbers, that fill about 0.2% of the rows or more."""
-    forms = (
-        read_spread(spark, data_dir, "ticket_rows")
-        .select(remove_pattern(normalize_text("asunto"), "[0-9]+").alias("form"))
-        .selectExpr("IF(form = '', NULL, form) AS form")
-        # Merging fails without any sketch; this row makes one and counts for nothing.
-        .union(spark.sql("SELECT string(NULL)"))
-    )
+    subjects = read_spread(spark, data_dir, "ticket_rows").select(normalize_text("asunto").alias("subject"))
+    forms = subjects.select(remove_pattern("subject", "[0-9]+").alias("form"))
     # Merging in two levels keeps any one task from receiving the sketches of all others.
-    sketches = forms.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(
-        F.expr(f"approx_top_k_accumulate(form, {_COUNTERS}) AS sketch"), F.expr("count(form) AS total")
+    shares = checkpoint(
+        forms.groupBy(F.spark_partition_id() % _MERGING_TASKS).agg(
+            F.expr(f"approx_top_k(form, {_KEPT_PER_SHARE}, {_COUNTERS}) FILTER (WHERE form <> '') AS top"),
+            F.expr("count_if(form <> '') AS n_rows"),
+        )
     )
-    merged = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_COUNTERS}), {int(2 / _REPORTED_SHARE)})"
-    top = sketches.selectExpr(f"{merged} AS top", "sum(total) AS total")
-    frequent = top.selectExpr("inline(top)", "total").where(f"count >= {_REPORTED_SHARE} * total")
-    return frequent.selectExpr("item AS subject_form", "count AS est_rows").dropna()
+    n_rows = shares.selectExpr("coalesce(sum(n_rows), 0)").first()[0]
+    estimates = shares.selectExpr("inline(top)").groupBy("item").sum("count").toDF("subject_form", "est_rows")
+    return estimates.where(F.col("est_rows") >= _REPORTED_SHARE * n_rows)

@@ -12,16 +12,10 @@ from pulcro.queries.files import DROP_FOLDER
 from pulcro.queries.tokens import price_list
 from pulcro.session import new_folder
 from pulcro.sources.listing import EXPORT_NAMES, lies_in
-from pulcro.sources.tables import read_table, table_path
+from pulcro.sources.tables import SCHEMAS, read_table, table_path
 from pulcro.streaming import folder, notes, tickets
 from pulcro.streaming.runner import read_upserts, stream_table
 
-_SCHEMAS = {
-    "source_files": "file_path string, modified_at timestamp_ntz, file_bytes binary",
-    "ticket_rows": tickets.TICKET_ROWS,
-    "ticket_notes": notes.TICKET_NOTES,
-}
-
 
 def stream_clean_folder(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cleaned rows of every export that has landed in the drop folder."""
@@ -62,4 +56,4 @@ def stream_token_spend(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def _stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return stream_table(spark, table_path(data_dir, name), _SCHEMAS[name])
+    return stream_table(spark, table_path(data_dir, name), SCHEMAS[name])

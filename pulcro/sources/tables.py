@@ -1,4 +1,4 @@
-"""Parquet tables that lie side by side in one folder as ``<name>.parquet``."""
+"""The help-desk tables, which lie side by side in one folder as ``<name>.parquet``."""
 
 from __future__ import annotations
 
@@ -7,6 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pulcro.session import spread
 from pulcro.storage import literal_glob
 
+SCHEMAS = {
+    # The rows of ticket exports, as text and not yet cleaned.
+    "ticket_rows": """export_id bigint, row_no bigint, exported_at timestamp_ntz, id string, mesa_de_ayuda string,
+        prioridad string, origen string, estado string, tipo string, fecha_de_creacion string,
+        fecha_de_cierre string, asunto string, fecha_de_solucion string, categoria string""",
+    # The register of those exports.
+    "ticket_exports": "export_id bigint, file_name string, site string, received_at timestamp_ntz",
+    # A snapshot of the drop folder, one row per file.
+    "source_files": "file_path string, modified_at timestamp_ntz, file_bytes binary",
+    # Comments on tickets, from a feed that may deliver one more than once.
+    "ticket_notes": "note_id bigint, ticket_id string, posted_at timestamp_ntz, author string, body string",
+    # Hand-typed time entries and their corrections.
+    "work_logs": """row_id bigint, log_id bigint, ticket_id string, edited_at timestamp_ntz, minutes_text string,
+        amount_text string, duration_text string, visit_text string, warranty_text string, asset_no double""",
+    # Mail texts, still encoded.
+    "mail_bodies": "mail_id bigint, ticket_id string, charset_name string, payload binary",
+    # Small tables that are kept by hand.
+    "allowed_lists": "field_name string, allowed_value string",
+    "model_prices": "model_name string, vocabulary string, input_usd_per_1k double, output_usd_per_1k double",
+    "cleaning_specs": "spec_name string, spec_yaml string",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies; it may be one file or a folder of files."""
@@ -14,8 +36,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table."""
-    return spark.read.parquet(literal_glob(table_path(data_dir, name)))
+    """Scan a table by its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(literal_glob(table_path(data_dir, name)))
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

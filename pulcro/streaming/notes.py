@@ -16,7 +16,6 @@ from pulcro.plans.notes import MAIL_TAG
 from pulcro.session import ship_package
 from pulcro.streaming.runner import start, start_upserts
 
-TICKET_NOTES = "note_id bigint, ticket_id string, posted_at timestamp_ntz, author string, body string"
 SPEND_KEY = ("posted_day", "model_name")
 
 _CLEAN_NOTES = "note_id bigint, id string, posted_at timestamp_ntz, clean_body string"

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from pulcro.session import is_single_machine
 from pulcro.sinks.journal import Journal
 from pulcro.storage import literal_glob
 
@@ -21,6 +24,8 @@ _STATE_DEFAULTS = {
 _COMPACT_AT_DEPTH = 50
 _TABLE = "rows"
 
+_starting = threading.Lock()
+
 
 def stream_table(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet folder, or a single file, as a stream with a declared schema."""
@@ -38,15 +43,13 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str
     """Start a stream that looks for input ``every`` interval or, without one, stops when it has caught up."""
     writer = writer.option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    defaults = dict(_STATE_DEFAULTS)
+    if is_single_machine(spark):
+        # Each partition is a state store of its own, and streams never merge small partitions.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     # A stream copies the session's settings as it starts, so these need not outlive the call.
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    try:
-        for key in unset:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
+    with _starting, _unless_set(spark, defaults):
         return writer.start()
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
 
 
 def start_upserts(aggregate: DataFrame, keys: Sequence[str], folder: str, every: str | None) -> StreamingQuery:
@@ -69,6 +72,18 @@ def read_upserts(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataF
     return Journal(spark, f"{folder}/table").current(_TABLE, keys)
 
 
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, defaults[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
     # By default Spark skips a file that is a week older than the newest one it has seen.
     reader = spark.readStream.schema(schema).option("maxFileAge", "365000d")

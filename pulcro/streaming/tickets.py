@@ -9,12 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pulcro.functions import normalize_text, parse_mixed
 from pulcro.operators.duplicates import greatest_per_key
 from pulcro.operators.lookup import broadcast_if_small
-from pulcro.plans.tickets import RAW_COLUMNS, STATUSES, VERSION, enforce_status, ticket_mapping
+from pulcro.plans.tickets import STATUSES, VERSION, enforce_status, ticket_mapping
 from pulcro.streaming.runner import start_upserts
 
-TICKET_ROWS = ", ".join(
-    ["export_id bigint", "row_no bigint", "exported_at timestamp_ntz", *(f"{name} string" for name in RAW_COLUMNS)]
-)
 STATUS_KEY = ("id",)
 QUALITY_KEY = ("site", "export_day")
 
