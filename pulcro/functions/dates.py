@@ -6,6 +6,9 @@ Anything else, impossible days included, gives null. The session's time zone pla
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,18 +37,18 @@ def parse_mixed(text: ColumnOrName, day_first: Column | bool = False) -> Column:
 
 
 def date_layout(text: ColumnOrName) -> Column:
-    """The layout of a readable date, else null: the ``shape`` of its parts and whether it is ``day_first``."""
+    """The layout of a readable date, else null: a number for its separators, negative if it is day first."""
     text = as_column(text)
-    layout = F.struct(_shape(text).alias("shape"), text.rlike(rf"\A{_OVER_TWELVE}/").alias("day_first"))
-    return F.when(parse_mixed(text).isNotNull(), layout)
+    sign = F.when(text.rlike(rf"\A{_OVER_TWELVE}/"), -1).otherwise(1)
+    return F.when(parse_mixed(text).isNotNull(), sign * _separators(text))
 
 
 def parse_in_layout(text: ColumnOrName, layout: ColumnOrName) -> Column:
     """Read only values in the given :func:`date_layout`; a null layout admits them all."""
     text, layout = as_column(text), as_column(layout)
-    is_open, day_first = layout.isNull(), layout["day_first"]
+    is_open, day_first = layout.isNull(), layout < 0
     return F.when(
-        is_open | (_shape(text) == layout["shape"]),
+        is_open | (_separators(text) == F.abs(layout)),
         _parse(text, allow_month_first=is_open | ~day_first, allow_day_first=is_open | day_first),
     )
 
@@ -72,9 +75,10 @@ def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return F.when(end >= start, seconds / 3600)
 
 
-def _shape(text: Column) -> Column:
-    """Which separators a readable date has; a second colon means seconds."""
-    return F.struct(*(text.contains(separator) for separator in "/ T."), F.substring_index(text, ":", 2) != text)
+def _separators(text: Column) -> Column:
+    """One bit for each separator that a readable date may have; a second colon means seconds."""
+    present = [*(text.contains(separator) for separator in "/ T."), F.substring_index(text, ":", 2) != text]
+    return reduce(add, (F.shiftleft(flag.cast("int"), bit) for bit, flag in enumerate(present)))
 
 
 def _parse(text: Column, allow_month_first: Column, allow_day_first: Column) -> Column:

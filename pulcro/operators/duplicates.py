@@ -42,13 +42,24 @@ def keep_first(rows: DataFrame, keys: Sequence[str], row: str) -> DataFrame:
     return first_per_key(rows, keys, [quoted(row)])
 
 
-def keep_latest(rows: DataFrame, keys: Sequence[str], latest_by: str, row: str, nulls_win: bool = True) -> DataFrame:
+def keep_latest(
+    rows: DataFrame,
+    keys: Sequence[str],
+    latest_by: str,
+    row: str,
+    nulls_win: bool = True,
+    null_keys_distinct: bool = False,
+) -> DataFrame:
     """The row of each key with the greatest ``latest_by``; ties go to the later row.
 
-    By default a null ``latest_by`` beats every value, as if it were sorted last.
+    By default a null ``latest_by`` beats every value, and rows with a null key are duplicates of
+    each other. Both can lose data, and each has its switch.
     """
+    if null_keys_distinct:
+        has_null = " OR ".join(f"{quoted(key)} IS NULL" for key in keys)
+        rows, keys = rows.withColumn("_alone", F.expr(f"IF({has_null}, {quoted(row)}, NULL)")), [*keys, "_alone"]
     greatest = F.desc_nulls_first if nulls_win else F.desc_nulls_last
-    return first_per_key(rows, keys, [greatest(quoted(latest_by)), F.desc(quoted(row))])
+    return first_per_key(rows, keys, [greatest(quoted(latest_by)), F.desc(quoted(row))]).drop("_alone")
 
 
 def survivor_order(latest_by: str, row: str) -> list[Column]:
@@ -87,11 +98,8 @@ def field_conflicts(rows: DataFrame, keys: Sequence[str], fields: Sequence[str])
     Null counts as a value. The names are sorted and joined by commas, or null if all rows agree.
     """
     versions = rows.groupBy(*map(quoted, [*keys, *fields])).agg(F.expr("count(*) AS _copies"))
-    varying = [
-        F.when(F.expr(f"min({column}) <> max({column}) OR count({column}) NOT IN (0, count(*))"), name)
-        for name in sorted(fields)
-        for column in [quoted(name)]
-    ]
+    varies = "min({0}) <> max({0}) OR count({0}) NOT IN (0, count(*))"
+    varying = [F.when(F.expr(varies.format(quoted(name))), name) for name in sorted(fields)]
     return versions.groupBy(*map(quoted, keys)).agg(
         F.expr("sum(_copies) AS n_rows"),
         F.expr("count(*) AS n_versions"),

@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from functools import lru_cache
 from typing import Any
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,6 +17,9 @@ from pulcro.functions.dates import date_layout
 from pulcro.functions.registry import Step, Transform, in_layout_of
 from pulcro.operators.lookup import attach
 
+# Prefixes of the working columns that hold the sources and the date layouts.
+_RAW, _LAYOUT = "_raw_", "_layout_"
+
 _FIND_LAYOUT = Step("date_layout", Transform(date_layout, "text"))
 
 
@@ -33,7 +37,7 @@ class Field:
 
 
 @dataclass(frozen=True)
-class Mapping:
+class FieldMapping:
     """Rows on their way from raw columns to fields.
 
     Each field is derived only when asked for. A job can thus derive the key, remove duplicates and
@@ -52,7 +56,7 @@ class Mapping:
         scope: Sequence[str] = (),
         row: str | None = None,
         keep: Sequence[str] = (),
-    ) -> Mapping:
+    ) -> FieldMapping:
         """Bind ``fields`` to ``raw``, whose columns are matched by exact name.
 
         ``scope`` names the columns that identify a file and ``row`` its order; they matter for
@@ -62,7 +66,7 @@ class Mapping:
         names = [name.lower() for name in (*passed, *(field.name for field in fields))]
         if len(set(names)) < len(names):
             raise ValueError(f"field names must differ from each other and from {passed}, ignoring case")
-        copies = {source: f"_raw_{i}" for i, source in enumerate(dict.fromkeys(field.source for field in fields))}
+        copies = {source: f"{_RAW}{i}" for i, source in enumerate(dict.fromkeys(field.source for field in fields))}
         rows = raw.selectExpr(*map(quoted, passed), *(f"{_read(raw, old)} AS {new}" for old, new in copies.items()))
         mapping = cls(rows, tuple(replace(field, source=copies[field.source]) for field in fields))
         while any(step.infers_date_layout for field in mapping.fields for step in field.steps):
@@ -75,48 +79,46 @@ class Mapping:
         """The column of ``rows`` that holds the untouched source of the field ``name``."""
         return next(field.source for field in self.fields if field.name == name)
 
-    def derive(self, *names: str) -> Mapping:
-        """Add the named fields to ``rows``."""
-        due = [field for field in self.fields if field.name in names and field.name not in self.derived]
-        return replace(self, rows=_run_chains(self.rows, due), derived=self.derived | set(names))
+    def derive(self, *names: str, keep_raw: bool = False) -> FieldMapping:
+        """Add the named fields to ``rows``. Sources that no other field needs are dropped, unless ``keep_raw``."""
+        pending = [field for field in self.fields if field.name not in self.derived]
+        due = [field for field in pending if field.name in names]
+        rows = _run_chains(self.rows, due)
+        if not keep_raw:
+            rows = rows.drop(*{f.source for f in due} - {f.source for f in pending if f not in due})
+        return replace(self, rows=rows, derived=self.derived | set(names))
 
-    def apply(self, operator: Callable[..., DataFrame], *args: Any, **kwargs: Any) -> Mapping:
+    def apply(self, operator: Callable[..., DataFrame], *args: Any, **kwargs: Any) -> FieldMapping:
         """Pass ``rows`` through an operator that keeps their columns."""
         return replace(self, rows=operator(self.rows, *args, **kwargs))
 
     def finish(self) -> DataFrame:
         """Derive the remaining fields and drop the raw columns. The fields come last, in their order."""
         names = [field.name for field in self.fields]
-        others = [c for c in self.rows.columns if c not in names and not c.startswith(("_raw_", "_layout_"))]
+        others = [c for c in self.rows.columns if c not in names and not c.startswith((_RAW, _LAYOUT))]
         return self.derive(*names).rows.selectExpr(*map(quoted, [*others, *names]))
 
-    def _bind_date_layouts(self, scope: Sequence[str], row: str) -> Mapping:
-        """Settle each chain's next date without a format: one narrow pass finds every file's first values."""
+    def _bind_date_layouts(self, scope: Sequence[str], row: str) -> FieldMapping:
+        """Settle each chain's next date without a format, by giving every row its file's layout."""
         inputs, fields = [], []
         for field in self.fields:
             at = next((i for i, step in enumerate(field.steps) if step.infers_date_layout), None)
             if at is not None:
-                inputs.append(Field(f"_layout_{at}_{field.name}", field.source, field.steps[:at]))
-                field = replace(field, steps=(*field.steps[:at], in_layout_of(inputs[-1].name), *field.steps[at + 1 :]))
+                before, layout, after = field.steps[:at], f"{_LAYOUT}{at}_{field.name}", field.steps[at + 1 :]
+                inputs.append(Field(layout, field.source, before))
+                field = replace(field, steps=(*before, in_layout_of(layout), *after))
             fields.append(field)
 
         rows, keys = (self.rows, scope) if scope else (self.rows.withColumn("_table", F.lit(0)), ["_table"])
-        first_values = (
-            F.expr(f"min_by({text}, {quoted(row)}) FILTER (WHERE {text} <> '') AS {quoted(field.name)}")
-            for field in inputs
-            for text in [f"CAST({quoted(field.name)} AS STRING)"]
-        )
-        firsts = _run_chains(rows, inputs).groupBy(*map(quoted, keys)).agg(F.expr("count(*) AS _rows"), *first_values)
-        layouts = _run_chains(firsts, [Field(field.name, field.name, (_FIND_LAYOUT,)) for field in inputs])
-        rows = attach(rows, layouts, keys, weight="_rows", spread_by=[row]).drop("_rows", "_table")
-        return replace(self, rows=rows, fields=tuple(fields))
+        rows = attach(rows, _date_layouts(rows, inputs, keys, row), keys, weight="_rows", spread_by=[row])
+        return replace(self, rows=rows.drop("_rows", "_table"), fields=tuple(fields))
 
 
 def map_fields(
     raw: DataFrame, fields: Sequence[Field], scope: Sequence[str] = (), row: str | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Derive all ``fields`` for every row of ``raw``; see :meth:`Mapping.start` for the arguments."""
-    return Mapping.start(raw, fields, scope, row, keep).finish()
+    """Derive all ``fields`` for every row of ``raw``; see :meth:`FieldMapping.start` for the arguments."""
+    return FieldMapping.start(raw, fields, scope, row, keep).finish()
 
 
 def check_chains(spark: SparkSession, fields: Sequence[Field]) -> None:
@@ -125,6 +127,16 @@ def check_chains(spark: SparkSession, fields: Sequence[Field]) -> None:
     _run_chains(spark.range(0).selectExpr(*sources), fields)
 
 
+def _date_layouts(rows: DataFrame, dates: Sequence[Field], scope: Sequence[str], row: str) -> DataFrame:
+    """Per file, its ``_rows`` and the layout of the first non-empty value of each of ``dates``, in one narrow pass."""
+    aggregates = [F.expr("count(*) AS _rows")]
+    for field in dates:
+        text = f"CAST({quoted(field.name)} AS STRING)"
+        aggregates.append(F.expr(f"min_by({text}, {quoted(row)}) FILTER (WHERE {text} <> '')").alias(field.name))
+    first_values = _run_chains(rows, dates).groupBy(*map(quoted, scope)).agg(*aggregates)
+    return _run_chains(first_values, [Field(field.name, field.name, (_FIND_LAYOUT,)) for field in dates])
+
+
 def _read(raw: DataFrame, source: str) -> str:
     if source not in raw.columns:
         return "CAST(NULL AS STRING)"
@@ -141,15 +153,18 @@ def _run_chains(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """
     if copies := {field.name: as_column(field.source) for field in fields if not field.steps}:
         rows = rows.withColumns(copies)
+    context = rows.sparkSession.sparkContext
     for depth in range(max((len(field.steps) for field in fields), default=0)):
-        due = {field: field.name if depth else field.source for field in fields if depth < len(field.steps)}
-        rows = rows.withColumns(
-            {f.name: _expression(f.steps[depth], column, rows.schema[column].dataType) for f, column in due.items()}
-        )
+        results = {}
+        for field in fields:
+            if depth < len(field.steps):
+                column = field.name if depth else field.source
+                results[field.name] = _expression(context, field.steps[depth], column, rows.schema[column].dataType)
+        rows = rows.withColumns(results)
     return rows
 
 
 @lru_cache(maxsize=1024)
-def _expression(step: Step, column: str, dtype: T.DataType) -> Column:
-    """Cached, since building takes many calls into the JVM and streams repeat it for every batch."""
+def _expression(context: SparkContext, step: Step, column: str, dtype: T.DataType) -> Column:
+    """Cached per ``context``: building takes many calls into the JVM, and streams repeat it for every batch."""
     return step.apply(as_column(column), dtype)

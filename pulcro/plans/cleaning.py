@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pulcro.functions.columns import quoted
 from pulcro.operators.allowed import enforce_allowed
 from pulcro.operators.duplicates import DUPLICATE_FLAG, keep_first, keep_latest, mark_duplicates, survivor_order
-from pulcro.operators.mapping import Mapping
+from pulcro.operators.mapping import FieldMapping
 from pulcro.operators.ordering import number_rows
 from pulcro.plans.spec import DuplicateRule, Rules
 
@@ -30,7 +30,7 @@ def clean(
     ``row`` is their order within a file. These columns and ``keep`` pass through. ``position``
     names a further column for each row's place, from 1, in its file's output order.
     """
-    mapping = handle_duplicates(Mapping.start(raw, rules.fields, scope, row, keep), rules.duplicates, scope, row)
+    mapping = handle_duplicates(FieldMapping.start(raw, rules.fields, scope, row, keep), rules.duplicates, scope, row)
     if position:
         mapping = mapping.apply(number_rows, scope, output_order(rules.duplicates, row), position)
     cleaned = enforce_allowed(mapping.finish(), rules.allowed_values)
@@ -38,7 +38,9 @@ def clean(
     return cleaned.selectExpr(*map(quoted, [*leading, *output_names(rules)]))
 
 
-def handle_duplicates(mapping: Mapping, rule: DuplicateRule | None, scope: Sequence[str], row: str) -> Mapping:
+def handle_duplicates(
+    mapping: FieldMapping, rule: DuplicateRule | None, scope: Sequence[str], row: str
+) -> FieldMapping:
     """Apply ``rule`` within each file, deriving only the fields that it needs."""
     match rule:
         case DuplicateRule(key, "keep_latest", latest_by):

@@ -15,7 +15,7 @@ from pulcro.functions.registry import BUILT_IN
 from pulcro.functions.text import empty_to_null, has_content
 from pulcro.operators.allowed import enforce_allowed
 from pulcro.operators.duplicates import first_per_key
-from pulcro.operators.mapping import Field, Mapping
+from pulcro.operators.mapping import Field, FieldMapping
 from pulcro.operators.schema import with_declared_types
 from pulcro.plans.cleaning import clean, handle_duplicates
 from pulcro.plans.spec import DuplicateRule, Rules
@@ -105,13 +105,13 @@ def read_export(spark: SparkSession, path: str, export_id: int, block_size: int
     return spark.read.parquet(path).where(wanted).drop(BLOCK).orderBy("out_pos")
 
 
-def ticket_mapping(rows: DataFrame, names: Sequence[str] = FIELDS, timestamps: bool = False) -> Mapping:
+def ticket_mapping(rows: DataFrame, names: Sequence[str] = FIELDS, timestamps: bool = False) -> FieldMapping:
     """Start deriving the named standard fields, with dates as ``timestamps`` or as text."""
     fields = STANDARD_RULES.only(*names)
     if timestamps:
         fields = with_declared_types(fields, dict.fromkeys(DATES, "datetime"))
     extras = [name for name in rows.columns if name not in (*SCOPE, ROW, *RAW_COLUMNS)]
-    return Mapping.start(_with_headers(rows), fields, SCOPE, ROW, extras)
+    return FieldMapping.start(_with_headers(rows), fields, SCOPE, ROW, extras)
 
 
 def surviving_tickets(rows: DataFrame, names: Sequence[str] = FIELDS, timestamps: bool = False) -> DataFrame:
@@ -122,9 +122,13 @@ def surviving_tickets(rows: DataFrame, names: Sequence[str] = FIELDS, timestamps
 
 def current_tickets(rows: DataFrame, names: Sequence[str] = FIELDS, timestamps: bool = False) -> DataFrame:
     """The newest row of every ticket that has an id, over all exports, with ``id`` and the named fields."""
-    mapping = ticket_mapping(rows, ["id", *names], timestamps)
-    identified = mapping.apply(DataFrame.where, f"{mapping.raw_column('id')} <> ''").derive("id")
-    return enforce_status(identified.apply(first_per_key, ["id"], newest_first()).finish())
+    mapping = identified(ticket_mapping(rows, ["id", *names], timestamps))
+    return enforce_status(mapping.apply(first_per_key, ["id"], newest_first()).finish())
+
+
+def identified(mapping: FieldMapping) -> FieldMapping:
+    """Derive ``id`` and leave out the rows without one. They have had their say in the date layouts by now."""
+    return mapping.apply(DataFrame.where, f"{mapping.raw_column('id')} <> ''").derive("id")
 
 
 def newest_first() -> list[Column]:
@@ -157,8 +161,8 @@ def validate_exports(rows: DataFrame) -> Validated:
     """
     rules = STANDARD_RULES.typed()
     with_raw = _with_headers(rows.withColumn("raw", F.struct(*RAW_COLUMNS)))
-    mapping = Mapping.start(with_raw, rules.fields, SCOPE, ROW, keep=["raw"]).derive(*DATES)
-    bad = (F.when(F.isnull(name) & has_content(mapping.raw_column(name)), name) for name in sorted(DATES))
+    mapping = FieldMapping.start(with_raw, rules.fields, SCOPE, ROW, keep=["raw"]).derive(*DATES)
+    bad = (F.when(F.isnull(name) & has_content(F.col(f"raw.{DATES[name]}")), name) for name in sorted(DATES))
     checked = (
         mapping.apply(DataFrame.withColumn, "bad_fields", empty_to_null(F.concat_ws(",", *bad)))
         .apply(DataFrame.withColumn, "raw", F.expr("IF(bad_fields IS NULL, NULL, raw)"))

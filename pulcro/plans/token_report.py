@@ -44,7 +44,7 @@ def price_workbooks(
     named = text_table(spark, model_name=models)
     price_list = PriceList.of(named.join(prices, "model_name", "left"), vocabularies)
 
-    cells = scan_cells(list_files(spark, [folder], files, WORKBOOK_NAMES)).records
+    cells = scan_cells(list_files(spark, [folder], files, WORKBOOK_NAMES)).data_and_files()
     counted = cells.select("file_path", "row_no", "problem", price_list.count("cell_text").alias("tokens"))
     totals = checkpoint(
         counted.groupBy("file_path").agg(

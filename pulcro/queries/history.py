@@ -10,7 +10,7 @@ from pulcro.operators.duplicates import first_per_key
 from pulcro.operators.lookup import attach, join_null_safe
 from pulcro.operators.ordering import OrderedGroups
 from pulcro.operators.quantiles import exact_percentiles
-from pulcro.plans.tickets import FIELDS, current_tickets, newest_first, surviving_tickets, ticket_mapping
+from pulcro.plans.tickets import FIELDS, current_tickets, identified, newest_first, surviving_tickets, ticket_mapping
 from pulcro.session import checkpoint
 from pulcro.sources.tables import read_table
 
@@ -20,8 +20,8 @@ CATEGORY_LEVELS = ("categoria_principal", "subcategoria", "accion")
 def ticket_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket's versions of status, desk and level, with the period in which each was valid."""
     tracked = ["estado", "mesa_de_ayuda", "nivel"]
-    mapping = ticket_mapping(read_table(spark, data_dir, "ticket_rows").where("id <> ''"), ["id", *tracked])
-    sightings = mapping.derive("id").apply(first_per_key, ["id", "exported_at"], newest_first()).finish()
+    mapping = identified(ticket_mapping(read_table(spark, data_dir, "ticket_rows"), ["id", *tracked]))
+    sightings = mapping.apply(first_per_key, ["id", "exported_at"], newest_first()).finish()
     states = checkpoint(sightings.select("id", "exported_at", F.struct(*tracked).alias("state")))
     versions = (
         OrderedGroups.of(states, ["id"], ["exported_at"])
@@ -36,8 +36,10 @@ def ticket_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cleaned export, how many of its tickets are new, changed or merely sent again."""
-    tickets = surviving_tickets(read_table(spark, data_dir, "ticket_rows"), timestamps=True).where("id <> ''")
-    contents = checkpoint(tickets.select("id", "exported_at", "export_id", F.struct(*FIELDS).alias("content")))
+    tickets = surviving_tickets(read_table(spark, data_dir, "ticket_rows")).where("id <> ''")
+    # A digest stands in for the fields, so that sorting by ticket moves no text.
+    content = F.struct("estado", F.unhex(F.sha2(F.to_json(F.struct(*FIELDS)), 256)).alias("digest"))
+    contents = checkpoint(tickets.select("id", "exported_at", "export_id", content.alias("content")))
     compared = OrderedGroups.of(contents, ["id"], ["exported_at", "export_id"]).with_neighbour("before", "content").rows
     return compared.groupBy("export_id").agg(
         F.expr("count_if(before IS NULL) AS n_new"),

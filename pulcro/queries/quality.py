@@ -26,6 +26,7 @@ from pulcro.plans.tickets import (
     ROW,
     SCOPE,
     STANDARD_RULES,
+    identified,
     surviving_tickets,
     ticket_mapping,
 )
@@ -63,7 +64,8 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export and typed field, the values that do not fit the type, with a first example."""
     typed = ["nivel", *DATES]
-    mapping = ticket_mapping(read_spread(spark, data_dir, "ticket_rows"), typed, timestamps=True).derive(*typed)
+    rows = read_spread(spark, data_dir, "ticket_rows")
+    mapping = ticket_mapping(rows, typed, timestamps=True).derive(*typed, keep_raw=True)
     raw = {name: mapping.raw_column(name) for name in typed}
     offers = {name: (raw[name], has_content(raw[name])) for name in DATES}
     offers["nivel"] = (raw["nivel"], F.col(raw["nivel"]).rlike(java_pattern("nivel")))
@@ -102,7 +104,7 @@ def violation_count(spark: SparkSession, data_dir: str) -> DataFrame:
 def date_layout_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export and date field, the valid dates that are lost only because the first one had another layout."""
     rows = read_spread(spark, data_dir, "ticket_rows")
-    mapping = ticket_mapping(rows, list(DATES), timestamps=True).derive(*DATES)
+    mapping = ticket_mapping(rows, list(DATES), timestamps=True).derive(*DATES, keep_raw=True)
     raw = {name: mapping.raw_column(name) for name in DATES}
     offers = {name: (column, parse_mixed(column).isNotNull()) for name, column in raw.items()}
     losses = type_mismatches(mapping.rows, SCOPE, ROW, offers).where("n_mismatched > 0")
@@ -152,9 +154,8 @@ def rejected_values_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each ticket that comes more than once in an export, the fields in which its rows disagree."""
-    mapping = ticket_mapping(read_spread(spark, data_dir, "ticket_rows"), timestamps=True)
-    identified = mapping.apply(DataFrame.where, f"{mapping.raw_column('id')} <> ''").derive("id")
-    repeats = identified.apply(repeated_rows, _TICKET_KEY, ROW).finish()
+    mapping = identified(ticket_mapping(read_spread(spark, data_dir, "ticket_rows"), timestamps=True))
+    repeats = mapping.apply(repeated_rows, _TICKET_KEY, ROW).finish()
     return field_conflicts(repeats, _TICKET_KEY, [name for name in FIELDS if name != "id"])
 
 

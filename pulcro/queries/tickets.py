@@ -11,6 +11,7 @@ from pulcro.plans.tickets import (
     ROW,
     VERSION,
     clean_exports,
+    identified,
     own_group_without_id,
     store_exports,
     ticket_mapping,
@@ -75,8 +76,7 @@ def dedup_across_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_duplicate_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """One complete record per ticket: gaps in its newest row are filled from older ones."""
-    mapping = ticket_mapping(read_spread(spark, data_dir, "ticket_rows"))
-    tickets = mapping.apply(DataFrame.where, f"{mapping.raw_column('id')} <> ''").finish()
+    tickets = identified(ticket_mapping(read_spread(spark, data_dir, "ticket_rows"))).finish()
     merged = merge_fields(tickets, "id", [name for name in FIELDS if name != "id"], VERSION)
     return merged.select(*FIELDS, "n_rows", "n_recovered")
 

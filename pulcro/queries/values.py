@@ -100,7 +100,7 @@ def repair_day_first_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     inferred = ticket_mapping(rows, list(DATES), timestamps=True)
     repaired = {f"new_{name}": fn.parse_mixed(inferred.raw_column(name), F.col("day_first")) for name in DATES}
     changed = " OR ".join(f"{name} IS DISTINCT FROM new_{name}" for name in DATES)
-    compared = inferred.derive(*DATES).rows.withColumns(repaired)
+    compared = inferred.derive(*DATES, keep_raw=True).rows.withColumns(repaired)
     dates = (f"new_{name} AS {name}" for name in DATES)
     return compared.selectExpr(*SCOPE, ROW, *dates, "day_first", f"{changed} AS changed")
 

@@ -92,7 +92,9 @@ def name_of(path: str) -> Column:
 
 def lies_in(folders: Sequence[str], names: str) -> Column:
     """Whether a row of a table of files is directly in one of ``folders`` and matches ``names``."""
-    return folder_of("file_path").isin(list(map(_table_path, folders))) & F.col("file_path").rlike(names)
+    path, folders = F.col("file_path"), [_table_path(folder) for folder in folders]
+    # The first test changes nothing, but reaches the scan and lets it skip the contents of other folders.
+    return path.startswith(posixpath.commonprefix(folders)) & folder_of("file_path").isin(folders) & path.rlike(names)
 
 
 def _table_path(entry: str) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import io
 from collections import namedtuple
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched, islice
@@ -18,7 +18,6 @@ from typing import Any, BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pulcro import storage
@@ -42,7 +41,7 @@ _RECORD = pa.schema(
         "file_path": pa.string(),
         "row_no": pa.int64(),
         "cells": _TEXTS,
-        "header": _TEXTS,
+        "headers": _TEXTS,
         "sheet_no": pa.int32(),
         "sheet_name": pa.string(),
         "n_rows": pa.int64(),
@@ -56,14 +55,18 @@ _Record = namedtuple("_Record", _RECORD.names, defaults=[None] * len(_RECORD))
 
 @dataclass(frozen=True)
 class Scan:
-    """What was read from a set of files: the data rows, and one summary row per file with ``row_no`` 0."""
+    """What was read from a set of files: its ``records``, and how to ``unpack`` them into rows or cells."""
 
     records: DataFrame
-    columns: tuple[str, ...]
+    unpack: Callable[[DataFrame], DataFrame]
 
     def data(self) -> DataFrame:
         """The rows or cells of all readable files."""
-        return self.records.where("row_no > 0").select(*map(quoted, self.columns))
+        return self.unpack(self.records.where("row_no > 0")).drop("problem")
+
+    def data_and_files(self) -> DataFrame:
+        """:meth:`data` plus one row per file, with ``row_no`` 0 and its ``problem``, for work in one pass."""
+        return self.unpack(self.records)
 
     def files(self) -> DataFrame:
         """Per ``file_path``: ``headers`` and ``n_rows`` of its first sheet, or the ``problem`` it has."""
@@ -85,22 +88,21 @@ def scan_rows(listing: Listing, headers: Mapping[str, str], own_output: bool = F
     counts, and an absent one gives nulls. ``own_output`` reads files that this library wrote, in
     which missing-value words are ordinary text and blank rows count.
     """
+    columns = [f"{_cell(str(i), own_output)} AS {quoted(name)}" for i, name in enumerate(headers)]
     records = _read(listing, list(headers.values()), own_output)
-    columns = (f"{_cell(str(i), own_output)} AS {quoted(name)}" for i, name in enumerate(headers))
-    rows = records.selectExpr("file_path", "row_no", *columns, "header AS headers", "n_rows", "problem")
-    return Scan(rows, ("file_path", "row_no", *headers))
+    return Scan(records, lambda found: found.selectExpr("file_path", "row_no", *columns, "problem"))
 
 
 def scan_cells(listing: Listing) -> Scan:
     """All sheets as one row per cell below the header, empty cells included."""
-    records = _read(listing, None, own_output=False).withColumnRenamed("header", "headers")
-    per_column = records.select("*", F.posexplode_outer(F.expr("IF(row_no > 0, headers, NULL)")).alias("at", "header"))
-    cells = per_column.selectExpr(
-        "file_path", "sheet_no", "row_no", "at + 1 AS col_no", "sheet_name", "header",
-        f"{_cell('at', own_output=False)} AS cell_text",
-        "IF(row_no = 0, headers, NULL) AS headers", "n_rows", "problem",
-    )
-    return Scan(cells, ("file_path", "sheet_no", "row_no", "col_no", "sheet_name", "header", "cell_text"))
+    return Scan(_read(listing, None, own_output=False), _unpack_cells)
+
+
+def _unpack_cells(records: DataFrame) -> DataFrame:
+    cells = records.selectExpr("*", "posexplode_outer(IF(row_no > 0, headers, NULL)) AS (place, header)")
+    position = ["file_path", "sheet_no", "row_no", "place + 1 AS col_no"]
+    text = f"{_cell('place', own_output=False)} AS cell_text"
+    return cells.selectExpr(*position, "sheet_name", "header", text, "problem")
 
 
 def _cell(index: str, own_output: bool) -> str:
@@ -133,7 +135,7 @@ def _records(piece: dict[str, Any], wanted: Sequence[str] | None, own_output: bo
             yield _Record(path, 0, problem=str(problem))
             return
         if piece["start"] == 0:
-            yield _Record(path, 0, header=sheets[0].header, n_rows=n_rows)
+            yield _Record(path, 0, headers=sheets[0].header, n_rows=n_rows)
 
         first_row = (piece.get("rows_before") or 0) + 1
         if wanted is None:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pulcro.functions import normalize_text, parse_mixed
 from pulcro.operators.duplicates import greatest_per_key
 from pulcro.operators.lookup import broadcast_if_small
-from pulcro.plans.tickets import STATUSES, VERSION, enforce_status, ticket_mapping
+from pulcro.plans.tickets import STATUSES, VERSION, enforce_status, identified, ticket_mapping
 from pulcro.streaming.runner import start_upserts
 
 STATUS_KEY = ("id",)
@@ -23,7 +23,7 @@ def start_current_status(rows: DataFrame, folder: str, every: str | None = None)
 
     The newest row wins by its own version, not by arrival, so a late row only raises the count.
     """
-    mapping = ticket_mapping(rows.where("id <> ''"), ["id", *_STATUS_FIELDS]).derive("id")
+    mapping = identified(ticket_mapping(rows, ["id", *_STATUS_FIELDS]))
     newest = mapping.apply(greatest_per_key, STATUS_KEY, F.struct(*VERSION), F.expr("count(*) AS n_rows")).finish()
     status = enforce_status(newest).select("id", *_STATUS_FIELDS, "exported_at", "n_rows")
     return start_upserts(status, STATUS_KEY, folder, every)
