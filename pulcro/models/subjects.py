@@ -62,12 +62,12 @@ def filler_words(tickets: DataFrame) -> list[str]:
     return [row.word for row in spread_thin.orderBy(F.desc("uses"), "word").take(_CLUSTER_TERMS)]
 
 
-def cluster_subjects(tickets: DataFrame, ignored: Sequence[str] = (), clusters: int = 40, seed: int = 7) -> DataFrame:
+def cluster_subjects(tickets: DataFrame, ignored: Sequence[str] = (), clusters: int = 80, seed: int = 7) -> DataFrame:
     """Add ``cluster_no`` and a ``proposed_category`` made of the cluster's three heaviest words.
 
     This is k-means on unit-length TF-IDF vectors, without Spanish stop words and the ``ignored``
-    ones. Equal wordings are fitted once, weighted by their count. Subjects that share no word with
-    any other wording get nulls.
+    ones. Equal wordings are fitted once, weighted by their count. K-means puts whatever fits nowhere
+    into some cluster, so a subject that has none of its cluster's three words gets nulls instead.
     """
     stop_words = _word_array([*StopWordsRemover.loadDefaultStopWords("spanish"), *ignored])
     worded = tickets.withColumn("words", F.sort_array(F.array_except(subject_words(), stop_words)))
@@ -81,13 +81,16 @@ def cluster_subjects(tickets: DataFrame, ignored: Sequence[str] = (), clusters:
     weigh = IDF(inputCol="counts", outputCol="weights")
     vectorizer = Pipeline(stages=[counter, weigh, Normalizer(inputCol="weights", outputCol="features")]).fit(wordings)
     vectors = checkpoint(vectorizer.transform(wordings.where(has_terms)).select("features", "weight"))
-    means = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=12, tol=1e-3).fit(vectors)
+    # The block solver fails if there are fewer distinct vectors than clusters.
+    means = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=12, tol=1e-3, solver="row").fit(vectors)
 
     names = [" ".join(terms[i] for i in np.argsort(-centre)[:3] if centre[i] > 0) for centre in means.clusterCenters()]
-    return (
-        means.transform(vectorizer.transform(worded))
-        .select(*tickets.columns, F.when(has_terms, F.expr("prediction + 1")).alias("cluster_no"))
-        .withColumn("proposed_category", F.try_element_at(F.lit(names), "cluster_no"))
+    nearest = means.transform(vectorizer.transform(worded)).withColumn("name", F.get(F.lit(names), "prediction"))
+    fits = "arrays_overlap(words, split(name, ' '))"
+    return nearest.select(
+        *tickets.columns,
+        F.expr(f"IF({fits}, prediction + 1, NULL) AS cluster_no"),
+        F.expr(f"IF({fits}, name, NULL) AS proposed_category"),
     )
 
 

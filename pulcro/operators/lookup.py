@@ -52,7 +52,7 @@ def attach(
 
     rows = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*map(quoted, spread_by)), "_salts"))
     facts = with_salts(facts).withColumn("_salt", F.expr("explode(sequence(0, _salts - 1))"))
-    return join_null_safe(rows.drop("_salts"), facts.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
+    return join_null_safe(rows, facts.drop("_salts").hint("merge"), [*keys, "_salt"], how).drop("_salt", "_salts")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -73,5 +73,5 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """``table``, marked for broadcast if :func:`fits_broadcast` and left to a shuffle join if not."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+    """``table``, marked for broadcast if :func:`fits_broadcast` and for a sort-merge join if not."""
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")

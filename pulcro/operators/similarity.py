@@ -14,6 +14,8 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulcro.operators.lookup import broadcast_if_small
+
 MAX_DISTANCE = 2
 _BLOCKS = 8
 
@@ -30,7 +32,8 @@ def close_pairs(texts: DataFrame, targets: DataFrame, scope: Sequence[str] = ())
     edited = [(first, first + 1, 0, growth) for first in range(_BLOCKS - 1) for growth in range(-2, 3)]
     apart = [(first, second) for first, second in left_out if second > first + 1]
     edited += [(*blocks, *growths) for blocks in apart for growths in product((-1, 0, 1), repeat=2)]
-    candidates = _remainders(texts, "text", edited).join(_remainders(targets, "target", as_they_are), [*scope, "_key"])
+    index = broadcast_if_small(_remainders(targets, "target", as_they_are))
+    candidates = _remainders(texts, "text", edited).join(index, [*scope, "_key"])
     distance = F.levenshtein("text", "target", MAX_DISTANCE)
     return candidates.drop("_key").distinct().withColumn("distance", distance).where("distance >= 0")
 

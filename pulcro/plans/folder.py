@@ -10,9 +10,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulcro import storage
 from pulcro.functions.columns import quoted
 from pulcro.functions.registry import BUILT_IN, Registry
+from pulcro.hadoop import SessionFiles
 from pulcro.operators.duplicates import DUPLICATE_FLAG, first_per_key
 from pulcro.operators.lookup import broadcast_if_small
 from pulcro.plans.cleaning import clean, output_names, output_order
@@ -25,6 +25,9 @@ from pulcro.sources.scan import Scan, scan_rows
 
 log = logging.getLogger(__name__)
 
+# What is taken out of a folder to keep it under a root: a URI scheme, colons, and empty, "." and ".." steps.
+_WAYS_OUT = r"\A/\w+:(?=/)|:|/[.:]*(?=/|\z)"
+
 
 @dataclass(frozen=True)
 class FolderRun:
@@ -161,12 +164,11 @@ def name_outputs(
 
 
 def _output_folder(spark: SparkSession, output: Output, root: str | None) -> Column:
-    if output.dir is not None:
-        return F.lit(storage.qualified(spark, f"{root}/{storage.confined(output.dir)}" if root else output.dir or "."))
+    qualified = SessionFiles(spark).qualified
     if root is None:
-        return folder_of("location")
-    inside = F.regexp_replace(F.concat(F.lit("/"), folder_of("file_path")), r"/\.{0,2}(?=/|\z)|:", "")
-    return F.concat(F.lit(storage.qualified(spark, root)), inside)
+        return folder_of("location") if output.dir is None else F.lit(qualified(output.dir or "."))
+    folder = folder_of("file_path") if output.dir is None else F.lit(output.dir)
+    return F.concat(F.lit(qualified(root)), F.regexp_replace(F.concat(F.lit("/"), folder), _WAYS_OUT, ""))
 
 
 def _report(listing: Listing, scan: Scan, receipts: DataFrame) -> DataFrame:

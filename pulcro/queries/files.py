@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulcro import storage
+from pulcro.hadoop import SessionFiles
 from pulcro.operators.duplicates import repeated_keys
 from pulcro.operators.lookup import attach
 from pulcro.plans.folder import clean_folder
@@ -113,7 +113,7 @@ def export_ticket_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, workbook: Workbook = Workbook()
 ) -> DataFrame:
     """Write each export, uncleaned, as ``<export_id>_<stem>.xlsx``; returns what each workbook holds."""
-    folder = storage.qualified(spark, output_dir or new_folder(spark, "workbooks"))
+    folder = SessionFiles(spark).qualified(output_dir or new_folder(spark, "workbooks"))
     rows = read_table(spark, data_dir, "ticket_rows").select("export_id", "row_no", *RAW_COLUMNS)
     register = read_table(spark, data_dir, "ticket_exports").select("export_id", "file_name")
     exports = checkpoint(rows.groupBy("export_id").count().join(register, "export_id", "full"))

@@ -16,6 +16,8 @@ from pulcro.sources.tables import read_spread, read_table
 # What the mail gateway sends. The first is assumed when a mail names none.
 MAIL_CHARSETS = ("utf-16", "utf-8", "latin-1", "cp1252")
 
+_EACH_DATE = [f"dates[{index}] AS {name}" for index, name in enumerate(DATES)]
+
 
 def normalize_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each note fully normalized, with each of the three steps left out in turn, and merely trimmed."""
@@ -98,11 +100,10 @@ def repair_day_first_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three dates in the day order that most of their export shows, and whether that ``changed`` them."""
     rows = _with_day_first(read_spread(spark, data_dir, "ticket_rows"))
     inferred = ticket_mapping(rows, list(DATES), timestamps=True)
-    repaired = {f"new_{name}": fn.parse_mixed(inferred.raw_column(name), F.col("day_first")) for name in DATES}
-    changed = " OR ".join(f"{name} IS DISTINCT FROM new_{name}" for name in DATES)
-    compared = inferred.derive(*DATES, keep_raw=True).rows.withColumns(repaired)
-    dates = (f"new_{name} AS {name}" for name in DATES)
-    return compared.selectExpr(*SCOPE, ROW, *dates, "day_first", f"{changed} AS changed")
+    texts = F.array(*map(inferred.raw_column, DATES))
+    repaired = F.transform(texts, lambda text: fn.parse_mixed(text, F.col("day_first")))
+    compared = inferred.derive(*DATES, keep_raw=True).rows.withColumn("dates", repaired)
+    return compared.selectExpr(*SCOPE, ROW, *_EACH_DATE, "day_first", f"dates <> array({', '.join(DATES)}) AS changed")
 
 
 def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +111,7 @@ def parse_free_form_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _with_day_first(read_spread(spark, data_dir, "ticket_rows"))
     texts = F.array(*DATES.values())
     dates = F.transform(texts, lambda text: fn.parse_free_form(text, F.col("day_first"), "exported_at"))
-    parsed = rows.withColumn("dates", dates)
-    return parsed.selectExpr(*SCOPE, ROW, *(f"dates[{i}] AS {name}" for i, name in enumerate(DATES)))
+    return rows.withColumn("dates", dates).selectExpr(*SCOPE, ROW, *_EACH_DATE)
 
 
 def _with_day_first(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulcro import storage
+from pulcro.hadoop import SessionFiles
 
 _SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -25,6 +25,8 @@ _SESSION_DEFAULTS = {
     "spark.checkpoint.compress": "true",
     # One cleaning job generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM does not compile longer methods, and wide rows of date parsing can exceed this.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column operation costs more than planning does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -108,7 +110,6 @@ def ship_package(spark: SparkSession | None = None) -> None:
                 for module in sorted(package.rglob("*.py")):
                     archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
             path = new_folder(spark, package.name) + ".zip"
-            with storage.atomic_writer(path) as stream:
-                stream.write(content.getvalue())
+            SessionFiles(spark).create(path, content.getvalue())
             spark.sparkContext.addPyFile(path)
         _shipped_to.add(spark.sparkContext)

@@ -151,6 +151,8 @@ def _chunks(batches: Iterator[pa.RecordBatch], width: int, file_format: FileForm
         for start, end in pairwise(sorted({0, *np.flatnonzero(is_head).tolist(), len(batch)})):
             if is_head[start]:
                 head, start = next(heads), start + 1
+            if (key := batch[0][end - 1].as_py()) != head.get(batch.column_names[0]):
+                raise ValueError(f"{key!r} has rows but no output path")
             yield _Chunk(head, content[offsets[start] : offsets[end]].data, counts[start:end].sum(axis=0))
 
 

@@ -12,12 +12,11 @@ import uuid
 from collections.abc import Sequence
 from functools import reduce
 
-from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulcro import storage
+from pulcro.hadoop import SessionFiles, literal_glob
 from pulcro.operators.duplicates import first_per_key
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
@@ -27,8 +26,8 @@ class Journal:
     """Named tables in the folder ``path`` that change together. One job writes at a time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark = spark
-        self.path = storage.qualified(spark, path)
+        self.spark, self.path = spark, path
+        self._files = SessionFiles(spark)
 
     def next_number(self) -> int:
         """The number after that of the last commit; 0 if there is none."""
@@ -49,7 +48,7 @@ class Journal:
         return self._scan(table).drop("_commit")
 
     def current(self, table: str, keys: Sequence[str]) -> DataFrame:
-        """The last row committed to ``table`` for each key."""
+        """The last row committed to ``table`` for each key, given that no commit holds a key twice."""
         rows = self._scan(table)
         return (first_per_key(rows, keys, [F.desc("_commit")]) if self.depth() > 1 else rows).drop("_commit")
 
@@ -64,23 +63,27 @@ class Journal:
         labelled = (rows.withColumn("table", F.lit(table)) for table, rows in stamped.items())
         together = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), labelled)
         together.write.partitionBy("table").parquet(f"{self.path}/data/{name}")
-        with storage.atomic_writer(f"{self.path}/commits/{name}") as marker:
-            marker.write(json.dumps({table: rows.schema.jsonValue() for table, rows in stamped.items()}).encode())
+        schemas = {table: rows.schema.jsonValue() for table, rows in stamped.items()}
+        self._files.create(f"{self.path}/commits/{name}", json.dumps(schemas).encode())
 
     def _scan(self, table: str) -> DataFrame:
         schema = T.StructType.fromJson(self._schemas()[table])
         folders = [f"{self.path}/data/{name}/table={table}" for name in self._commits()]
-        filled = [folder for folder in folders if storage.describe(folder).type == FileType.Directory]
+        filled = [literal_glob(folder) for folder in folders if self._files.exists(folder)]
         return self.spark.read.schema(schema).parquet(*filled) if filled else self.spark.createDataFrame([], schema)
 
     def _schemas(self) -> dict[str, dict]:
         commits = self._commits()
         if not commits:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        with storage.open_reader(f"{self.path}/commits/{commits[-1]}") as marker:
-            return json.loads(marker.read())
+        return json.loads(self._files.read(f"{self.path}/commits/{commits[-1]}"))
 
     def _commits(self) -> list[str]:
         """The commits from the last snapshot on, oldest first."""
-        names = sorted(f.base_name for f in storage.children(f"{self.path}/commits") if f.base_name[0].isdigit())
-        return names[max((i for i, name in enumerate(names) if _SNAPSHOT in name), default=0) :]
+        commits = []
+        for name in self._files.names(f"{self.path}/commits"):
+            if name[0].isdigit():
+                commits.insert(0, name)
+                if _SNAPSHOT in name:
+                    break
+        return commits

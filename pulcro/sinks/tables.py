@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulcro import storage
 from pulcro.functions.casts import to_text
+from pulcro.hadoop import SessionFiles
 from pulcro.operators.lookup import broadcast_if_small
 from pulcro.session import checkpoint
 from pulcro.sources.scan import OUTPUT_DELIMITER
@@ -39,9 +39,9 @@ def write_csv_table(rows: DataFrame, folder: str, name: str) -> str:
     They replace an earlier table ``name`` in ``folder``. If anything else lies there, nothing is written.
     """
     path = f"{folder}/{name}"
-    for entry in storage.children(storage.qualified(rows.sparkSession, path)):
-        if not entry.base_name.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary")):
-            raise FileExistsError(f"{entry.path} is not part of an earlier output")
+    for entry in SessionFiles(rows.sparkSession).names(path):
+        if not entry.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary")):
+            raise FileExistsError(f"{path}/{entry} is not part of an earlier output")
     texts = rows.select(*(to_text(column.name, column.dataType).alias(column.name) for column in rows.schema))
     texts.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
     return path
@@ -82,7 +82,7 @@ def replace_groups(
     rows = rows.withColumn(BLOCK, block)
     reader = spark.read.schema(rows.schema)
     vacated: set[int] = set()
-    if any(entry.base_name.startswith(f"{BLOCK}=") for entry in storage.children(storage.qualified(spark, path))):
+    if any(entry.startswith(f"{BLOCK}=") for entry in SessionFiles(spark).names(path)):
         keys = rows.select(key) if emptied is None else rows.select(key).unionByName(emptied.select(key))
         keys = checkpoint(keys.distinct())
         touched = _blocks(keys.withColumn(BLOCK, block))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulcro import storage
+from pulcro.hadoop import SessionFiles
 from pulcro.session import checkpoint, ship_package, spread, text_table
 from pulcro.settings import BYTES_PER_READ
 
@@ -125,7 +126,7 @@ def _list_table(table: DataFrame, entries: list[str], names: str) -> Listing:
 def _list_file_system(spark: SparkSession, entries: list[str], names: str) -> Listing:
     """Folders are listed by tasks. The result is checkpointed, so files that arrive later play no part."""
     ship_package(spark)
-    places = {entry: storage.qualified(spark, entry) for entry in entries}
+    places = {entry: SessionFiles(spark).qualified(entry) for entry in entries}
     kinds = {entry: storage.describe(place).type for entry, place in places.items()}
     missing = tuple(entry for entry in entries if kinds[entry] == FileType.NotFound)
     present = [(entry, places[entry], kinds[entry] == FileType.File) for entry in entries if entry not in missing]

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pulcro.hadoop import literal_glob
 from pulcro.session import spread
-from pulcro.storage import literal_glob
 
 SCHEMAS = {
     # The rows of ticket exports, as text and not yet cleaned.

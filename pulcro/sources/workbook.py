@@ -26,7 +26,10 @@ _FORMAT_LITERAL = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
 _ESCAPED_CHARACTER = re.compile(r"_x((?![dD][89a-fA-F])[0-9a-fA-F]{4})_")
 _HALF_SECOND = timedelta(seconds=0.5)
 _BINARY_SIGNATURE = b"\xd0\xcf\x11\xe0"
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, ValueError, RuntimeError)
+
+# What broken content raises. OSError is left out: a file that cannot be fetched should fail its task.
+_BROKEN_ARCHIVE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError)
+_BROKEN_PART = (ElementTree.ParseError, LookupError, ValueError, OverflowError)
 
 
 def read_workbook(stream: BinaryIO, keep_blank_rows: bool = False) -> list[Sheet]:
@@ -35,12 +38,16 @@ def read_workbook(stream: BinaryIO, keep_blank_rows: bool = False) -> list[Sheet
         raise UnreadableFile("binary or encrypted workbook; save it as a plain .xlsx")
     try:
         with zipfile.ZipFile(stream) as archive:
+            if any(entry.compress_type > zipfile.ZIP_DEFLATED or entry.header_offset < 0 for entry in archive.filelist):
+                raise zipfile.BadZipFile("its directory is damaged")
             return list(_Workbook(archive).sheets(keep_blank_rows))
-    except _DAMAGE as error:
+    except (*_BROKEN_ARCHIVE, *_BROKEN_PART) as error:
         raise UnreadableFile(f"not an intact workbook: {error}") from error
 
 
 class _Workbook:
+    """An open archive, with what its cells refer to: shared strings, date styles and the date system."""
+
     def __init__(self, archive: zipfile.ZipFile) -> None:
         self.archive = archive
         main = dict(self._relations("").values())["officeDocument"]

@@ -1,4 +1,4 @@
-"""Access to single files from Python, on any file system that Arrow can reach."""
+"""Access to single files from inside Python tasks, on any file system that Arrow can reach."""
 
 from __future__ import annotations
 
@@ -11,7 +11,6 @@ from functools import cache
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import SparkSession
 
 _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*)|(?=/))(.*)", re.DOTALL)
 
@@ -19,25 +18,6 @@ _URI = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*):(?://([^/]*)|(?=/))(.*)", re.DOTAL
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as a full URI, so that Spark and Python tasks on any machine mean the same place."""
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-    filesystem = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return filesystem.makeQualified(hadoop_path).toString()
-
-
-def confined(path: str) -> str:
-    """``path`` made relative, so that it cannot lead out of the folder it is appended to."""
-    uri = _URI.fullmatch(path)
-    plain = f"{uri[2] or ''}/{uri[3]}" if uri else path
-    return posixpath.normpath("/" + plain).lstrip("/")
-
-
-def literal_glob(path: str) -> str:
-    """``path`` in a form that Spark's readers do not take for a pattern."""
-    return re.sub(r"([*?\[\]{},\\])", r"\\\1", path)
-
-
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path within it. Nothing is percent-decoded."""
     uri = _URI.fullmatch(path)

@@ -9,9 +9,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from pulcro.hadoop import literal_glob
 from pulcro.session import is_single_machine
 from pulcro.sinks.journal import Journal
-from pulcro.storage import literal_glob
 
 # State grows with the number of keys, so it lives on disk, and a checkpoint uploads only its changes.
 _STATE_DEFAULTS = {

@@ -9,7 +9,8 @@ from pulcro.session import build_session
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[*]",
+        # Each task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",

@@ -1,11 +1,14 @@
 """Written files and stored tables: exact content, replacement, and stops halfway."""
 
+import os
 import random
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 
 from pulcro import storage
+from pulcro.hadoop import SessionFiles
 from pulcro.plans.tickets import clean_exports, read_export, store_exports
 from pulcro.plans.upsert import CurrentTickets
 from pulcro.queries import files, tickets, tickets_sql
@@ -72,6 +75,27 @@ def test_an_oversize_export_does_not_stop_the_others(spark, data_dir, tmp_path):
     assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["2_.._same.xlsx", "3_.._same.xlsx"]
 
 
+def test_tasks_that_die_halfway_through_a_file_are_retried_cleanly(spark, tmp_path):
+    class DiesOnce(SemicolonText):
+        def write(self, stream, rendered):
+            stream.write(next(rendered))
+            if TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            stream.writelines(rendered)
+
+    rows = spark.range(6).selectExpr("id % 2 AS key", "id")
+    outputs = spark.range(2).selectExpr("id AS key", f"'{tmp_path}/' || id || '.csv' AS output_path")
+    receipts = write_files(rows, outputs, "key", ["id"], {"id": "id"}, DiesOnce(10))
+    assert_rows(receipts.select("key", "n_rows"), [(0, 3), (1, 3)])
+    assert [path.read_text() for path in sorted(tmp_path.glob("[!.]*"))] == ["id\n0\n2\n4\n", "id\n1\n3\n5\n"]
+
+
+def test_rows_without_an_output_path_are_an_error(spark, tmp_path):
+    outputs = spark.range(1).selectExpr("id", f"'{tmp_path}/0.csv' AS output_path")
+    with pytest.raises(Exception, match="has rows but no output path"):
+        write_files(spark.range(2), outputs, "id", ["id"], {"id": "id"}, SemicolonText(10))
+
+
 def test_a_failed_write_leaves_the_earlier_file(tmp_path):
     (tmp_path / "a").write_text("earlier")
     with pytest.raises(ConnectionError), storage.atomic_writer(f"file:{tmp_path}/a") as stream:
@@ -126,26 +150,26 @@ def test_a_journal_shows_only_whole_commits(spark, tmp_path):
 def test_a_stopped_merge_leaves_the_table_readable_and_a_restart_goes_on(spark, data_root, tmp_path, monkeypatch):
     folder = str(data_root / "sf0.001")
     rows, register = (read_table(spark, folder, name) for name in ("ticket_rows", "ticket_exports"))
-    table, atomic_writer = CurrentTickets(spark, str(tmp_path)), storage.atomic_writer
+    table, create = CurrentTickets(spark, str(tmp_path)), SessionFiles.create
 
-    def stop_before_the_third_marker(path):
+    def stop_before_the_third_marker(session_files, path, content):
         if "commits/000000000002" in path:
             raise ConnectionError
-        return atomic_writer(path)
+        create(session_files, path, content)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(storage, "atomic_writer", stop_before_the_third_marker)
+        patch.setattr(SessionFiles, "create", stop_before_the_third_marker)
         table.merge(rows, register)
-    early_commits, early_tickets = set(tmp_path.glob("commits/*")), table.read().count()
+    early_commits, early_tickets = set(tmp_path.glob("commits/[0-9]*")), table.read().count()
     assert len(early_commits) == 2
 
     table.merge(rows, register)
-    commits = set(tmp_path.glob("commits/*"))
+    commits = set(tmp_path.glob("commits/[0-9]*"))
     assert early_commits < commits and 0 < early_tickets < table.read().count()
     assert rows_of(table.journal.rows("exports").select("export_id")) == rows_of(rows.select("export_id").distinct())
 
     table.merge(rows, register)
-    assert set(tmp_path.glob("commits/*")) == commits
+    assert set(tmp_path.glob("commits/[0-9]*")) == commits
     table.compact()
     assert_matches_sql(table.read(), tickets_sql.CURRENT_TICKETS, folder)
     assert table.without_id().count() == rows.where("id IS NULL OR id = ''").count()
