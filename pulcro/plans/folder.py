@@ -126,15 +126,9 @@ def clean_listing(
         file_format = SemicolonText(ROWS_PER_CSV.of(cleaned.sparkSession))
     if outputs is None:
         outputs = name_outputs(listing.files, spec.output, output_root)
-    receipts = write_files(
-        cleaned,
-        outputs.join(scan.files().where("problem IS NULL"), "file_path", "left_semi"),
-        "file_path",
-        [position] if position else output_order(rules.duplicates, "row_no"),
-        columns,
-        file_format,
-        largest_group=scan.files().selectExpr("coalesce(max(n_rows), 0)").first()[0],
-    )
+    readable = scan.files().where("problem IS NULL").selectExpr("file_path", "n_rows AS at_most")
+    order = [position] if position else output_order(rules.duplicates, "row_no")
+    receipts = write_files(cleaned, outputs.join(readable, "file_path"), "file_path", order, columns, file_format)
     return FolderRun(_report(listing, scan, receipts), cleaned, columns, receipts, file_format)
 
 

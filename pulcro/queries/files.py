@@ -28,6 +28,9 @@ from pulcro.sources.tables import read_table
 DROP_FOLDER = "entrada"
 INPUT_LIST = (DROP_FOLDER, "entrada/archivo", "entrada/ajustes.txt", "carpeta_perdida")
 
+# Keeps a file name within the 255 bytes that file systems allow.
+_MAX_STEM_CHARS = 50
+
 
 def list_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that a run over :data:`INPUT_LIST` would read, and the entries that lead nowhere."""
@@ -116,19 +119,13 @@ def export_ticket_workbooks(
     folder = SessionFiles(spark).qualified(output_dir or new_folder(spark, "workbooks"))
     rows = read_table(spark, data_dir, "ticket_rows").select("export_id", "row_no", *RAW_COLUMNS)
     register = read_table(spark, data_dir, "ticket_exports").select("export_id", "file_name")
-    exports = checkpoint(rows.groupBy("export_id").count().join(register, "export_id", "full"))
-
-    stem = F.substring(F.regexp_replace(F.regexp_replace("file_name", r"\.[^.]*\z", ""), r"(?U)[^\w .()-]", "_"), 1, 50)
-    path = F.concat(F.lit(f"{folder}/"), F.concat_ws("_", "export_id", stem), F.lit(f".{workbook.extension}"))
-    receipts = write_files(
-        rows,
-        exports.withColumn("output_path", path),
-        "export_id",
-        ["row_no"],
-        {name: name for name in RAW_COLUMNS},
-        workbook,
-        largest_group=exports.selectExpr("coalesce(max(count), 0)").first()[0],
-    )
+    exports = rows.groupBy("export_id").agg(F.expr("count(*) AS at_most")).join(register, "export_id", "full")
+
+    stem = F.regexp_replace("file_name", r"\.[^.]*\z", "")
+    safe_stem = F.substring(F.regexp_replace(stem, r"(?U)[^\w .()-]", "_"), 1, _MAX_STEM_CHARS)
+    path = F.concat(F.lit(f"{folder}/"), F.concat_ws("_", "export_id", safe_stem), F.lit(f".{workbook.extension}"))
+    outputs, columns = exports.withColumn("output_path", path), {name: name for name in RAW_COLUMNS}
+    receipts = write_files(rows, outputs, "export_id", ["row_no"], columns, workbook)
     return receipts.select("export_id", "outcome", "filled_rows", "filled_cells", "n_chars")
 
 

@@ -26,7 +26,7 @@ from pulcro.session import checkpoint, ship_package
 from pulcro.sinks.formats import FileFormat
 
 _COUNTS = ("n_rows", "filled_rows", "filled_cells", "n_chars")
-_RECEIPTS_PER_BATCH = 1000
+_FILES_PER_TASK, _ROWS_PER_TASK = 1000, 500_000
 
 
 class _Chunk(NamedTuple):
@@ -44,28 +44,30 @@ def write_files(
     order: Sequence[Column | str],
     columns: Mapping[str, str],
     file_format: FileFormat,
-    largest_group: int | None = None,
 ) -> DataFrame:
-    """Write the ``rows`` of each ``key`` to its ``output_path`` in ``outputs``, which must list every key.
+    """Write the ``rows`` of each ``key``, in ``order``, to a file of its own.
 
-    ``columns`` maps each header to its column. A key without rows gets just the header. No task
-    takes more than the format's ``max_rows`` of one key: a longer output either continues in files
-    with ``.part2``, ``.part3``... before the extension, or is left out as oversize. A known
-    ``largest_group`` within that limit saves counting.
+    ``outputs`` must list every key with its ``output_path`` and ``at_most``, a bound on its rows that
+    sizes the job. ``columns`` maps each header to its column. A key without rows gets just the header.
+    No task takes more than the format's ``max_rows`` of one key: a longer output either continues in
+    files with ``.part2``, ``.part3``... before the extension, or is left out as oversize.
 
     Returns one receipt per file: ``key``, ``outcome``, ``output_path``, ``part_no``, ``size_bytes``
     and, of what lies below the header, ``n_rows``, ``filled_rows``, ``filled_cells`` and ``n_chars``.
     """
     spark = rows.sparkSession
     ship_package(spark)
+    outputs = checkpoint(outputs.select(key, "output_path", "at_most"))
+    n_files, n_rows, largest = outputs.selectExpr("count(*)", "nvl(sum(at_most), 0)", "nvl(max(at_most), 0)").first()
+    tasks = max(spark.sparkContext.defaultParallelism, n_files // _FILES_PER_TASK, n_rows // _ROWS_PER_TASK)
+
     rows, heads = rows.withColumn("part_no", F.lit(1)), outputs.selectExpr(key, "output_path", "1 AS _parts")
-    if largest_group is None or largest_group > file_format.max_rows:
+    if largest > file_format.max_rows:
         rows, heads = _limit_groups(rows, heads, key, order, file_format)
 
     # Each file's rows are led by a head row that names the file, so paths need no join.
     parts = "sequence(1, _parts)" if file_format.continues else "array(1)"
     lines = rows.unionByName(heads.withColumn("part_no", F.expr(f"explode({parts})")), allowMissingColumns=True)
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     in_order = lines.repartition(tasks, key, "part_no").sortWithinPartitions(key, "part_no", F.desc("_parts"), *order)
     texts = (to_text(name, rows.schema[name].dataType).alias(f"_{i}") for i, name in enumerate(columns.values()))
 
@@ -108,7 +110,7 @@ def _write_partition(
     first_line = file_format.render(titles, pa.array([1]))[0].as_py().encode()
     files = groupby(_chunks(batches, len(header), file_format), key=attrgetter("head"))
     receipts = (head | _write_file(head, first_line, chunks, file_format) for head, chunks in files)
-    for group in batched(receipts, _RECEIPTS_PER_BATCH):
+    for group in batched(receipts, _FILES_PER_TASK):
         yield pa.RecordBatch.from_pylist(list(group), receipt)
 
 

@@ -27,6 +27,10 @@ PIECES = [*' ;"\\\r\n\t\x00\x0b<&é🔥#﻿
 AWKWARD = [None, *("".join(chance.choices(PIECES, k=chance.randrange(5))) for _ in range(3000))]
 
 
+def outputs_in(spark, folder, keys):
+    return spark.range(keys).selectExpr("id AS key", f"'{folder}/' || id AS output_path", "1000 AS at_most")
+
+
 def test_a_csv_table_gives_every_character_back(spark, tmp_path):
     rows = [(n, text, AWKWARD[-n]) for n, text in enumerate(AWKWARD)]
     frame = spark.createDataFrame(rows, "n long, a string, b string")
@@ -50,7 +54,7 @@ def test_named_files_hold_their_rows_in_order(spark, tmp_path, configure, file_f
     texts = [*AWKWARD, "\x01" + "é" * 40_000]
     backwards = [(n % 20, n, text) for n, text in enumerate(texts)][::-1]
     rows = spark.createDataFrame(backwards, "key long, n long, text string")
-    outputs = spark.range(21).selectExpr("id AS key", f"'{tmp_path}/' || id AS output_path")
+    outputs = outputs_in(spark, tmp_path, 21)
     receipts = write_files(rows, outputs, "key", ["n"], {"a;<b>": "text"}, file_format)
     assert receipts.groupBy().sum("n_rows").first()[0] == len(texts)
 
@@ -84,16 +88,16 @@ def test_tasks_that_die_halfway_through_a_file_are_retried_cleanly(spark, tmp_pa
             stream.writelines(rendered)
 
     rows = spark.range(6).selectExpr("id % 2 AS key", "id")
-    outputs = spark.range(2).selectExpr("id AS key", f"'{tmp_path}/' || id || '.csv' AS output_path")
+    outputs = outputs_in(spark, tmp_path, 2)
     receipts = write_files(rows, outputs, "key", ["id"], {"id": "id"}, DiesOnce(10))
     assert_rows(receipts.select("key", "n_rows"), [(0, 3), (1, 3)])
     assert [path.read_text() for path in sorted(tmp_path.glob("[!.]*"))] == ["id\n0\n2\n4\n", "id\n1\n3\n5\n"]
 
 
 def test_rows_without_an_output_path_are_an_error(spark, tmp_path):
-    outputs = spark.range(1).selectExpr("id", f"'{tmp_path}/0.csv' AS output_path")
+    outputs = outputs_in(spark, tmp_path, 1)
     with pytest.raises(Exception, match="has rows but no output path"):
-        write_files(spark.range(2), outputs, "id", ["id"], {"id": "id"}, SemicolonText(10))
+        write_files(spark.range(2).toDF("key"), outputs, "key", [], {"key": "key"}, SemicolonText(10))
 
 
 def test_a_failed_write_leaves_the_earlier_file(tmp_path):
