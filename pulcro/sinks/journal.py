@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,12 +31,12 @@ class Journal:
 
     def next_number(self) -> int:
         """The number after that of the last commit; 0 if there is none."""
-        commits = self._commits()
-        return int(commits[-1].partition("-")[0]) + 1 if commits else 0
+        last = next(self._commits(), None)
+        return int(last.partition("-")[0]) + 1 if last else 0
 
     def depth(self) -> int:
         """How many commits a reader has to combine."""
-        return len(self._commits())
+        return len(list(self._commits()))
 
     def commit(self, number: int, **tables: DataFrame) -> None:
         """Add rows to each of the tables in one write, unless commit ``number`` is there already."""
@@ -73,17 +73,15 @@ class Journal:
         return self.spark.read.schema(schema).parquet(*filled) if filled else self.spark.createDataFrame([], schema)
 
     def _schemas(self) -> dict[str, dict]:
-        commits = self._commits()
-        if not commits:
+        last = next(self._commits(), None)
+        if last is None:
             raise FileNotFoundError(f"nothing has been committed to {self.path}")
-        return json.loads(self._files.read(f"{self.path}/commits/{commits[-1]}"))
+        return json.loads(self._files.read(f"{self.path}/commits/{last}"))
 
-    def _commits(self) -> list[str]:
-        """The commits from the last snapshot on, oldest first."""
-        commits = []
+    def _commits(self) -> Iterator[str]:
+        """The commits, newest first, back to the last snapshot."""
         for name in self._files.names(f"{self.path}/commits"):
             if name[0].isdigit():
-                commits.insert(0, name)
+                yield name
                 if _SNAPSHOT in name:
-                    break
-        return commits
+                    return

@@ -5,9 +5,10 @@ from types import SimpleNamespace
 
 import pytest
 
+from pulcro.operators import graph
 from pulcro.plans.tickets import current_tickets, surviving_tickets
 from pulcro.queries import tokens, values, work_logs
-from pulcro.session import shared_folder, spread
+from pulcro.session import shared_folder, spread, stash
 from pulcro.sources.listing import list_files
 from pulcro.sources.tables import read_table
 from tests.helpers import plan_of
@@ -66,3 +67,14 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_adaptive_execution_can_split_a_much_linked_node(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    star = spark.range(1, 20_000, numPartitions=8).selectExpr("id AS node", "0L AS target")
+    paths = stash(star.selectExpr("*", "1L AS hops", "false AS ended"))
+    jumped = graph._jump(paths, paths.limit(0).unionByName(paths))
+    assert len(jumped.collect()) == 19_999
+    assert plan_of(jumped).count("SortMergeJoin(skew=true)") == 3
