@@ -40,8 +40,7 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[Column |
         shifted = join_null_safe(ordered.rows, F.broadcast(shifts), keys, "left")
         numbered = shifted.withColumn(name, F.expr(f"{_PLACE} + _shift"))
     else:
-        slices = shifts.selectExpr(f"nvl(max({_SLICE}), 0) + 1").first()[0]
-        numbered = ordered.apply(lambda rows: rows.repartitionById(slices, _SLICE)).with_position(name).rows
+        numbered = ordered.with_position(name).rows
     return numbered.drop(_SLICE, _PLACE, "_shift")
 
 
@@ -50,12 +49,15 @@ class OrderedGroups:
     """Rows sorted into slices, for what ``lag``, ``lead`` and ``row_number`` would do over a window.
 
     ``crossing`` has the first group of every slice. No other group can reach across a boundary, so
-    whatever is broadcast here has at most one row per slice.
+    whatever is broadcast here has at most one row per slice. ``by_slice`` says whether Spark knows
+    that the rows are partitioned by slice, in which case further windows need no shuffle.
     """
 
     rows: DataFrame
     group: tuple[str, ...]
     crossing: DataFrame
+    n_slices: int
+    by_slice: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> OrderedGroups:
@@ -63,12 +65,16 @@ class OrderedGroups:
         in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
         places = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
         sliced = checkpoint(in_order.withColumns(places))
-        return cls(sliced, tuple(group), sliced.where(_OPENS_SLICE).select(*group))
+        return cls(sliced, tuple(group), sliced.where(_OPENS_SLICE).select(*group), sliced.rdd.getNumPartitions() or 1)
 
     def apply(self, operator: Callable[..., DataFrame], *args: Any) -> OrderedGroups:
-        """Filter, extend or checkpoint the rows. Those that remain keep their order."""
+        """Filter or extend the rows. Those that remain keep their order."""
         return replace(self, rows=operator(self.rows, *args))
 
+    def checkpoint(self) -> OrderedGroups:
+        """Compute the rows now, so that later steps do not repeat the earlier ones."""
+        return replace(self, rows=checkpoint(self.rows), by_slice=False)
+
     def with_position(self, name: str) -> OrderedGroups:
         """Add each row's position, from 1, within its group."""
         spans = self._per_crossing_slice(F.expr("count(*) AS _rows"))
@@ -97,8 +103,10 @@ class OrderedGroups:
     def _combine(self, name: str, local: Column, carried: DataFrame, result: Column) -> OrderedGroups:
         keys = [*self.group, _SLICE]
         carried = F.broadcast(carried.select(*keys, "_carried"))
-        joined = join_null_safe(self.rows.withColumn("_local", local), carried, keys, "left")
-        return replace(self, rows=joined.withColumn(name, result).drop("_local", "_carried"))
+        # A window alone would hash the slices, and could put several of a large group into one task.
+        rows = self.rows if self.by_slice else self.rows.repartitionById(self.n_slices, _SLICE)
+        joined = join_null_safe(rows.withColumn("_local", local), carried, keys, "left")
+        return replace(self, rows=joined.withColumn(name, result).drop("_local", "_carried"), by_slice=True)
 
 
 def _rows_in_earlier_slices(group: Sequence[str]) -> Column:

@@ -26,7 +26,8 @@ def ticket_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = (
         OrderedGroups.of(states, ["id"], ["exported_at"])
         .with_neighbour("before", "state")
-        .apply(lambda rows: checkpoint(rows.where("before IS DISTINCT FROM state").drop("before")))
+        .apply(lambda rows: rows.where("before IS DISTINCT FROM state").drop("before"))
+        .checkpoint()
         .with_neighbour("valid_to", "exported_at", following=True)
         .with_position("version_no")
         .rows

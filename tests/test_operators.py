@@ -87,6 +87,14 @@ def test_neighbours_and_positions_cross_slices(skewed):
     assert_rows(found.rows.select("row", "before", "after", "n"), expected)
 
 
+def test_chained_windows_share_one_shuffle_with_a_task_per_slice(skewed):
+    ordered = ordering.OrderedGroups.of(skewed, ["key"], ["row"]).with_neighbour("before", "value").with_position("n")
+    tasks = ordered.rows.select(F.spark_partition_id().alias("task"), "key", "row", "before", "n").collect()
+    assert max(Counter(row.task for row in tasks).values()) < len(SKEWED) / 5
+    as_stored = [(row.key is not None, row.key or "", row.n) for row in tasks]
+    assert as_stored == sorted(as_stored)
+
+
 def test_exact_percentiles(skewed):
     expected = []
     for group in groups():
