@@ -17,7 +17,8 @@ _MODEL_TYPE, _BPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 2, 24, 35
 _CHARACTER_MAP, _DUMMY_SPACE, _SQUEEZE, _ESCAPE = 2, 3, 4, 5
 
 # Appended to a model, this empties the character map and turns the dummy space and squeezing off.
-WITHOUT_NORMALIZATION = bytes([_NORMALIZER << 3 | 2, 6, _CHARACTER_MAP << 3 | 2, 0, _DUMMY_SPACE << 3, 0, _SQUEEZE << 3, 0])
+_PLAIN_NORMALIZER = bytes([_CHARACTER_MAP << 3 | 2, 0, _DUMMY_SPACE << 3, 0, _SQUEEZE << 3, 0])
+WITHOUT_NORMALIZATION = bytes([_NORMALIZER << 3 | 2, len(_PLAIN_NORMALIZER)]) + _PLAIN_NORMALIZER
 
 
 @dataclass(frozen=True)
@@ -36,21 +37,22 @@ class CharacterMap:
         protected = re.compile(b"(?=(%s))" % longest_first) if symbols else None
         return cls(np.frombuffer(compiled[4:end], "<u4").astype(np.int64), compiled[end:], protected)
 
-    def rewrite(self, source: bytes) -> tuple[bytes, np.ndarray]:
+    def rewrite(self, source: bytes) -> tuple[bytes, np.ndarray, int]:
         """Apply the longest rule at each place, from the left.
 
-        Each resulting byte comes with the source offset of the character or rule that produced it.
+        Returns the result, the source offset of the character or rule that produced each of its
+        bytes, and that of the first deletion, or the source's length if there is none.
         """
         data = np.frombuffer(source, np.uint8)
         opens = data & 0xC0 != 0x80
         origins = np.maximum.accumulate(np.arange(len(data), dtype=np.int32) * opens)
-        parts, alignments, done = [], [], 0
+        parts, alignments, done, first_deletion = [], [], 0, len(source)
         for start, (length, replacement) in sorted(self._longest_matches(source, data, opens).items()):
             if start >= done:
                 parts += [source[done:start], replacement]
                 alignments += [origins[done:start], np.full(len(replacement), start, np.int32)]
-                done = start + length
-        return b"".join([*parts, source[done:]]), np.concatenate([*alignments, origins[done:]])
+                done, first_deletion = start + length, first_deletion if replacement else min(first_deletion, start)
+        return b"".join([*parts, source[done:]]), np.concatenate([*alignments, origins[done:]]), first_deletion
 
     def _longest_matches(self, source: bytes, data: np.ndarray, opens: np.ndarray) -> dict[int, tuple[int, bytes]]:
         matches = {}
@@ -108,7 +110,7 @@ class PieceModel:
 
     def normalize(self, source: bytes) -> tuple[bytes, np.ndarray]:
         """The normalised text, and the source offset of each of its bytes and of its end."""
-        text, origins = self.rules.rewrite(source)
+        text, origins, first_deletion = self.rules.rewrite(source)
         if self.squeezes:
             text, origins = _squeeze(text, origins)
         if not (text if self.squeezes else source):
@@ -116,6 +118,7 @@ class PieceModel:
         widths = 1 + (len(self.space) - 1) * (np.frombuffer(text + b"\0", np.uint8) == 0x20)
         widths[0] += len(self.prefix)
         origins = np.repeat(np.append(origins, np.int32(len(source))), widths)
+        origins[: len(self.prefix)] = min(origins[0], first_deletion)
         text = self.prefix + text.replace(b" ", self.space)
         end = len(text)
         while self.squeezes and text.endswith(self.space, 0, end):
