@@ -56,9 +56,12 @@ def plan_shelves(histogram: dict[int, int], capacity: int, n_groups: int, small_
 def linear_groups(histogram: dict[int, int], n_groups: int) -> list[Runs]:
     """Groups of equally many pieces, longest first, as runs of (length, count).
 
-    Neighbours that start with the same length would be rounded up alike, and are made one.
+    Neighbours that start with the same length would be rounded up alike, and are made one. If there
+    are no more lengths than groups, nothing needs rounding and each length is a group.
     """
     runs, groups = deque(sorted(histogram.items(), reverse=True)), {}
+    if len(runs) <= n_groups:
+        return [deque([run]) for run in runs]
     per_group = -(-sum(histogram.values()) // n_groups)
     while runs:
         groups.setdefault(runs[0][0], Counter()).update(dict(_take(runs, per_group)))
