@@ -20,7 +20,9 @@ _BLOCKS = _HEADINGS | _CONTAINERS | frozenset(
     "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer header hgroup hr "
     "li menu nav ol p pre section summary table tbody tfoot th thead tr ul".split()
 )
-_FURNITURE = frozenset("aside audio button canvas dialog footer form menu nav noscript object select svg template video".split())
+_FURNITURE = frozenset(
+    "aside audio button canvas dialog footer form menu nav noscript object select svg template video".split()
+)
 
 # The open elements that a start tag closes, besides a paragraph or heading.
 _CLOSES = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
@@ -42,7 +44,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.I) for tag in _RAW_TEXT}
 _STATE_CLASS = re.compile(r"(?:author|category|format|has|is|js|no|status|tag|with|without)[-_]")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_NUMBERED = re.compile(r"(?<![^\W_])[^\W\d_]*+\d[^\W_]*+")
+# The numbers and hashes in names such as post-17 vary from page to page; those in col-8 or c2 do not.
+_NUMBERED = re.compile(r"(?<=[-_])[^\W\d_]*+\d[^\W_]*+|\d{3,}")
+_GRID_CLASSES = ("col-", "grid", "large-", "medium-", "small-", "span", "w-")
 _UNSEEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -225,8 +229,9 @@ def _read_traits(tag: str, attributes: str) -> Traits:
     ids = [] if tag in _HEADINGS or tag not in _BLOCKS else values.get("id", "").split()
     words = set(map(str.lower, _WORD.findall(" ".join([*classes, *ids, values.get("role", "")]))))
     unseen = "hidden" in values or values.get("aria-hidden") == "true" or _UNSEEN.search(values.get("style", ""))
+    names = {name if name.startswith(_GRID_CLASSES) else _NUMBERED.sub("#", name) for name in classes or ids}
     return Traits(
-        step=".".join([tag, *sorted({_NUMBERED.sub("#", name) for name in classes or ids})]),
+        step=".".join([tag, *sorted(names)]),
         furniture=bool(tag in _FURNITURE or unseen or words & _FURNITURE_WORDS),
         header=_HEADER_WORD == tag or _HEADER_WORD in words,
         article=tag in _ARTICLE_WORDS or bool(words & _ARTICLE_WORDS),
