@@ -24,6 +24,7 @@ def attach(
     weight: str,
     spread_by: Sequence[str],
     how: str = "left",
+    stored: bool = False,
 ) -> DataFrame:
     """Add the columns of ``facts``, which has one row per key, to ``rows``. Null keys match.
 
@@ -31,8 +32,9 @@ def attach(
     Small ``facts`` are broadcast. Otherwise the join is shuffled and heavy groups are salted:
     ``weight`` is the column of ``facts`` with the group's row count, and ``spread_by`` are columns
     of ``rows`` that vary within a group. The salt depends on values alone, so retries are safe.
+    ``facts`` are read several times, and so are checkpointed unless they are ``stored`` already.
     """
-    facts = checkpoint(facts)
+    facts = facts if stored else checkpoint(facts)
     if fits_broadcast(facts):
         return join_null_safe(rows, F.broadcast(facts), keys, how)
 

@@ -16,9 +16,11 @@ from pulcro.functions.columns import as_column, quoted
 from pulcro.functions.dates import date_layout
 from pulcro.functions.registry import Step, Transform, in_layout_of
 from pulcro.operators.lookup import attach
+from pulcro.session import checkpoint
 
 # Prefixes of the working columns that hold the sources and the date layouts.
 _RAW, _LAYOUT = "_raw_", "_layout_"
+_FILE_ROWS = f"{_LAYOUT}rows"
 
 _FIND_LAYOUT = Step("date_layout", Transform(date_layout, "text"))
 
@@ -47,6 +49,7 @@ class FieldMapping:
     rows: DataFrame
     fields: tuple[Field, ...]
     derived: frozenset[str] = frozenset()
+    file_facts: DataFrame | None = None
 
     @classmethod
     def start(
@@ -98,6 +101,17 @@ class FieldMapping:
         others = [c for c in self.rows.columns if c not in names and not c.startswith((_RAW, _LAYOUT))]
         return self.derive(*names).rows.selectExpr(*map(quoted, [*others, *names]))
 
+    def split_by_size(self, scope: Sequence[str], row: str, limit: int) -> tuple[FieldMapping, FieldMapping | None]:
+        """The files of up to ``limit`` rows, and the larger ones if there are any.
+
+        Finding the date layouts has usually counted the rows already.
+        """
+        sized = self._with_file_facts([], scope, row) if self.file_facts is None else self
+        if (sized.file_facts.agg(F.max(_FILE_ROWS)).first()[0] or 0) <= limit:
+            return self, None
+        is_large = F.col(_FILE_ROWS) > limit
+        return sized.apply(DataFrame.where, ~is_large), sized.apply(DataFrame.where, is_large)
+
     def _bind_date_layouts(self, scope: Sequence[str], row: str) -> FieldMapping:
         """Settle each chain's next date without a format, by giving every row its file's layout."""
         inputs, fields = [], []
@@ -108,10 +122,13 @@ class FieldMapping:
                 inputs.append(Field(layout, field.source, before))
                 field = replace(field, steps=(*before, in_layout_of(layout), *after))
             fields.append(field)
+        return replace(self._with_file_facts(inputs, scope, row), fields=tuple(fields))
 
+    def _with_file_facts(self, dates: Sequence[Field], scope: Sequence[str], row: str) -> FieldMapping:
         rows, keys = (self.rows, scope) if scope else (self.rows.withColumn("_table", F.lit(0)), ["_table"])
-        rows = attach(rows, _date_layouts(rows, inputs, keys, row), keys, weight="_rows", spread_by=[row])
-        return replace(self, rows=rows.drop("_rows", "_table"), fields=tuple(fields))
+        facts = checkpoint(_file_facts(rows, dates, keys, row))
+        rows = attach(rows.drop(_FILE_ROWS), facts, keys, weight=_FILE_ROWS, spread_by=[row], stored=True)
+        return replace(self, rows=rows.drop("_table"), file_facts=facts)
 
 
 def map_fields(
@@ -127,9 +144,9 @@ def check_chains(spark: SparkSession, fields: Sequence[Field]) -> None:
     _run_chains(spark.range(0).selectExpr(*sources), fields)
 
 
-def _date_layouts(rows: DataFrame, dates: Sequence[Field], scope: Sequence[str], row: str) -> DataFrame:
-    """Per file, its ``_rows`` and the layout of the first non-empty value of each of ``dates``, in one narrow pass."""
-    aggregates = [F.expr("count(*) AS _rows")]
+def _file_facts(rows: DataFrame, dates: Sequence[Field], scope: Sequence[str], row: str) -> DataFrame:
+    """Per file, its row count and the layout of the first non-empty value of each of ``dates``, in one narrow pass."""
+    aggregates = [F.expr(f"count(*) AS {_FILE_ROWS}")]
     for field in dates:
         text = f"CAST({quoted(field.name)} AS STRING)"
         aggregates.append(F.expr(f"min_by({text}, {quoted(row)}) FILTER (WHERE {text} <> '')").alias(field.name))

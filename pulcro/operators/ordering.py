@@ -56,7 +56,6 @@ class OrderedGroups:
     rows: DataFrame
     group: tuple[str, ...]
     crossing: DataFrame
-    n_slices: int
     by_slice: bool = False
 
     @classmethod
@@ -65,7 +64,7 @@ class OrderedGroups:
         in_order = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
         places = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
         sliced = checkpoint(in_order.withColumns(places))
-        return cls(sliced, tuple(group), sliced.where(_OPENS_SLICE).select(*group), sliced.rdd.getNumPartitions() or 1)
+        return cls(sliced, tuple(group), sliced.where(_OPENS_SLICE).select(*group, _SLICE))
 
     def apply(self, operator: Callable[..., DataFrame], *args: Any) -> OrderedGroups:
         """Filter or extend the rows. Those that remain keep their order."""
@@ -96,15 +95,18 @@ class OrderedGroups:
         local = nearest(value, [*self.group, _SLICE], _PLACE)
         return self._combine(name, local, carried, F.coalesce("_local", "_carried"))
 
+    def _count_slices(self) -> int:
+        return (self.crossing.agg(F.max(_SLICE)).first()[0] or 0) + 1
+
     def _per_crossing_slice(self, aggregate: Column) -> DataFrame:
-        rows = join_null_safe(self.rows, F.broadcast(self.crossing), self.group, "left_semi")
+        rows = join_null_safe(self.rows, F.broadcast(self.crossing.drop(_SLICE)), self.group, "left_semi")
         return rows.groupBy(*self.group, _SLICE).agg(aggregate)
 
     def _combine(self, name: str, local: Column, carried: DataFrame, result: Column) -> OrderedGroups:
         keys = [*self.group, _SLICE]
         carried = F.broadcast(carried.select(*keys, "_carried"))
         # A window alone would hash the slices, and could put several of a large group into one task.
-        rows = self.rows if self.by_slice else self.rows.repartitionById(self.n_slices, _SLICE)
+        rows = self.rows if self.by_slice else self.rows.repartitionById(self._count_slices(), _SLICE)
         joined = join_null_safe(rows.withColumn("_local", local), carried, keys, "left")
         return replace(self, rows=joined.withColumn(name, result).drop("_local", "_carried"), by_slice=True)
 

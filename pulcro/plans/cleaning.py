@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulcro.functions.columns import quoted
@@ -13,6 +14,7 @@ from pulcro.operators.duplicates import DUPLICATE_FLAG, keep_first, keep_latest,
 from pulcro.operators.mapping import FieldMapping
 from pulcro.operators.ordering import number_rows
 from pulcro.plans.spec import DuplicateRule, Rules
+from pulcro.settings import ROWS_PER_SALT
 
 
 def clean(
@@ -29,13 +31,31 @@ def clean(
     Rows that differ in the ``scope`` columns belong to different files and never affect each other;
     ``row`` is their order within a file. These columns and ``keep`` pass through. ``position``
     names a further column for each row's place, from 1, in its file's output order.
+
+    With a ``position`` the rows come out in that order. An ordinary file is then deduplicated and
+    numbered in one task, after a single shuffle. Only heavy files are sorted in range slices.
     """
-    mapping = handle_duplicates(FieldMapping.start(raw, rules.fields, scope, row, keep), rules.duplicates, scope, row)
-    if position:
-        mapping = mapping.apply(number_rows, scope, output_order(rules.duplicates, row), position)
-    cleaned = enforce_allowed(mapping.finish(), rules.allowed_values)
-    leading = [*scope, row, *keep, position] if position else [*scope, row, *keep]
-    return cleaned.selectExpr(*map(quoted, [*leading, *output_names(rules)]))
+    mapping = FieldMapping.start(raw, rules.fields, scope, row, keep)
+    order = output_order(rules.duplicates, row)
+    columns = [*scope, row, *keep, *([position] if position else []), *output_names(rules)]
+
+    def survivors(files: FieldMapping) -> FieldMapping:
+        return handle_duplicates(files, rules.duplicates, scope, row)
+
+    def finished(files: FieldMapping) -> DataFrame:
+        return enforce_allowed(files.finish(), rules.allowed_values).selectExpr(*map(quoted, columns))
+
+    if not position:
+        return finished(survivors(mapping))
+    ordinary, heavy = mapping.split_by_size(scope, row, ROWS_PER_SALT.of(raw.sparkSession)) if scope else (None, mapping)
+    parts = []
+    if ordinary:
+        place = F.row_number().over(Window.partitionBy(*map(quoted, scope)).orderBy(*order)).cast("bigint")
+        gathered = ordinary.apply(lambda rows: rows.repartition(*map(quoted, scope)))
+        parts.append(survivors(gathered).apply(DataFrame.withColumn, position, place))
+    if heavy:
+        parts.append(survivors(heavy).apply(number_rows, scope, order, position))
+    return reduce(DataFrame.union, map(finished, parts))
 
 
 def handle_duplicates(

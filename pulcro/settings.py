@@ -22,11 +22,11 @@ class Setting:
 # The largest table, as measured, that is broadcast instead of shuffled.
 BROADCAST_BYTES = Setting("spark.pulcro.broadcastBytes", 64 << 20)
 
-# In a shuffled lookup, a group with more rows than this is split into shares of this size.
+# A group with more rows than this is heavy: lookups split it into shares of this size, and sorts into ranges.
 ROWS_PER_SALT = Setting("spark.pulcro.rowsPerSalt", 100_000)
 
 # How much file content one task reads. Larger delimited files are shared between tasks.
 BYTES_PER_READ = Setting("spark.pulcro.bytesPerRead", 32 << 20)
 
-# A delimited output with more rows than this continues in further files, written in parallel.
+# A delimited output with more rows than this is rendered by several tasks, and then joined into one file.
 ROWS_PER_CSV = Setting("spark.pulcro.rowsPerCsv", 2_000_000)
