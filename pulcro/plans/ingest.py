@@ -8,24 +8,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulcro.functions.text import normalize_text
-from pulcro.sinks.tables import BLOCK, replace_groups
+from pulcro.sinks.grouped import GroupedTable
 from pulcro.sources.listing import Listing
 from pulcro.sources.scan import scan_rows
 
 
-def ingest(listing: Listing, headers: Mapping[str, str], path: str, blocks: int = 16) -> tuple[DataFrame, DataFrame]:
+def ingest(listing: Listing, headers: Mapping[str, str], path: str) -> tuple[DataFrame, DataFrame]:
     """Load the listed files into the table at ``path``, binding columns by ``headers``.
 
-    A file that is loaded again replaces its earlier rows, unless it has become unreadable. ``blocks``
-    is the number of folders that files are hashed into, and must stay the same for a table.
+    A file that is loaded again replaces its earlier rows, unless it has become unreadable. The rows
+    of other files are not touched, and nothing is shuffled.
     Returns the table, and ``file_path`` and ``reason`` for missing entries and unreadable files.
     """
     scan = scan_rows(listing, headers).checkpoint()
-    block = F.expr(f"pmod(xxhash64(file_path), {blocks})")
-    clustered = scan.data().withColumn(BLOCK, block).hint("rebalance", BLOCK)
-    table = replace_groups(clustered, path, "file_path", block, ["row_no"], emptied=scan.files().where("n_rows = 0"))
+    table = GroupedTable(listing.files.sparkSession, path, "file_path")
+    table.replace(scan.data(), emptied=scan.files().where("n_rows = 0"))
     missing = listing.missing_entries().withColumn("reason", F.lit("no such file or folder"))
-    return table, scan.unreadable().unionByName(missing)
+    return table.read(), scan.unreadable().unionByName(missing)
 
 
 def header_drift(listing: Listing, expected: Sequence[str]) -> DataFrame:

@@ -20,7 +20,7 @@ from pulcro.operators.schema import with_declared_types
 from pulcro.plans.cleaning import clean, handle_duplicates
 from pulcro.plans.spec import DuplicateRule, Rules
 from pulcro.session import checkpoint
-from pulcro.sinks.tables import BLOCK, replace_groups
+from pulcro.sinks.grouped import GroupedTable
 
 # The raw columns of a loaded export, and their headers in the export files.
 HEADERS = {
@@ -53,8 +53,6 @@ VERSION = ("exported_at", "export_id", "row_no")
 
 SCOPE, ROW = ("export_id",), "row_no"
 
-EXPORTS_PER_BLOCK = 256
-
 _step = BUILT_IN.step
 _NORMALIZE = _step("normalize_text")
 _ISO_DATE = (_step("to_datetime"), _step("to_isoformat"))
@@ -91,18 +89,16 @@ def clean_exports(rows: DataFrame, rules: Rules = STANDARD_RULES, legacy: bool =
     return clean(_with_headers(rows), rules.legacy() if legacy else rules, scope=SCOPE, row=ROW, position="out_pos")
 
 
-def store_exports(cleaned: DataFrame, path: str, block_size: int = EXPORTS_PER_BLOCK) -> DataFrame:
-    """Put cleaned exports into the table at ``path``, replacing only their own earlier rows.
-
-    Each run of ``block_size`` export ids shares a folder. The size must stay the same for a table.
-    """
-    return replace_groups(cleaned, path, "export_id", F.expr(f"export_id div {block_size}"), ["out_pos"])
+def store_exports(cleaned: DataFrame, path: str) -> DataFrame:
+    """Put cleaned exports into the table at ``path``, replacing only their own earlier rows, and scan it."""
+    table = GroupedTable(cleaned.sparkSession, path, "export_id")
+    table.replace(cleaned)
+    return table.read()
 
 
-def read_export(spark: SparkSession, path: str, export_id: int, block_size: int = EXPORTS_PER_BLOCK) -> DataFrame:
+def read_export(spark: SparkSession, path: str, export_id: int) -> DataFrame:
     """One export of a table written by :func:`store_exports`, in order, without scanning the others."""
-    wanted = f"{BLOCK} = {export_id:d} div {block_size} AND export_id = {export_id:d}"
-    return spark.read.parquet(path).where(wanted).drop(BLOCK).orderBy("out_pos")
+    return GroupedTable(spark, path, "export_id").read_group(export_id).orderBy("out_pos")
 
 
 def ticket_mapping(rows: DataFrame, names: Sequence[str] = FIELDS, timestamps: bool = False) -> FieldMapping:

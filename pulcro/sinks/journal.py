@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,14 +47,17 @@ class Journal:
         """All rows committed to ``table``."""
         return self._scan(table).drop("_commit")
 
-    def current(self, table: str, keys: Sequence[str]) -> DataFrame:
-        """The last row committed to ``table`` for each key, given that no commit holds a key twice."""
+    def current(self, table: str, keys: Sequence[str], order: Sequence[Column] = ()) -> DataFrame:
+        """Each key's first row by ``order``, and of equals the last committed. No commit may hold a key twice."""
         rows = self._scan(table)
-        return (first_per_key(rows, keys, [F.desc("_commit")]) if self.depth() > 1 else rows).drop("_commit")
+        return (first_per_key(rows, keys, [*order, F.desc("_commit")]) if self.depth() > 1 else rows).drop("_commit")
 
     def compact(self, **keys: Sequence[str]) -> None:
         """Fold all commits into one. Tables named with their ``keys`` keep only their current rows."""
-        tables = {t: self.current(t, keys[t]) if t in keys else self.rows(t) for t in self._schemas()}
+        self.snapshot(**{t: self.current(t, keys[t]) if t in keys else self.rows(t) for t in self._schemas()})
+
+    def snapshot(self, **tables: DataFrame) -> None:
+        """Let these tables stand for all commits so far."""
         self._write(self.next_number() - 1, _SNAPSHOT, tables)
 
     def _write(self, number: int, kind: str, tables: dict[str, DataFrame]) -> None:

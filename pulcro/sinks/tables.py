@@ -4,23 +4,17 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from pulcro.functions.casts import to_text
 from pulcro.hadoop import SessionFiles
-from pulcro.operators.lookup import broadcast_if_small
-from pulcro.session import checkpoint
-from pulcro.sources.scan import OUTPUT_DELIMITER
+from pulcro.sinks.formats import OUTPUT_DELIMITER
 
 log = logging.getLogger(__name__)
 
-BLOCK = "block"
-
 # Quotes are doubled, backslashes are ordinary, nothing is trimmed, and null is an empty field.
 _CSV_OPTIONS = {
     "sep": OUTPUT_DELIMITER,
@@ -66,37 +60,3 @@ def write_report(report: DataFrame, folder: str, name: str) -> None:
     path = f"{folder}/{name}/run={datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
     report.write.json(path)
     log.info("report written to %s", path)
-
-
-def replace_groups(
-    rows: DataFrame, path: str, key: str, block: Column, order: Sequence[str], emptied: DataFrame | None = None
-) -> DataFrame:
-    """Store ``rows`` in a Parquet table in place of all earlier rows with their keys, and scan it.
-
-    A folder per key would mean millions of tiny files. Keys instead share folders by ``block``, an
-    expression of the key, and are sorted within files, so reading one key touches one folder and
-    a few pages. Only blocks with a replaced key are rewritten. ``rows`` are not shuffled and should
-    come clustered by block. Keys in ``emptied`` lose their old rows even if they have no new ones.
-    """
-    spark, block = rows.sparkSession, block.cast("bigint")
-    rows = rows.withColumn(BLOCK, block)
-    reader = spark.read.schema(rows.schema)
-    vacated: set[int] = set()
-    if any(entry.startswith(f"{BLOCK}=") for entry in SessionFiles(spark).names(path)):
-        keys = rows.select(key) if emptied is None else rows.select(key).unionByName(emptied.select(key))
-        keys = checkpoint(keys.distinct())
-        touched = _blocks(keys.withColumn(BLOCK, block))
-        others = reader.parquet(path).where(F.col(BLOCK).isin(touched)).join(broadcast_if_small(keys), key, "left_anti")
-        rows = checkpoint(rows.unionByName(others))
-        vacated = touched - _blocks(rows)
-
-    in_order = rows.sortWithinPartitions(BLOCK, key, *order)
-    in_order.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BLOCK).parquet(path)
-    for number in vacated:
-        rows.drop(BLOCK).limit(0).write.mode("overwrite").parquet(f"{path}/{BLOCK}={number}")
-    return reader.parquet(path).drop(BLOCK)
-
-
-def _blocks(rows: DataFrame) -> set[int]:
-    """As many numbers as the write has folders."""
-    return set(rows.agg(F.collect_set(BLOCK)).first()[0])
