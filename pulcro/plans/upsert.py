@@ -9,9 +9,9 @@ from pulcro.operators.duplicates import first_per_key
 from pulcro.operators.lookup import attach
 from pulcro.plans.tickets import (
     FIELDS,
+    RAW_COLUMNS,
     ROW,
     SCOPE,
-    VERSION,
     enforce_status,
     newest_first,
     own_group_without_id,
@@ -21,18 +21,23 @@ from pulcro.session import checkpoint, stash
 from pulcro.sinks.journal import Journal
 
 _UNLISTED_BATCH = 2**31 - 1
-_VERSION = f"struct({', '.join(VERSION)})"
+_COMPACT_AT_DEPTH = 16
 
 
 class CurrentTickets:
-    """The table in the folder ``path``. Each merge is one commit, which holds only the changed tickets."""
+    """The table in the folder ``path``.
+
+    Each batch is one commit of its own newest rows, written without reading the stored tickets. A
+    reader takes the newest version among the commits, which are folded into one whenever there are 16.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.journal = Journal(spark, path)
 
     def read(self) -> DataFrame:
         """One row per ticket id: the standard fields and the export row they come from."""
-        return self.journal.current("tickets", ["id"]).select(*FIELDS, "export_id", "row_no", "exported_at")
+        newest = self.journal.current("tickets", ["id"], newest_first())
+        return newest.select(*FIELDS, "export_id", "row_no", "exported_at")
 
     def without_id(self) -> DataFrame:
         """The rows that were set aside because they have no id."""
@@ -40,14 +45,15 @@ class CurrentTickets:
 
     def compact(self) -> None:
         """Fold the commits so far into one, which makes reading a plain scan."""
-        self.journal.compact(tickets=["id"], without_id=[*SCOPE, ROW], exports=SCOPE)
+        self.journal.snapshot(tickets=self.read(), without_id=self.without_id(), exports=self.journal.rows("exports"))
 
     def merge(self, rows: DataFrame, register: DataFrame) -> None:
         """Merge the exports in ``rows`` that the table has not seen, one batch per quarter of arrival.
 
         ``register`` gives each export's ``received_at``; exports that it lacks come last. Merged
         exports are recorded in the same commit as their tickets, so after a stop the next call
-        continues with the first batch that is not in the table.
+        continues with the first batch that is not in the table. An export counts as seen only if a
+        digest of its rows matches, so it may also arrive in pieces, or corrected.
         """
         pending = checkpoint(self._pending_exports(rows, register))
         # At most four numbers per calendar year.
@@ -64,16 +70,16 @@ class CurrentTickets:
             self._merge_batch(candidates.where(in_batch).drop("batch"), pending.where(in_batch).drop("batch"))
 
     def _pending_exports(self, rows: DataFrame, register: DataFrame) -> DataFrame:
-        exports = rows.groupBy(*SCOPE).agg(F.expr("count(*) AS n_rows"))
+        values = ", ".join(f"{name}, {name} IS NULL" for name in (ROW, "exported_at", *RAW_COLUMNS))
+        digest = F.expr(f"sum(CAST(xxhash64({values}) AS decimal(28, 0))) AS digest")
+        exports = rows.groupBy(*SCOPE).agg(F.expr("count(*) AS n_rows"), digest)
         if self.journal.next_number():
-            exports = exports.join(self.journal.rows("exports"), [*SCOPE, "n_rows"], "left_anti")
+            exports = exports.join(self.journal.rows("exports"), [*SCOPE, "n_rows", "digest"], "left_anti")
         quarters = register.selectExpr(*SCOPE, "year(received_at) * 4 + quarter(received_at) AS batch")
         return exports.join(quarters, list(SCOPE), "left").fillna({"batch": _UNLISTED_BATCH})
 
     def _merge_batch(self, candidates: DataFrame, exports: DataFrame) -> None:
-        number, changes = self.journal.next_number(), candidates.where("id <> ''")
-        if number:
-            stored = self.journal.rows("tickets").selectExpr("id AS stored_id", f"{_VERSION} AS stored_version")
-            changes = changes.join(stored, F.expr(f"id = stored_id AND {_VERSION} <= stored_version"), "left_anti")
-        without_id = candidates.where("id IS NULL OR id = ''")
-        self.journal.commit(number, tickets=changes, without_id=without_id, exports=exports)
+        tickets, without_id = candidates.where("id <> ''"), candidates.where("id IS NULL OR id = ''")
+        self.journal.commit(self.journal.next_number(), tickets=tickets, without_id=without_id, exports=exports)
+        if self.journal.depth() >= _COMPACT_AT_DEPTH:
+            self.compact()

@@ -4,14 +4,17 @@ import os
 import random
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
 from pulcro import storage
 from pulcro.hadoop import SessionFiles
+from pulcro.plans import upsert
 from pulcro.plans.tickets import clean_exports, read_export, store_exports
 from pulcro.plans.upsert import CurrentTickets
 from pulcro.queries import files, tickets, tickets_sql
+from pulcro.sinks import grouped
 from pulcro.sinks.files import write_files
 from pulcro.sinks.formats import SemicolonText, Workbook
 from pulcro.sinks.journal import Journal
@@ -48,7 +51,7 @@ def test_a_csv_table_gives_every_character_back(spark, tmp_path):
         write_csv_table(frame, str(tmp_path), "notes")
 
 
-@pytest.mark.parametrize("file_format", [SemicolonText(10_000), Workbook("a/b & c")], ids=["csv", "xlsx"])
+@pytest.mark.parametrize("file_format", [SemicolonText(10_000), Workbook("a<b & c")], ids=["csv", "xlsx"])
 def test_named_files_hold_their_rows_in_order(spark, tmp_path, configure, file_format):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     texts = [*AWKWARD, "\x01" + "é" * 40_000]
@@ -66,7 +69,7 @@ def test_named_files_hold_their_rows_in_order(spark, tmp_path, configure, file_f
             else:
                 [sheet] = read_workbook(stream, keep_blank_rows=True)
                 fitted = [text.translate(dict.fromkeys([0, 1, 0x0B, 0xFFFF]))[:32_767] for text in expected]
-                assert (sheet.name, sheet.header, list(map("".join, sheet.records))) == ("a_b & c", ["a;<b>"], fitted)
+                assert (sheet.name, sheet.header, list(map("".join, sheet.records))) == ("a<b & c", ["a;<b>"], fitted)
 
 
 def test_an_oversize_export_does_not_stop_the_others(spark, data_dir, tmp_path):
@@ -79,6 +82,13 @@ def test_an_oversize_export_does_not_stop_the_others(spark, data_dir, tmp_path):
     assert sorted(path.name for path in (tmp_path / "out").iterdir()) == ["2_.._same.xlsx", "3_.._same.xlsx"]
 
 
+def test_only_names_beyond_the_file_systems_limit_are_shortened(spark, data_dir, tmp_path):
+    register = [{"export_id": 1, "file_name": "x" * 200 + ".csv"}, {"export_id": 22, "file_name": "ñ" * 200}]
+    tables = store(tmp_path / "tables", data_dir, ticket_rows=[], ticket_exports=register)
+    files.export_ticket_workbooks(spark, tables, str(tmp_path / "out"))
+    assert sorted(path.stem for path in (tmp_path / "out").iterdir()) == ["1_" + "x" * 200, "22_" + "ñ" * 123]
+
+
 def test_tasks_that_die_halfway_through_a_file_are_retried_cleanly(spark, tmp_path):
     class DiesOnce(SemicolonText):
         def write(self, stream, rendered):
@@ -108,20 +118,32 @@ def test_a_failed_write_leaves_the_earlier_file(tmp_path):
     assert [path.read_text() for path in tmp_path.iterdir()] == ["earlier"]
 
 
-def test_cleaning_an_export_again_replaces_only_its_rows(spark, data_dir, tmp_path):
+def test_cleaning_an_export_again_replaces_only_its_rows(spark, data_dir, tmp_path, monkeypatch):
     def clean_into_table(name, ids):
         rows = [{"export_id": e, "row_no": n, "id": value} for e in ids for n, value in enumerate(ids[e])]
         raw = read_table(spark, store(tmp_path / name, data_dir, ticket_rows=rows), "ticket_rows")
         return store_exports(clean_exports(raw), str(tmp_path / "table")).select("export_id", "id")
 
     clean_into_table("first", {1: "abc", 2: "d", 5000: "e"})
-    untouched = sorted((tmp_path / "table").glob("block=19/*"))
+    earlier = {path: path.stat().st_mtime_ns for path in tmp_path.glob("table/rows/*/*.parquet")}
     assert_rows(clean_into_table("second", {1: "zy"}), [(1, "z"), (1, "y"), (2, "d"), (5000, "e")])
-    assert untouched and sorted((tmp_path / "table").glob("block=19/*")) == untouched
+    assert earlier and {path: path.stat().st_mtime_ns for path in earlier} == earlier
+    added = set(tmp_path.glob("table/rows/*/*.parquet")) - earlier.keys()
+    assert sum(pq.read_metadata(path).num_rows for path in added) == 2
+
+    def stop(*_):
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(SessionFiles, "create", stop)
+        clean_into_table("stopped", {1: "x", 2: "w"})
+    monkeypatch.setattr(grouped, "_COMPACT_AT_DEPTH", 3)
+    assert_rows(clean_into_table("third", {5000: "v"}), [(1, "z"), (1, "y"), (2, "d"), (5000, "v")])
 
     alone = read_export(spark, str(tmp_path / "table"), 1)
     assert [row.id for row in alone.collect()] == ["z", "y"]
-    assert "PartitionFilters: [isnotnull(block" in plan_of(alone) and "EqualTo(export_id,1)" in plan_of(alone)
+    assert len(alone.inputFiles()) == 1 and "(export_id,1)" in plan_of(alone)
+    assert read_export(spark, str(tmp_path / "table"), 3).collect() == []
 
 
 def test_quarantined_rows_keep_their_raw_values_and_displace_nothing(spark, data_dir, tmp_path):
@@ -177,3 +199,15 @@ def test_a_stopped_merge_leaves_the_table_readable_and_a_restart_goes_on(spark,
     table.compact()
     assert_matches_sql(table.read(), tickets_sql.CURRENT_TICKETS, folder)
     assert table.without_id().count() == rows.where("id IS NULL OR id = ''").count()
+
+
+def test_equally_long_pieces_of_one_export_all_arrive(spark, data_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(upsert, "_COMPACT_AT_DEPTH", 3)
+    rows = [{"export_id": 1, "row_no": n, "id": str(n % 6)} for n in range(8)]
+    tables = store(tmp_path / "tables", data_dir, ticket_rows=rows, ticket_exports=[])
+    table = CurrentTickets(spark, str(tmp_path / "current"))
+    for piece in (3, 1, 2, 0, 3):
+        pieces, register = (read_table(spark, tables, name) for name in ("ticket_rows", "ticket_exports"))
+        table.merge(pieces.where(f"row_no div 2 = {piece}"), register)
+    assert_rows(table.read().select("id", "row_no"), [(str(n % 6), n) for n in range(2, 8)])
+    assert (table.journal.next_number(), table.journal.depth()) == (4, 2)
