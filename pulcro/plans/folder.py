@@ -5,21 +5,26 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pulcro.functions.columns import quoted
 from pulcro.functions.registry import BUILT_IN, Registry
+from pulcro.functions.text import empty_to_null
 from pulcro.hadoop import SessionFiles
 from pulcro.operators.duplicates import DUPLICATE_FLAG, first_per_key
 from pulcro.operators.lookup import broadcast_if_small
-from pulcro.plans.cleaning import clean, output_names, output_order
+from pulcro.plans.cleaning import clean, output_names
 from pulcro.plans.spec import Output, Spec, parse_spec
+from pulcro.session import checkpoint
 from pulcro.settings import ROWS_PER_CSV
 from pulcro.sinks.files import cell_types, write_files
 from pulcro.sinks.formats import FileFormat, SemicolonText, Workbook
+from pulcro.sinks.journal import Journal
 from pulcro.sources.listing import Listing, folder_of, list_files, name_of
 from pulcro.sources.scan import Scan, scan_rows
 
@@ -28,6 +33,9 @@ log = logging.getLogger(__name__)
 # What is taken out of a folder to keep it under a root: a URI scheme, colons, and empty, "." and ".." steps.
 _WAYS_OUT = r"\A/\w+:(?=/)|:|/[.:]*(?=/|\z)"
 
+_OWNERS = ".pulcro-owners"
+_COMPACT_AT_DEPTH = 20
+
 
 @dataclass(frozen=True)
 class FolderRun:
@@ -35,8 +43,8 @@ class FolderRun:
 
     ``report`` has one row per input: ``file_path``, ``outcome`` (written, unreadable, oversize or
     missing), ``reason``, ``rows_read``, ``rows_written`` and ``output_path``. ``cleaned`` holds the
-    surviving rows with ``file_path`` and ``row_no``, and ``columns`` says which of its columns
-    stands under which header.
+    surviving rows with ``file_path``, ``row_no`` and ``out_pos``, and ``columns`` says which of its
+    columns stands under which header.
     """
 
     report: DataFrame
@@ -45,22 +53,19 @@ class FolderRun:
     receipts: DataFrame
     file_format: FileFormat
 
-    def read_back(self) -> DataFrame:
-        """The rows as the written files hold them, as text, with the input's ``file_path`` and ``out_pos``."""
-        written = self.receipts.where("outcome = 'written'")
-        files = written.selectExpr("output_path AS file_path", "output_path AS location", "size_bytes")
-        headers = {column: header for header, column in self.columns.items()}
-        rows = scan_rows(Listing.of_locations(files), headers, own_output=True).data()
-        inputs = broadcast_if_small(written.select("output_path", "file_path", "part_no"))
-        return (
-            rows.withColumnRenamed("file_path", "output_path")
-            .join(inputs, "output_path")
-            .selectExpr(
-                "file_path",
-                f"(part_no - 1) * {self.file_format.max_rows} + row_no AS out_pos",
-                *(f"{column} AS {quoted(header)}" for column, header in headers.items()),
-            )
-        )
+    def written_rows(self) -> DataFrame:
+        """The rows as the written files hold them, with the input's ``file_path`` and ``out_pos``.
+
+        They are derived from ``cleaned`` under the format's limits, without parsing the files again.
+        """
+
+        def held(column: str) -> Column:
+            is_text = isinstance(self.cleaned.schema[column].dataType, T.StringType)
+            return empty_to_null(self.file_format.fit_column(F.col(column))) if is_text else F.col(column)
+
+        oversize = broadcast_if_small(self.receipts.where("outcome <> 'written'").select("file_path"))
+        written = self.cleaned.join(oversize, "file_path", "left_anti")
+        return written.select("file_path", "out_pos", *(held(name).alias(header) for header, name in self.columns.items()))
 
 
 def clean_folder(
@@ -112,12 +117,10 @@ def list_inputs(spark: SparkSession, spec: Spec, files: DataFrame | None, output
 def clean_listing(
     listing: Listing, spec: Spec, output_root: str | None = None, outputs: DataFrame | None = None
 ) -> FolderRun:
-    """Clean and write the listed files. ``outputs`` may fix their paths; see :func:`name_outputs`."""
+    """Clean and write the listed files. ``outputs`` may fix their paths; see :func:`claim_outputs`."""
     scan = scan_rows(listing, spec.rules.sources()).checkpoint()
     rules = spec.rules.by_position()
-    # The output is sorted by values from before the allowed lists apply, which only a position can keep.
-    position = "position" if rules.duplicates and rules.duplicates.latest_by in rules.allowed_values else None
-    cleaned = clean(scan.data(), rules, scope=["file_path"], row="row_no", position=position)
+    cleaned = clean(scan.data(), rules, scope=["file_path"], row="row_no", position="out_pos")
     columns = dict(zip([*spec.rules.names, DUPLICATE_FLAG], output_names(rules)))
 
     if spec.output.format == Workbook.extension:
@@ -125,36 +128,50 @@ def clean_listing(
     else:
         file_format = SemicolonText(ROWS_PER_CSV.of(cleaned.sparkSession))
     if outputs is None:
-        outputs = name_outputs(listing.files, spec.output, output_root)
+        outputs = claim_outputs(listing.files, spec.output, output_root)
     readable = scan.files().where("problem IS NULL").selectExpr("file_path", "n_rows AS at_most")
-    order = [position] if position else output_order(rules.duplicates, "row_no")
-    receipts = write_files(cleaned, outputs.join(readable, "file_path"), "file_path", order, columns, file_format)
+    receipts = write_files(cleaned, outputs.join(readable, "file_path"), "file_path", ["out_pos"], columns, file_format)
     return FolderRun(_report(listing, scan, receipts), cleaned, columns, receipts, file_format)
 
 
-def name_outputs(
-    files: DataFrame, output: Output, output_root: str | None = None, taken: DataFrame | None = None
-) -> DataFrame:
+def claim_outputs(files: DataFrame, output: Output, output_root: str | None = None) -> DataFrame:
     """``output_path`` for each ``file_path``: the input's stem, the suffix and the format's extension.
 
-    Where inputs would share a path, the first keeps it and the others get a tag derived from their
-    own path. So do inputs whose path is among the ``output_path`` values in ``taken``.
+    A name belongs to the input that claimed it first, in this run or an earlier one; a hidden record
+    in each output folder remembers that. Other inputs that want it get a tag derived from their own
+    path. So a rerun replaces an input's own output, and never that of another.
     """
+    spark = files.sparkSession
     extension = Workbook.extension if output.format == Workbook.extension else SemicolonText.extension
     stem = F.regexp_replace(name_of("file_path"), r"(?s)(?<=.)\.[^.]*\z", "")
-    folder = _output_folder(files.sparkSession, output, output_root)
-    base = F.concat(folder, F.lit("/"), stem, F.lit(output.suffix.replace("/", "_")))
-    named = files.select("file_path", base.alias("base"))
-
-    claims = named.selectExpr("file_path", f"base || '.{extension}' AS output_path")
-    if taken is not None:
-        claims = claims.unionByName(taken.select("output_path"), allowMissingColumns=True)
+    named = files.select(
+        "file_path",
+        "location",
+        F.expr("nvl(location, file_path) AS owner"),
+        _output_folder(spark, output, output_root).alias("folder"),
+        F.concat(stem, F.lit(output.suffix.replace("/", "_"))).alias("base"),
+    )
+    # Names that differ only in case are one name on many file systems.
+    named = checkpoint(named.withColumn("name", F.expr(f"lower(base || '.{extension}')")))
+    # There is at most one folder per entry of the spec.
+    records = {folder: Journal(spark, f"{folder}/{_OWNERS}") for folder in named.agg(F.collect_set("folder")).first()[0]}
+
+    claims = [named.selectExpr("folder", "name", "owner", "true AS is_new")]
+    for folder, record in records.items():
+        if record.next_number():
+            claims.append(record.rows("owners").select(F.lit(folder), "name", "owner", F.lit(False)))
     if not output.suffix:
-        claims = claims.unionByName(files.selectExpr("location AS output_path"), allowMissingColumns=True)
-    # Paths that differ only in case are one path on many file systems.
-    owners = first_per_key(claims.withColumn("folded", F.lower("output_path")), ["folded"], ["file_path"])
-    tagged = f"base || '-' || left(sha2(file_path, 256), 16) || '.{extension}'"
-    return named.join(owners, "file_path", "left").selectExpr("file_path", f"nvl(output_path, {tagged}) AS output_path")
+        claims.append(named.select(folder_of("location"), F.lower(name_of("location")), F.lit(None), F.lit(False)))
+    owners = checkpoint(first_per_key(reduce(DataFrame.union, claims), ["folder", "name"], ["is_new", "owner"]))
+    for folder, record in records.items():
+        granted = owners.where(F.col("is_new") & (F.col("folder") == folder))
+        record.commit(record.next_number(), owners=granted.select("name", "owner"))
+        if record.depth() >= _COMPACT_AT_DEPTH:
+            record.compact()
+
+    tag = "IF(is_new IS NULL, '-' || left(sha2(owner, 256), 16), '')"
+    decided = named.join(owners, ["folder", "name", "owner"], "left")
+    return decided.selectExpr("file_path", f"folder || '/' || base || {tag} || '.{extension}' AS output_path")
 
 
 def _output_folder(spark: SparkSession, output: Output, root: str | None) -> Column:
@@ -166,9 +183,7 @@ def _output_folder(spark: SparkSession, output: Output, root: str | None) -> Col
 
 
 def _report(listing: Listing, scan: Scan, receipts: DataFrame) -> DataFrame:
-    written = receipts.groupBy("file_path", "outcome").agg(
-        F.expr("sum(n_rows) AS rows_written"), F.expr("min_by(output_path, part_no) AS output_path")
-    )
+    written = receipts.selectExpr("file_path", "outcome", "n_rows AS rows_written", "output_path")
     missing = listing.missing_entries().selectExpr("*", "'missing' AS outcome", "'no such file or folder' AS problem")
     inputs = scan.files().join(written, "file_path", "left").unionByName(missing, allowMissingColumns=True)
     return inputs.selectExpr(

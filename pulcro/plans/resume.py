@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from pulcro.operators.lookup import broadcast_if_small
-from pulcro.plans.folder import checked_spec, clean_listing, list_inputs, name_outputs
+from pulcro.plans.folder import checked_spec, claim_outputs, clean_listing, list_inputs
 from pulcro.plans.spec import Spec
 from pulcro.session import checkpoint
 from pulcro.sinks.journal import Journal
@@ -40,14 +40,14 @@ def resume_folder(
     listing = list_inputs(spark, spec, files, output_root)
     journal = Journal(spark, record_path)
 
-    unfinished, finished, run_no = listing.files, None, 1
+    unfinished, run_no = listing.files, 1
     if journal.next_number():
         finished = journal.rows("files")
         unfinished = unfinished.join(finished, "file_path", "left_anti")
         run_no += finished.selectExpr("coalesce(max(run_no), 0)").first()[0]
 
     # All unfinished files are named, so that the names do not depend on where a run stops.
-    outputs = name_outputs(unfinished, spec.output, output_root, taken=finished)
+    outputs = claim_outputs(unfinished, spec.output, output_root)
     if modified_before is not None:
         due = listing.files.where(f"modified_at < TIMESTAMP_NTZ '{modified_before.isoformat()}'")
         outputs = outputs.join(due, "file_path", "left_semi")

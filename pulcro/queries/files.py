@@ -5,9 +5,10 @@ from __future__ import annotations
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulcro.functions.charsets import decode_bytes
 from pulcro.hadoop import SessionFiles
 from pulcro.operators.duplicates import repeated_keys
 from pulcro.operators.lookup import attach
@@ -28,8 +29,8 @@ from pulcro.sources.tables import read_table
 DROP_FOLDER = "entrada"
 INPUT_LIST = (DROP_FOLDER, "entrada/archivo", "entrada/ajustes.txt", "carpeta_perdida")
 
-# Keeps a file name within the 255 bytes that file systems allow.
-_MAX_STEM_CHARS = 50
+# The longest file name that file systems allow.
+_MAX_NAME_BYTES = 255
 
 
 def list_input_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +78,12 @@ def ingest_folder_to_table(spark: SparkSession, data_dir: str, output_dir: str |
 
 def clean_folder_to_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean each export in the drop folder into a workbook of its own; returns what the workbooks hold."""
-    return _clean_and_read_back(spark, data_dir, Spec((DROP_FOLDER,), STANDARD_RULES, Output("cleaned")), output_dir)
+    return _clean_into_files(spark, data_dir, Spec((DROP_FOLDER,), STANDARD_RULES, Output("cleaned")), output_dir)
 
 
 def clean_folder_to_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean each input into a semicolon-separated file of its own; returns what the files hold."""
-    return _clean_and_read_back(spark, data_dir, _csv_spec(), output_dir)
+    return _clean_into_files(spark, data_dir, _csv_spec(), output_dir)
 
 
 def clean_folder_resume(
@@ -122,13 +123,18 @@ def export_ticket_workbooks(
     exports = rows.groupBy("export_id").agg(F.expr("count(*) AS at_most")).join(register, "export_id", "full")
 
     stem = F.regexp_replace("file_name", r"\.[^.]*\z", "")
-    safe_stem = F.substring(F.regexp_replace(stem, r"(?U)[^\w .()-]", "_"), 1, _MAX_STEM_CHARS)
-    path = F.concat(F.lit(f"{folder}/"), F.concat_ws("_", "export_id", safe_stem), F.lit(f".{workbook.extension}"))
+    name, ending = F.concat_ws("_", "export_id", F.regexp_replace(stem, r"(?U)[^\w .()-]", "_")), f".{workbook.extension}"
+    path = F.concat(F.lit(f"{folder}/"), _first_bytes(name, _MAX_NAME_BYTES - len(ending)), F.lit(ending))
     outputs, columns = exports.withColumn("output_path", path), {name: name for name in RAW_COLUMNS}
     receipts = write_files(rows, outputs, "export_id", ["row_no"], columns, workbook)
     return receipts.select("export_id", "outcome", "filled_rows", "filled_cells", "n_chars")
 
 
+def _first_bytes(text: Column, size: int) -> Column:
+    """As many whole characters as fit into ``size`` bytes of UTF-8."""
+    return decode_bytes(F.substring(text.cast("binary"), 1, size), F.lit("utf-8"), ["utf-8"])
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> Listing:
     return list_files(spark, INPUT_LIST, read_table(spark, data_dir, "source_files"))
 
@@ -144,8 +150,8 @@ def _scan_all(spark: SparkSession, data_dir: str, names: str, output_dir: str |
     return scan.data()
 
 
-def _clean_and_read_back(spark: SparkSession, data_dir: str, spec: Spec, output_dir: str | None) -> DataFrame:
+def _clean_into_files(spark: SparkSession, data_dir: str, spec: Spec, output_dir: str | None) -> DataFrame:
     output_dir = output_dir or new_folder(spark, "clean")
     run = clean_folder(spark, spec, files=read_table(spark, data_dir, "source_files"), output_root=output_dir)
     write_report(run.report, output_dir, "report")
-    return run.read_back().withColumn("nivel", F.expr("bigint(nivel)"))
+    return run.written_rows()

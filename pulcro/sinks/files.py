@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import posixpath
+import shutil
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
-from itertools import batched, count, groupby, pairwise, takewhile
+from hashlib import sha256
+from itertools import batched, groupby, pairwise
 from operator import attrgetter
 from typing import Any, NamedTuple
 
@@ -22,11 +23,12 @@ from pulcro.functions.arrow import text_bytes
 from pulcro.functions.casts import to_text
 from pulcro.operators.lookup import broadcast_if_small
 from pulcro.operators.ordering import number_rows
-from pulcro.session import checkpoint, ship_package
+from pulcro.session import checkpoint, new_folder, ship_package
 from pulcro.sinks.formats import FileFormat
 
 _COUNTS = ("n_rows", "filled_rows", "filled_cells", "n_chars")
 _FILES_PER_TASK, _ROWS_PER_TASK = 1000, 500_000
+_COPY_BYTES = 8 << 20
 
 
 class _Chunk(NamedTuple):
@@ -49,11 +51,11 @@ def write_files(
 
     ``outputs`` must list every key with its ``output_path`` and ``at_most``, a bound on its rows that
     sizes the job. ``columns`` maps each header to its column. A key without rows gets just the header.
-    No task takes more than the format's ``max_rows`` of one key: a longer output either continues in
-    files with ``.part2``, ``.part3``... before the extension, or is left out as oversize.
+    No task sorts or renders more than the format's ``max_rows`` of one key. A longer text is rendered
+    in parts, whose bytes are then copied into the one file; a longer workbook is left out as oversize.
 
-    Returns one receipt per file: ``key``, ``outcome``, ``output_path``, ``part_no``, ``size_bytes``
-    and, of what lies below the header, ``n_rows``, ``filled_rows``, ``filled_cells`` and ``n_chars``.
+    Returns one receipt per key: ``key``, ``outcome``, ``output_path``, ``size_bytes`` and, of what
+    lies below the header, ``n_rows``, ``filled_rows``, ``filled_cells`` and ``n_chars``.
     """
     spark = rows.sparkSession
     ship_package(spark)
@@ -73,11 +75,17 @@ def write_files(
 
     receipt = pa.schema(
         {key: to_arrow_type(rows.schema[key].dataType), "outcome": pa.string(), "output_path": pa.string()}
-        | dict.fromkeys(("part_no", "size_bytes", *_COUNTS), pa.int64())
+        | dict.fromkeys(("_parts", "size_bytes", *_COUNTS), pa.int64())
     )
-    write = partial(_write_partition, header=list(columns), file_format=file_format, receipt=receipt)
+    scratch = new_folder(spark, "parts")
+    write = partial(_write_partition, header=list(columns), file_format=file_format, receipt=receipt, scratch=scratch)
     ready = in_order.select(key, "output_path", "part_no", "_parts", *texts)
-    return checkpoint(ready.mapInArrow(write, from_arrow_schema(receipt)))
+    receipts = checkpoint(ready.mapInArrow(write, from_arrow_schema(receipt)))
+    if file_format.continues and largest > file_format.max_rows:
+        sums = (F.sum(name).alias(name) for name in ("size_bytes", *_COUNTS))
+        files = receipts.repartition(tasks, key).groupBy(key, "outcome", "output_path", "_parts").agg(*sums)
+        receipts = checkpoint(files.mapInArrow(partial(_join_parts, scratch=scratch), files.schema))
+    return receipts.drop("_parts")
 
 
 def cell_types(rows: DataFrame, columns: Mapping[str, str]) -> tuple[str | None, ...]:
@@ -104,25 +112,27 @@ def _limit_groups(
 
 
 def _write_partition(
-    batches: Iterator[pa.RecordBatch], header: list[str], file_format: FileFormat, receipt: pa.Schema
+    batches: Iterator[pa.RecordBatch], header: list[str], file_format: FileFormat, receipt: pa.Schema, scratch: str
 ) -> Iterator[pa.RecordBatch]:
     titles = [file_format.fit(pa.array([title], pa.large_string())) for title in header]
     first_line = file_format.render(titles, pa.array([1]))[0].as_py().encode()
     files = groupby(_chunks(batches, len(header), file_format), key=attrgetter("head"))
-    receipts = (head | _write_file(head, first_line, chunks, file_format) for head, chunks in files)
+    receipts = (head | _write_file(head, first_line, chunks, file_format, scratch) for head, chunks in files)
     for group in batched(receipts, _FILES_PER_TASK):
         yield pa.RecordBatch.from_pylist(list(group), receipt)
 
 
 def _write_file(
-    head: dict[str, Any], first_line: bytes, chunks: Iterator[_Chunk], file_format: FileFormat
+    head: dict[str, Any], first_line: bytes, chunks: Iterator[_Chunk], file_format: FileFormat, scratch: str
 ) -> dict[str, Any]:
     if head["_parts"] > 1 and not file_format.continues:
         return {"outcome": "oversize", "output_path": None}
-    path, totals = _part_path(head["output_path"], head["part_no"]), np.zeros(len(_COUNTS), np.int64)
+    path = head["output_path"] if head["_parts"] == 1 else _part_path(scratch, head["output_path"], head["part_no"])
+    totals = np.zeros(len(_COUNTS), np.int64)
 
     def rendered() -> Iterator[bytes]:
-        yield first_line
+        if head["part_no"] == 1:
+            yield first_line
         for chunk in chunks:
             totals[:] += chunk.counts
             yield chunk.content
@@ -130,9 +140,7 @@ def _write_file(
     with storage.atomic_writer(path) as stream:
         file_format.write(stream, rendered())
         size = stream.tell()
-    if file_format.continues and head["part_no"] == head["_parts"]:
-        _blank_later_parts(head["output_path"], head["_parts"], first_line)
-    return {"outcome": "written", "output_path": path, "size_bytes": size, **dict(zip(_COUNTS, totals.tolist()))}
+    return {"outcome": "written", "size_bytes": size, **dict(zip(_COUNTS, totals.tolist()))}
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], width: int, file_format: FileFormat) -> Iterator[_Chunk]:
@@ -158,14 +166,15 @@ def _chunks(batches: Iterator[pa.RecordBatch], width: int, file_format: FileForm
             yield _Chunk(head, content[offsets[start] : offsets[end]].data, counts[start:end].sum(axis=0))
 
 
-def _part_path(path: str, part_no: int) -> str:
-    stem, extension = posixpath.splitext(path)
-    return path if part_no == 1 else f"{stem}.part{part_no}{extension}"
+def _part_path(scratch: str, output_path: str, part_no: int) -> str:
+    return f"{scratch}/{sha256(output_path.encode()).hexdigest()}-{part_no}"
 
 
-def _blank_later_parts(path: str, parts: int, first_line: bytes) -> None:
-    """An earlier, longer run may have left further parts. Each is replaced by a bare header."""
-    later = (_part_path(path, part_no) for part_no in count(parts + 1))
-    for stale in takewhile(lambda part: storage.describe(part).is_file, later):
-        with storage.atomic_writer(stale) as stream:
-            stream.write(first_line)
+def _join_parts(receipts: Iterator[pa.RecordBatch], scratch: str) -> Iterator[pa.RecordBatch]:
+    for batch in receipts:
+        for file in batch.filter(pc.greater(batch["_parts"], 1)).to_pylist():
+            with storage.atomic_writer(file["output_path"]) as stream:
+                for part_no in range(1, file["_parts"] + 1):
+                    with storage.open_reader(_part_path(scratch, file["output_path"], part_no)) as part:
+                        shutil.copyfileobj(part, stream, _COPY_BYTES)
+        yield batch

@@ -12,15 +12,21 @@ from xml.sax.saxutils import quoteattr
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from pulcro.sources.scan import OUTPUT_DELIMITER
 from pulcro.sources.workbook import MAX_SHEET_ROWS
 
+OUTPUT_DELIMITER = ";"
 MAX_CELL_CHARS = 32_767
 
 _FORBIDDEN_IN_XML = r"[\x00-\x08\x0b\x0c\x0e-\x1f\x{fffe}\x{ffff}]"
 _XML_ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 
+# A number cell holds neither infinity nor more than 15 exact digits.
+_BEYOND_NUMBER_CELLS = "^-?(?:inf|[0-9]{16,})$"
+_SHEET_NAME = re.compile(r"(?!')[^\x00-\x1f\ud800-\udfff\ufffe\uffff\[\]:*?/\\]{1,31}(?<!')")
+
 _LARGE_SHEET_BYTES = 256 << 20
 
 _DECLARATION = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
@@ -32,7 +38,7 @@ _MEDIA_TYPE = "application/vnd.openxmlformats"
 
 @dataclass(frozen=True)
 class SemicolonText:
-    """UTF-8 text with semicolons between fields. A long output continues in further files."""
+    """UTF-8 text with semicolons between fields. Its parts of ``max_rows`` can simply be joined."""
 
     max_rows: int
     extension: ClassVar[str] = "csv"
@@ -42,6 +48,10 @@ class SemicolonText:
         """The values as the file will hold them, which is unchanged."""
         return cells
 
+    def fit_column(self, text: Column) -> Column:
+        """:meth:`fit` as an expression."""
+        return text
+
     def render(self, columns: Sequence[pa.Array], line_numbers: pa.Array) -> pa.Array:
         """One line per row. A lone empty field is quoted, or it would read as a blank line."""
         needs_quotes = f'[{OUTPUT_DELIMITER}"\r\n]' + ("|^$" if len(columns) == 1 else "")
@@ -61,7 +71,8 @@ class Workbook:
     """A workbook with one sheet. Rows beyond the format's limit make it oversize.
 
     ``cell_types`` marks columns that are stored as numbers (``n``) or flags (``b``), by position.
-    All others are text, so that no value is ever taken for a formula.
+    All others are text, so that no value is ever taken for a formula, and so are whole numbers that a
+    number cell would round.
     """
 
     sheet_name: str = "Sheet1"
@@ -70,10 +81,18 @@ class Workbook:
     extension: ClassVar[str] = "xlsx"
     continues: ClassVar[bool] = False
 
+    def __post_init__(self) -> None:
+        if not _SHEET_NAME.fullmatch(self.sheet_name):
+            raise ValueError(f"sheet name {self.sheet_name!r} needs 1 to 31 characters, without []:*?/\\ or outer quotes")
+
     def fit(self, cells: pa.Array) -> pa.Array:
         """The values as the sheet will hold them: without what XML forbids, and cut to a cell's size."""
         return pc.utf8_slice_codeunits(pc.replace_substring_regex(cells, _FORBIDDEN_IN_XML, ""), 0, MAX_CELL_CHARS)
 
+    def fit_column(self, text: Column) -> Column:
+        """:meth:`fit` as an expression."""
+        return F.substring(F.regexp_replace(text, _FORBIDDEN_IN_XML, ""), 1, MAX_CELL_CHARS)
+
     def render(self, columns: Sequence[pa.Array], line_numbers: pa.Array) -> pa.Array:
         """One ``row`` element per row; empty values give no cell."""
         numbers, elements = line_numbers.cast(pa.large_string()), []
@@ -81,7 +100,7 @@ class Workbook:
             content = _concat('inlineStr"><is><t xml:space="preserve">', _escaped(cells), "</t></is>")
             if cell_type := dict(enumerate(self.cell_types)).get(index):
                 stored = pc.equal(cells, "True").cast(pa.int8()).cast(cells.type) if cell_type == "b" else cells
-                is_text = pc.or_(pc.equal(line_numbers, 1), pc.ends_with(cells, "inf"))
+                is_text = pc.or_(pc.equal(line_numbers, 1), pc.match_substring_regex(cells, _BEYOND_NUMBER_CELLS))
                 content = pc.if_else(is_text, content, _concat(f'{cell_type}"><v>', stored, "</v>"))
             element = _concat(f'<c r="{_column_letters(index)}', numbers, '" t="', content, "</c>")
             elements.append(pc.if_else(pc.equal(cells, ""), cells, element))
@@ -103,7 +122,6 @@ class Workbook:
                 sheet.writelines(chain([start], rendered, [b"</sheetData></worksheet>"]))
 
     def _fixed_parts(self) -> dict[str, str]:
-        title = re.sub(r"[\x00-\x1f\[\]:*?/\\]", "_", self.sheet_name)[:31]
         return {
             "[Content_Types].xml": (
                 f'<Types xmlns="{_SCHEMAS}/package/2006/content-types">'
@@ -114,7 +132,7 @@ class Workbook:
             "xl/_rels/workbook.xml.rels": _relation("worksheet", "worksheets/sheet1.xml"),
             "xl/workbook.xml": (
                 f'<workbook xmlns="{_SHEET_NAMESPACE}" xmlns:r="{_RELATION_KINDS}"><sheets>'
-                f'<sheet name={quoteattr(title)} sheetId="1" r:id="rId1"/></sheets></workbook>'
+                f'<sheet name={quoteattr(self.sheet_name)} sheetId="1" r:id="rId1"/></sheets></workbook>'
             ),
         }
 

@@ -31,7 +31,7 @@ def spec_for(inbox, **output):
 
 
 def contents(folder):
-    return {path.name: path.read_bytes() for path in folder.iterdir()}
+    return {path.name: path.read_bytes() for path in folder.glob("[!.]*")}
 
 
 def test_one_output_per_input_and_a_rerun_replaces_it(spark, inbox, tmp_path):
@@ -82,29 +82,55 @@ def test_survivors_are_ordered_by_their_date_before_it_is_replaced(spark, inbox,
     assert contents(tmp_path / "out/new") == {"a_clean.csv": b"id;at\n2;otro\n4;p\n1;otro\n3;\n"}
 
 
-def test_a_long_output_continues_in_parts(spark, inbox, tmp_path, configure):
-    configure(ROWS_PER_CSV.key, 10)
-    (inbox / "a.csv").write_text("ID\n" + "".join(f"{n}\n" for n in range(1, 26)))
+def test_a_long_output_is_rendered_in_parts_and_is_one_file(spark, inbox, tmp_path, configure):
+    configure(ROWS_PER_CSV.key, 2)
+    lines = "".join(f"{n}\n" for n in range(1, 26))
+    (inbox / "a.csv").write_text(f"ID\n{lines}")
     (inbox / "b.csv").write_text("ID\n1\n")
     run = clean_folder(spark, spec_for(inbox))
-    assert_rows(run.read_back().where("file_path LIKE '%a.csv'").drop("file_path"), [(n, str(n)) for n in range(1, 26)])
-    assert contents(tmp_path / "out/new")["a_clean.part3.csv"] == b"id\n21\n22\n23\n24\n25\n"
+    assert contents(tmp_path / "out/new") == {"a_clean.csv": f"id\n{lines}".encode(), "b_clean.csv": b"id\n1\n"}
+    assert_rows(run.written_rows().drop("file_path"), [(1, "1"), *((n, str(n)) for n in range(1, 26))])
     assert_rows(run.report.select("rows_written"), [(25,), (1,)])
 
     (inbox / "a.csv").write_text("ID\n1\n")
     clean_folder(spark, spec_for(inbox))
-    assert sorted(contents(tmp_path / "out/new").values()) == [b"id\n", b"id\n", b"id\n1\n", b"id\n1\n"]
+    assert list(contents(tmp_path / "out/new").values()) == [b"id\n1\n"] * 2
+
+
+def test_a_rerun_with_other_inputs_keeps_every_output_with_its_owner(spark, inbox, tmp_path):
+    def run(**texts):
+        for folder, text in texts.items():
+            (inbox / folder).mkdir(exist_ok=True)
+            (inbox / folder / "a.csv").write_text(f"ID\n{text}\n")
+        clean_folder(spark, spec_for(inbox) | {"input_files": [str(inbox / folder) for folder in texts]})
+        written = {name: content.split()[1] for name, content in contents(tmp_path / "out/new").items()}
+        return written.pop("a_clean.csv"), sorted(written.values())
+
+    assert run(m="1", z="2") == (b"1", [b"2"])
+    assert run(z="3", b="4") == (b"1", [b"3", b"4"])
+    assert run(b="5", m="6") == (b"6", [b"3", b"5"])
+
+
+def test_large_integers_survive_a_workbook(spark, inbox, tmp_path):
+    numbers = [7, 2**53 + 1, 2**63 - 1, -(2**63)]
+    (inbox / "a.csv").write_text("ID\n" + "\n".join(map(str, numbers)))
+    mappings = {"n": {"source": "ID", "transforms": [{"name": "cast_type", "to": "int"}]}}
+    run = clean_folder(spark, spec_for(inbox, format="xlsx") | {"mappings": mappings, "quality": {}})
+    assert_rows(run.written_rows().select("n"), zip(numbers))
+    [(_, rows)] = plain.workbook_sheets(contents(tmp_path / "out/new")["a_clean.xlsx"])
+    assert rows[1:] == [[str(number)] for number in numbers]
 
 
 def test_specs_from_a_table_cannot_write_outside_their_folder(spark, tmp_path):
     files = spark.createDataFrame([("../in/a.csv", b"ID\n1\n")], "file_path string, file_bytes binary")
     text = "{input_files: [../in], mappings: {id: {source: ID}}, output: {format: csv, %s}}"
     specs = [("../up", text % "suffix: /../x"), ("root", text % "dir: 'file:///../../etc'"), ("bad", "{")]
+    specs.append(("mistyped", (text % "").replace("ID}", "ID, transforms: [{name: split_by_rest, join_with: 5}]}")))
     table = spark.createDataFrame(specs, ["spec_name", "spec_yaml"])
     runs = run_specs(table, files=files, output_root=f"{tmp_path}/out")
     written = sorted(str(path.relative_to(tmp_path)) for path in tmp_path.rglob("*.csv"))
     assert written == ["out/+2e++2e++2f+up/in/a_.._x.csv", "out/root/etc/a_clean.csv"]
-    assert list(runs.rejected) == ["bad"]
+    assert list(runs.rejected) == ["bad", "mistyped"]
 
 
 def test_a_restart_finishes_the_rest_and_leaves_finished_outputs_alone(spark, inbox, tmp_path, monkeypatch):
@@ -125,7 +151,7 @@ def test_a_restart_finishes_the_rest_and_leaves_finished_outputs_alone(spark, in
         patch.setattr(resume, "clean_listing", stop_in_the_second_lot)
         run()
     out.mkdir(parents=True, exist_ok=True)
-    finished = {path: path.stat().st_ino for path in out.iterdir()}
+    finished = {path: path.stat().st_ino for path in out.glob("[!.]*")}
     for name in "abcdef":
         if out / f"{name}_clean.csv" not in finished:
             (out / f"{name}_clean.csv").write_text("i")
@@ -148,17 +174,19 @@ def test_a_later_file_with_the_same_stem_does_not_take_a_finished_output(spark,
     assert written.pop("a_clean.csv") == b"id\n1\n" and list(written.values()) == [b"id\n2\n"]
 
 
-@pytest.mark.parametrize("blocks", [1, 1000])
-def test_loading_a_file_again_replaces_its_rows(spark, inbox, tmp_path, blocks):
+def test_loading_a_file_again_replaces_its_rows(spark, inbox, tmp_path):
     def load(**texts):
         for name, text in texts.items():
             (inbox / name).write_text(text)
         listing = list_files(spark, [str(inbox / name) for name in texts])
-        table, skipped = ingest(listing, {"id": "ID"}, str(tmp_path / "table"), blocks)
+        table, skipped = ingest(listing, {"id": "ID"}, str(tmp_path / "table"))
         return [value for (value,) in rows_of(table.select("id"))], skipped.count()
 
     assert load(a="ID\n1\n2", b="ID\n3", c="ID\n4", d="ID\n5") == (["1", "2", "3", "4", "5"], 0)
+    earlier = {path: path.stat().st_mtime_ns for path in tmp_path.glob("table/**/*.parquet")}
     assert load(a="ID\n6", b="ID", c="") == (["4", "5", "6"], 1)
+    assert load(e="ID\n7") == (["4", "5", "6", "7"], 0)
+    assert {path: path.stat().st_mtime_ns for path in earlier} == earlier
 
 
 def test_header_drift(spark, inbox):
