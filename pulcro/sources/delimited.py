@@ -6,6 +6,7 @@ import codecs
 import csv
 import math
 import re
+import sys
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -14,23 +15,21 @@ from pulcro.sources.sheet import Cells, UnreadableFile
 # Candidates for the delimiter; a tie goes to the earlier one.
 DELIMITERS = ",;\t|"
 
-_MAX_CELL_CHARS = 1 << 27
-
 # Only LF and CRLF end a record. A lone CR hides from the csv module as a surrogate, which no valid text holds.
 _LONE_CR, _HIDDEN_CR = re.compile("\r(?!\n)"), "\ud800"
 
 
 class DelimitedFile:
-    """An open file whose header has been read. Without a ``delimiter``, the first line decides."""
+    """An open file whose header has been read. Its first line decides the delimiter."""
 
-    def __init__(self, stream: BinaryIO, delimiter: str | None = None) -> None:
-        csv.field_size_limit(_MAX_CELL_CHARS)
+    def __init__(self, stream: BinaryIO) -> None:
+        csv.field_size_limit(sys.maxsize)
         self._stream = stream
         start = len(codecs.BOM_UTF8) if stream.read(len(codecs.BOM_UTF8)) == codecs.BOM_UTF8 else 0
         first_line = next((line for line in _Lines(stream, start) if line.strip("\r\n")), None)
         if first_line is None:
             raise UnreadableFile("the file holds no record")
-        self._delimiter = delimiter or max(DELIMITERS, key=first_line.count)
+        self._delimiter = max(DELIMITERS, key=first_line.count)
         lines = _Lines(stream, start)
         self.header: Cells = next(filter(None, self._split(lines)))
         self._body_start = lines.position

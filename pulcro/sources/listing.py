@@ -9,6 +9,7 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow.fs import FileType
@@ -25,7 +26,7 @@ EXPORT_NAMES = r"\.(?:csv|xlsx|xls)\z"
 WORKBOOK_NAMES = r"(?i)\.(?:xlsx|xls)\z"
 DELIMITED_NAMES = r"(?i)\.(?:csv|txt)\z"
 
-_FILES_PER_TASK = 500
+_FILES_PER_TASK, _FILES_PER_BATCH = 500, 4096
 _FOUND = """input_entry string, named boolean, file_path string, location string,
     size_bytes bigint, modified_at timestamp_ntz"""
 
@@ -36,7 +37,7 @@ class Listing:
 
     ``files`` has ``file_path``, ``file_kind``, ``size_bytes``, and either the content as
     ``file_bytes`` or the ``location`` from which tasks fetch it. ``tasks`` is how many tasks should
-    share the fetching, and ``has_large_files`` whether any file is more than one task's share.
+    share the fetching, and ``has_large_files`` whether any fetched file is more than one task's share.
     """
 
     files: DataFrame
@@ -139,9 +140,9 @@ def _list_file_system(spark: SparkSession, entries: list[str], names: str) -> Li
 
 
 def _expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for entry, location, named in zip(*batch.to_pydict().values()):
-            files = [storage.describe(location)] if named else [f for f in storage.children(location) if f.is_file]
+    for entry, location, named in (row for batch in batches for row in zip(*batch.to_pydict().values())):
+        found = [storage.describe(location)] if named else (f for f in storage.children(location) if f.is_file)
+        for files in batched(found, _FILES_PER_BATCH):
             endings = [""] if named else [f"/{file.base_name}" for file in files]
             yield pa.record_batch(
                 {

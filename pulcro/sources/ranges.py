@@ -8,8 +8,8 @@ state and first row number, and tell whether the file as a whole is readable.
 from __future__ import annotations
 
 import io
+import uuid
 from collections.abc import Iterator
-from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pulcro import storage
+from pulcro.session import checkpoint, new_folder
 from pulcro.settings import BYTES_PER_READ
 from pulcro.sources.delimited import DelimitedFile
 from pulcro.sources.listing import Listing
@@ -40,24 +41,47 @@ _SO_FAR = f"{_FILE} ORDER BY start"
 _BEFORE = f"{_SO_FAR} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def reading_tasks(listing: Listing, delimiter: str | None) -> DataFrame:
+def reading_tasks(listing: Listing) -> DataFrame:
     """One row per piece that a task reads: a whole file, or a byte range of a large delimited one."""
     files = listing.files
     is_large = F.expr(f"file_kind = 'csv' AND size_bytes > {BYTES_PER_READ.of(files.sparkSession)}")
-    whole = files.where(~is_large) if listing.has_large_files else files
+    large, tasks = files.where(is_large), listing.tasks if listing.has_large_files else None
+    if listing.tasks is None and large.count():
+        large = _spilled(large)
+        tasks = Listing.of_locations(large).tasks
+    whole = files.where(~is_large | F.isnull("size_bytes")) if tasks else files
     pieces = whole.selectExpr("file_path", "file_kind", "file_bytes", "location", "0L AS start")
-    if listing.has_large_files:
-        pieces = pieces.unionByName(_ranges(files.where(is_large), listing.tasks, delimiter), allowMissingColumns=True)
-    return pieces.repartition(listing.tasks, "location", "start") if listing.tasks else pieces
+    if listing.tasks:
+        pieces = pieces.repartition(listing.tasks, "location")
+    if tasks:
+        ranges = _ranges(large, tasks).repartition(tasks, "location", "start")
+        pieces = pieces.unionByName(ranges, allowMissingColumns=True)
+    return pieces
 
 
-def _ranges(files: DataFrame, tasks: int, delimiter: str | None) -> DataFrame:
+def _spilled(files: DataFrame) -> DataFrame:
+    """Copy rows of a table of files into the shared folder, where several tasks can read one at once."""
+    folder = new_folder(files.sparkSession, "large-files")
+
+    def spill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            locations = [f"{folder}/{uuid.uuid4().hex}" for _ in range(len(batch))]
+            for location, content in zip(locations, batch["file_bytes"]):
+                with storage.atomic_writer(location) as stream:
+                    stream.write(content.as_buffer())
+            yield batch.drop_columns("file_bytes").append_column("location", pa.array(locations, pa.string()))
+
+    contents = files.select("file_path", "size_bytes", "file_bytes")
+    return checkpoint(contents.mapInArrow(spill, "file_path string, size_bytes bigint, location string"))
+
+
+def _ranges(files: DataFrame, tasks: int) -> DataFrame:
     share = BYTES_PER_READ.of(files.sparkSession)
     probed = (
         files.withColumn("start", F.expr(f"explode(sequence(0, size_bytes - 1, {share}))"))
         .selectExpr("file_path", "location", "start", f"start + {share} AS end")
         .repartition(tasks, "location", "start")
-        .mapInArrow(partial(_probe, delimiter=delimiter), from_arrow_schema(_PROBE))
+        .mapInArrow(_probe, from_arrow_schema(_PROBE))
     )
     # A range keeps the state, flips it, or sets it either way. Count the flips since it was last set.
     last_set = "IF(unquoted.ends_in_quotes = quoted.ends_in_quotes, int(quoted.ends_in_quotes) + flips_before, NULL)"
@@ -76,18 +100,18 @@ def _ranges(files: DataFrame, tasks: int, delimiter: str | None) -> DataFrame:
     )
 
 
-def _probe(batches: Iterator[pa.RecordBatch], delimiter: str | None) -> Iterator[pa.RecordBatch]:
+def _probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ranges = batch.to_pylist()
         for piece in ranges:
-            piece |= {"unquoted": _outcome(piece, delimiter, False), "quoted": _outcome(piece, delimiter, True)}
+            piece |= {"unquoted": _outcome(piece, False), "quoted": _outcome(piece, True)}
         yield pa.RecordBatch.from_pylist(ranges, _PROBE)
 
 
-def _outcome(piece: dict[str, Any], delimiter: str | None, in_quotes: bool) -> tuple[int, bool, str | None]:
+def _outcome(piece: dict[str, Any], in_quotes: bool) -> tuple[int, bool, str | None]:
     try:
         with io.BufferedReader(storage.open_reader(piece["location"]), 1 << 20) as stream:
-            file = DelimitedFile(stream, delimiter)
+            file = DelimitedFile(stream)
             n_rows = sum(1 for _ in file.records(piece["start"], piece["end"], in_quotes))
     except UnreadableFile as problem:
         return 0, False, str(problem)

@@ -13,7 +13,7 @@ from collections import namedtuple
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import batched, islice
+from itertools import batched, count, islice
 from typing import Any, BinaryIO
 
 import pyarrow as pa
@@ -30,9 +30,8 @@ from pulcro.sources.ranges import reading_tasks
 from pulcro.sources.sheet import Sheet, UnreadableFile
 from pulcro.sources.workbook import read_workbook
 
-OUTPUT_DELIMITER = ";"
-
-_ROWS_PER_BATCH = 4096
+_BATCH_BYTES = 4 << 20
+_CELLS_PER_RECORD = 4096
 _ROWS_KEPT = 200_000
 
 _TEXTS = pa.list_(pa.string())
@@ -49,7 +48,8 @@ _RECORD = pa.schema(
     }
 )
 
-# A record of a file or, as row 0, the file's first header, its row count and its problem, if any.
+# A row's wanted cells, or all cells of some rows from ``row_no`` on under their ``headers``. Row 0 has
+# the file's first header, its row count and its problem, if any.
 _Record = namedtuple("_Record", _RECORD.names, defaults=[None] * len(_RECORD))
 
 
@@ -81,66 +81,82 @@ class Scan:
         return replace(self, records=checkpoint(self.records))
 
 
-def scan_rows(listing: Listing, headers: Mapping[str, str], own_output: bool = False) -> Scan:
+def scan_rows(listing: Listing, headers: Mapping[str, str]) -> Scan:
     """Each file's first sheet as ``file_path``, ``row_no`` and one text column per entry of ``headers``.
 
     ``headers`` maps column names to file headers, matched exactly. The leftmost of equal headers
-    counts, and an absent one gives nulls. ``own_output`` reads files that this library wrote, in
-    which missing-value words are ordinary text and blank rows count.
+    counts, and an absent one gives nulls.
     """
-    columns = [f"{_cell(str(i), own_output)} AS {quoted(name)}" for i, name in enumerate(headers)]
-    records = _read(listing, list(headers.values()), own_output)
+    columns = [f"{_value(f'get(cells, {i})')} AS {quoted(name)}" for i, name in enumerate(headers)]
+    records = _read(listing, list(headers.values()))
     return Scan(records, lambda found: found.selectExpr("file_path", "row_no", *columns, "problem"))
 
 
 def scan_cells(listing: Listing) -> Scan:
     """All sheets as one row per cell below the header, empty cells included."""
-    return Scan(_read(listing, None, own_output=False), _unpack_cells)
+    return Scan(_read(listing, None), _unpack_cells)
 
 
 def _unpack_cells(records: DataFrame) -> DataFrame:
-    cells = records.selectExpr("*", "posexplode_outer(IF(row_no > 0, headers, NULL)) AS (place, header)")
-    position = ["file_path", "sheet_no", "row_no", "place + 1 AS col_no"]
-    text = f"{_cell('place', own_output=False)} AS cell_text"
-    return cells.selectExpr(*position, "sheet_name", "header", text, "problem")
+    return records.selectExpr("*", "posexplode_outer(cells) AS (place, cell)").selectExpr(
+        "file_path",
+        "sheet_no",
+        "row_no + nvl(place div size(headers), 0) AS row_no",
+        "place % size(headers) + 1 AS col_no",
+        "sheet_name",
+        "headers[place % size(headers)] AS header",
+        f"{_value('cell')} AS cell_text",
+        "problem",
+    )
 
 
-def _cell(index: str, own_output: bool) -> str:
-    null_words = ", ".join(f"'{word}'" for word in ("", *(() if own_output else MISSING_WORDS)))
-    return f"IF(get(cells, {index}) IN ({null_words}), NULL, get(cells, {index}))"
+def _value(cell: str) -> str:
+    null_words = ", ".join(f"'{word}'" for word in ("", *MISSING_WORDS))
+    return f"IF({cell} IN ({null_words}), NULL, {cell})"
 
 
-def _read(listing: Listing, wanted: Sequence[str] | None, own_output: bool) -> DataFrame:
+def _read(listing: Listing, wanted: Sequence[str] | None) -> DataFrame:
     ship_package(listing.files.sparkSession)
-    pieces = reading_tasks(listing, OUTPUT_DELIMITER if own_output else None)
-    return pieces.mapInArrow(partial(_read_pieces, wanted=wanted, own_output=own_output), from_arrow_schema(_RECORD))
+    pieces = reading_tasks(listing)
+    return pieces.mapInArrow(partial(_read_pieces, wanted=wanted), from_arrow_schema(_RECORD))
 
 
-def _read_pieces(
-    batches: Iterator[pa.RecordBatch], wanted: Sequence[str] | None, own_output: bool
-) -> Iterator[pa.RecordBatch]:
+def _read_pieces(batches: Iterator[pa.RecordBatch], wanted: Sequence[str] | None) -> Iterator[pa.RecordBatch]:
     pieces = (piece for batch in batches for piece in batch.to_pylist())
-    records = (record for piece in pieces for record in _records(piece, wanted, own_output))
-    for group in batched(records, _ROWS_PER_BATCH):
+    records = (record for piece in pieces for record in _records(piece, wanted))
+    while group := _next_batch(records):
         yield pa.record_batch(list(map(list, zip(*group))), schema=_RECORD)
 
 
-def _records(piece: dict[str, Any], wanted: Sequence[str] | None, own_output: bool) -> Iterator[_Record]:
+def _next_batch(records: Iterator[_Record]) -> list[_Record]:
+    """As many records as make a few megabytes, however long their cells are."""
+    group, size = [], 0
+    while size < _BATCH_BYTES and (record := next(records, None)):
+        group.append(record)
+        cells = record.cells or ()
+        size += 64 * (len(cells) + 4) + sum(map(len, filter(None, cells)))
+    return group
+
+
+def _records(piece: dict[str, Any], wanted: Sequence[str] | None) -> Iterator[_Record]:
     path = piece["file_path"]
     source = io.BytesIO(piece["file_bytes"]) if piece["location"] is None else storage.open_reader(piece["location"])
     with io.BufferedReader(source, 1 << 18) as stream:
         try:
-            sheets, n_rows = _checked_sheets(stream, piece, own_output)
+            sheets = _checked_sheets(stream, piece, first_only=wanted is not None)
         except UnreadableFile as problem:
             yield _Record(path, 0, problem=str(problem))
             return
         if piece["start"] == 0:
-            yield _Record(path, 0, headers=sheets[0].header, n_rows=n_rows)
+            yield _Record(path, 0, headers=sheets[0].header, n_rows=sheets[0].n_rows)
 
         first_row = (piece.get("rows_before") or 0) + 1
         if wanted is None:
             for sheet_no, sheet in enumerate(sheets, 1):
-                for row_no, cells in enumerate(sheet.records, first_row):
+                width = len(sheet.header)
+                step = _CELLS_PER_RECORD // (width + 1) + 1
+                for row_no, rows in zip(count(first_row, step), batched(sheet.records, step)):
+                    cells = [cell for row in rows for cell in row + [None] * (width - len(row))]
                     yield _Record(path, row_no, cells, sheet.header, sheet_no, sheet.name)
         elif wanted:
             header = sheets[0].header
@@ -150,15 +166,14 @@ def _records(piece: dict[str, Any], wanted: Sequence[str] | None, own_output: bo
                 yield _Record(path, row_no, [padded[place] for place in places])
 
 
-def _checked_sheets(stream: BinaryIO, piece: dict[str, Any], own_output: bool) -> tuple[list[Sheet], int]:
-    """The sheets of a piece and the row count of the file's first, once the whole file is known to be readable."""
+def _checked_sheets(stream: BinaryIO, piece: dict[str, Any], first_only: bool) -> list[Sheet]:
+    """The sheets of a piece, with the whole file's row counts, once that file is known to be readable."""
     if piece.get("problem"):
         raise UnreadableFile(piece["problem"])
     if piece["file_kind"] == "workbook":
-        sheets = read_workbook(stream, keep_blank_rows=own_output) or [Sheet(None, [], [])]
-        return sheets, sum(1 for _ in sheets[0].records)
+        return read_workbook(stream, first_only=first_only) or [Sheet(None, [], [])]
 
-    file = DelimitedFile(stream, OUTPUT_DELIMITER if own_output else None)
+    file = DelimitedFile(stream)
     if piece.get("end"):
         records, n_rows = file.records(piece["start"], piece["end"], piece["in_quotes"]), piece["n_rows"]
     else:
@@ -167,4 +182,4 @@ def _checked_sheets(stream: BinaryIO, piece: dict[str, Any], own_output: bool) -
         kept = list(islice(reader, _ROWS_KEPT))
         n_rows = len(kept) + sum(1 for _ in reader)
         records = kept if n_rows == len(kept) else file.records()
-    return [Sheet(None, file.header, records)], n_rows
+    return [Sheet(None, file.header, records, n_rows)]

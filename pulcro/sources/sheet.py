@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 Cells = list[str | None]
 
@@ -14,8 +14,9 @@ class UnreadableFile(Exception):
 
 @dataclass(frozen=True)
 class Sheet:
-    """A header and the records below it. Records may be shorter than the header, never longer."""
+    """A header and the ``n_rows`` records below it. Records may be shorter than the header, never longer."""
 
     name: str | None
     header: Cells
     records: Iterable[Cells]
+    n_rows: int = field(default=0, compare=False)

@@ -6,7 +6,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timedelta
 from functools import cache
 from typing import BinaryIO
@@ -20,6 +20,8 @@ from pulcro.sources.sheet import Cells, Sheet, UnreadableFile
 MAX_SHEET_ROWS = 1_048_576
 MAX_SHEET_COLUMNS = 16_384
 
+_KEPT_BYTES = 16 << 20
+
 # Numbers of the built-in date and time formats.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|[\\_*].|\[[^\]]*\]')
@@ -32,15 +34,23 @@ _BROKEN_ARCHIVE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError)
 _BROKEN_PART = (ElementTree.ParseError, LookupError, ValueError, OverflowError)
 
 
-def read_workbook(stream: BinaryIO, keep_blank_rows: bool = False) -> list[Sheet]:
-    """The worksheets in tab order, each from A1 to the last row and column that holds something."""
+def read_workbook(stream: BinaryIO, keep_blank_rows: bool = False, first_only: bool = False) -> list[Sheet]:
+    """The worksheets in tab order, each from A1 to the last row and column that holds something.
+
+    All sheets are checked first, even with ``first_only``. A small workbook is kept meanwhile; the
+    records of a larger one are read again, row by row, from ``stream``, which must still be open.
+    """
     if stream.read(len(_BINARY_SIGNATURE)) == _BINARY_SIGNATURE:
         raise UnreadableFile("binary or encrypted workbook; save it as a plain .xlsx")
     try:
-        with zipfile.ZipFile(stream) as archive:
-            if any(entry.compress_type > zipfile.ZIP_DEFLATED or entry.header_offset < 0 for entry in archive.filelist):
-                raise zipfile.BadZipFile("its directory is damaged")
-            return list(_Workbook(archive).sheets(keep_blank_rows))
+        archive = zipfile.ZipFile(stream)
+        if any(entry.compress_type > zipfile.ZIP_DEFLATED or entry.header_offset < 0 for entry in archive.filelist):
+            raise zipfile.BadZipFile("its directory is damaged")
+        book, sheets = _Workbook(archive, keep_blank_rows), []
+        is_small = sum(entry.file_size for entry in archive.filelist) <= _KEPT_BYTES
+        for name, part in book.worksheets():
+            sheets.append(book.checked_sheet(name, part, keep=is_small and not (first_only and sheets)))
+        return sheets[:1] if first_only else sheets
     except (*_BROKEN_ARCHIVE, *_BROKEN_PART) as error:
         raise UnreadableFile(f"not an intact workbook: {error}") from error
 
@@ -48,8 +58,8 @@ def read_workbook(stream: BinaryIO, keep_blank_rows: bool = False) -> list[Sheet
 class _Workbook:
     """An open archive, with what its cells refer to: shared strings, date styles and the date system."""
 
-    def __init__(self, archive: zipfile.ZipFile) -> None:
-        self.archive = archive
+    def __init__(self, archive: zipfile.ZipFile, keep_blank_rows: bool) -> None:
+        self.archive, self.keep_blank_rows = archive, keep_blank_rows
         main = dict(self._relations("").values())["officeDocument"]
         self.book = ElementTree.fromstring(archive.read(main))
         self.ns = self.book.tag.removesuffix("workbook")
@@ -61,15 +71,22 @@ class _Workbook:
         self.date_styles = self._date_styles(parts["styles"]) if "styles" in parts else set()
         self.from_1904 = any(p.get("date1904") in ("1", "true") for p in self.book.iter(f"{self.ns}workbookPr"))
 
-    def sheets(self, keep_blank_rows: bool) -> Iterator[Sheet]:
+    def worksheets(self) -> Iterator[tuple[str | None, str]]:
         for tab in self.book.iter(f"{self.ns}sheet"):
             attributes = {name.rpartition("}")[2]: value for name, value in tab.attrib.items()}
             kind, part = self.relations[attributes["id"]]
             if kind == "worksheet":
-                rows = {number: cells for number, cells in self._rows(part) if cells or keep_blank_rows}
-                header, width = rows.get(1, []), max(map(len, rows.values()), default=0)
-                records = [rows.get(number, []) for number in range(2, max(rows, default=0) + 1)]
-                yield Sheet(tab.get("name"), header + [None] * (width - len(header)), records)
+                yield tab.get("name"), part
+
+    def checked_sheet(self, name: str | None, part: str, keep: bool) -> Sheet:
+        header, width, last, in_order, kept = [], 0, 0, True, []
+        for number, cells in self._rows(part):
+            header, width = cells if number == 1 else header, max(width, len(cells))
+            last, in_order = max(last, number), in_order and number > last
+            if keep:
+                kept.append((number, cells))
+        records = _below_header(kept if keep else self._rows(part), in_order)
+        return Sheet(name, header + [None] * (width - len(header)), list(records) if keep else records, max(last - 1, 0))
 
     def _rows(self, part: str) -> Iterator[tuple[int, Cells]]:
         number = 0
@@ -86,7 +103,8 @@ class _Workbook:
                 else:
                     cells += [None] * (column - len(cells))
                     cells[column - 1] = value
-            yield number, cells
+            if cells or self.keep_blank_rows:
+                yield number, cells
 
     def _value(self, cell: Element) -> str | None:
         """The text of a cell: empty if it holds nothing, ``None`` if it holds an error."""
@@ -160,6 +178,16 @@ class _Workbook:
         yield from document.findall(f"{path}/*")
 
 
+def _below_header(rows: Iterable[tuple[int, Cells]], in_order: bool) -> Iterator[Cells]:
+    """Rows 2 and on, with the gaps filled. Only a sheet whose rows are stored out of order is held whole."""
+    expected = 2
+    for number, cells in rows if in_order else sorted(dict(rows).items()):
+        if number >= expected:
+            yield from ([] for _ in range(expected, number))
+            yield cells
+            expected = number + 1
+
+
 @cache
 def _column_number(letters: str) -> int:
     number = sum(26**place * (ord(letter) - ord("A") + 1) for place, letter in enumerate(reversed(letters.upper())))

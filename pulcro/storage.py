@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import uuid
@@ -38,10 +39,14 @@ def describe(path: str) -> fs.FileInfo:
     return filesystem.get_file_info(inner)
 
 
-def children(folder: str) -> list[fs.FileInfo]:
-    """What lies directly in ``folder``; nothing if it does not exist."""
+def children(folder: str) -> Iterator[fs.FileInfo]:
+    """What lies directly in ``folder``. A mounted folder is streamed; Arrow lists any other in one piece."""
     filesystem, inner = locate(folder)
-    return filesystem.get_file_info(fs.FileSelector(inner, allow_not_found=True))
+    if isinstance(filesystem, fs.LocalFileSystem):
+        with os.scandir(inner) as entries:
+            yield from (filesystem.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from filesystem.get_file_info(fs.FileSelector(inner))
 
 
 def open_reader(path: str) -> pa.NativeFile:

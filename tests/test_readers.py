@@ -2,12 +2,14 @@
 
 import io
 import random
+import tracemalloc
 
 import pytest
 
 from pulcro.settings import BYTES_PER_READ
 from pulcro.sources.delimited import DelimitedFile
 from pulcro.sources.listing import list_files
+from pulcro.sources.ranges import reading_tasks
 from pulcro.sources.scan import scan_cells, scan_rows
 from pulcro.sources.sheet import Sheet, UnreadableFile
 from pulcro.sources.workbook import read_workbook
@@ -49,6 +51,10 @@ def test_delimited_files(content, records):
     assert read_delimited(content) == records
 
 
+def test_a_cell_of_any_length_is_read():
+    assert len(read_delimited(b"a\n" + b"x" * (2**27 + 1))[1][0]) == 2**27 + 1
+
+
 def test_delimited_files_of_random_pieces():
     chance = random.Random(5)
     for _ in range(5000):
@@ -99,6 +105,18 @@ def test_workbook_grid_tab_order_and_date_system():
     ]
 
 
+def test_a_large_workbook_is_read_row_by_row(monkeypatch):
+    monkeypatch.setattr("pulcro.sources.workbook._KEPT_BYTES", 0)
+    shuffled = '<row r="4"><c><v>4</v></c></row><row r="2"><c><v>2</v></c></row>'
+    stream = io.BytesIO(workbook({"long": inline_row("x" * 1000) * 10_001, "shuffled": shuffled}))
+    tracemalloc.start()
+    long, second = read_workbook(stream)
+    n_rows, peak = sum(1 for _ in long.records), tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n_rows == long.n_rows == 10_000 and peak < 2_000_000
+    assert list(second.records) == [["2"], [], ["4"]]
+
+
 @pytest.mark.parametrize(
     "content",
     [
@@ -113,7 +131,7 @@ def test_workbook_grid_tab_order_and_date_system():
 )
 def test_broken_workbooks(content):
     with pytest.raises(UnreadableFile):
-        read_workbook(io.BytesIO(content))
+        read_workbook(io.BytesIO(content), first_only=True)
 
 
 def test_damage_anywhere_in_a_workbook_is_reported_and_never_raised():
@@ -161,7 +179,8 @@ def test_both_sources_list_and_read_alike(spark, tmp_path, source):
     assert_rows(scan.unreadable(), [(f"{root}in/empty.csv", "the file holds no record")])
 
 
-def test_large_files_are_shared_between_tasks(spark, tmp_path, configure):
+@pytest.mark.parametrize("source", ["table", "file system"])
+def test_large_files_are_shared_between_tasks(spark, tmp_path, configure, source):
     chance = random.Random(64)
     for name in range(6):
         (tmp_path / f"{name}.csv").write_bytes(file_with_quoted_line_breaks(chance))
@@ -169,7 +188,9 @@ def test_large_files_are_shared_between_tasks(spark, tmp_path, configure):
         (tmp_path / f"broken {name}.csv").write_bytes(b"a\n" + b"1\n" * 80 + ending)
     configure(BYTES_PER_READ.key, 64)
 
-    listing = list_files(spark, [str(tmp_path)])
+    files = [(str(path), path.read_bytes()) for path in tmp_path.iterdir()]
+    table = spark.createDataFrame(files, "file_path string, file_bytes binary") if source == "table" else None
+    listing = list_files(spark, [str(tmp_path)], table)
     scan = scan_cells(listing).checkpoint()
     contents = {str(path): plain.csv_records(path.read_bytes()) for path in tmp_path.iterdir()}
     expected = [
@@ -178,7 +199,7 @@ def test_large_files_are_shared_between_tasks(spark, tmp_path, configure):
         for row_no, record in enumerate((records or [])[1:], 1)
         for index, header in enumerate(records[0])
     ]
-    assert listing.has_large_files
+    assert reading_tasks(listing).count() > 50
     assert_rows(scan.data().select("file_path", "row_no", "header", "cell_text"), expected)
     assert_rows(scan.files().select("file_path", "n_rows"), [(p, r and len(r) - 1) for p, r in contents.items()])
     assert scan.unreadable().count() == 3
