@@ -37,6 +37,24 @@ _CLOCK = (
 _SERIAL = r"\A[2-5]\d{4}(?:\.\d+)?\z"
 _SERIAL_EPOCH = "1899-12-30"
 
+# Year, month, day, hour, minute, second and offset, with or without separators.
+_ISO = (
+    r"\A(\d{4})(?:-?(\d\d)(?:-?(\d\d)(?:[T ](\d\d)(?::?(\d\d)(?::?([0-5]\d(?:\.\d+)?))?)?"
+    rf" ?(?:Z|({UTC_OFFSET}))?)?)?)?\z"
+)
+
+
+def parse_iso(text: ColumnOrName) -> Column:
+    """Read ISO 8601 calendar dates and times of any precision; offsets are moved to UTC."""
+    text = as_column(text)
+
+    def moment(parts: Column) -> Column:
+        filled = (F.when(parts[i] == "", default).otherwise(parts[i]) for i, default in enumerate("011000"))
+        local = F.format_string("%s-%s-%s %s:%s:%s", *filled).try_cast("timestamp_ntz")
+        return F.when(parts[0].between("1678", "2261"), to_utc(local, parts[6]))
+
+    return F.when(text.rlike(_ISO), let(F.split(F.regexp_replace(text, _ISO, "$1,$2,$3,$4,$5,$6,$7"), ","), moment))
+
 
 def parse_free_form(
     text: ColumnOrName, day_first: Column | bool = False, written_at: ColumnOrName | None = None

@@ -14,11 +14,12 @@ from pyspark.sql import types as T
 
 from pulcro.functions import casts, charsets, dates, paths, patterns, text
 from pulcro.functions.date_formats import parse_with_format
-from pulcro.functions.free_dates import parse_free_form
+from pulcro.functions.free_dates import parse_free_form, parse_iso
 
 log = logging.getLogger(__name__)
 
 _MOMENTS = (T.TimestampType, T.TimestampNTZType, T.DateType)
+_PLAIN_TYPES = {"str", "int", "float", "bool", "None"}
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,8 @@ class Step:
     @property
     def infers_date_layout(self) -> bool:
         """Whether the step depends on the first date of each file, and so on other rows."""
-        return self.transform.function is to_datetime and self.params.get("format") is None
+        is_settled = self.params.get("format") is not None or self.params.get("day_first")
+        return self.transform.function is to_datetime and not is_settled
 
     def apply(self, value: Column, dtype: T.DataType) -> Column:
         """The step's result for a ``value`` of type ``dtype``."""
@@ -71,7 +73,7 @@ class Registry:
         return Registry({**self.transforms, name: Transform(function, takes)})
 
     def step(self, name: str, /, **params: Any) -> Step:
-        """A call of the transform ``name``. Unknown names and parameters raise ``ValueError``."""
+        """A call of the transform ``name``. Unknown names and mistyped parameters raise ``ValueError``."""
         if name not in self.transforms:
             raise ValueError(f"unknown transform {name!r}")
         transform = self.transforms[name]
@@ -80,20 +82,37 @@ class Registry:
             inspect.signature(transform.function).bind(*inputs, **params)
         except TypeError as error:
             raise ValueError(f"transform {name!r}: {error}") from error
+        for key, value in params.items():
+            _check_type(name, inspect.signature(transform.function).parameters.get(key), value)
         return Step(name, transform, params)
 
 
-def to_datetime(value: Column, dtype: T.DataType, format: str | None = None) -> Column:
-    """Read dates by a ``strptime`` format, value by value (``mixed``), or in any layout (``free-form``).
+def _check_type(transform: str, parameter: inspect.Parameter | None, value: Any) -> None:
+    """Hold a value to its parameter's annotation, if that names only types which a spec can write."""
+    declared = parameter and getattr(parameter.annotation, "__name__", str(parameter.annotation))
+    allowed, given = set((declared or "").split(" | ")), "None" if value is None else type(value).__name__
+    is_number_like = given == "int" and ("float" in allowed or "bool" in allowed and value in (0, 1))
+    if allowed <= _PLAIN_TYPES and given not in allowed and not is_number_like:
+        raise ValueError(f"transform {transform!r}: {parameter.name} must be {declared}, not {value!r}")
 
-    Without a format, a mapping lets each file's first date fix the layout; see :func:`in_layout_of`.
+
+def to_datetime(value: Column, dtype: T.DataType, format: str | None = None, day_first: bool = False) -> Column:
+    """Read dates by a ``strptime`` format, as ``ISO8601``, value by value (``mixed``) or in any layout (``free-form``).
+
+    ``day_first`` settles dates such as ``05/07/2025`` in the last two, and without a format means ``mixed``.
+    With neither, a mapping lets each file's first date fix the layout; see :func:`in_layout_of`.
     """
     if isinstance(dtype, _MOMENTS):
         return value.cast("timestamp_ntz")
     written = casts.to_text(value, dtype)
-    if format in (None, "mixed"):
-        return dates.parse_mixed(written)
-    return parse_free_form(written) if format == "free-form" else parse_with_format(written, format)
+    match format:
+        case None | "mixed":
+            return dates.parse_mixed(written, bool(day_first))
+        case "free-form":
+            return parse_free_form(written, bool(day_first))
+        case "ISO8601":
+            return parse_iso(written)
+    return parse_with_format(written, format)
 
 
 def in_layout_of(layout: str) -> Step:

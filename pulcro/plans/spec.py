@@ -8,7 +8,6 @@ from dataclasses import dataclass, field, replace
 from typing import Any
 
 import yaml
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +16,7 @@ from pulcro.functions.registry import BUILT_IN, Registry, Step, Transform
 from pulcro.functions.text import is_missing
 from pulcro.operators.mapping import Field, check_chains
 from pulcro.operators.schema import with_declared_types
+from pulcro.sinks.formats import Workbook
 
 log = logging.getLogger(__name__)
 
@@ -90,8 +90,9 @@ class Rules:
         """Raise :class:`SpecError` for a bad pattern, format or other parameter value. Reads no data."""
         try:
             check_chains(spark, self.by_position().fields)
-        except (ValueError, TypeError, AnalysisException) as error:
-            raise SpecError(str(error)) from error
+        except Exception as error:
+            # A transform, which may be the caller's own, can fail on its parameters in any way.
+            raise SpecError(str(error) or type(error).__name__) from error
 
 
 def _missing_to_null(value: Column) -> Column:
@@ -110,6 +111,13 @@ class Output:
     suffix: str = "_clean"
     sheet_name: str = "Sheet1"
 
+    def __post_init__(self) -> None:
+        if self.format == Workbook.extension:
+            try:
+                Workbook(self.sheet_name)
+            except ValueError as error:
+                raise SpecError(str(error)) from error
+
 
 @dataclass(frozen=True)
 class Spec:
@@ -130,7 +138,7 @@ def parse_spec(spec: Spec | Mapping[str, Any] | str, registry: Registry = BUILT_
         return spec
     try:
         document = yaml.safe_load(spec) if isinstance(spec, str) else spec
-    except (yaml.YAMLError, ValueError) as error:
+    except (yaml.YAMLError, ValueError, RecursionError) as error:
         raise SpecError(f"invalid YAML: {error}") from error
     document = _section(document, "the spec", required=True)
     output = _section(document.get("output"), "output", required=True)

@@ -48,6 +48,11 @@ def test_output_defaults():
         with_step(name="regex_extract", pattern="(a)", group=2),
         with_step(name="to_datetime", format="%Q"),
         with_step(name="split_by", index="first"),
+        with_step(name="split_by_rest", join_with=5),
+        with_step(name="normalize_text", lowercase="no"),
+        with_step(name="remove_pattern", pattern="a{99999999999}"),
+        VALID | {"output": {"sheet_name": "a/b"}},
+        VALID | {"output": {"sheet_name": "x" * 32}},
     ],
 )
 def test_invalid_specs_are_refused(spark, spec):
@@ -112,6 +117,29 @@ def test_the_first_date_of_each_file_fixes_its_layout(spark):
     assert_rows(clean(raw.where("file = 'iso'"), rules, row="row"), [e[1:] for e in expected if e[0] == "iso"])
 
 
+@pytest.mark.parametrize(
+    ("settings", "dates"),
+    [
+        ("format: free-form, day_first: true", {"05-07-2025": (2025, 7, 5), "7/25/2025 1:15 PM": (2025, 7, 25, 13, 15)}),
+        ("day_first: true", {"05/07/2025": (2025, 7, 5), "2025-07-06": (2025, 7, 6)}),
+        (
+            "format: ISO8601",
+            {
+                "2025-07-25T13:15:00Z": (2025, 7, 25, 13, 15),
+                "2025-07-25 13:15:01.1234567-06:00": (2025, 7, 25, 19, 15, 1, 123456),
+                "20250725T1315": (2025, 7, 25, 13, 15),
+                "2025-07": (2025, 7, 1),
+                **dict.fromkeys(["2025-02-30", "2025-07-25T25:00", "25/07/2025", "0001-01-01", "", None]),
+            },
+        ),
+    ],
+)
+def test_date_settings(spark, settings, dates):
+    rules = rules_of("mappings: {at: {source: text, transforms: [{name: to_datetime, %s}]}}" % settings)
+    read = map_fields(spark.createDataFrame(zip(dates), "text string"), rules.fields, keep=["text"])
+    assert_rows(read, [(text, parts and datetime(*parts)) for text, parts in dates.items()])
+
+
 @pytest.fixture
 def export(spark):
     rows = [
