@@ -46,6 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     tokens = commands.add_parser("tokens", help="count and price the tokens of the workbooks in a folder")
     tokens.add_argument("folder")
     tokens.add_argument("prices", type=Path, help="YAML file with each model's vocabulary and input_usd_per_1k")
+    tokens.add_argument("--fallback", default="cl100k_base", help="vocabulary for unknown models that name none")
     tokens.set_defaults(command=_tokens)
 
     for command in (clean, tokens):
@@ -65,8 +66,8 @@ def _clean(options: argparse.Namespace) -> None:
 
 def _tokens(options: argparse.Namespace) -> None:
     models = yaml.safe_load(options.prices.read_text(encoding="utf-8"))
-    rows = [(name, model["vocabulary"], float(model.get("input_usd_per_1k") or 0)) for name, model in models.items()]
-    vocabularies = list(dict.fromkeys(Vocabulary(model["vocabulary"]) for model in models.values()))
+    rows = [_price_row(name, model or {}, options.fallback) for name, model in models.items()]
+    vocabularies = list(dict.fromkeys(Vocabulary(vocabulary) for _, vocabulary, _ in rows))
     spark = build_session()
     prices = spark.createDataFrame(rows, "model_name string, vocabulary string, input_usd_per_1k double")
     priced = price_workbooks(spark, options.folder, prices, list(models), vocabularies=vocabularies)
@@ -75,3 +76,8 @@ def _tokens(options: argparse.Namespace) -> None:
     for name, report in {"costs": priced.costs.orderBy("archivo"), "unreadable_files": priced.unreadable}.items():
         write_report(report, reports, name)
         report.show(_SHOWN_ROWS, truncate=False)
+
+
+def _price_row(name: str, model: dict, fallback: str) -> tuple[str, str, float]:
+    vocabulary = model.get("vocabulary") or Vocabulary.for_model(name, fallback).name
+    return name, vocabulary, float(model.get("input_usd_per_1k") or 0)

@@ -5,9 +5,11 @@ from pathlib import Path
 import pytest
 
 from pulcro.cli import main
+from pulcro.functions.tokens import Vocabulary
 from pulcro.plans.spec import parse_spec
 from pulcro.plans.tickets import STANDARD_RULES
 from tests import plain
+from tests.workbooks import inline_row, workbook
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 
@@ -46,3 +48,11 @@ def test_a_spec_without_inputs_is_a_usage_error(tmp_path, capsys):
     with pytest.raises(SystemExit):
         main(["clean", str(tmp_path / "spec.yaml")])
     assert "no input_files" in capsys.readouterr().err
+
+
+def test_a_model_without_a_vocabulary_gets_its_published_one_or_the_fallback(tmp_path, capsys):
+    assert Vocabulary.for_model("openai:gpt-4o").name == "o200k_base"
+    (tmp_path / "a.xlsx").write_bytes(workbook({"s": inline_row("text") + inline_row("hello there")}))
+    (tmp_path / "prices.yaml").write_text("unheard-of: {input_usd_per_1k: 1000}")
+    main(["tokens", str(tmp_path), str(tmp_path / "prices.yaml"), "--fallback", "byte_bpe_50k"])
+    assert "|2.0 " in capsys.readouterr().out
