@@ -24,7 +24,7 @@ from xxhash import xxh3_128_digest
 from pulcro.functions.columns import ColumnOrName, as_column
 from pulcro.llm import tiles
 from pulcro.llm.batches import lists, offsets_of, slices, split, unlist
-from pulcro.llm.frames import unwrap, with_facts
+from pulcro.llm.frames import identity, unwrap, with_facts
 from pulcro.llm.words import SLICE_BYTES, scramble, shingle_sets
 from pulcro.operators.lookup import broadcast_if_small
 from pulcro.session import ship_package, stash
@@ -99,23 +99,10 @@ def jaccard_classes(
     """
     rows = docs.select(_identity(key, text).alias("identity"), as_column(text).alias("text"))
     sketches = stash(_sketch(rows, join))
-    copies = sketches.where("size > 0").groupBy("key")
-    sets = stash(
-        copies.agg(
-            F.min("identity").alias("first"),
-            F.expr("count(*) AS n_rows"),
-            F.first("size").alias("size"),
-            F.first("samples").alias("samples"),
-        ).withColumn("node", F.monotonically_increasing_id())
-    )
-    facts = tiles.link_classes(sets, _brute_force(rows, sets, _small_buckets(sets, join), join))
-    found = with_facts(sketches.select("identity", "key"), F.col("key"), facts, salt=F.col("identity"))
-    return found.selectExpr(
-        "row.identity.id AS doc_id",
-        "nvl(leader, row.identity).id AS class_id",
-        "nvl(n_links, 0) AS n_links",
-        "nvl(leader = row.identity, true) AS kept",
-        "row.identity.text_hash",
+    sets = tiles.merge_copies(sketches, "size", "samples")
+    findings = _brute_force(rows, sets, _small_buckets(sets, join), join)
+    return tiles.link_classes(sketches, sets, findings).selectExpr(
+        "identity.id AS doc_id", "leader.id AS class_id", "n_links", "leader = identity AS kept", "identity.text_hash"
     )
 
 
@@ -124,9 +111,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the row that leads each class of :func:`jaccard_classes`, once even if it is repeated."""
     linked = jaccard_classes(docs, join, text=text, key=key).where("n_links > 0")
-    identity = F.expr("struct(doc_id IS NULL AS unnamed, doc_id AS id, text_hash) AS key")
-    decisions = stash(linked.groupBy(identity, "kept").agg(F.expr("count(*) AS n_rows")))
-    decided = with_facts(docs, _identity(key, text), decisions, salt=F.lit(0))
+    document = identity("doc_id", F.col("text_hash")).alias("key")
+    decisions = stash(linked.groupBy(document, "kept").agg(F.expr("count(*) AS n_rows")))
+    decided = with_facts(docs, _identity(key, text), decisions)
     kept = decided.where("nvl(kept AND n_rows = 1, true)").select("row")
     if not decisions.where("kept AND n_rows > 1").isEmpty():
         repeated = decided.where("kept AND n_rows > 1").groupBy("key")
@@ -135,8 +122,7 @@ def drop_near_duplicates(
 
 
 def _identity(key: ColumnOrName, text: ColumnOrName) -> Column:
-    number = as_column(key).cast("bigint")
-    return F.struct(number.isNull().alias("unnamed"), number.alias("id"), F.xxhash64(as_column(text)).alias("text_hash"))
+    return identity(key, F.xxhash64(as_column(text)).alias("text_hash"))
 
 
 def _sketch(rows: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -170,7 +156,7 @@ def _small_buckets(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """The buckets in which the runs ended. Several runs go through Spark together."""
     ended, depths = [], {}
     while join.recall_of(depths.values()) < join.recall:
-        expected = max(_EXPECTED_DEPTH, *depths.values(), 0)
+        expected = max([_EXPECTED_DEPTH, *depths.values()])
         needed = next(n for n in count(1) if join.recall_of([*depths.values(), *[expected] * n]) >= join.recall)
         runs = list(range(len(depths), len(depths) + needed))
         roots = F.transform(F.lit(runs), lambda run: F.struct(run, F.xxhash64(run, F.lit(join.seed))))

@@ -77,7 +77,6 @@ def scan_secrets(
     reach: int = 200,
     *,
     text: ColumnOrName = "text",
-    key: ColumnOrName = "doc_id",
 ) -> DataFrame:
     """Add ``secrets`` to every row: an array of ``start``, ``rank``, ``end``, ``kind`` and ``strong``.
 
@@ -85,9 +84,9 @@ def scan_secrets(
     of their kind in ``kinds``. A weak part is linked to a complementary one that does not overlap it
     and is at most ``reach`` characters away. A weak part inside another part is not reported.
 
-    Null and empty texts give an empty array. Texts of any length are scanned whole. Equal texts are
-    linked once; ``key`` only spreads their rows over tasks, and may be null or repeated. Only spans
-    are shuffled for the linking, and each meets only the spans in its own stretch of text.
+    Null and empty texts give an empty array. Texts of any length are scanned whole. No id is needed:
+    equal texts are linked once, and all their rows get the result. Only spans are shuffled for the
+    linking, and each meets only the spans in its own stretch of text.
     """
     if reach < 1:
         raise ValueError("reach must be positive")
@@ -98,7 +97,7 @@ def scan_secrets(
     facts = spans.groupBy("key", "n_rows").agg(
         F.expr("sort_array(collect_set(struct(start, rank, end, kind, strong))) AS spans")
     )
-    return unwrap(with_facts(docs, digest, facts, salt=as_column(key)), secrets=F.expr("nvl(spans, array())"))
+    return unwrap(with_facts(docs, digest, facts), secrets=F.expr("nvl(spans, array())"))
 
 
 def redact(text: ColumnOrName, spans: ColumnOrName, placeholder: str = "<SECRET>") -> Column:
@@ -129,7 +128,6 @@ def _parts(texts: DataFrame, kinds: Sequence[PartKind]) -> DataFrame:
     def of_kind(values: list) -> Column:
         return F.get(F.lit(values), "rank")
 
-    in_text = Window.partitionBy("key")
     end = F.sum("advance").over(Window.partitionBy("key", "rank").orderBy("number")).cast("int")
     placed = distinct.selectExpr("key", "n_rows", "inline(matches)").select(
         "key",
@@ -142,7 +140,8 @@ def _parts(texts: DataFrame, kinds: Sequence[PartKind]) -> DataFrame:
         of_kind([kind.role == SECRET for kind in kinds]).alias("is_secret"),
     )
     placed = placed.where(F.col("end") - F.col("start") >= of_kind([kind.shortest for kind in kinds] + [0]))
-    before = in_text.orderBy("start", F.desc("end"), F.desc("strong"), "rank").rowsBetween(Window.unboundedPreceding, -1)
+    in_text = Window.partitionBy("key").orderBy("start", F.desc("end"), F.desc("strong"), "rank")
+    before = in_text.rowsBetween(Window.unboundedPreceding, -1)
     scoped = placed.withColumns(
         {"scope": F.count_if(F.col("kind").isNull()).over(before), "covered_to": F.max("end").over(before)}
     )

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pulcro.functions.columns import ColumnOrName, as_column, quoted
 from pulcro.operators.lookup import attach
 
 
@@ -15,16 +18,27 @@ def wrap(rows: DataFrame, **working: Column) -> DataFrame:
 
 def unwrap(wrapped: DataFrame, **added: Column) -> DataFrame:
     """The columns inside ``row``, followed by the ``added`` ones, which replace their namesakes."""
-    kept = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in added]
+    replaced = set(map(str.lower, added))
+    kept = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in replaced]
     return wrapped.select(
         *(F.col("row")[name].alias(name) for name in kept), *(column.alias(name) for name, column in added.items())
     )
 
 
-def with_facts(rows: DataFrame, key: Column, facts: DataFrame, salt: Column) -> DataFrame:
+def with_facts(rows: DataFrame, key: Column, facts: DataFrame) -> DataFrame:
     """:func:`wrap` the rows and add the ``facts`` about their ``key``, or nulls.
 
     ``facts`` has one row per ``key``, with the number of rows that have it as ``n_rows``. Heavy keys
-    are split by ``salt``, which should vary between their rows.
+    are salted by input partition, which parts even identical rows and stays the same in a retry.
     """
-    return attach(wrap(rows, key=key, salt=salt), facts, ["key"], weight="n_rows", spread_by=["salt"])
+    salt = f"_{uuid.uuid4().hex}"
+    wrapped = rows.withColumn(salt, F.spark_partition_id()).select(
+        F.struct(*map(quoted, rows.columns)).alias("row"), key.alias("key"), salt
+    )
+    return attach(wrapped, facts, ["key"], weight="n_rows", spread_by=[salt]).drop(salt)
+
+
+def identity(key: ColumnOrName, *tie_breakers: Column) -> Column:
+    """A struct that sorts by the whole-number ``id`` in ``key``, with null last."""
+    number = as_column(key).cast("bigint")
+    return F.struct(number.isNull().alias("unnamed"), number.alias("id"), *tie_breakers)

@@ -53,7 +53,8 @@ def vote_host_paths(
     backed = votes.where(F.col("vote.path").isNotNull() & (F.col("votes") >= min_votes))
     shares = attach(backed, totals, ["host"], weight="n_paths", spread_by=["vote"])
     winners = shares.where(F.col("votes") >= min_share * F.col("n_pages"))
-    return winners.groupBy("host", "n_pages").agg(F.expr("sort_array(collect_list(struct(votes, vote.*)), false) AS paths"))
+    most_voted_first = F.expr("sort_array(collect_list(struct(votes, vote.*)), false) AS paths")
+    return winners.groupBy("host", "n_pages").agg(most_voted_first)
 
 
 def extract_main_text(
@@ -77,7 +78,7 @@ def extract_main_text(
         return pa.StructArray.from_arrays([pa.array(texts, pa.string()), pa.array(agreed)], ["text", "by_consensus"])
 
     facts = host_paths.selectExpr("host AS key", "n_pages AS n_rows", "paths.path_id AS winners")
-    joined = with_facts(pages, url_host(as_column(url)), facts, salt=as_column(url))
+    joined = with_facts(pages, url_host(as_column(url)), facts)
     extracted = joined.withColumn("main", main_text(F.col("row")[html], "winners"))
     return unwrap(extracted, text=F.col("main.text"), by_consensus=F.col("main.by_consensus"))
 
@@ -129,5 +130,6 @@ def _extract(outline: Outline, winners: list[int]) -> tuple[str, bool]:
     # A bare tag does not tell the parts of an article from their neighbours.
     if agreed and agreed[0].traits.step == agreed[0].tag:
         agreed = [max(agreed, key=lambda element: (element.holds_title, scores[element]))]
-    blocks = (block for part in agreed or [_best_container(outline)] for block in outline.blocks[part.first : part.stop])
+    parts = agreed or [_best_container(outline)]
+    blocks = (block for part in parts for block in outline.blocks[part.first : part.stop])
     return "\n".join(block.text for block in blocks if block.is_content), bool(agreed)

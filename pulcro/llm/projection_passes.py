@@ -15,20 +15,22 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulcro.functions.columns import ColumnOrName, as_column
+from pulcro.functions.columns import ColumnOrName, as_column, let
 from pulcro.llm import tiles
 from pulcro.llm.batches import lists, unlist
-from pulcro.llm.frames import with_facts
+from pulcro.llm.frames import identity
 from pulcro.operators.graph import connected_groups
+from pulcro.operators.lookup import attach
 from pulcro.operators.ordering import number_rows
 from pulcro.session import ship_package, stash
 
 _KEY_BITS = 64
 _WINDOWS_PER_BLOCK = 128
 _KEY_FILTER_RECALL = 0.995
+_ROUNDING_MARGIN = 1e-9
 _BLOCK = ("sweep", "block", "space")
 
 
@@ -94,27 +96,12 @@ def near_duplicate_vectors(
     finite = F.forall(components, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = as_column(label).isNotNull() & finite & F.exists(components, lambda x: x != 0)
     space = F.xxhash64(as_column(label), F.size(components))
-    number = as_column(key).cast("bigint")
-    rows = embeddings.select(
-        F.struct(number.isNull().alias("unnamed"), number.alias("id")).alias("identity"),
-        F.when(usable, F.struct(F.xxhash64(space, components), F.xxhash64(~usable, space, components))).alias("key"),
-        space.alias("space"),
-        components.alias("vector"),
-    )
-    copies = rows.where("key IS NOT NULL").groupBy("key", "space")
-    points = stash(
-        copies.agg(
-            F.min("identity").alias("first"), F.expr("count(*) AS n_rows"), F.first("vector").alias("vector")
-        ).withColumn("node", F.monotonically_increasing_id())
-    )
+    digest = F.when(usable, F.struct(F.xxhash64(space, components), F.xxhash64(F.bitwise_not(space), components)))
+    rows = embeddings.select(identity(key), digest, space, components).toDF("identity", "key", "space", "vector")
+    points = tiles.merge_copies(rows, "space", "vector")
     groups = connected_groups(_verified_neighbours(points, _sorted_blocks(points, search), search))
-    facts = tiles.link_classes(points, _all_links(points.join(groups, "node"), search.threshold))
-    found = with_facts(rows.select("identity", "key"), F.col("key"), facts, salt=F.col("identity"))
-    return found.selectExpr(
-        "row.identity.id AS vec_id",
-        "nvl(n_links, 0) AS n_links",
-        "nvl(leader, row.identity).id AS component_id",
-        "nvl(leader = row.identity, true) AS kept",
+    return tiles.link_classes(rows, points, _all_links(points.join(groups, "node"), search.threshold)).selectExpr(
+        "identity.id AS vec_id", "n_links", "leader.id AS component_id", "leader = identity AS kept"
     )
 
 
@@ -170,6 +157,12 @@ def _verified_neighbours(points: DataFrame, blocks: DataFrame, search: Projectio
 
 
 def _all_links(grouped: DataFrame, threshold: float) -> DataFrame:
+    """Count the links within each component.
+
+    All vectors in its core link to each other by the triangle inequality, so a tight crowd costs no
+    comparisons. Only the vectors outside the core are compared with all others, in tiles.
+    """
+
     def by_cosine(batch: pa.RecordBatch) -> Callable[[slice, slice], np.ndarray]:
         values, offsets = unlist(batch["vector"])
 
@@ -179,8 +172,40 @@ def _all_links(grouped: DataFrame, threshold: float) -> DataFrame:
         return lambda left, right: units(left) @ units(right).T >= threshold
 
     members = stash(grouped.selectExpr("root AS bucket", "node", "n_rows", "vector", "size(vector) AS size"))
-    sized = tiles.shared_buckets(members).select("bucket", "n_blocks", "node", "n_rows", "vector")
-    return tiles.compare_tiles(tiles.into_tiles(sized), by_cosine)
+    members = stash(_mark_cores(members, threshold))
+    parts = members.groupBy("bucket", "in_core").agg(
+        tiles.blocks_needed(grouped.sparkSession),
+        F.expr("count(*) AS n_nodes"),
+        F.expr("sum(n_rows) AS all_rows"),
+        F.expr("min(node) AS target"),
+    )
+    parts = parts.withColumn("blocks_met", F.expr("sum(n_blocks) OVER (PARTITION BY bucket) - int(in_core) * n_blocks"))
+    parts = parts.withColumn("first_block", F.expr("int(in_core) * blocks_met"))
+    sized = attach(members, parts, ["bucket", "in_core"], weight="n_nodes", spread_by=["node"])
+    tiled = tiles.into_tiles(sized.drop("size", "in_core", "n_nodes", "all_rows", "target"))
+    within_core = sized.where("in_core").selectExpr("node", "all_rows - n_rows AS n_links", "target")
+    return tiles.compare_tiles(tiled, by_cosine).select(*within_core.columns).union(within_core)
+
+
+def _mark_cores(members: DataFrame, threshold: float) -> DataFrame:
+    """Add ``in_core``: whether a vector lies within half the threshold's angle of its component's mean direction."""
+
+    def dot(first: Column, second: Column) -> Column:
+        return F.aggregate(F.zip_with(first, second, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
+
+    def scaled(vector: Column, divisor: Column) -> Column:
+        return let(divisor, lambda by: F.transform(vector, lambda x: x / by))
+
+    vector, unit, centre = map(F.col, ("vector", "unit", "centre"))
+    units = members.withColumn("unit", scaled(vector, F.greatest(F.array_max(vector), -F.array_min(vector))))
+    units = units.withColumn("unit", scaled(unit, F.sqrt(dot(unit, unit))))
+    sums = units.selectExpr("bucket", "posexplode(unit)").groupBy("bucket", "pos")
+    centres = sums.agg(F.expr("sum(col) AS x"), F.expr("count(*) AS n")).groupBy("bucket", "n")
+    centres = centres.agg(F.expr("sort_array(collect_list(struct(pos, x))).x AS centre"))
+    least_cosine = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
+    in_core = dot(unit, centre) > least_cosine * F.sqrt(dot(centre, centre))
+    centred = attach(units, centres, ["bucket"], weight="n", spread_by=["node"])
+    return centred.select(*members.columns, in_core.alias("in_core"))
 
 
 def _window_pairs(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pulcro.functions.columns import ColumnOrName, as_column, let
 from pulcro.llm import tiles
 from pulcro.llm.batches import lists, slices, unlist
-from pulcro.llm.frames import with_facts
+from pulcro.llm.frames import identity
 from pulcro.llm.words import SLICE_BYTES, extend, hash_each, hashed_words, scramble, sort_lists
 from pulcro.operators.lookup import attach
 from pulcro.session import ship_package, stash
@@ -130,21 +130,11 @@ def match_fingerprints(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie in (0, 1]")
-    number, signatures = as_column(key).cast("bigint"), as_column(fingerprint)
-    digest = F.struct(F.xxhash64(signatures), F.xxhash64(F.size(signatures), signatures))
-    rows = stash(
-        fingerprinted.select(
-            F.struct(number.isNull().alias("unnamed"), number.alias("id")).alias("identity"),
-            F.when(F.size(signatures) > 0, digest).alias("key"),
-            signatures.alias("signatures"),
-        )
-    )
-    copies = rows.where("key IS NOT NULL").groupBy("key")
-    sets = stash(
-        copies.agg(
-            F.min("identity").alias("first"), F.expr("count(*) AS n_rows"), F.first("signatures").alias("signatures")
-        ).withColumn("node", F.monotonically_increasing_id())
-    )
+    signatures = as_column(fingerprint)
+    size = F.size(signatures)
+    digest = F.when(size > 0, F.struct(F.xxhash64(signatures), F.xxhash64(size, signatures)))
+    rows = stash(fingerprinted.select(identity(key), digest, signatures).toDF("identity", "key", "signatures"))
+    sets = tiles.merge_copies(rows, "signatures")
 
     def by_jaccard(batch: pa.RecordBatch) -> Callable[[slice, slice], np.ndarray]:
         values, offsets = unlist(batch["signatures"])
@@ -154,11 +144,9 @@ def match_fingerprints(
     members = nodes.selectExpr("*", "inline(buckets)").select(
         "bucket", "n_blocks", "node", "n_rows", "signatures", tiles.earlier_buckets()
     )
-    facts = tiles.link_classes(sets, tiles.compare_tiles(tiles.into_tiles(members), by_jaccard))
-    found = with_facts(rows.select("identity", "key"), F.col("key"), facts, salt=F.col("identity"))
-    return found.selectExpr(
-        "row.identity.id AS doc_id", "nvl(leader, row.identity).id AS class_id", "nvl(n_links, 0) AS n_links"
-    )
+    findings = tiles.compare_tiles(tiles.into_tiles(members), by_jaccard)
+    classes = tiles.link_classes(rows, sets, findings)
+    return classes.selectExpr("identity.id AS doc_id", "leader.id AS class_id", "n_links")
 
 
 def _index_entries(sets: DataFrame, threshold: float) -> DataFrame:

@@ -11,10 +11,11 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulcro.llm.batches import offsets_of, run_offsets, unlist, whole_groups
+from pulcro.llm.frames import unwrap, with_facts
 from pulcro.operators.graph import connected_groups
 from pulcro.operators.lookup import attach
 from pulcro.session import ship_package, stash
@@ -48,16 +49,28 @@ def map_groups(
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(apply, schema)
 
 
+def merge_copies(rows: DataFrame, *shared: str) -> DataFrame:
+    """One ``node`` per non-null ``key``, with its ``n_rows``, their ``first`` ``identity`` and ``shared`` columns."""
+    merged = rows.where("key IS NOT NULL").groupBy("key").agg(
+        F.min("identity").alias("first"), F.expr("count(*) AS n_rows"), *(F.first(name).alias(name) for name in shared)
+    )
+    return stash(merged.withColumn("node", F.monotonically_increasing_id()))
+
+
+def blocks_needed(spark: SparkSession) -> Column:
+    """The aggregate ``n_blocks``, for nodes with a ``size``."""
+    by_nodes, by_values = f"count(*) / {NODES_PER_BLOCK.of(spark)}", f"sum(size) / {_VALUES_PER_BLOCK}"
+    return F.expr(f"least(count(*), ceil(greatest({by_nodes}, {by_values}))) AS n_blocks")
+
+
 def shared_buckets(members: DataFrame, *more_facts: Column) -> DataFrame:
     """The ``members`` (``bucket``, ``node``, ``size``) that are not alone, with facts about their bucket.
 
     Those are ``n_nodes``, ``n_blocks`` and a ``name`` that is equal for buckets with the same members.
     """
-    per_block = NODES_PER_BLOCK.of(members.sparkSession)
-    blocks = f"least(count(*), ceil(greatest(count(*) / {per_block}, sum(size) / {_VALUES_PER_BLOCK})))"
     facts = members.groupBy("bucket").agg(
         F.expr("count(*) AS n_nodes"),
-        F.expr(f"{blocks} AS n_blocks"),
+        blocks_needed(members.sparkSession),
         F.expr("bit_xor(xxhash64(node)) AS name"),
         *more_facts,
     )
@@ -75,14 +88,19 @@ def earlier_buckets() -> Column:
 
 
 def into_tiles(members: DataFrame) -> DataFrame:
-    """Repeat each member for every ``tile`` of its block. ``side`` is 0 in a tile of one block, else -1 or 1."""
-    blocks = members.selectExpr(
-        "*", "pmod(xxhash64(node), n_blocks) AS own", "explode(sequence(0L, n_blocks - 1)) AS other"
+    """Repeat each member for every ``tile`` of its block. ``side`` is 0 in a tile of one block, else -1 or 1.
+
+    A member lies in one of ``n_blocks`` blocks and meets them all. If the columns are there, its blocks
+    are instead counted from ``first_block``, and it meets the first ``blocks_met`` of its bucket.
+    """
+    first, met = ("first_block", "blocks_met") if "first_block" in members.columns else ("0", "n_blocks")
+    blocks = members.where(f"{met} > 0").selectExpr(
+        "*", f"{first} + pmod(xxhash64(node), n_blocks) AS own", f"explode(sequence(0L, {met} - 1)) AS other"
     )
     tiles = blocks.selectExpr(
-        "*", "least(own, other) * n_blocks + greatest(own, other) AS tile", "int(sign(own - other)) AS side"
+        "*", "shiftleft(least(own, other), 32) + greatest(own, other) AS tile", "int(sign(own - other)) AS side"
     )
-    return tiles.drop("own", "other", "n_blocks")
+    return tiles.drop("own", "other", "n_blocks", "first_block", "blocks_met")
 
 
 def compare_tiles(tiles: DataFrame, comparer: Comparer) -> DataFrame:
@@ -120,11 +138,10 @@ def compare_tiles(tiles: DataFrame, comparer: Comparer) -> DataFrame:
     return map_groups(tiles, place[:2], place[2:], compare, schema)
 
 
-def link_classes(nodes: DataFrame, findings: DataFrame) -> DataFrame:
-    """Facts about the nodes whose rows link to any other row: ``key``, ``n_rows``, ``n_links`` and ``leader``.
+def link_classes(rows: DataFrame, nodes: DataFrame, findings: DataFrame) -> DataFrame:
+    """Each row's ``identity``, its ``n_links`` to other rows, and the least identity that links lead to as ``leader``.
 
-    ``nodes`` has ``node``, ``key``, ``n_rows`` and its ``first`` row; ``findings`` come from
-    :func:`compare_tiles`. A class's leader is the least ``first`` among the nodes that links connect.
+    ``nodes`` come from :func:`merge_copies` on these rows, and ``findings`` from :func:`compare_tiles`.
     """
     findings = stash(findings.select("node", "n_links", "target"))
     degrees = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
@@ -134,7 +151,8 @@ def link_classes(nodes: DataFrame, findings: DataFrame) -> DataFrame:
     linked = stash(linked.where("n_links > 0"))
     classes = linked.groupBy("root").agg(F.min("first").alias("leader"), F.expr("count(*) AS n_nodes"))
     led = attach(linked, classes, ["root"], weight="n_nodes", spread_by=["node"])
-    return led.select("key", "n_rows", "n_links", "leader")
+    found = with_facts(rows.select("identity", "key"), F.col("key"), led.select("key", "n_rows", "n_links", "leader"))
+    return unwrap(found, n_links=F.expr("nvl(n_links, 0)"), leader=F.expr("nvl(leader, row.identity)")).drop("key")
 
 
 def overlaps(values: np.ndarray, offsets: np.ndarray, left: slice, right: slice) -> np.ndarray:

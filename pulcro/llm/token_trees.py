@@ -69,7 +69,7 @@ def apply_edits(
                 rows = slice(done, done := done + len(part))
                 yield _patch(load_byte_bpe(vocabulary.value), part, sums[rows], patches[rows])
 
-    joined = with_facts(trees, as_column(key), _patches(trees, edits, text, key), salt=F.xxhash64(as_column(text)))
+    joined = with_facts(trees, as_column(key), _patches(trees, edits, text, key))
     old_text, old_tree, edited = F.col("row")[text], F.col("row.token_tree"), F.col("edits").isNotNull()
     patched = joined.withColumn("new", patch_trees(F.when(edited, old_text), F.when(edited, old_tree), "edits"))
     tree = F.when(edited, F.col("new.tree")).otherwise(old_tree)
@@ -98,7 +98,8 @@ def _patches(trees: DataFrame, edits: DataFrame, text: str, key: str) -> DataFra
         .agg(F.expr("nvl(max(n_chars), 0) AS n_chars"), F.expr("count(*) AS n_rows"))
         .join(changes.groupBy("key").agg(F.expr("count(*) AS n_edits")), "key")
     )
-    inside = attach(changes, sizes, ["key"], weight="n_edits", spread_by=["start"], how="inner").where("start <= n_chars")
+    measured = attach(changes, sizes, ["key"], weight="n_edits", spread_by=["start"], how="inner")
+    inside = measured.where("start <= n_chars")
     return inside.groupBy("key", "n_rows").agg(F.expr("sort_array(collect_list(struct(start, change.*))) AS edits"))
 
 

@@ -91,7 +91,7 @@ def judge_captures(
     )
     verdicts = active.groupBy("key", "n_rows").agg(F.max(precedence).alias("entry"))
     return unwrap(
-        with_facts(captures, key, verdicts, salt=F.lit(0)),
+        with_facts(captures, key, verdicts),
         blocked=F.expr("nvl(NOT entry.allows, false)"),
         list_name=F.col("entry.list_name"),
         pattern=F.col("entry.pattern"),
@@ -109,9 +109,9 @@ def _listed_scopes(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
     )
     domains = F.transform(_up_to(1, "labels", most_labels), lambda n: F.array_join(F.slice("labels", -n, n), "."))
     paths = F.transform(_up_to(0, "segments", most_segments), lambda n: F.array_join(F.slice("segments", 1, n), "/"))
-    scopes = stash(parts.where("labels IS NOT NULL").select("key", "n_rows", domains.alias("domains"), paths.alias("paths")))
-    scopes = scopes.withColumn("domain", F.explode("domains")).withColumn("path", F.explode("paths"))
-    scopes = scopes.select("key", "n_rows", "domain", "path")
+    hosted = parts.where("labels IS NOT NULL")
+    parsed = stash(hosted.select("key", "n_rows", domains.alias("domains"), paths.alias("paths")))
+    scopes = parsed.selectExpr("key", "n_rows", "explode(domains) AS domain", "explode(paths) AS path")
 
     names = intervals.groupBy("domain", "path").agg(F.collect_set("list_name").alias("list_names"))
     listed = scopes.groupBy("domain", "path").agg(F.expr("count(*) AS n_fetches")).join(names, ["domain", "path"])

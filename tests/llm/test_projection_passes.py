@@ -25,6 +25,7 @@ def test_planted_pairs_crowds_and_chains_against_all_pairs(spark, small_dir, tmp
     vectors = list(base / np.linalg.norm(base, axis=1, keepdims=True))
     vectors += [turned(vector, dice.uniform(0.975, 0.985), dice) for vector in vectors[:300]]
     vectors += [turned(vectors[0], 0.99, dice) for _ in range(300)] + [vectors[1]] * 200
+    vectors += [turned(vectors[2], dice.uniform(0.985, 1), dice) for _ in range(400)]
     for _ in range(15):
         vectors.append(turned(vectors[-1], 0.985, dice))
     matrix = np.array(vectors, np.float32)[dice.permutation(len(vectors))]
