@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,24 +12,25 @@ from pulcro.models.subjects import subject_words
 
 PREDICTORS = ("mesa_de_ayuda", "prioridad", "origen", "tipo", "categoria_principal", "subcategoria", "accion")
 
-# Few enough for the normal equations, which need a single pass over the data.
-_MAX_TRAITS = 384
+# A trait is fitted as if it also had this many tickets on which it made no difference.
+_PRIOR_TICKETS = 4
 
 
-def fit_resolution_model(tickets: DataFrame) -> PipelineModel | None:
+def fit_resolution_model(tickets: DataFrame, dimensions: int = 1 << 17) -> PipelineModel | None:
     """Fit ridge regression to ``ln(1 + known_hours)``; ``None`` without rows.
 
-    The features are the commonest traits: values of :data:`PREDICTORS` and words of ``asunto``.
-    On a log scale a trait multiplies the time, and a few very slow tickets do not dominate.
+    The features are all traits, hashed into ``dimensions``: values of :data:`PREDICTORS` and words of
+    ``asunto``. On a log scale a trait multiplies the time, and a few very slow tickets do not dominate.
     """
     described = _with_traits(tickets).withColumn("label", F.log1p("known_hours"))
-    counts = described.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    traits = [trait for trait, _ in counts.orderBy(F.desc("count"), "trait").take(_MAX_TRAITS)]
-    if not traits:
+    n_tickets, deviation = described.selectExpr("count(*)", "stddev_pop(label)").first()
+    if not n_tickets:
         return None
+    # Spark divides the penalty by the labels' deviation, and weighs it against the mean error.
+    penalty = _PRIOR_TICKETS * deviation / n_tickets
     stages = [
-        CountVectorizerModel.from_vocabulary(traits, inputCol="traits", outputCol="features", binary=True),
-        LinearRegression(regParam=0.03, solver="normal"),
+        HashingTF(inputCol="traits", outputCol="features", numFeatures=dimensions, binary=True),
+        LinearRegression(regParam=penalty, standardization=False, solver="l-bfgs", maxIter=60, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(described)
 

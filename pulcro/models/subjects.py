@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, HashingTF, IndexToString, Normalizer, StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pulcro.operators.lookup import attach
 from pulcro.session import checkpoint
 
-# Rarer categories are mostly typos. Leaving them out also bounds the model at 500 classes.
-_MIN_CATEGORY_SHARE = 0.002
-_HASHED_TERMS = 1 << 15
-_CLUSTER_TERMS = 4096
+_SMOOTHING = 0.1
+_CLUSTER_DIMENSIONS = 1 << 13
 _MIN_FILLER_USES = 10
+_WORDS_IN_NAME = 3
 
 
 def subject_words() -> Column:
@@ -26,78 +24,139 @@ def subject_words() -> Column:
     return F.regexp_extract_all(F.expr("nvl(asunto, '')"), F.lit(r"\p{L}{2,}"), 0)
 
 
-def fit_category_model(tickets: DataFrame) -> PipelineModel | None:
-    """Fit naive Bayes on the words and word pairs of ``asunto`` to ``known_category``; ``None`` without rows."""
-    sizes = checkpoint(tickets.groupBy("known_category").count())
-    commonest = sizes.orderBy(F.desc("count"), "known_category").take(int(1 / _MIN_CATEGORY_SHARE))
-    if not commonest:
-        return None
-    floor = min(commonest[0]["count"], _MIN_CATEGORY_SHARE * sizes.agg(F.sum("count")).first()[0])
-    categories = [name for name, count in commonest if count >= floor]
+@dataclass(frozen=True)
+class CategoryModel:
+    """Naive Bayes as a table, so that it can hold any number of terms and categories.
+
+    ``evidence`` has a row for each ``term`` and ``category`` that occurred together: the category's
+    ``log_prior``, its ``log_unseen`` for a term that it never had, and the term's ``gain`` over that.
+    The empty term stands for a subject without a known term, and leads to the commonest category.
+    """
+
+    evidence: DataFrame
+
+    def save(self, path: str) -> None:
+        """Store the model as Parquet."""
+        self.evidence.write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> CategoryModel:
+        """Read what :meth:`save` stored."""
+        return cls(spark.read.parquet(path))
 
-    labelled = tickets.where(F.col("known_category").isin(categories)).withColumn(
-        "label", F.array_position(F.lit(categories), F.col("known_category")) - 1.0
+
+def fit_category_model(tickets: DataFrame) -> CategoryModel | None:
+    """Fit all words and word pairs of ``asunto`` to every ``known_category``; ``None`` without rows."""
+    labelled = _with_terms(tickets.withColumn("words", subject_words())).selectExpr("known_category AS category", "terms")
+    sizes = checkpoint(labelled.groupBy("category").agg(F.expr("count(*) AS n"), F.expr("sum(size(terms)) AS n_uses")))
+    n_tickets, commonest = sizes.selectExpr("sum(n)", "min(struct(-n, category)).category").first()
+    if not n_tickets:
+        return None
+    uses = checkpoint(labelled.select("category", F.explode("terms").alias("term")).groupBy("term", "category").count())
+    n_terms = uses.select("term").distinct().count()
+    evidence = attach(uses, sizes, ["category"], weight="n_uses", spread_by=["term"]).selectExpr(
+        "term",
+        "category",
+        f"ln(n / {n_tickets}) AS log_prior",
+        f"ln({_SMOOTHING}D / (n_uses + {_SMOOTHING * n_terms}D)) AS log_unseen",
+        f"log1p(count / {_SMOOTHING}D) AS gain",
     )
-    stages = [
-        HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS, binary=True),
-        NaiveBayes(smoothing=0.1, rawPredictionCol="", probabilityCol=""),
-        IndexToString(inputCol="prediction", outputCol="predicted_category", labels=categories),
-    ]
-    return Pipeline(stages=stages).fit(_with_terms(labelled))
+    fallback = tickets.sparkSession.range(1, numPartitions=1).select(F.lit(""), F.lit(commonest), *[F.lit(0.0)] * 3)
+    return CategoryModel(checkpoint(evidence.union(fallback)))
+
 
+def predict_category(model: CategoryModel, tickets: DataFrame) -> DataFrame:
+    """Add ``predicted_category``: the likeliest one that shares a term with the subject, else the commonest.
 
-def predict_category(model: PipelineModel, tickets: DataFrame) -> DataFrame:
-    """Add ``predicted_category``. A subject without words gets the commonest category."""
-    return model.transform(_with_terms(tickets)).select(*tickets.columns, "predicted_category")
+    Each distinct wording is scored once, and frequent terms and wordings are salted in the joins.
+    """
+    worded = tickets.withColumn("words", subject_words()).withColumn("wording", _digest("words"))
+    wordings = checkpoint(_with_terms(worded.groupBy("wording", "words").agg(F.expr("count(*) AS n_tickets"))))
+    uses = wordings.selectExpr("wording", "n_tickets", "explode(array_append(terms, '')) AS term")
+    votes = model.evidence.groupBy("term").agg(
+        F.expr("collect_list(struct(category, log_prior, log_unseen, gain)) AS votes")
+    )
+    needed = uses.groupBy("term").count().join(votes, "term").selectExpr("term", "votes", "count * size(votes) AS work")
+    known = attach(uses, needed, ["term"], weight="work", spread_by=["wording"], how="inner")
+    counted = known.withColumn("n_known", F.count("*").over(Window.partitionBy("wording")) - 1)
+    scores = (
+        counted.where("term <> '' OR n_known = 0")
+        .selectExpr("wording", "n_tickets", "n_known", "inline(votes)")
+        .groupBy("wording", "n_tickets", "category")
+        .agg(F.expr("round(max(log_prior + n_known * log_unseen) + sum(gain), 9) AS score"))
+    )
+    best = scores.groupBy("wording", "n_tickets").agg(
+        F.expr("min(struct(-score, category)).category AS predicted_category")
+    )
+    predicted = attach(worded, best, ["wording"], weight="n_tickets", spread_by=tickets.columns)
+    return predicted.select(*tickets.columns, "predicted_category")
 
 
-def filler_words(tickets: DataFrame) -> list[str]:
-    """Frequent words of ``asunto`` that say nothing about ``known_category``, such as ``funciona``.
+def filler_words(tickets: DataFrame) -> DataFrame:
+    """Every frequent ``word`` of ``asunto`` that says nothing about ``known_category``, such as ``funciona``.
 
     A word is filler if no category accounts for half of its uses.
     """
     uses = tickets.select("known_category", F.explode(subject_words()).alias("word")).groupBy("word", "known_category")
     words = uses.count().groupBy("word").agg(F.sum("count").alias("uses"), F.max("count").alias("top"))
-    spread_thin = words.where(f"2 * top < uses AND uses >= {_MIN_FILLER_USES}")
-    return [row.word for row in spread_thin.orderBy(F.desc("uses"), "word").take(_CLUSTER_TERMS)]
+    return words.where(f"2 * top < uses AND uses >= {_MIN_FILLER_USES}").select("word")
 
 
-def cluster_subjects(tickets: DataFrame, ignored: Sequence[str] = (), clusters: int = 80, seed: int = 7) -> DataFrame:
-    """Add ``cluster_no`` and a ``proposed_category`` made of the cluster's three heaviest words.
+def cluster_subjects(
+    tickets: DataFrame, ignored: DataFrame | None = None, clusters: int = 80, seed: int = 7
+) -> DataFrame:
+    """Add ``cluster_no`` and a ``proposed_category`` made of the cluster's three commonest words.
 
-    This is k-means on unit-length TF-IDF vectors, without Spanish stop words and the ``ignored``
-    ones. Equal wordings are fitted once, weighted by their count. K-means puts whatever fits nowhere
-    into some cluster, so a subject that has none of its cluster's three words gets nulls instead.
+    This is k-means on unit-length TF-IDF vectors into which all content words are hashed: those
+    that are neither Spanish stop words nor an ``ignored`` ``word``. Equal wordings are fitted once,
+    weighted by their count. Only a subject without a content word gets nulls.
     """
-    stop_words = _word_array([*StopWordsRemover.loadDefaultStopWords("spanish"), *ignored])
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("spanish"))), " ")
     worded = tickets.withColumn("words", F.sort_array(F.array_except(subject_words(), stop_words)))
-    wordings = checkpoint(worded.groupBy("words").agg(F.expr("count(*) AS weight")))
-    counter = CountVectorizer(inputCol="words", outputCol="counts", vocabSize=_CLUSTER_TERMS, minDF=2).fit(wordings)
-    terms = counter.vocabulary
-    if not terms:
+    worded = worded.withColumn("wording", _digest("words"))
+    wordings = checkpoint(_content_words(worded.groupBy("wording", "words").agg(F.expr("count(*) AS weight")), ignored))
+    if wordings.isEmpty():
         return tickets.selectExpr("*", "int(NULL) AS cluster_no", "string(NULL) AS proposed_category")
 
-    has_terms = F.arrays_overlap("words", _word_array(terms))
-    weigh = IDF(inputCol="counts", outputCol="weights")
-    vectorizer = Pipeline(stages=[counter, weigh, Normalizer(inputCol="weights", outputCol="features")]).fit(wordings)
-    vectors = checkpoint(vectorizer.transform(wordings.where(has_terms)).select("features", "weight"))
+    stages = [
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=_CLUSTER_DIMENSIONS),
+        IDF(inputCol="counts", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
+    ]
+    vectors = checkpoint(Pipeline(stages=stages).fit(wordings).transform(wordings).drop("counts", "weights"))
     # The block solver fails if there are fewer distinct vectors than clusters.
     means = KMeans(k=clusters, seed=seed, weightCol="weight", maxIter=12, tol=1e-3, solver="row").fit(vectors)
+    assigned = checkpoint(means.transform(vectors).selectExpr(*wordings.columns, "prediction + 1 AS cluster_no"))
 
-    names = [" ".join(terms[i] for i in np.argsort(-centre)[:3] if centre[i] > 0) for centre in means.clusterCenters()]
-    nearest = means.transform(vectorizer.transform(worded)).withColumn("name", F.get(F.lit(names), "prediction"))
-    fits = "arrays_overlap(words, split(name, ' '))"
-    return nearest.select(
-        *tickets.columns,
-        F.expr(f"IF({fits}, prediction + 1, NULL) AS cluster_no"),
-        F.expr(f"IF({fits}, name, NULL) AS proposed_category"),
-    )
+    # There is one name per cluster.
+    named = assigned.drop("words").join(F.broadcast(_cluster_names(assigned)), "cluster_no")
+    clustered = attach(worded, named, ["wording"], weight="weight", spread_by=tickets.columns)
+    return clustered.select(*tickets.columns, "cluster_no", "proposed_category")
+
+
+def _content_words(wordings: DataFrame, ignored: DataFrame | None) -> DataFrame:
+    if ignored is None:
+        return wordings.where("size(words) > 0")
+    uses = checkpoint(wordings).selectExpr("wording", "weight", "explode(words) AS word")
+    content = uses.groupBy("word").count().join(ignored, "word", "left_anti")
+    kept = attach(uses, content, ["word"], weight="count", spread_by=["wording"], how="inner")
+    return kept.groupBy("wording", "weight").agg(F.collect_list("word").alias("words"))
+
+
+def _cluster_names(assigned: DataFrame) -> DataFrame:
+    uses = assigned.selectExpr("cluster_no", "weight", "explode(words) AS word")
+    totals = uses.groupBy("cluster_no", "word").agg(F.sum("weight").alias("uses"))
+    place = F.row_number().over(Window.partitionBy("cluster_no").orderBy(F.desc("uses"), "word"))
+    leading = totals.withColumn("place", place).where(f"place <= {_WORDS_IN_NAME}")
+    name = F.expr("array_join(sort_array(collect_list(struct(place, word))).word, ' ') AS proposed_category")
+    return leading.groupBy("cluster_no").agg(name)
 
 
-def _word_array(words: Sequence[str]) -> Column:
-    return F.split(F.lit(" ".join(words)), " ")
+def _digest(words: str) -> Column:
+    """A short key for a wording, which may run to thousands of words."""
+    return F.md5(F.array_join(words, " "))
 
 
-def _with_terms(tickets: DataFrame) -> DataFrame:
+def _with_terms(worded: DataFrame) -> DataFrame:
     pairs = "transform(slice(words, 2, size(words)), (word, before) -> words[before] || ' ' || word)"
-    return tickets.withColumn("words", subject_words()).withColumn("terms", F.expr(f"concat(words, {pairs})"))
+    return worded.withColumn("terms", F.expr(f"array_union(words, {pairs})"))

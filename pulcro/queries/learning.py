@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pulcro.functions import empty_to_null, hours_between, token_counts
 from pulcro.models.resolution import PREDICTORS, fit_resolution_model, predict_hours
-from pulcro.models.subjects import cluster_subjects, filler_words, fit_category_model, predict_category
+from pulcro.models.subjects import CategoryModel, cluster_subjects, filler_words, fit_category_model, predict_category
 from pulcro.models.tokens import fit_token_estimator, predict_tokens
 from pulcro.operators.duplicates import first_per_key
 from pulcro.operators.lookup import attach
@@ -85,7 +85,9 @@ def _split(rows: DataFrame, is_training: str, *columns: str) -> tuple[DataFrame,
     return marked.where("training").drop("training"), marked.where("NOT training").drop("training")
 
 
-def _publish(model: PipelineModel, predicted: DataFrame, score: str, output_dir: str | None) -> DataFrame:
+def _publish(
+    model: PipelineModel | CategoryModel, predicted: DataFrame, score: str, output_dir: str | None
+) -> DataFrame:
     output_dir = output_dir or new_folder(predicted.sparkSession, "model")
     model.save(f"{output_dir}/model")
     predicted = checkpoint(predicted)

@@ -10,8 +10,8 @@ from datetime import datetime
 import pytest
 from pyspark.ml import PipelineModel
 
-from pulcro.models.resolution import PREDICTORS, predict_hours
-from pulcro.models.subjects import cluster_subjects, filler_words, predict_category
+from pulcro.models.resolution import PREDICTORS, fit_resolution_model, predict_hours
+from pulcro.models.subjects import CategoryModel, cluster_subjects, filler_words, fit_category_model, predict_category
 from pulcro.models.tokens import predict_tokens
 from pulcro.plans.tickets import current_tickets
 from pulcro.queries import learning, links, sketches
@@ -120,7 +120,7 @@ def test_predict_ticket_category(spark, data_dir, tickets, tmp_path):
     assert accuracy >= statistics.mean(known == commonest for _, known, _ in results if known) + 0.3
     assert saved_score(tmp_path) == pytest.approx(accuracy)
     wordless = spark.createDataFrame([(None,), ("",)], "asunto string")
-    saved = PipelineModel.load(f"{tmp_path}/model")
+    saved = CategoryModel.load(spark, f"{tmp_path}/model")
     assert_rows(predict_category(saved, wordless), [(None, commonest), ("", commonest)])
 
 
@@ -154,6 +154,34 @@ def test_clusters_recover_categories_that_they_never_saw(spark, tickets):
     assert purity >= max(Counter(category for _, category in known).values()) / len(known) + 0.25
 
 
+def word_for(number):
+    return "q" + str(number).translate(str.maketrans("0123456789", "abcdefghij"))
+
+
+def test_every_category_is_learned_however_many_there_are(spark):
+    rows = [(f"problema con {word_for(n)}", f"category {n}") for n in range(600)]
+    model = fit_category_model(spark.createDataFrame(rows * 2, "asunto string, known_category string"))
+    assert_rows(predict_category(model, spark.createDataFrame([row[:1] for row in rows], "asunto string")), rows)
+
+
+def test_every_desk_is_learned_however_many_there_are(spark):
+    others = [f"string(NULL) AS {name}" for name in ("asunto", *PREDICTORS[1:])]
+    desks = spark.range(12_000).selectExpr("string(id % 4000) AS mesa_de_ayuda", "expm1(id % 5) AS known_hours", *others)
+    predicted = predict_hours(fit_resolution_model(desks), desks)
+    error, error_of_the_median = predicted.selectExpr(
+        "avg(abs(log1p(known_hours) - log1p(predicted_hours)))", "avg(abs(log1p(known_hours) - 2))"
+    ).first()
+    assert error < 0.7 * error_of_the_median
+
+
+def test_every_subject_with_a_content_word_is_clustered(spark):
+    subjects = [f"{word_for(n)} de {word_for(n // 2 + 10_000)}" for n in range(5000)] + ["de la", "hola 12", None]
+    ignored = spark.createDataFrame([("hola",), *((word_for(n),) for n in range(4500))], "word string")
+    clustered = cluster_subjects(spark.createDataFrame(zip(subjects), "asunto string"), ignored, clusters=5).collect()
+    assert len(clustered) == len(subjects)
+    assert {row.asunto for row in clustered if not row.proposed_category} == {"de la", "hola 12", None}
+
+
 def test_cluster_ticket_subjects(spark, data_dir, tickets):
     results = rows_of(learning.cluster_ticket_subjects(spark, data_dir))
     assert sorted(row[0] for row in results) == sorted(t["id"] for t in tickets if not t["categoria_principal"])
@@ -173,7 +201,7 @@ def test_models_cope_with_a_single_training_row_and_with_none(spark, data_dir, t
     assert_rows(learning.predict_ticket_category(spark, one), [("new", None, "redes")])
     assert_rows(learning.predict_resolution_time(spark, one), [("new", None, 24.0)])
     assert_rows(learning.learn_token_estimator(spark, one), [(1, 0, 0.0)])
-    assert_rows(learning.cluster_ticket_subjects(spark, one), [("new", "sin red", None, None, None)])
+    assert_rows(learning.cluster_ticket_subjects(spark, one), [("new", "sin red", 1, "red", 1)])
 
     none = store(tmp_path / "none", data_dir, ticket_rows=rows[:1], ticket_notes=notes[:1])
     assert_rows(learning.predict_ticket_category(spark, none), [("new", None, None)])
