@@ -10,34 +10,71 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pulcro.functions.columns import ColumnOrName, as_column, character_ranges
-from pulcro.session import ship_package
+
+_LATIN_1 = "ISO-8859-1"
+
+# Bytes are matched as Latin-1 text. In each pattern, group 1 is well-formed and anything else is broken.
+_TAIL = r"[\x80-\xbf]"
+_UTF_8 = (
+    rf"([\xc2-\xdf]{_TAIL}|(?:\xe0[\xa0-\xbf]|\xed[\x80-\x9f]|[\xe1-\xec\xee\xef]{_TAIL}){_TAIL}"
+    rf"|(?:\xf0[\x90-\xbf]|\xf4[\x80-\x8f]|[\xf1-\xf3]{_TAIL}){_TAIL}{_TAIL})|[\x80-\xff]"
+)
+_UTF_16 = {
+    "UTF-16LE": r"(?s)((?:.[^\xd8-\xdf])++|.[\xd8-\xdb].[\xdc-\xdf])|..?",
+    "UTF-16BE": r"(?s)((?:[^\xd8-\xdf].)++|[\xd8-\xdb].[\xdc-\xdf].)|..?",
+}
 
 
 def decode_bytes(payload: ColumnOrName, charset: ColumnOrName, accepted: Collection[str]) -> Column:
     """Decode each payload by its ``charset``, in any case; a name outside ``accepted`` gives null.
 
-    Broken sequences are dropped. Spark's own ``decode`` either fails on them or replaces them with
-    U+FFFD, which could then not be told from a real one, so this runs in Python on Arrow batches.
+    Broken sequences are taken out first, since Spark's ``decode`` either fails on them or replaces
+    them with U+FFFD, which could then not be told from a real one. UTF-8, UTF-16 and all single-byte
+    sets stay in the JVM. Python is called only if another set, such as Shift JIS, is accepted.
     """
     codec_names = {name.lower(): _codec_name(name) for name in accepted}
     if unknown := [name for name, codec in codec_names.items() if codec is None]:
         raise ValueError(f"unknown character sets: {unknown}")
-    ship_package()
+    text = F.lit(None).cast("string")
+    for name, codec in codec_names.items():
+        is_named = as_column(charset).rlike(rf"(?i)\A\Q{name}\E\z")
+        text = F.when(is_named, _decoded(as_column(payload), codec)).otherwise(text)
+    return text
+
+
+def _decoded(payload: Column, codec: str) -> Column:
+    match codec:
+        case "utf-8":
+            return F.coalesce(F.try_validate_utf8(payload.cast("string")), _well_formed(payload, _UTF_8).cast("string"))
+        case "utf-16-le" | "utf-16-be":
+            charset = f"UTF-16{codec[-2:].upper()}"
+            return F.decode(_well_formed(payload, _UTF_16[charset]), charset)
+        case "utf-16":
+            mark, rest = F.substring(payload, 1, 2), F.substr(payload, F.lit(3))
+            unmarked = F.when(mark == F.lit(codecs.BOM_UTF16_LE), rest).otherwise(payload)
+            is_big_endian = mark == F.lit(codecs.BOM_UTF16_BE)
+            return F.when(is_big_endian, _decoded(rest, "utf-16-be")).otherwise(_decoded(unmarked, "utf-16-le"))
+    if _is_single_byte(codec):
+        meanings = {chr(byte): bytes([byte]).decode(codec, "ignore") for byte in range(256)}
+        # Undefined bytes come last, where ``translate`` has no counterpart for them and drops them.
+        changed = sorted((c for c in meanings if meanings[c] != c), key=lambda c: not meanings[c])
+        text = F.decode(payload, _LATIN_1)
+        return F.translate(text, "".join(changed), "".join(map(meanings.get, changed))) if changed else text
 
     @F.arrow_udf("string")
-    def decoded(payloads: pa.Array, charsets: pa.Array) -> pa.Array:
-        used = (codec_names.get((name or "").lower()) for name in charsets.to_pylist())
-        return pa.array(map(_decode, payloads.to_pylist(), used), pa.string())
+    def decoded(payloads: pa.Array) -> pa.Array:
+        return pa.array([None if p is None else p.decode(codec, "ignore") for p in payloads.to_pylist()], pa.string())
 
-    return decoded(as_column(payload), as_column(charset))
+    return decoded(payload)
 
 
-def _decode(payload: bytes | None, codec: str | None) -> str | None:
-    if payload is None or codec is None:
-        return None
-    if codec == "utf-16" and not payload.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
-        codec = "utf-16-le"
-    return payload.decode(codec, "ignore")
+def _well_formed(payload: Column, pattern: str) -> Column:
+    return F.encode(F.regexp_replace(F.decode(payload, _LATIN_1), pattern, "$1"), _LATIN_1)
+
+
+def _is_single_byte(codec: str) -> bool:
+    decoder = codecs.getincrementaldecoder(codec)
+    return all(len(decoder("replace").decode(bytes([byte]))) == 1 for byte in range(256))
 
 
 def restrict_charset(text: ColumnOrName, charset: str) -> Column:
@@ -45,8 +82,7 @@ def restrict_charset(text: ColumnOrName, charset: str) -> Column:
     text, codec = as_column(text), _codec_name(charset)
     if codec is None or codec.startswith("utf"):
         return text
-    decoder = codecs.getincrementaldecoder(codec)
-    if all(len(decoder("replace").decode(bytes([byte]))) == 1 for byte in range(256)):
+    if _is_single_byte(codec):
         repertoire = bytes(range(256)).decode(codec, "ignore")
         # Java tries the ranges of a class one by one, so ASCII is settled first.
         usual = character_ranges(filter(str.isascii, repertoire))

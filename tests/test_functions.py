@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulcro import functions as fn
-from pulcro.queries.values import MAIL_CHARSETS, decode_mail_bodies
+from pulcro.plans.tickets import DATES
+from pulcro.queries.values import MAIL_CHARSETS, decode_mail_bodies, parse_free_form_dates
 from pulcro.queries.work_logs import to_minutes
 from tests import plain
-from tests.helpers import assert_rows, evaluate, load
+from tests.helpers import assert_rows, evaluate, load, store
 
 
 def made_of(pieces, count=4000, longest=8):
@@ -35,7 +36,7 @@ def check_like(spark, expression, model, values, dtype=pa.string()):
     check(spark, expression, {value: None if value is None else model(value) for value in values}, dtype)
 
 
-@pytest.mark.parametrize("flags", product([True, False], repeat=3))
+@pytest.mark.parametrize("flags", list(product([True, False], repeat=3)))
 def test_normalize_text_with_every_choice_of_steps(spark, flags):
     texts = made_of([*"aZ  \t\n\x1f\x85\xa0 ​ÑéÿµßøŒłİΣǅ한글ো🔥", "é", "́", "️", "\x00"])
     check_like(spark, lambda c: fn.normalize_text(c, *flags), lambda text: plain.normalize(text, *flags), texts)
@@ -213,6 +214,34 @@ def test_decode_bytes_drops_only_what_is_broken(spark):
         check(spark, partial(fn.decode_bytes, charset=F.lit(charset), accepted=MAIL_CHARSETS), payloads, pa.binary())
 
 
+@pytest.mark.parametrize("charset", ["utf-16", "utf-16-be", "utf-8", "latin-1", "cp1252", "shift_jis"])
+def test_decode_bytes_agrees_with_python_on_random_bytes(spark, charset):
+    dice, pool = random.Random(9), b"\x00\x00a\n\x80\x81\x8f\x90\x9f\xa0\xbf\xc2\xd8\xdc\xe0\xed\xef\xf0\xf4\xfe\xff"
+    payloads = [bytes(dice.choices(pool, k=dice.randrange(12))) for _ in range(5000)] + [b"a\x00\xc3\xa9" * 200_000]
+    decoded = partial(fn.decode_bytes, charset=F.lit(charset), accepted=[charset])
+    check(spark, decoded, {payload: payload.decode(charset, "ignore") for payload in payloads}, pa.binary())
+
+
+def test_parse_free_form_dates_takes_day_order_and_year_from_the_export(spark, data_dir, tmp_path):
+    texts = {
+        1: ("25/07/2025", "05-07-2025 1:15 p. m.", "3 de diciembre"),
+        2: ("Jul 25, 2025", "05-07-2025", "2025-07-25T13:15:00-06:00"),
+        3: ("45863", "pendiente", None),
+    }
+    rows = [
+        {"export_id": export, "row_no": 1, "exported_at": datetime(2025, 8, 1), **dict(zip(DATES.values(), values))}
+        for export, values in texts.items()
+    ]
+    assert_rows(
+        parse_free_form_dates(spark, store(tmp_path, data_dir, ticket_rows=rows)),
+        [
+            (1, 1, datetime(2025, 7, 25), datetime(2025, 7, 5, 13, 15), datetime(2024, 12, 3)),
+            (2, 1, datetime(2025, 7, 25), datetime(2025, 5, 7), datetime(2025, 7, 25, 19, 15)),
+            (3, 1, datetime(2025, 7, 25), None, None),
+        ],
+    )
+
+
 def test_decode_mail_bodies(spark, data_dir):
     def body(payload, name):
         name = "utf-16" if name is None else name.lower()
