@@ -4,20 +4,26 @@ A target is cut into eight blocks. Two edits touch at most two of them, so the o
 unchanged in any text that close to it. Each side lists what remains once two blocks are left out,
 and only pairs that share such a remainder, three quarters of the text, are compared. The number
 of remainders per text is fixed, however long the text is.
+
+Where many targets share a remainder, as names with a long common prefix do, the edits can only lie
+in what was left out. That quarter is then cut up in the same way, until no remainder is crowded.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulcro.operators.lookup import broadcast_if_small
+from pulcro.operators.lookup import attach, broadcast_if_small
+from pulcro.session import checkpoint
 
 MAX_DISTANCE = 2
 _BLOCKS = 8
+_CROWDED = 16
 
 
 def close_pairs(texts: DataFrame, targets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -25,6 +31,12 @@ def close_pairs(texts: DataFrame, targets: DataFrame, scope: Sequence[str] = ())
 
     Both tables must be free of repeats. Pairs agree on ``scope``; other columns pass through.
     """
+    candidates = candidate_pairs(texts, targets, scope).distinct()
+    return candidates.withColumn("distance", F.levenshtein("text", "target", MAX_DISTANCE)).where("distance >= 0")
+
+
+def candidate_pairs(texts: DataFrame, targets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The pairs that share a remainder, once for each that they share."""
     left_out = list(combinations(range(_BLOCKS), 2))
     as_they_are = [(first, second, 0, 0) for first, second in left_out]
     # How much longer each left-out block may be in the text. Neighbouring blocks form one gap, which
@@ -32,22 +44,46 @@ def close_pairs(texts: DataFrame, targets: DataFrame, scope: Sequence[str] = ())
     edited = [(first, first + 1, 0, growth) for first in range(_BLOCKS - 1) for growth in range(-2, 3)]
     apart = [(first, second) for first, second in left_out if second > first + 1]
     edited += [(*blocks, *growths) for blocks in apart for growths in product((-1, 0, 1), repeat=2)]
-    index = broadcast_if_small(_remainders(targets, "target", as_they_are))
-    candidates = _remainders(texts, "text", edited).join(index, [*scope, "_key"])
-    distance = F.levenshtein("text", "target", MAX_DISTANCE)
-    return candidates.drop("_key").distinct().withColumn("distance", distance).where("distance >= 0")
+
+    found, start = [], F.xxhash64(F.lit(0), *scope)
+    texts = texts.withColumns({"_key": start, "_rest": F.col("text")})
+    targets = targets.withColumns({"_key": start, "_rest": F.col("target")})
+    while True:
+        probes, index = _remainders(texts, edited), _remainders(targets, as_they_are)
+        sizes = index.where(f"length(_rest) > {MAX_DISTANCE}").groupBy("_key").agg(F.expr("count(*) AS _crowd"))
+        crowds = checkpoint(sizes.where(f"_crowd > {_CROWDED}"))
+        is_last = crowds.isEmpty()
+        settled = index if is_last else _in_crowds(index, crowds, "left_anti")
+        found.append(probes.drop("_rest").join(broadcast_if_small(settled.drop("_rest")), [*scope, "_key"]))
+        if is_last:
+            return reduce(DataFrame.unionByName, found).drop("_key")
+        texts, targets = (checkpoint(_in_crowds(side, crowds, "left_semi").distinct()) for side in (probes, index))
 
 
-def _remainders(table: DataFrame, column: str, gaps: Sequence[tuple[int, int, int, int]]) -> DataFrame:
-    """One row per way of leaving out two blocks: ``_key`` hashes the target's length and what remains."""
+def _in_crowds(side: DataFrame, crowds: DataFrame, how: str) -> DataFrame:
+    return attach(side, crowds, ["_key"], weight="_crowd", spread_by=["_rest"], how=how, stored=True)
+
+
+def _remainders(table: DataFrame, gaps: Sequence[tuple[int, int, int, int]]) -> DataFrame:
+    """One row per way of leaving two blocks out of ``_rest``, which those two then replace.
+
+    ``_key`` takes in the target's length and what remains.
+    """
     size = "(_length - _grown_a - _grown_b)"
 
     def edge(block: str) -> str:
         return f"CAST({block} * {size} div {_BLOCKS} AS INT)"
 
-    head = f"left({column}, {edge('_a')})"
-    middle = f"substr({column}, {edge('(_a + 1)')} + _grown_a + 1, {edge('_b')} - {edge('(_a + 1)')})"
-    tail = f"substr({column}, {edge('(_b + 1)')} + _grown_a + _grown_b + 1)"
+    head = f"left(_rest, {edge('_a')})"
+    middle = f"substr(_rest, {edge('(_a + 1)')} + _grown_a + 1, {edge('_b')} - {edge('(_a + 1)')})"
+    tail = f"substr(_rest, {edge('(_b + 1)')} + _grown_a + _grown_b + 1)"
     ways = F.expr(f"inline(array({', '.join(map(str, gaps))}))").alias("_a", "_b", "_grown_a", "_grown_b")
-    cut = table.withColumn("_length", F.length(column).cast("bigint")).select("*", ways).where(f"{size} >= 0")
-    return cut.select(*table.columns, F.expr(f"xxhash64({size}, _a, _b, {head}, {middle}, {tail}) AS _key"))
+    cut = table.withColumn("_length", F.length("_rest").cast("bigint")).select("*", ways).where(f"{size} >= 0")
+    first = f"substr(_rest, {edge('_a')} + 1, {edge('(_a + 1)')} - {edge('_a')} + _grown_a)"
+    second = f"substr(_rest, {edge('_b')} + _grown_a + 1, {edge('(_b + 1)')} - {edge('_b')} + _grown_b)"
+    joined = f"substr(_rest, {edge('_a')} + 1, {edge('(_b + 1)')} - {edge('_a')} + _grown_b)"
+    changes = {
+        "_key": F.expr(f"xxhash64(_key, {size}, _a, _b, {head}, {middle}, {tail})"),
+        "_rest": F.expr(f"IF(_b = _a + 1, {joined}, {first} || {second})"),
+    }
+    return cut.withColumns(changes).select(*table.columns)

@@ -11,7 +11,7 @@ from pulcro.operators import allowed, duplicates, graph, ordering
 from pulcro.operators.cells import text_cells
 from pulcro.operators.lookup import attach
 from pulcro.operators.quantiles import exact_percentiles
-from pulcro.operators.similarity import close_pairs
+from pulcro.operators.similarity import candidate_pairs, close_pairs
 from pulcro.settings import BROADCAST_BYTES, ROWS_PER_SALT
 from tests import plain
 from tests.helpers import assert_rows, plan_of, rows_of
@@ -171,7 +171,10 @@ def test_connected_groups(spark):
     assert graph.connected_groups(frame.limit(0)).isEmpty()
 
 
-def test_close_pairs_finds_exactly_what_comparing_all_pairs_finds(spark):
+@pytest.mark.parametrize("crowded", [0, 16])
+def test_close_pairs_finds_exactly_what_comparing_all_pairs_finds(spark, monkeypatch, crowded):
+    monkeypatch.setattr("pulcro.operators.similarity._CROWDED", crowded)
+
     def mistyped(text):
         for _ in range(chance.randrange(4)):
             at = chance.randint(0, len(text))
@@ -187,6 +190,11 @@ def test_close_pairs_finds_exactly_what_comparing_all_pairs_finds(spark):
     assert len(Counter(distance for *_, distance in expected)) == 3
 
 
+def test_names_with_a_long_common_prefix_give_few_candidates(spark):
+    names = spark.range(20_000).selectExpr("'mesa de ayuda sucursal ' || right(conv(xxhash64(id), 10, 36), 7) AS text")
+    assert candidate_pairs(names, names.toDF("target")).count() < 100 * 20_000
+
+
 def test_merge_fields_and_conflicts(spark):
     rows = spark.createDataFrame(
         [("t", 1, "old", 5), ("t", 2, "", None), ("t", 3, "", 7), ("u", 1, None, 1), ("u", 2, None, 1)],
