@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from pulcro.hadoop import literal_glob
@@ -60,18 +61,45 @@ def start_upserts(aggregate: DataFrame, keys: Sequence[str], folder: str, every:
         if batch_no < journal.next_number():
             # A replayed batch is already in the table, but must still run for its state to be saved.
             changes.write.format("noop").mode("overwrite").save()
-        journal.commit(batch_no, **{_TABLE: changes})
-        if journal.depth() >= _COMPACT_AT_DEPTH:
-            journal.compact(**{_TABLE: keys})
+        _commit(journal, batch_no, changes, keys)
 
     return start(aggregate.sparkSession, aggregate.writeStream.outputMode("update").foreachBatch(upsert), folder, every)
 
 
+def start_running_sums(
+    rows: DataFrame, summarize: Callable[[DataFrame], DataFrame], keys: Sequence[str], folder: str, every: str | None
+) -> StreamingQuery:
+    """Keep a table of totals by adding to it the ``keys`` and counts that ``summarize`` makes of each batch.
+
+    Unlike a streaming aggregate, a summary may group more than once. The table is the only state.
+    """
+
+    def add(batch: DataFrame, batch_no: int) -> None:
+        journal = Journal(batch.sparkSession, f"{folder}/table")
+        if batch_no < journal.next_number():
+            return
+        sums = summarize(batch)
+        terms = sums.withColumn("_new", F.lit(True))
+        if journal.next_number():
+            terms = terms.unionByName(journal.current(_TABLE, keys).withColumn("_new", F.lit(False)))
+        totals = (F.sum(name).alias(name) for name in sums.columns if name not in keys)
+        changed = terms.groupBy(*keys).agg(*totals, F.expr("any(_new) AS _new")).where("_new")
+        _commit(journal, batch_no, changed.drop("_new"), keys)
+
+    return start(rows.sparkSession, rows.writeStream.foreachBatch(add), folder, every)
+
+
 def read_upserts(spark: SparkSession, folder: str, keys: Sequence[str]) -> DataFrame:
-    """The table that :func:`start_upserts` keeps in ``folder``."""
+    """The table that :func:`start_upserts` or :func:`start_running_sums` keeps in ``folder``."""
     return Journal(spark, f"{folder}/table").current(_TABLE, keys)
 
 
+def _commit(journal: Journal, batch_no: int, changes: DataFrame, keys: Sequence[str]) -> None:
+    journal.commit(batch_no, **{_TABLE: changes})
+    if journal.depth() >= _COMPACT_AT_DEPTH:
+        journal.compact(**{_TABLE: keys})
+
+
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     unset = [key for key in defaults if spark.conf.get(key, None) is None]

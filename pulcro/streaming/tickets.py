@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pulcro.functions import normalize_text, parse_mixed
 from pulcro.operators.duplicates import greatest_per_key
-from pulcro.operators.lookup import broadcast_if_small
 from pulcro.plans.tickets import STATUSES, VERSION, enforce_status, identified, ticket_mapping
-from pulcro.streaming.runner import start_upserts
+from pulcro.streaming.runner import start_running_sums, start_upserts
 
 STATUS_KEY = ("id",)
 QUALITY_KEY = ("site", "export_day")
@@ -34,18 +35,16 @@ def start_quality_by_day(rows: DataFrame, register: DataFrame, folder: str, ever
 
     ``register`` is a static table with each export's ``site``. A late row corrects its own day.
     """
-    checked = rows.select(
-        "export_id",
-        F.expr("date(exported_at) AS export_day"),
-        F.expr("nvl(id, '') = '' AS no_id"),
-        (~normalize_text("estado").isin(*STATUSES)).alias("bad_status"),
-        parse_mixed("fecha_de_creacion").isNull().alias("undated"),
-    )
-    located = checked.join(broadcast_if_small(register.select("export_id", "site")), "export_id", "left")
-    counts = located.groupBy(*QUALITY_KEY).agg(
+    return start_running_sums(rows, partial(quality_by_day, register=register), QUALITY_KEY, folder, every)
+
+
+def quality_by_day(rows: DataFrame, register: DataFrame) -> DataFrame:
+    """The counts of one batch. Only sums per export and day meet the register, so a huge export is no hot key."""
+    sums = rows.groupBy("export_id", F.expr("date(exported_at) AS export_day")).agg(
         F.expr("count(*) AS n_rows"),
-        F.expr("count_if(no_id) AS n_no_id"),
-        F.expr("count_if(bad_status) AS n_bad_status"),
-        F.expr("count_if(undated) AS n_undated"),
+        F.expr("count_if(nvl(id, '') = '') AS n_no_id"),
+        F.count_if(~normalize_text("estado").isin(*STATUSES)).alias("n_bad_status"),
+        F.count_if(parse_mixed("fecha_de_creacion").isNull()).alias("n_undated"),
     )
-    return start_upserts(counts, QUALITY_KEY, folder, every)
+    located = sums.join(register.select("export_id", "site"), "export_id", "left")
+    return located.groupBy(*QUALITY_KEY).agg(*(F.sum(name).alias(name) for name in sums.columns[2:]))

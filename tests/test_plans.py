@@ -6,12 +6,14 @@ from types import SimpleNamespace
 import pytest
 
 from pulcro.operators import graph
-from pulcro.plans.tickets import current_tickets, surviving_tickets
-from pulcro.queries import tokens, values, work_logs
+from pulcro.plans.tickets import current_tickets
+from pulcro.queries import tickets, tickets_sql, tokens, values, work_logs
 from pulcro.session import shared_folder, spread, stash
+from pulcro.settings import ROWS_PER_SALT
 from pulcro.sources.listing import list_files
 from pulcro.sources.tables import read_table
-from tests.helpers import plan_of
+from pulcro.streaming.tickets import quality_by_day
+from tests.helpers import assert_matches_sql, plan_of
 
 
 def shuffles(frame):
@@ -27,12 +29,27 @@ def full_plans(configure):
     configure("spark.sql.maxMetadataStringLength", 10_000)
 
 
-def test_the_standard_cleaning_is_one_shuffle_without_python(spark, data_dir):
-    cleaned = surviving_tickets(read_table(spark, data_dir, "ticket_rows"))
+def test_the_standard_cleaning_writes_after_one_shuffle_without_python(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(tickets, "store_exports", lambda cleaned, path: cleaned)
+    cleaned = tickets.clean_tickets(spark, data_dir)
     assert shuffles(cleaned) == ["hashpartitioning"] and "Python" not in plan_of(cleaned)
 
     after_shuffle, _, before_shuffle = plan_of(cleaned).partition(" Exchange hashpartitioning")
-    assert "lower(" in after_shuffle and "lower(" not in before_shuffle
+    assert "lower(" in after_shuffle and "lower(" not in before_shuffle and "FileScan" in before_shuffle
+
+
+def test_heavy_exports_are_split_and_give_the_same_rows(spark, data_dir, configure, many_partitions):
+    configure(ROWS_PER_SALT.key, 500)
+    cleaned = tickets.clean_tickets(spark, data_dir)
+    assert_matches_sql(cleaned, tickets_sql.CLEANED_TICKETS, data_dir)
+    files = cleaned.selectExpr("export_id", "input_file_name()").distinct().groupBy("export_id").count()
+    assert files.selectExpr("median(count) = 1 AND max(count) > 2").first()[0]
+
+
+def test_only_sums_meet_the_register_of_exports(spark, data_dir, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(quality_by_day(*(read_table(spark, data_dir, name) for name in ("ticket_rows", "ticket_exports"))))
+    assert re.search(r"(?s)SortMergeJoin.*partial_count.*ticket_rows", plan) and "Broadcast" not in plan
 
 
 def test_only_the_sources_of_wanted_fields_are_read(spark, data_dir):
@@ -53,7 +70,14 @@ def test_text_is_tokenized_once_for_all_models(spark, data_dir, query):
 
 
 @pytest.mark.parametrize(
-    "query", [values.normalize_notes, values.restrict_note_charsets, values.parse_dates_mixed, work_logs.unpivot_cells]
+    "query",
+    [
+        values.normalize_notes,
+        values.restrict_note_charsets,
+        values.decode_mail_bodies,
+        values.parse_dates_mixed,
+        work_logs.unpivot_cells,
+    ],
 )
 def test_transforms_stay_in_the_jvm(spark, data_dir, query):
     assert "Python" not in plan_of(query(spark, data_dir))
@@ -78,3 +102,6 @@ def test_adaptive_execution_can_split_a_much_linked_node(spark, configure):
     jumped = graph._jump(paths, paths.limit(0).unionByName(paths))
     assert len(jumped.collect()) == 19_999
     assert plan_of(jumped).count("SortMergeJoin(skew=true)") == 3
+
+    contracted = graph._contract(paths, "target", stash(star.selectExpr("node", "target AS root")))
+    assert len(contracted.collect()) == 19_999 and "SortMergeJoin(skew=true)" in plan_of(contracted)
