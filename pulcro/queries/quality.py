@@ -112,11 +112,16 @@ def date_layout_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unmatched_ticket_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned ids that notes, time entries or mails name but no export holds, with the rows that name them."""
+    """Cleaned ids that notes, time entries or mails name but no export holds, with the rows that name them.
+
+    A note that was delivered more than once counts once.
+    """
     tables = {"ticket_notes": "n_notes", "work_logs": "n_work_logs", "mail_bodies": "n_mails"}
     mentions = read_table(spark, data_dir, "ticket_rows").selectExpr("id", "'n_exported' AS counter")
     for table, counter in tables.items():
-        mentions = mentions.union(read_table(spark, data_dir, table).select("ticket_id", F.lit(counter)))
+        rows = read_table(spark, data_dir, table)
+        rows = rows.select("note_id", "ticket_id").distinct() if table == "ticket_notes" else rows
+        mentions = mentions.union(rows.select("ticket_id", F.lit(counter)))
     counts = (F.expr(f"count_if(counter = '{name}') AS {name}") for name in ("n_exported", *tables.values()))
     per_id = mentions.where("id <> ''").groupBy(strip_leading_zeros("id").alias("id")).agg(*counts)
     return per_id.where("n_exported = 0").drop("n_exported")

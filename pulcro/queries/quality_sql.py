@@ -79,7 +79,7 @@ SELECT export_id, field_name, count(*) AS n_valid, count(*) FILTER (lost) AS n_l
 FROM ({_VALID_DATES}) GROUP BY ALL HAVING n_lost > 0"""
 
 UNMATCHED_IDS = f"""
-SELECT {cleaned_id("ticket_id")} AS id, count(note_id) AS n_notes, count(row_id) AS n_work_logs,
+SELECT {cleaned_id("ticket_id")} AS id, count(DISTINCT note_id) AS n_notes, count(row_id) AS n_work_logs,
     count(mail_id) AS n_mails
 FROM (FROM ticket_notes UNION ALL BY NAME FROM work_logs UNION ALL BY NAME FROM mail_bodies)
 WHERE id <> '' AND id NOT IN (SELECT {cleaned_id("id")} FROM ticket_rows WHERE id IS NOT NULL)
