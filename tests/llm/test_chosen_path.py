@@ -54,7 +54,8 @@ def test_crowds_are_split_and_tiled_without_losing_a_link(spark, configure):
     near_copies = [words(0, 90).replace(f" w{dice.randint(1, 88)} ", f" edit{n} ") for n in range(150)]
     common_passage = [f"{words(1000, 1030)} {words(2000 + 50 * n, 2050 + 50 * n)}" for n in range(150)]
     chain = [words(20_000 + 6 * n, 20_080 + 6 * n) for n in range(20)]
-    texts = near_copies + common_passage + [text + " more" for text in common_passage[:30]] + chain + [words(0, 90)] * 150
+    extended = [text + " more" for text in common_passage[:30]]
+    texts = near_copies + common_passage + extended + chain + [words(0, 90)] * 150
     dice.shuffle(texts)
     result = jaccard_classes(texts_frame(spark, texts), JaccardJoin(bucket_limit=40))
     assert_rows(result.select("doc_id", "class_id", "n_links"), brute_force_classes(list(enumerate(texts)), similar))

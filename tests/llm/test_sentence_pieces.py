@@ -27,7 +27,9 @@ def rules(name):
     return SentencePieceNormalizer(rule_name=name).serialized_normalizer_spec()
 
 
-DUMMY_SPACE, NO_DUMMY_SPACE, SQUEEZE, NO_SQUEEZE, ESCAPE = b"\x18\x01", b"\x18\x00", b"\x20\x01", b"\x20\x00", b"\x28\x01"
+# Serialized settings of the normalizer, the trainer and a piece.
+DUMMY_SPACE, NO_DUMMY_SPACE = b"\x18\x01", b"\x18\x00"
+SQUEEZE, NO_SQUEEZE, ESCAPE = b"\x20\x01", b"\x20\x00", b"\x28\x01"
 UNIGRAM, SPACE_AS_SUFFIX, USER_DEFINED = b"\x18\x01", b"\xc0\x01\x01", b"\x18\x04"
 VARIANTS = {
     "as published": lambda: b"",

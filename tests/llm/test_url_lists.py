@@ -30,8 +30,9 @@ def test_hosts(spark):
 
 
 def test_changes_become_intervals(spark):
-    history = [("remove", 0), ("add", 1), ("add", 1), ("add", 2), ("remove", 3), ("remove", 4), ("add", 5), ("remove", 5)]
-    changes = [("spam", "*.Bad.test", action, day(n)) for action, n in [*history, ("add", 6)]] + [
+    history = [("remove", 0), ("add", 1), ("add", 1), ("add", 2), ("remove", 3), ("remove", 4), ("add", 5)]
+    history += [("remove", 5), ("add", 6)]
+    changes = [("spam", "*.Bad.test", action, day(n)) for action, n in history] + [
         ("spam", "http://bad.test/a//b/", "add", day(0)),
         (None, "x.test", "add", day(0)),
         ("spam", None, "add", day(0)),
