@@ -47,7 +47,7 @@ class CategoryModel:
 
 def fit_category_model(tickets: DataFrame) -> CategoryModel | None:
     """Fit all words and word pairs of ``asunto`` to every ``known_category``; ``None`` without rows."""
-    labelled = _with_terms(tickets.withColumn("words", subject_words())).selectExpr("known_category AS category", "terms")
+    labelled = _with_terms(tickets.select(F.expr("known_category AS category"), subject_words().alias("words")))
     sizes = checkpoint(labelled.groupBy("category").agg(F.expr("count(*) AS n"), F.expr("sum(size(terms)) AS n_uses")))
     n_tickets, commonest = sizes.selectExpr("sum(n)", "min(struct(-n, category)).category").first()
     if not n_tickets:

@@ -47,7 +47,8 @@ def clean(
 
     if not position:
         return finished(survivors(mapping))
-    ordinary, heavy = mapping.split_by_size(scope, row, ROWS_PER_SALT.of(raw.sparkSession)) if scope else (None, mapping)
+    limit = ROWS_PER_SALT.of(raw.sparkSession)
+    ordinary, heavy = mapping.split_by_size(scope, row, limit) if scope else (None, mapping)
     parts = []
     if ordinary:
         place = F.row_number().over(Window.partitionBy(*map(quoted, scope)).orderBy(*order)).cast("bigint")

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulcro.functions.columns import quoted
 from pulcro.functions.registry import BUILT_IN, Registry
 from pulcro.functions.text import empty_to_null
 from pulcro.hadoop import SessionFiles
@@ -64,8 +63,8 @@ class FolderRun:
             return empty_to_null(self.file_format.fit_column(F.col(column))) if is_text else F.col(column)
 
         oversize = broadcast_if_small(self.receipts.where("outcome <> 'written'").select("file_path"))
-        written = self.cleaned.join(oversize, "file_path", "left_anti")
-        return written.select("file_path", "out_pos", *(held(name).alias(header) for header, name in self.columns.items()))
+        fields = (held(column).alias(header) for header, column in self.columns.items())
+        return self.cleaned.join(oversize, "file_path", "left_anti").select("file_path", "out_pos", *fields)
 
 
 def clean_folder(
@@ -154,7 +153,8 @@ def claim_outputs(files: DataFrame, output: Output, output_root: str | None = No
     # Names that differ only in case are one name on many file systems.
     named = checkpoint(named.withColumn("name", F.expr(f"lower(base || '.{extension}')")))
     # There is at most one folder per entry of the spec.
-    records = {folder: Journal(spark, f"{folder}/{_OWNERS}") for folder in named.agg(F.collect_set("folder")).first()[0]}
+    folders = named.agg(F.collect_set("folder")).first()[0]
+    records = {folder: Journal(spark, f"{folder}/{_OWNERS}") for folder in folders}
 
     claims = [named.selectExpr("folder", "name", "owner", "true AS is_new")]
     for folder, record in records.items():

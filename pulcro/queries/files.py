@@ -123,7 +123,8 @@ def export_ticket_workbooks(
     exports = rows.groupBy("export_id").agg(F.expr("count(*) AS at_most")).join(register, "export_id", "full")
 
     stem = F.regexp_replace("file_name", r"\.[^.]*\z", "")
-    name, ending = F.concat_ws("_", "export_id", F.regexp_replace(stem, r"(?U)[^\w .()-]", "_")), f".{workbook.extension}"
+    ending = f".{workbook.extension}"
+    name = F.concat_ws("_", "export_id", F.regexp_replace(stem, r"(?U)[^\w .()-]", "_"))
     path = F.concat(F.lit(f"{folder}/"), _first_bytes(name, _MAX_NAME_BYTES - len(ending)), F.lit(ending))
     outputs, columns = exports.withColumn("output_path", path), {name: name for name in RAW_COLUMNS}
     receipts = write_files(rows, outputs, "export_id", ["row_no"], columns, workbook)

@@ -83,7 +83,7 @@ class Workbook:
 
     def __post_init__(self) -> None:
         if not _SHEET_NAME.fullmatch(self.sheet_name):
-            raise ValueError(f"sheet name {self.sheet_name!r} needs 1 to 31 characters, without []:*?/\\ or outer quotes")
+            raise ValueError(f"sheet name {self.sheet_name!r} needs 1 to 31 characters, no []:*?/\\ or outer quotes")
 
     def fit(self, cells: pa.Array) -> pa.Array:
         """The values as the sheet will hold them: without what XML forbids, and cut to a cell's size."""

@@ -86,7 +86,8 @@ class _Workbook:
             if keep:
                 kept.append((number, cells))
         records = _below_header(kept if keep else self._rows(part), in_order)
-        return Sheet(name, header + [None] * (width - len(header)), list(records) if keep else records, max(last - 1, 0))
+        padded = header + [None] * (width - len(header))
+        return Sheet(name, padded, list(records) if keep else records, max(last - 1, 0))
 
     def _rows(self, part: str) -> Iterator[tuple[int, Cells]]:
         number = 0

@@ -166,7 +166,8 @@ def test_every_category_is_learned_however_many_there_are(spark):
 
 def test_every_desk_is_learned_however_many_there_are(spark):
     others = [f"string(NULL) AS {name}" for name in ("asunto", *PREDICTORS[1:])]
-    desks = spark.range(12_000).selectExpr("string(id % 4000) AS mesa_de_ayuda", "expm1(id % 5) AS known_hours", *others)
+    numbers = spark.range(12_000)
+    desks = numbers.selectExpr("string(id % 4000) AS mesa_de_ayuda", "expm1(id % 5) AS known_hours", *others)
     predicted = predict_hours(fit_resolution_model(desks), desks)
     error, error_of_the_median = predicted.selectExpr(
         "avg(abs(log1p(known_hours) - log1p(predicted_hours)))", "avg(abs(log1p(known_hours) - 2))"

@@ -120,7 +120,10 @@ def test_the_first_date_of_each_file_fixes_its_layout(spark):
 @pytest.mark.parametrize(
     ("settings", "dates"),
     [
-        ("format: free-form, day_first: true", {"05-07-2025": (2025, 7, 5), "7/25/2025 1:15 PM": (2025, 7, 25, 13, 15)}),
+        (
+            "format: free-form, day_first: true",
+            {"05-07-2025": (2025, 7, 5), "7/25/2025 1:15 PM": (2025, 7, 25, 13, 15)},
+        ),
         ("day_first: true", {"05/07/2025": (2025, 7, 5), "2025-07-06": (2025, 7, 6)}),
         (
             "format: ISO8601",
