@@ -8,8 +8,10 @@ from collections.abc import Sequence
 from pathlib import Path
 
 import yaml
+from pyspark.sql import DataFrame, SparkSession
 
 from pulcro.functions.tokens import Vocabulary
+from pulcro.plans.dry_run import dry_run
 from pulcro.plans.folder import checked_spec, clean_folder
 from pulcro.plans.resume import resume_folder
 from pulcro.plans.spec import SpecError, parse_spec
@@ -41,6 +43,7 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--legacy", action="store_true", help="leave white space where remove_pattern deletes")
     clean.add_argument("--typed", action="store_true", help="apply the spec's schema and null_handling")
     clean.add_argument("--resume", metavar="FOLDER", help="record finished files here, and skip those recorded")
+    clean.add_argument("--dry-run", action="store_true", help="only show what each step would change or lose")
     clean.set_defaults(command=_clean)
 
     tokens = commands.add_parser("tokens", help="count and price the tokens of the workbooks in a folder")
@@ -58,6 +61,10 @@ def _clean(options: argparse.Namespace) -> None:
     parsed = parse_spec(options.spec.read_text(encoding="utf-8"))
     spark = build_session()
     spec = checked_spec(spark, parsed, legacy=options.legacy, typed=options.typed)
+    if options.dry_run:
+        tried = dry_run(spark, spec)
+        _publish(options, steps=tried.effects.orderBy("field_name", "step_no"), skipped_inputs=tried.skipped)
+        return
     report = resume_folder(spark, spec, options.resume) if options.resume else clean_folder(spark, spec).report
     write_report(report, options.reports or new_folder(spark, "reports"), "files")
     report.groupBy("outcome").count().orderBy("outcome").show()
@@ -71,10 +78,13 @@ def _tokens(options: argparse.Namespace) -> None:
     spark = build_session()
     prices = spark.createDataFrame(rows, "model_name string, vocabulary string, input_usd_per_1k double")
     priced = price_workbooks(spark, options.folder, prices, list(models), vocabularies=vocabularies)
+    _publish(options, costs=priced.costs.orderBy("archivo"), unreadable_files=priced.unreadable)
 
-    reports = options.reports or new_folder(spark, "reports")
-    for name, report in {"costs": priced.costs.orderBy("archivo"), "unreadable_files": priced.unreadable}.items():
-        write_report(report, reports, name)
+
+def _publish(options: argparse.Namespace, **reports: DataFrame) -> None:
+    folder = options.reports or new_folder(SparkSession.active(), "reports")
+    for name, report in reports.items():
+        write_report(report, folder, name)
         report.show(_SHOWN_ROWS, truncate=False)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulcro.functions.columns import ColumnOrName, as_column, let
 from pulcro.functions.date_formats import MONTH_NAMES, UTC_OFFSET, WEEKDAY_NAMES, full_year, to_utc
-from pulcro.functions.dates import parse_mixed
+from pulcro.functions.dates import DAY, HOUR, MINUTE, MONTH, YEAR, parse_mixed
 from pulcro.functions.text import squeeze
 
 _SPANISH_MONTHS = (
@@ -37,23 +37,22 @@ _CLOCK = (
 _SERIAL = r"\A[2-5]\d{4}(?:\.\d+)?\z"
 _SERIAL_EPOCH = "1899-12-30"
 
-# Year, month, day, hour, minute, second and offset, with or without separators.
-_ISO = (
-    r"\A(\d{4})(?:-?(\d\d)(?:-?(\d\d)(?:[T ](\d\d)(?::?(\d\d)(?::?([0-5]\d(?:\.\d+)?))?)?"
-    rf" ?(?:Z|({UTC_OFFSET}))?)?)?)?\z"
-)
+# Each part has one group for its compact form and one for its separated form; a month may also stand alone.
+_ISO_DAY = rf"(?:(\d\d)(\d\d)|([-/. ])({MONTH})\4({DAY}))"
+_ISO_TIME = rf"(?:(\d\d)(?:(\d\d)([0-5]\d(?:\.\d+)?)?)?|({HOUR}):({MINUTE})(?::({MINUTE}(?:\.\d+)?))?)"
+_ISO = rf"\A\s*({YEAR})(?:{_ISO_DAY}(?:[T ]{_ISO_TIME}\s*+(?:Z|({UTC_OFFSET}))?\s*)?|[-/. ]({MONTH}))?\z"
+_ISO_PARTS = "$1,$2$5$14,$3$6,$7$10,$8$11,$9$12,$13"
 
 
 def parse_iso(text: ColumnOrName) -> Column:
-    """Read ISO 8601 calendar dates and times of any precision; offsets are moved to UTC."""
+    """Read year-first dates and times of any precision, compact or not. Offsets are moved to UTC."""
     text = as_column(text)
 
     def moment(parts: Column) -> Column:
         filled = (F.when(parts[i] == "", default).otherwise(parts[i]) for i, default in enumerate("011000"))
-        local = F.format_string("%s-%s-%s %s:%s:%s", *filled).try_cast("timestamp_ntz")
-        return F.when(parts[0].between("1678", "2261"), to_utc(local, parts[6]))
+        return to_utc(F.format_string("%s-%s-%s %s:%s:%s", *filled).try_cast("timestamp_ntz"), parts[6])
 
-    return F.when(text.rlike(_ISO), let(F.split(F.regexp_replace(text, _ISO, "$1,$2,$3,$4,$5,$6,$7"), ","), moment))
+    return F.when(text.rlike(_ISO), let(F.split(F.regexp_replace(text, _ISO, _ISO_PARTS), ","), moment))
 
 
 def parse_free_form(

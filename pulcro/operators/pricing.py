@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pulcro.functions.columns import ColumnOrName, as_column
 from pulcro.functions.tokens import Vocabulary, token_counts
 from pulcro.operators.lookup import broadcast_if_small
+from pulcro.session import text_table
 
 # The first one also serves models whose vocabulary is unknown.
 BUNDLED_VOCABULARIES = (Vocabulary("byte_bpe_50k"), Vocabulary("byte_bpe_multi_50k"))
@@ -67,6 +68,26 @@ class PriceList:
         return F.expr(f"array({', '.join(template.format(i) for i in range(len(self.vocabularies)))})")
 
 
+def resolve_models(
+    prices: DataFrame, names: Sequence[str], known: Sequence[Vocabulary] = BUNDLED_VOCABULARIES
+) -> DataFrame:
+    """A price list for models that are given only by name, each with its ``matched_model`` in ``prices``.
+
+    A name such as ``alto-2025-06`` takes the vocabulary of the longest listed model that it equals or
+    extends after a hyphen, and else the first ``known`` one. Only an exact match supplies a price.
+    """
+    stems = [(name, name[:at]) for name in names for at, character in enumerate(f"{name}-") if character == "-"]
+    wanted = text_table(prices.sparkSession, name=[name for name, _ in stems], stem=[stem for _, stem in stems])
+    matches = wanted.join(prices, F.expr("stem = model_name"), "left").groupBy("name")
+    vocabulary = F.expr("max_by(vocabulary, model_name)")
+    is_known = vocabulary.isin([entry.name for entry in known])
+    return matches.agg(
+        F.max("model_name").alias("matched_model"),
+        F.when(is_known, vocabulary).otherwise(known[0].name).alias("vocabulary"),
+        F.expr("max(input_usd_per_1k) FILTER (WHERE name = model_name) AS input_usd_per_1k"),
+    ).withColumnRenamed("name", "model_name")
+
+
 def input_cost(tokens: ColumnOrName, usd_per_1k: ColumnOrName = "input_usd_per_1k") -> Column:
     """The unrounded cost in USD; an unpriced model costs nothing."""
     return F.coalesce(as_column(tokens) / 1000.0 * as_column(usd_per_1k), F.lit(0.0))

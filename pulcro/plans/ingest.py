@@ -1,4 +1,4 @@
-"""Loading files into one raw table, and checking their headers beforehand."""
+"""Loading files into one raw table, and checking their headers and types beforehand."""
 
 from __future__ import annotations
 
@@ -7,10 +7,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulcro.functions.text import normalize_text
+from pulcro.functions import normalize_text, parse_mixed, to_float, to_int
+from pulcro.operators.duplicates import first_per_key
+from pulcro.operators.lookup import attach
+from pulcro.session import checkpoint
 from pulcro.sinks.grouped import GroupedTable
 from pulcro.sources.listing import Listing
-from pulcro.sources.scan import scan_rows
+from pulcro.sources.scan import scan_cells, scan_rows, skipped_inputs
+
+# How a cell is read as each type. A column has the first type that fits all its cells.
+_READERS = {"int": to_int, "float": to_float, "datetime": parse_mixed}
+
+# Of equally frequent types of a header, the first here is its usual one.
+_SAFEST_FIRST = ["string", "float", "int", "datetime"]
 
 
 def ingest(listing: Listing, headers: Mapping[str, str], path: str) -> tuple[DataFrame, DataFrame]:
@@ -23,8 +32,7 @@ def ingest(listing: Listing, headers: Mapping[str, str], path: str) -> tuple[Dat
     scan = scan_rows(listing, headers).checkpoint()
     table = GroupedTable(listing.files.sparkSession, path, "file_path")
     table.replace(scan.data(), emptied=scan.files().where("n_rows = 0"))
-    missing = listing.missing_entries().withColumn("reason", F.lit("no such file or folder"))
-    return table.read(), scan.unreadable().unionByName(missing)
+    return table.read(), skipped_inputs(listing, scan)
 
 
 def header_drift(listing: Listing, expected: Sequence[str]) -> DataFrame:
@@ -41,3 +49,25 @@ def header_drift(listing: Listing, expected: Sequence[str]) -> DataFrame:
     wanted = compared.withColumn("wanted", F.transform("missing_headers", lambda header: normalize_text(header)))
     near_misses = F.filter("extra_headers", lambda header: F.array_contains("wanted", normalize_text(header)))
     return wanted.select(*compared.columns[:-1], near_misses.alias("near_misses"), "repeated_headers")
+
+
+def infer_schemas(listing: Listing) -> tuple[DataFrame, DataFrame]:
+    """The type of every named column in each file's first sheet, and the inputs that were skipped.
+
+    Per ``file_path`` and ``header`` it counts the filled cells and those that each type can read.
+    ``inferred_type`` is null for an empty column; ``usual_type`` is that header's commonest one.
+    """
+    scan = scan_cells(listing).checkpoint()
+    cells = scan.data().where("sheet_no = 1 AND header <> ''")
+    readable = (F.count(read("cell_text")).alias(f"n_{kind}") for kind, read in _READERS.items())
+    counts = cells.groupBy("file_path", "header", "col_no").agg(F.count("cell_text").alias("n_filled"), *readable)
+    fitting = F.coalesce(*(F.when(F.expr(f"n_{kind} = n_filled"), kind) for kind in _READERS), F.lit("string"))
+    leftmost = first_per_key(counts, ["file_path", "header"], ["col_no"]).drop("col_no")
+    columns = checkpoint(leftmost.withColumn("inferred_type", F.when(F.col("n_filled") > 0, fitting)))
+
+    kind = F.col("inferred_type")
+    standing = F.struct(kind.isNotNull(), "count", -F.array_position(F.lit(_SAFEST_FIRST), kind))
+    votes = columns.groupBy("header", kind).count().groupBy("header")
+    usual = votes.agg(F.max_by(kind, standing).alias("usual_type"), F.sum("count").alias("n_files"))
+    typed = attach(columns, usual, ["header"], weight="n_files", spread_by=["file_path"]).drop("n_files")
+    return typed, skipped_inputs(listing, scan)

@@ -1,11 +1,12 @@
-"""What the notes on tickets contain besides prose."""
+"""Cleaning the notes on tickets, and what they contain besides prose."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulcro.functions import regex_extract, strip_leading_zeros
+from pulcro.functions import empty_to_null, normalize_text, regex_extract, remove_pattern, strip_leading_zeros
+from pulcro.operators.duplicates import first_per_key
 
 MAIL_TAG = r"\[ref:[0-9a-f]+\]"
 ASSET_TAG = r"(pc|imp|tel)-([0-9]+)"
@@ -13,6 +14,21 @@ ERROR_CODE = r"error:?\s*([0-9]+)"
 DUPLICATE_OF = r"duplicado de #([0-9a-z-]+)"
 
 
+def distinct_notes(deliveries: DataFrame) -> DataFrame:
+    """Each note once, however often the feed delivered it."""
+    return first_per_key(deliveries, ["note_id"], ["note_id"])
+
+
+def clean_notes(notes: DataFrame) -> DataFrame:
+    """``note_id``, the ticket's cleaned ``id``, ``posted_at`` and the ``clean_body``: untagged and normalized."""
+    return (
+        notes.withColumn("body", remove_pattern("body", MAIL_TAG))
+        .withColumn("body", normalize_text("body"))
+        .withColumns({"id": strip_leading_zeros("ticket_id"), "clean_body": empty_to_null("body")})
+        .select("note_id", "id", "posted_at", "clean_body")
+    )
+
+
 def duplicate_links(notes: DataFrame) -> DataFrame:
     """``note_id``, ``node`` and ``target`` for each note that declares its ticket a duplicate of another."""
     likely = notes.where("ticket_id <> '' AND contains(body, ' #')")

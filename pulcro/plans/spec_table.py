@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from pulcro.functions.casts import to_text
 from pulcro.functions.registry import BUILT_IN, Registry
+from pulcro.plans.dry_run import EFFECTS, dry_run
 from pulcro.plans.folder import FolderRun, checked_spec, clean_listing, list_inputs
 from pulcro.plans.spec import Spec, SpecError
 from pulcro.session import text_table
@@ -33,13 +34,7 @@ class SpecRuns:
 
     def report(self) -> DataFrame:
         """Every run's report under its ``spec_name``, plus one row per rejected spec."""
-        rejected = text_table(self.spark, spec_name=self.rejected, reason=self.rejected.values())
-        reports = (run.report.withColumn("spec_name", F.lit(name)) for name, run in self.runs.items())
-        return reduce(
-            lambda left, right: left.unionByName(right, allowMissingColumns=True),
-            reports,
-            rejected.withColumn("outcome", F.lit("rejected")),
-        )
+        return _report(self.spark, {name: run.report for name, run in self.runs.items()}, self.rejected)
 
     def values(self) -> DataFrame:
         """The cleaned rows of all specs in one shape: one row per field, with its value as text."""
@@ -60,14 +55,7 @@ def run_specs(
     Under an ``output_root`` each spec writes into a folder named after it, so that two specs cannot
     replace each other's outputs.
     """
-    spark = specs.sparkSession
-    valid, rejected = {}, {}
-    for name, text in specs.select("spec_name", "spec_yaml").toLocalIterator():
-        try:
-            valid[name] = checked_spec(spark, text, registry)
-        except SpecError as error:
-            rejected[name] = str(error)
-            log.warning("spec %s is rejected: %s", name, error)
+    spark, (valid, rejected) = specs.sparkSession, _validate(specs, registry)
 
     def run(name: str, spec: Spec) -> FolderRun:
         root = output_root and f"{output_root}/{_folder_name(name)}"
@@ -78,6 +66,37 @@ def run_specs(
     return SpecRuns(spark, {name: future.result() for name, future in started.items()}, rejected)
 
 
+def try_specs(
+    specs: DataFrame, *, files: DataFrame | None = None, registry: Registry = BUILT_IN
+) -> tuple[DataFrame, DataFrame]:
+    """Give each valid spec a dry run. Returns the effects by ``spec_name``, and what was rejected or skipped."""
+    spark, (valid, rejected) = specs.sparkSession, _validate(specs, registry)
+    runs = {name: dry_run(spark, spec, files=files) for name, spec in valid.items()}
+    tables = [run.effects.select(F.lit(name).alias("spec_name"), "*") for name, run in runs.items()]
+    effects = reduce(DataFrame.union, tables) if tables else spark.createDataFrame([], f"spec_name string, {EFFECTS}")
+    skipped = {name: run.skipped.withColumn("outcome", F.lit("skipped")) for name, run in runs.items()}
+    return effects, _report(spark, skipped, rejected)
+
+
+def _validate(specs: DataFrame, registry: Registry) -> tuple[dict[str, Spec], dict[str, str]]:
+    valid, rejected = {}, {}
+    for name, text in specs.select("spec_name", "spec_yaml").toLocalIterator():
+        try:
+            valid[name] = checked_spec(specs.sparkSession, text, registry)
+        except SpecError as error:
+            rejected[name] = str(error)
+            log.warning("spec %s is rejected: %s", name, error)
+    return valid, rejected
+
+
+def _report(spark: SparkSession, reports: dict[str, DataFrame], rejected: dict[str, str]) -> DataFrame:
+    return reduce(
+        lambda left, right: left.unionByName(right, allowMissingColumns=True),
+        (report.withColumn("spec_name", F.lit(name)) for name, report in reports.items()),
+        text_table(spark, spec_name=rejected, reason=rejected.values()).withColumn("outcome", F.lit("rejected")),
+    )
+
+
 def _folder_name(spec_name: str) -> str:
     return "".join(c if c.isalnum() or c in "-_" else f"+{ord(c):x}+" for c in spec_name) or "+"
 

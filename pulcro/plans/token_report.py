@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulcro.functions.tokens import NULL_TEXT, Vocabulary
 from pulcro.operators.duplicates import first_per_key
-from pulcro.operators.pricing import BUNDLED_VOCABULARIES, PriceList, billed_cost
+from pulcro.operators.pricing import BUNDLED_VOCABULARIES, PriceList, billed_cost, resolve_models
 from pulcro.session import checkpoint, text_table
 from pulcro.sources.listing import WORKBOOK_NAMES, list_files, name_of
 from pulcro.sources.scan import scan_cells
@@ -93,3 +95,21 @@ def estimate_note_tokens(notes: DataFrame, prices: PriceList, sample_size: int =
     )
     estimates = f"transform(tokens, counted -> bigint(rint(try_divide(counted, size) * {total_size}L)))"
     return totals.selectExpr(f"{n_notes}L AS n_notes", "n_sampled", f"{estimates} AS est_tokens")
+
+
+def quote_models(sources: Mapping[str, DataFrame], prices: DataFrame, names: Sequence[str]) -> DataFrame:
+    """What sending all cells of each text table in ``sources`` would cost; see :func:`resolve_models`."""
+    models = checkpoint(resolve_models(prices, names))
+    price_list = PriceList.of(models)
+
+    def totals(name: str, cells: DataFrame) -> DataFrame:
+        counted = cells.select(price_list.count(*cells.columns).alias("n_tokens"))
+        n_cells = F.expr(f"count(*) * {len(cells.columns)} AS n_cells")
+        return counted.agg(F.lit(name).alias("source_name"), n_cells, price_list.total("n_tokens").alias("n_tokens"))
+
+    priced = price_list.per_model(reduce(DataFrame.union, starmap(totals, sources.items())), "n_tokens")
+    return priced.join(models.drop("input_usd_per_1k"), "model_name").select(
+        F.col("model_name").alias("requested_name"),
+        *("source_name", "matched_model", "vocabulary", "n_cells", "n_tokens"),
+        billed_cost("n_tokens").alias("cost_usd"),
+    )

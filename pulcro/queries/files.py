@@ -13,10 +13,10 @@ from pulcro.hadoop import SessionFiles
 from pulcro.operators.duplicates import repeated_keys
 from pulcro.operators.lookup import attach
 from pulcro.plans.folder import clean_folder
-from pulcro.plans.ingest import header_drift, ingest
+from pulcro.plans.ingest import header_drift, infer_schemas, ingest
 from pulcro.plans.resume import resume_folder
 from pulcro.plans.spec import Output, Spec
-from pulcro.plans.spec_table import run_specs
+from pulcro.plans.spec_table import run_specs, try_specs
 from pulcro.plans.tickets import HEADERS, RAW_COLUMNS, STANDARD_RULES
 from pulcro.session import checkpoint, new_folder
 from pulcro.sinks.files import write_files
@@ -68,6 +68,15 @@ def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_drift(_inputs(spark, data_dir), list(HEADERS.values()))
 
 
+def infer_file_schemas(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The type of every column of every file, beside the type that its header has in most files."""
+    files = read_table(spark, data_dir, "source_files")
+    tabular = files.where(F.col("file_path").rlike(f"{DELIMITED_NAMES}|{WORKBOOK_NAMES}"))
+    types, skipped = infer_schemas(Listing.of_table(tabular))
+    write_report(skipped, output_dir or new_folder(spark, "schemas"), "unreadable_files")
+    return types
+
+
 def ingest_folder_to_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all input files, uncleaned, into one table with the 11 raw ticket columns."""
     output_dir = output_dir or new_folder(spark, "ingest")
@@ -106,6 +115,14 @@ def clean_by_spec(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return runs.values()
 
 
+def dry_run_specs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """How many values each step of every valid spec would change or lose. Only a report is written."""
+    specs, files = (read_table(spark, data_dir, name) for name in ("cleaning_specs", "source_files"))
+    effects, report = try_specs(specs, files=files)
+    write_report(report, output_dir or new_folder(spark, "specs"), "dry_run_report")
+    return effects
+
+
 def export_notes_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write all notes as semicolon-separated files; returns the records that the files hold."""
     notes = read_table(spark, data_dir, "ticket_notes").select("note_id", "ticket_id", "posted_at", "author", "body")

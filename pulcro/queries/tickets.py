@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulcro.operators.duplicates import DUPLICATE_FLAG, greatest_per_key, keep_first, mark_duplicates, merge_fields
+from pulcro.plans.dossiers import build_dossiers, decoded_mails, latest_entries
+from pulcro.plans.notes import clean_notes, distinct_notes
 from pulcro.plans.tickets import (
     FIELDS,
     ROW,
     VERSION,
     clean_exports,
+    current_tickets,
     identified,
     own_group_without_id,
     store_exports,
@@ -19,6 +22,7 @@ from pulcro.plans.tickets import (
 )
 from pulcro.plans.upsert import CurrentTickets
 from pulcro.session import new_folder
+from pulcro.sinks.journal import Journal
 from pulcro.sinks.tables import write_table
 from pulcro.sources.tables import read_spread, read_table
 
@@ -86,3 +90,16 @@ def upsert_current_tickets(spark: SparkSession, data_dir: str, output_dir: str |
     table = CurrentTickets(spark, f"{output_dir or new_folder(spark, 'upsert')}/current_tickets")
     table.merge(read_table(spark, data_dir, "ticket_rows"), read_table(spark, data_dir, "ticket_exports"))
     return table.read()
+
+
+def build_ticket_dossiers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every current ticket with its notes, mails and time entries summed up, and apart those of no ticket."""
+    dossiers = build_dossiers(
+        current_tickets(read_table(spark, data_dir, "ticket_rows")),
+        clean_notes(distinct_notes(read_table(spark, data_dir, "ticket_notes"))),
+        decoded_mails(read_table(spark, data_dir, "mail_bodies")),
+        latest_entries(read_table(spark, data_dir, "work_logs")),
+    )
+    stored = Journal(spark, f"{output_dir or new_folder(spark, 'dossiers')}/dossiers")
+    stored.replace(tickets=dossiers.tickets, **{f"unmatched_{kind}": rows for kind, rows in dossiers.unmatched.items()})
+    return stored.rows("tickets")

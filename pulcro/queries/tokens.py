@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulcro.functions import strip_leading_zeros
 from pulcro.operators.cells import value_counts_of_every_column
 from pulcro.operators.pricing import PriceList, billed_cost, input_cost
+from pulcro.plans.dossiers import decoded_mails
+from pulcro.plans.notes import clean_notes, distinct_notes
 from pulcro.plans.tickets import FIELDS, RAW_COLUMNS, current_tickets, surviving_tickets
-from pulcro.plans.token_report import estimate_note_tokens, note_tokens, price_workbooks
+from pulcro.plans.token_report import estimate_note_tokens, note_tokens, price_workbooks, quote_models
 from pulcro.queries.files import DROP_FOLDER
 from pulcro.session import new_folder
 from pulcro.sinks.tables import write_report
 from pulcro.sources.tables import read_spread, read_table
 
 REPORTED_MODELS = ("alto", "medio", "ligero")
+QUOTED_NAMES = ("alto", "alto-2025-06", "altozano", "medio", "ligero", "ensayo-mini", "nuevo")
 
 
 def price_list(spark: SparkSession, data_dir: str) -> PriceList:
@@ -129,6 +134,17 @@ def estimate_token_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return priced.select("model_name", "n_notes", "n_sampled", "est_tokens", cost)
 
 
+def quote_models_by_name(spark: SparkSession, data_dir: str, names: Sequence[str] = QUOTED_NAMES) -> DataFrame:
+    """The cost of sending all cleaned tickets, notes and mails to models that are given only by name."""
+    tickets = current_tickets(read_table(spark, data_dir, "ticket_rows"))
+    sources = {
+        "tickets": tickets.withColumn("nivel", F.expr("string(nivel)")).select(*FIELDS),
+        "notes": clean_notes(distinct_notes(read_table(spark, data_dir, "ticket_notes"))).select("clean_body"),
+        "mails": decoded_mails(read_table(spark, data_dir, "mail_bodies")).select("text"),
+    }
+    return quote_models(sources, read_table(spark, data_dir, "model_prices"), names)
+
+
 def _tokens_per_export(rows: DataFrame, columns: tuple[str, ...], prices: PriceList, name: str) -> DataFrame:
     counted = rows.select("export_id", prices.count(*columns).alias(name))
     return counted.groupBy("export_id").agg(prices.total(name).alias(name))

@@ -9,13 +9,11 @@ from pulcro import functions as fn
 from pulcro.functions.dates import day_first_vote
 from pulcro.operators.lookup import attach
 from pulcro.operators.schema import missing_to_null
+from pulcro.plans.dossiers import decoded_mails
 from pulcro.plans.notes import ASSET_TAG, ERROR_CODE, MAIL_TAG
 from pulcro.plans.tickets import DATES, RAW_COLUMNS, ROW, SCOPE, ticket_mapping
 from pulcro.sources.tables import read_spread, read_table
 
-# What the mail gateway sends. The first is assumed when a mail names none.
-MAIL_CHARSETS = ("utf-16", "utf-8", "latin-1", "cp1252")
-
 _EACH_DATE = [f"dates[{index}] AS {name}" for index, name in enumerate(DATES)]
 
 
@@ -61,9 +59,7 @@ def restrict_note_charsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_mail_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mail's bytes decoded by the character set it names, without the broken sequences."""
-    charset = F.coalesce("charset_name", F.lit(MAIL_CHARSETS[0]))
-    mails = read_table(spark, data_dir, "mail_bodies")
-    return mails.select("mail_id", fn.decode_bytes("payload", charset, MAIL_CHARSETS).alias("body"))
+    return decoded_mails(read_table(spark, data_dir, "mail_bodies")).select("mail_id", "body")
 
 
 def split_category_path(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +92,17 @@ def parse_dates_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*SCOPE, ROW, *(fn.parse_mixed(raw).alias(name) for name, raw in DATES.items()))
 
 
+def parse_dates_iso8601(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three dates of our own and the partners' rows, read as ISO 8601 and moved to UTC."""
+
+    def dates_of(table: str) -> DataFrame:
+        dates = F.transform(F.array(*DATES.values()), lambda text: fn.parse_iso(text))
+        rows = read_spread(spark, data_dir, table).withColumns({"table_name": F.lit(table), "dates": dates})
+        return rows.selectExpr("table_name", *SCOPE, ROW, *_EACH_DATE)
+
+    return dates_of("ticket_rows").union(dates_of("partner_dates"))
+
+
 def repair_day_first_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three dates in the day order that most of their export shows, and whether that ``changed`` them."""
     rows = _with_day_first(read_spread(spark, data_dir, "ticket_rows"))

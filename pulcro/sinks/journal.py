@@ -60,6 +60,10 @@ class Journal:
         """Let these tables stand for all commits so far."""
         self._write(self.next_number() - 1, _SNAPSHOT, tables)
 
+    def replace(self, **tables: DataFrame) -> None:
+        """Make one more commit, whose tables take the place of all earlier ones at once."""
+        self._write(self.next_number(), _SNAPSHOT, tables)
+
     def _write(self, number: int, kind: str, tables: dict[str, DataFrame]) -> None:
         name = f"{number:012d}-{kind}-{uuid.uuid4().hex}"
         stamped = {table: rows.withColumn("_commit", F.expr(f"{number}L")) for table, rows in tables.items()}

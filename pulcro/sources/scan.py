@@ -18,6 +18,7 @@ from typing import Any, BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pulcro import storage
@@ -97,6 +98,12 @@ def scan_cells(listing: Listing) -> Scan:
     return Scan(_read(listing, None), _unpack_cells)
 
 
+def skipped_inputs(listing: Listing, scan: Scan) -> DataFrame:
+    """``file_path`` and ``reason`` for the listing's missing entries and the scan's unreadable files."""
+    missing = listing.missing_entries().withColumn("reason", F.lit("no such file or folder"))
+    return scan.unreadable().unionByName(missing)
+
+
 def _unpack_cells(records: DataFrame) -> DataFrame:
     return records.selectExpr("*", "posexplode_outer(cells) AS (place, cell)").selectExpr(
         "file_path",

@@ -23,6 +23,9 @@ SCHEMAS = {
         amount_text string, duration_text string, visit_text string, warranty_text string, asset_no double""",
     # Mail texts, still encoded.
     "mail_bodies": "mail_id bigint, ticket_id string, charset_name string, payload binary",
+    # The raw dates of exports from partners' tools.
+    "partner_dates": """export_id bigint, row_no bigint, exported_at timestamp_ntz, day_first boolean,
+        fecha_de_creacion string, fecha_de_cierre string, fecha_de_solucion string""",
     # Small tables that are kept by hand.
     "allowed_lists": "field_name string, allowed_value string",
     "model_prices": "model_name string, vocabulary string, input_usd_per_1k double, output_usd_per_1k double",

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pulcro.functions import empty_to_null, normalize_text, remove_pattern, strip_leading_zeros
 from pulcro.operators.pricing import PriceList, billed_cost
-from pulcro.plans.notes import MAIL_TAG
+from pulcro.plans.notes import clean_notes
 from pulcro.session import ship_package
 from pulcro.streaming.runner import start, start_upserts
 
@@ -23,13 +22,7 @@ _CLEAN_NOTES = "note_id bigint, id string, posted_at timestamp_ntz, clean_body s
 
 def start_clean_notes(notes: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append each note once to a table in ``folder``, without mail tags and normalized."""
-    cleaned = (
-        first_deliveries(notes.select("note_id", "ticket_id", "posted_at", "body"))
-        .withColumn("body", remove_pattern("body", MAIL_TAG))
-        .withColumn("body", normalize_text("body"))
-        .withColumns({"id": strip_leading_zeros("ticket_id"), "clean_body": empty_to_null("body")})
-        .select("note_id", "id", "posted_at", "clean_body")
-    )
+    cleaned = clean_notes(first_deliveries(notes.select("note_id", "ticket_id", "posted_at", "body")))
     writer = cleaned.writeStream.format("parquet").option("path", f"{folder}/table")
     return start(notes.sparkSession, writer, folder, every)
 

@@ -33,6 +33,9 @@ def test_clean_then_price(tmp_path, capsys):
     spec = tmp_path / "spec.yaml"
     spec.write_text(text.replace("[inbox]", f"[{tmp_path}/inbox]").replace("dir: ", f"dir: {tmp_path}/"))
 
+    main(["clean", str(spec), "--dry-run"])
+    assert "strip_leading_zeros" in capsys.readouterr().out and not (tmp_path / "cleaned").exists()
+
     main(["clean", str(spec), "--legacy", "--reports", str(tmp_path / "reports")])
     [(_, [_, row])] = plain.workbook_sheets((tmp_path / "cleaned/a_clean.xlsx").read_bytes())
     assert list(filter(None, row)) == ["campo  sur", "2", "7"]

@@ -7,7 +7,7 @@ import pytest
 from pulcro.plans import resume
 from pulcro.plans.folder import clean_folder
 from pulcro.plans.ingest import header_drift, ingest
-from pulcro.plans.spec_table import run_specs
+from pulcro.plans.spec_table import run_specs, try_specs
 from pulcro.settings import ROWS_PER_CSV
 from pulcro.sources.listing import list_files
 from tests import plain
@@ -133,6 +133,30 @@ def test_specs_from_a_table_cannot_write_outside_their_folder(spark, tmp_path):
     assert list(runs.rejected) == ["bad", "mistyped"]
 
 
+def test_a_dry_run_counts_what_each_step_does_and_writes_nothing(spark, inbox, tmp_path):
+    (inbox / "a.csv").write_text("N\n 1\n02\nb\nb\na\n a\n \nNA\n")
+    (inbox / "broken.csv").write_text("")
+    text = "{input_files: [%s], output: {}, mappings: {n: {source: N, transforms: [{name: trim}, %s]}}}"
+    specs = [
+        ("counted", text % (inbox, "{name: cast_type, to: int}")),
+        ("idle", text % (tmp_path / "lost", "{name: to_datetime}")),
+        ("bad", text % (inbox, "{name: shout}")),
+    ]
+    effects, report = try_specs(spark.createDataFrame(specs, ["spec_name", "spec_yaml"]))
+    assert_rows(
+        effects,
+        [
+            ("counted", "n", 0, "source", 8, 7, 0, 0, 0, None),
+            ("counted", "n", 1, "trim", 8, 7, 1, 0, 3, None),
+            ("counted", "n", 2, "cast_type", 8, 2, 0, 5, 1, "a"),
+            *(("idle", "n", n, name, 0, 0, 0, 0, 0, None) for n, name in enumerate(["source", "trim", "to_datetime"])),
+        ],
+    )
+    outcomes = dict(report.select("spec_name", "outcome").collect())
+    assert outcomes == {"bad": "rejected", "counted": "skipped", "idle": "skipped"}
+    assert len(list(inbox.iterdir())) == 2
+
+
 def test_a_restart_finishes_the_rest_and_leaves_finished_outputs_alone(spark, inbox, tmp_path, monkeypatch):
     for name in "abcdef":
         (inbox / f"{name}.csv").write_text(f"ID\n{name}\n")

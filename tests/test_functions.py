@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pulcro import functions as fn
+from pulcro.plans.dossiers import MAIL_CHARSETS
 from pulcro.plans.tickets import DATES
-from pulcro.queries.values import MAIL_CHARSETS, decode_mail_bodies, parse_free_form_dates
+from pulcro.queries.values import decode_mail_bodies, parse_dates_iso8601, parse_free_form_dates
 from pulcro.queries.work_logs import to_minutes
 from tests import plain
 from tests.helpers import assert_rows, evaluate, load, store
@@ -242,6 +243,26 @@ def test_parse_free_form_dates_takes_day_order_and_year_from_the_export(spark, d
     )
 
 
+def test_parse_dates_iso8601(spark, data_dir, tmp_path):
+    dates = {
+        "\t 2025": (2025, 1, 1),
+        "2025.7": (2025, 7, 1),
+        "20250725": (2025, 7, 25),
+        "2025 7 5 3:4 ": (2025, 7, 5, 3, 4),
+        "2025/07/25T13": (2025, 7, 25, 13),
+        "20250725 131501.123456789+0530": (2025, 7, 25, 7, 45, 1, 123456),
+        "2261-12-31T23:00:00 -06": (2262, 1, 1, 5),
+        "2025-03-09T02:30Z\n": (2025, 3, 9, 2, 30),
+    }
+    rejected = "202507,2025-07-25 ,2025-07/25,2025-07T13,2025-07-25T1,2025-07-25t13:15,2025-07-25T24,20250229,2025-W30"
+    dates |= dict.fromkeys([*rejected.split(","), "2025-07-25Z", "2025-07-25T13:15+24", "20250725T1360", "1677", None])
+    rows = [{"export_id": 1, "row_no": n, "fecha_de_cierre": text} for n, text in enumerate(dates)]
+    tables = store(tmp_path, data_dir, ticket_rows=rows[:1], partner_dates=rows)
+    expected = [(1, n, None, parts and datetime(*parts), None) for n, parts in enumerate(dates.values())]
+    labelled = [("ticket_rows", *expected[0]), *(("partner_dates", *row) for row in expected)]
+    assert_rows(parse_dates_iso8601(spark, tables), labelled)
+
+
 def test_decode_mail_bodies(spark, data_dir):
     def body(payload, name):
         name = "utf-16" if name is None else name.lower()
