@@ -37,6 +37,8 @@ _FURNITURE_WORDS = frozenset(
 _HEADER_WORD = "header"
 _ARTICLE_WORDS = frozenset("article entry main post story".split())
 
+_SHORTEST_ARTICLE = 200
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>?|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?""", re.S
 )
@@ -82,6 +84,11 @@ class Element:
         """Whether this could be the element around a page's main text."""
         return self.parent is None or self.tag in _CONTAINERS
 
+    @property
+    def is_link_list(self) -> bool:
+        """Whether this holds several links and little else."""
+        return self.n_links >= 3 and self.n_link_chars >= 0.8 * self.n_chars
+
     def lineage(self) -> Iterator[Element]:
         """This element and those around it, without the page itself."""
         element = self
@@ -142,12 +149,14 @@ class _Reader:
         self.n_open: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.n_link_chars = 0
+        self.after_break = False
 
     def text(self, raw: str) -> None:
         _, _, linked, muted = self.stack[-1]
         if not muted:
             self.pieces.append(unescape(raw))
             self.n_link_chars += len(self.pieces[-1]) if linked else 0
+            self.after_break = self.after_break and raw.isspace()
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -157,7 +166,11 @@ class _Reader:
             ):
                 self.close(inner)
         elif tag == "br":
+            # One line break is a space; two in a row part paragraphs.
+            if self.after_break:
+                self._end_block()
             self.pieces.append(" ")
+            self.after_break = True
         if tag in _VOID or tag not in _BLOCKS and tag != "a" and attributes.endswith("/"):
             return
         _, element, linked, muted = self.stack[-1]
@@ -186,11 +199,16 @@ class _Reader:
             self._pop()
         page, *elements = self.outline.elements
         page.stop = len(self.outline.blocks)
+        most_text = max((page.n_chars - page.n_link_chars) / 2, _SHORTEST_ARTICLE)
         for element in elements:
             parent, traits = element.parent, element.traits
-            is_menu = element.n_links >= 3 and element.n_link_chars >= 0.8 * element.n_chars and not parent.in_article
-            element.hidden = parent.hidden or (traits.furniture or is_menu) and not element.holds_article
-            element.in_header = parent.in_header or traits.header and not element.holds_article
+            is_menu = element.is_link_list and not parent.in_article
+            # A wrapper around the whole article may well be a form, or be named after its sidebar.
+            is_wrapper = element.holds_article or (
+                element.is_container and element.holds_title and element.n_chars - element.n_link_chars > most_text
+            )
+            element.hidden = parent.hidden or (traits.furniture or is_menu) and not is_wrapper
+            element.in_header = parent.in_header or traits.header and not is_wrapper
             element.in_article = parent.in_article or traits.article and not element.in_header
         return self.outline
 

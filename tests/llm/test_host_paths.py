@@ -35,6 +35,8 @@ LAYOUTS = {
     (
         f"<div class=x>{MENU}</div><div class=y><h1>Bare</h1><div class=z><p>{LONG}</p></div></div><div>Imprint</div>"
     ): f"Bare\n{LONG.strip()}",
+    f"<div class=sidebar-left><h1>Plain</h1>{LONG}<br> <br>End<br>here</div>": f"Plain\n{LONG.strip()}\nEnd here",
+    "<div id=header><h1>Site</h1></div><table><tr><td><p>Cell</p></td></table>": "Cell",
     "<div>" * 20_000 + "deep": "deep",
     "<article>" + "<p>again</p>" * 50_000: "\n".join(["again"] * 50_000),
 }
