@@ -26,7 +26,7 @@ from pulcro.llm import tiles
 from pulcro.llm.batches import lists, offsets_of, slices, split, unlist
 from pulcro.llm.frames import identity, unwrap, with_facts
 from pulcro.llm.words import SLICE_BYTES, scramble, shingle_sets
-from pulcro.operators.lookup import broadcast_if_small
+from pulcro.operators.lookup import attach, broadcast_if_small
 from pulcro.session import ship_package, stash
 
 _SAMPLES = 128
@@ -95,13 +95,14 @@ def jaccard_classes(
     not a text are different documents, told apart by ``text_hash``. A null id sorts after all others.
 
     Copies are merged before anything is compared, so a group of them costs no more than one text.
-    Counting the links among ``m`` different near copies takes ``m * m`` steps, spread over tiles.
+    A tight crowd of near copies forms a core, whose links are counted without comparing. Only its
+    looser members are compared with all others, in tiles.
     """
     rows = docs.select(_identity(key, text).alias("identity"), as_column(text).alias("text"))
     sketches = stash(_sketch(rows, join))
     sets = tiles.merge_copies(sketches, "size", "samples")
     findings = _brute_force(rows, sets, _small_buckets(sets, join), join)
-    return tiles.link_classes(sketches, sets, findings).selectExpr(
+    return tiles.link_classes(sketches, sets, *findings).selectExpr(
         "identity.id AS doc_id", "leader.id AS class_id", "n_links", "leader = identity AS kept", "identity.text_hash"
     )
 
@@ -187,11 +188,30 @@ def _split(walking: DataFrame, join: JaccardJoin, may_be_dense: bool) -> DataFra
     squares = " + ".join(f"pow(avg((samples[{i}] & 1) * 2 - 1), 2)" for i in range(_DENSITY_SAMPLES))
     density = F.expr(f"({squares}) / {_DENSITY_SAMPLES}" if may_be_dense else "0D").alias("density")
     ended = f"n_nodes <= {join.bucket_limit} OR density >= {join.dense_share * join.threshold} AS ended"
-    return tiles.shared_buckets(members, density).selectExpr("node", "run", "bucket", "name", "n_blocks", ended)
+    shared = tiles.shared_buckets(members, density, F.min("node").alias("pivot"))
+    return shared.selectExpr("node", "run", "bucket", "name", "n_blocks", "pivot", ended)
 
 
-def _brute_force(rows: DataFrame, sets: DataFrame, ended: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Compare within the buckets. Only texts whose samples agree with another's are read and shuffled."""
+def _with_cores(rows: DataFrame, nodes: DataFrame, ended: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Give a ``core`` to each set within half the allowed distance of the first set in its crowded buckets."""
+    least_similarity = (1 + join.threshold) / 2
+
+    @F.arrow_udf("boolean")
+    def is_close(texts: pa.Array, pivots: pa.Array) -> pa.Array:
+        pivots = pivots.dictionary_encode()
+        centres = split(*shingle_sets(pivots.dictionary, join.words))
+        sets = (members for part in slices(texts, SLICE_BYTES) for members in split(*shingle_sets(part, join.words)))
+        return pa.array(_jaccard(own, centres[at]) > least_similarity for own, at in zip(sets, pivots.indices.tolist()))
+
+    pivots = ended.where("n_blocks > 1").groupBy("node").agg(F.min("pivot").alias("core"))
+    texts = stash(_texts(rows, nodes.select("node", "first").join(pivots, "node")))
+    centres = texts.groupBy("core").count().join(texts.selectExpr("node AS core", "text AS centre"), "core")
+    close = attach(texts, centres, ["core"], weight="count", spread_by=["node"]).where(is_close("text", "centre"))
+    return stash(nodes.join(close.select("node", "core"), "node", "left"))
+
+
+def _brute_force(rows: DataFrame, sets: DataFrame, ended: DataFrame, join: JaccardJoin) -> Iterator[DataFrame]:
+    """The findings within the buckets. Only texts whose samples agree with another's are shuffled."""
     least_agreement = join.least_agreement
 
     def by_samples(batch: pa.RecordBatch) -> Callable[[slice, slice], np.ndarray]:
@@ -203,18 +223,36 @@ def _brute_force(rows: DataFrame, sets: DataFrame, ended: DataFrame, join: Jacca
         return lambda left, right: tiles.reach_jaccard(shingles, offsets, left, right, join.threshold)
 
     low_bytes = F.expr("transform(samples, sample -> tinyint((sample & 255) - 128)) AS low_bytes")
-    nodes = stash(sets.select("node", "first", "n_rows", low_bytes).join(tiles.buckets_per_node(ended), "node"))
-    members = nodes.selectExpr("*", "inline(buckets)").select(
-        "bucket", "n_blocks", "node", "n_rows", "low_bytes", tiles.earlier_buckets()
-    )
-    # Each cluster of likely partners within a tile becomes a tile of its own.
-    likely = tiles.compare_tiles(tiles.into_tiles(members), by_samples)
-    likely = stash(likely.selectExpr("bucket", "xxhash64(tile, target) AS tile", "side", "node"))
+    nodes = stash(sets.select("node", "first", "n_rows", "size", low_bytes).join(tiles.buckets_per_node(ended), "node"))
+    earlier = tiles.earlier_buckets()
+    if not ended.where("n_blocks > 1").count():
+        tiled = tiles.into_tiles(nodes.selectExpr("*", "inline(buckets)"))
+    else:
+        nodes = _with_cores(rows, nodes, ended, join)
+        yield tiles.links_within_cores(nodes)
+        members = nodes.selectExpr("*", "inline(buckets)")
+        crowds = tiles.into_tiles_around_cores(members.where("n_blocks > 1").drop("n_blocks"))
+        tiled = tiles.into_tiles(members.where("n_blocks = 1")).unionByName(crowds)
+        # A shared core counts as a bucket in which the two have met already.
+        earlier = F.array_compact(F.array_append(earlier, F.col("core"))).alias("earlier")
 
-    wanted = stash(nodes.join(likely, "node", "left_semi").selectExpr("node", "first AS identity"))
-    texts = rows.join(broadcast_if_small(wanted), "identity").select("node", "text").dropDuplicates(["node"])
+    # Each cluster of likely partners within a tile becomes a tile of its own.
+    likely = tiles.compare_tiles(tiled.select(*tiles.PLACE, "n_rows", "low_bytes", earlier), by_samples)
+    likely = stash(likely.withColumn("tile", F.xxhash64("tile", "target")).select(*tiles.PLACE))
+    texts = _texts(rows, nodes.select("node", "first").join(likely, "node", "left_semi"))
     loaded = likely.join(nodes, "node").join(texts, "node")
-    return tiles.compare_tiles(loaded.select(*likely.columns, "n_rows", "text", tiles.earlier_buckets()), exactly)
+    yield tiles.compare_tiles(loaded.select(*tiles.PLACE, "n_rows", "text", earlier), exactly)
+
+
+def _texts(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``nodes`` with the ``text`` of their ``first`` row in its place."""
+    wanted = broadcast_if_small(stash(nodes.withColumnRenamed("first", "identity")))
+    return rows.join(wanted, "identity").drop("identity").dropDuplicates(["node"])
+
+
+def _jaccard(first: np.ndarray, second: np.ndarray) -> float:
+    shared = len(np.intersect1d(first, second, assume_unique=True))
+    return shared / (len(first) + len(second) - shared)
 
 
 def _agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import accumulate
 
 import numpy as np
@@ -90,7 +90,8 @@ def near_duplicate_vectors(
     other. A null id sorts after all others. Pass a constant as ``label`` to compare all rows.
 
     Equal vectors are merged first. The sorts move only keys, in range slices, so neither a dominant
-    label nor a crowd of equal keys lands in one task.
+    label nor a crowd of equal keys lands in one task. A tight crowd forms a core, and only the
+    vectors outside it are compared with the rest of their component, in tiles.
     """
     components = as_column(vector)
     finite = F.forall(components, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
@@ -100,7 +101,11 @@ def near_duplicate_vectors(
     rows = embeddings.select(identity(key), digest, space, components).toDF("identity", "key", "space", "vector")
     points = tiles.merge_copies(rows, "space", "vector")
     groups = connected_groups(_verified_neighbours(points, _sorted_blocks(points, search), search))
-    return tiles.link_classes(rows, points, _all_links(points.join(groups, "node"), search.threshold)).selectExpr(
+    grouped = stash(points.join(groups, "node").selectExpr("root AS bucket", "node", "n_rows", "vector"))
+    members = stash(_mark_cores(grouped, search.threshold).withColumn("size", F.size("vector")))
+    by_cosine = partial(_by_cosine, threshold=search.threshold)
+    compared = tiles.compare_tiles(tiles.into_tiles_around_cores(members).drop("core"), by_cosine)
+    return tiles.link_classes(rows, points, compared, tiles.links_within_cores(members)).selectExpr(
         "identity.id AS vec_id", "n_links", "leader.id AS component_id", "leader = identity AS kept"
     )
 
@@ -156,39 +161,17 @@ def _verified_neighbours(points: DataFrame, blocks: DataFrame, search: Projectio
     return tiles.map_groups(loaded, _BLOCK, ["position"], verify, "node bigint, target bigint")
 
 
-def _all_links(grouped: DataFrame, threshold: float) -> DataFrame:
-    """Count the links within each component.
+def _by_cosine(batch: pa.RecordBatch, threshold: float) -> Callable[[slice, slice], np.ndarray]:
+    values, offsets = unlist(batch["vector"])
 
-    All vectors in its core link to each other by the triangle inequality, so a tight crowd costs no
-    comparisons. Only the vectors outside the core are compared with all others, in tiles.
-    """
-
-    def by_cosine(batch: pa.RecordBatch) -> Callable[[slice, slice], np.ndarray]:
-        values, offsets = unlist(batch["vector"])
+    def units(rows: slice) -> np.ndarray:
+        return _unit_rows(values[offsets[rows.start] : offsets[rows.stop]].reshape(rows.stop - rows.start, -1))
 
-        def units(rows: slice) -> np.ndarray:
-            return _unit_rows(values[offsets[rows.start] : offsets[rows.stop]].reshape(rows.stop - rows.start, -1))
-
-        return lambda left, right: units(left) @ units(right).T >= threshold
-
-    members = stash(grouped.selectExpr("root AS bucket", "node", "n_rows", "vector", "size(vector) AS size"))
-    members = stash(_mark_cores(members, threshold))
-    parts = members.groupBy("bucket", "in_core").agg(
-        tiles.blocks_needed(grouped.sparkSession),
-        F.expr("count(*) AS n_nodes"),
-        F.expr("sum(n_rows) AS all_rows"),
-        F.expr("min(node) AS target"),
-    )
-    parts = parts.withColumn("blocks_met", F.expr("sum(n_blocks) OVER (PARTITION BY bucket) - int(in_core) * n_blocks"))
-    parts = parts.withColumn("first_block", F.expr("int(in_core) * blocks_met"))
-    sized = attach(members, parts, ["bucket", "in_core"], weight="n_nodes", spread_by=["node"])
-    tiled = tiles.into_tiles(sized.drop("size", "in_core", "n_nodes", "all_rows", "target"))
-    within_core = sized.where("in_core").selectExpr("node", "all_rows - n_rows AS n_links", "target")
-    return tiles.compare_tiles(tiled, by_cosine).select(*within_core.columns).union(within_core)
+    return lambda left, right: units(left) @ units(right).T >= threshold
 
 
 def _mark_cores(members: DataFrame, threshold: float) -> DataFrame:
-    """Add ``in_core``: whether a vector lies within half the threshold's angle of its component's mean direction."""
+    """Give a ``core`` to the vectors within half the threshold's angle of their component's mean direction."""
 
     def dot(first: Column, second: Column) -> Column:
         return F.aggregate(F.zip_with(first, second, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
@@ -205,7 +188,7 @@ def _mark_cores(members: DataFrame, threshold: float) -> DataFrame:
     least_cosine = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
     in_core = dot(unit, centre) > least_cosine * F.sqrt(dot(centre, centre))
     centred = attach(units, centres, ["bucket"], weight="n", spread_by=["node"])
-    return centred.select(*members.columns, in_core.alias("in_core"))
+    return centred.select(*members.columns, F.when(in_core, F.col("bucket")).alias("core"))
 
 
 def _window_pairs(

@@ -3,11 +3,15 @@
 The similarity joins work on *nodes*: distinct sets or vectors, each standing for all rows that have
 it. A large bucket of nodes is split into blocks, and each two blocks make a *tile* that one task
 compares as a matrix. A tile reports one row per linked node, never its pairs.
+
+A *core* is a set of nodes within half the allowed distance of one point. By the triangle inequality
+they all link to each other, so they are counted and not compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +30,8 @@ NODES_PER_BLOCK = Setting("spark.pulcro.nodesPerBlock", 2048)
 _VALUES_PER_BLOCK = 1 << 20
 _DENSE_CELLS = 1 << 22
 
+PLACE = ("bucket", "tile", "side", "node")
+
 # Given a batch, this gives the test that tells which of its rows in one range link to which in another.
 Comparer = Callable[[pa.RecordBatch], Callable[[slice, slice], np.ndarray]]
 
@@ -57,12 +63,6 @@ def merge_copies(rows: DataFrame, *shared: str) -> DataFrame:
     return stash(merged.withColumn("node", F.monotonically_increasing_id()))
 
 
-def blocks_needed(spark: SparkSession) -> Column:
-    """The aggregate ``n_blocks``, for nodes with a ``size``."""
-    by_nodes, by_values = f"count(*) / {NODES_PER_BLOCK.of(spark)}", f"sum(size) / {_VALUES_PER_BLOCK}"
-    return F.expr(f"least(count(*), ceil(greatest({by_nodes}, {by_values}))) AS n_blocks")
-
-
 def shared_buckets(members: DataFrame, *more_facts: Column) -> DataFrame:
     """The ``members`` (``bucket``, ``node``, ``size``) that are not alone, with facts about their bucket.
 
@@ -70,7 +70,7 @@ def shared_buckets(members: DataFrame, *more_facts: Column) -> DataFrame:
     """
     facts = members.groupBy("bucket").agg(
         F.expr("count(*) AS n_nodes"),
-        blocks_needed(members.sparkSession),
+        _blocks_needed(members.sparkSession),
         F.expr("bit_xor(xxhash64(node)) AS name"),
         *more_facts,
     )
@@ -88,19 +88,34 @@ def earlier_buckets() -> Column:
 
 
 def into_tiles(members: DataFrame) -> DataFrame:
-    """Repeat each member for every ``tile`` of its block. ``side`` is 0 in a tile of one block, else -1 or 1.
+    """Repeat each member for every ``tile`` of its block. ``side`` is 0 in a tile of one block, else -1 or 1."""
+    return _tiles(members.withColumns({"first_block": F.lit(0), "blocks_met": F.col("n_blocks")}))
 
-    A member lies in one of ``n_blocks`` blocks and meets them all. If the columns are there, its blocks
-    are instead counted from ``first_block``, and it meets the first ``blocks_met`` of its bucket.
+
+def into_tiles_around_cores(members: DataFrame) -> DataFrame:
+    """:func:`into_tiles` for members with a ``size`` and a ``core``, which may be null.
+
+    Each bucket's largest core takes its last blocks, and these never meet each other.
     """
-    first, met = ("first_block", "blocks_met") if "first_block" in members.columns else ("0", "n_blocks")
-    blocks = members.where(f"{met} > 0").selectExpr(
-        "*", f"{first} + pmod(xxhash64(node), n_blocks) AS own", f"explode(sequence(0L, {met} - 1)) AS other"
+    parts = members.groupBy("bucket", "core").agg(F.expr("count(*) AS n_nodes"), _blocks_needed(members.sparkSession))
+    placed = parts.selectExpr(
+        "*",
+        "sum(n_blocks) OVER (PARTITION BY bucket ORDER BY core IS NOT NULL, n_nodes, core) - n_blocks AS first_block",
+        "sum(n_blocks) OVER (PARTITION BY bucket) AS total",
     )
-    tiles = blocks.selectExpr(
-        "*", "shiftleft(least(own, other), 32) + greatest(own, other) AS tile", "int(sign(own - other)) AS side"
+    is_last_core = "core IS NOT NULL AND first_block + n_blocks = total"
+    placed = placed.withColumn("blocks_met", F.expr(f"IF({is_last_core}, first_block, total)")).drop("total")
+    return _tiles(attach(members, placed, ["bucket", "core"], weight="n_nodes", spread_by=["node"]).drop("n_nodes"))
+
+
+def links_within_cores(nodes: DataFrame) -> DataFrame:
+    """The findings for the links that a shared ``core`` guarantees."""
+    members = nodes.where("core IS NOT NULL").select("node", "n_rows", "core")
+    cores = members.groupBy("core").agg(
+        F.expr("count(*) AS n_nodes"), F.expr("sum(n_rows) AS core_rows"), F.expr("min(node) AS target")
     )
-    return tiles.drop("own", "other", "n_blocks", "first_block", "blocks_met")
+    counted = attach(members, cores, ["core"], weight="n_nodes", spread_by=["node"])
+    return counted.selectExpr("node", "core_rows - n_rows AS n_links", "target")
 
 
 def compare_tiles(tiles: DataFrame, comparer: Comparer) -> DataFrame:
@@ -110,7 +125,6 @@ def compare_tiles(tiles: DataFrame, comparer: Comparer) -> DataFrame:
     of their partners' ``n_rows``, and ``target``, the first node that they reach within the tile. If
     there is a column ``earlier``, nodes that share one of those buckets are not linked here.
     """
-    place = ["bucket", "tile", "side", "node"]
 
     def compare(batch: pa.RecordBatch, groups: list[slice]) -> pa.RecordBatch:
         links_between = comparer(batch)
@@ -131,19 +145,20 @@ def compare_tiles(tiles: DataFrame, comparer: Comparer) -> DataFrame:
                 n_links[right] += weights[left] @ linked
                 targets[tile] = tile.start + _tile_roots(linked, right.start - left.start)
         found = n_links > 0
-        summary = batch.select(place).append_column("n_links", pa.array(n_links))
+        summary = batch.select(PLACE).append_column("n_links", pa.array(n_links))
         return summary.append_column("target", batch["node"].take(targets)).filter(found)
 
     schema = "bucket bigint, tile bigint, side int, node bigint, n_links bigint, target bigint"
-    return map_groups(tiles, place[:2], place[2:], compare, schema)
+    return map_groups(tiles, PLACE[:2], PLACE[2:], compare, schema)
 
 
-def link_classes(rows: DataFrame, nodes: DataFrame, findings: DataFrame) -> DataFrame:
+def link_classes(rows: DataFrame, nodes: DataFrame, *parts: DataFrame) -> DataFrame:
     """Each row's ``identity``, its ``n_links`` to other rows, and the least identity that links lead to as ``leader``.
 
-    ``nodes`` come from :func:`merge_copies` on these rows, and ``findings`` from :func:`compare_tiles`.
+    ``nodes`` come from :func:`merge_copies` on these rows, and the ``parts`` of the findings
+    from :func:`compare_tiles` and :func:`links_within_cores`.
     """
-    findings = stash(findings.select("node", "n_links", "target"))
+    findings = stash(reduce(DataFrame.union, (part.select("node", "n_links", "target") for part in parts)))
     degrees = findings.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = nodes.join(degrees.join(connected_groups(findings), "node"), "node", "left").selectExpr(
         "node", "key", "n_rows", "first", "nvl(n_links, 0) + n_rows - 1 AS n_links", "nvl(root, node) AS root"
@@ -194,6 +209,22 @@ def unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarra
     return roots
 
 
+def _blocks_needed(spark: SparkSession) -> Column:
+    by_nodes, by_values = f"count(*) / {NODES_PER_BLOCK.of(spark)}", f"sum(size) / {_VALUES_PER_BLOCK}"
+    return F.expr(f"least(count(*), ceil(greatest({by_nodes}, {by_values}))) AS n_blocks")
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """A member lies in one of ``n_blocks`` from ``first_block`` on, and meets the first ``blocks_met``."""
+    blocks = members.where("blocks_met > 0").selectExpr(
+        "*", "first_block + pmod(xxhash64(node), n_blocks) AS own", "explode(sequence(0L, blocks_met - 1)) AS other"
+    )
+    tiles = blocks.selectExpr(
+        "*", "shiftleft(least(own, other), 32) + greatest(own, other) AS tile", "int(sign(own - other)) AS side"
+    )
+    return tiles.drop("own", "other", "n_blocks", "first_block", "blocks_met")
+
+
 def _sides(tile: slice, sides: np.ndarray) -> tuple[slice, slice]:
     if sides[tile.start] == 0:
         return tile, tile

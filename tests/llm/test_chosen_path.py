@@ -5,10 +5,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from pulcro.llm import tiles
 from pulcro.llm.batches import whole_groups
 from pulcro.llm.chosen_path import JaccardJoin, drop_near_duplicates, jaccard_classes
 from pulcro.llm.queries import near_duplicate_documents
-from pulcro.llm.tiles import NODES_PER_BLOCK
 from pulcro.llm.words import shingle_sets
 from pulcro.settings import BROADCAST_BYTES, ROWS_PER_SALT
 from tests.helpers import assert_rows, load
@@ -48,10 +48,11 @@ def test_documents_against_all_pairs(spark, data_dir):
 
 
 def test_crowds_are_split_and_tiled_without_losing_a_link(spark, configure):
-    for setting, value in {NODES_PER_BLOCK: 40, BROADCAST_BYTES: 0, ROWS_PER_SALT: 50}.items():
+    for setting, value in {tiles.NODES_PER_BLOCK: 40, BROADCAST_BYTES: 0, ROWS_PER_SALT: 50}.items():
         configure(setting.key, value)
     dice = random.Random(2)
     near_copies = [words(0, 90).replace(f" w{dice.randint(1, 88)} ", f" edit{n} ") for n in range(150)]
+    near_copies += [f"{words(0, 90)} {'tail ' * (n % 12)}end{n}" for n in range(300)]
     common_passage = [f"{words(1000, 1030)} {words(2000 + 50 * n, 2050 + 50 * n)}" for n in range(150)]
     chain = [words(20_000 + 6 * n, 20_080 + 6 * n) for n in range(20)]
     extended = [text + " more" for text in common_passage[:30]]
@@ -61,6 +62,14 @@ def test_crowds_are_split_and_tiled_without_losing_a_link(spark, configure):
     assert_rows(result.select("doc_id", "class_id", "n_links"), brute_force_classes(list(enumerate(texts)), similar))
 
 
+def test_a_tight_crowd_is_counted_without_being_compared(spark, monkeypatch):
+    compared, compare_tiles = [], tiles.compare_tiles
+    monkeypatch.setattr(tiles, "compare_tiles", lambda rows, how: compared.append(rows) or compare_tiles(rows, how))
+    crowd = spark.range(20_000).selectExpr("id AS doc_id", f"'{words(0, 60)} end' || id AS text")
+    assert_rows(jaccard_classes(crowd).select("class_id", "n_links").distinct(), [(0, 19_999)])
+    assert sum(rows.count() for rows in compared) < 20_000
+
+
 ODD_ROWS = [
     (1, None),
     (2, None),
