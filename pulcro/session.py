@@ -44,7 +44,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shared_folder(spark: SparkSession) -> str:
