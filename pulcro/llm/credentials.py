@@ -8,8 +8,10 @@ endpoint, and those need a secret. A scope ends at a blank line or a ``[section]
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ class PartKind:
 
     ``lead`` and ``value`` together are matched from the left without overlaps. Then matches whose
     value has fewer than ``shortest`` characters are dropped. The span of a part is that of its value.
+    If every match holds one of the ``clues``, texts without any are spared the pattern.
     """
 
     name: str
@@ -35,38 +38,67 @@ class PartKind:
     lead: str = ""
     shortest: int = 1
     strong: bool = False
+    clues: tuple[str, ...] = ()
 
     @property
     def pattern(self) -> str:
         """The whole pattern, with the value as its only group."""
         return f"(?:{self.lead})({self.value})"
 
+    def occurs_in(self, text: Column) -> Column:
+        """Whether the pattern matches anywhere."""
+        return _any(map(text.contains, self.clues or [""])) & text.rlike(self.pattern)
+
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 _BASE64 = "[A-Za-z0-9+/]"
+_SIGNS, _URL = (":", "="), ("://",)
 
 STRONG_KINDS = (
-    PartKind("assign", SECRET, "[A-Za-z0-9+/_.=-]+", f"(?i:password|passwd|secret|token|api_?key){_IS}", 12, True),
-    PartKind("access", IDENTIFIER, "AKIA[A-Z0-9]{14,}", strong=True),
+    PartKind(
+        "assign",
+        SECRET,
+        "[A-Za-z0-9+/_.=-]+",
+        lead=f"(?i:password|passwd|secret|token|api_?key){_IS}",
+        shortest=12,
+        strong=True,
+        clues=_SIGNS,
+    ),
+    PartKind("access", IDENTIFIER, "AKIA[A-Z0-9]{14,}", strong=True, clues=("AKIA",)),
     PartKind("hex", SECRET, "[0-9a-f]{16,}", strong=True),
 )
 WEAK_KINDS = (
-    PartKind("phrase", SECRET, r"""[^\s"',;]+""", f"(?i:pass(?:word|wd|phrase)|pwd|secret|token|[_-]key){_IS}", 4),
+    PartKind(
+        "phrase",
+        SECRET,
+        r"""[^\s"',;]+""",
+        lead=f"(?i:pass(?:word|wd|phrase)|pwd|secret|token|[_-]key){_IS}",
+        shortest=4,
+        clues=_SIGNS,
+    ),
     PartKind(
         "blob",
         SECRET,
         f"(?<!{_BASE64})(?={_BASE64}{{40}}(?!{_BASE64}))(?=.{{0,39}}[a-z])(?=.{{0,39}}[A-Z])(?=.{{0,39}}[0-9]).{{40}}",
     ),
-    PartKind("url_password", SECRET, r"[^\s/@]{1,256}+(?=@)", r"://[^\s/:@]{0,64}+:"),
-    PartKind("url_user", IDENTIFIER, r"[^\s/:@]{1,64}+(?=:[^\s/@]{1,256}+@)", "://"),
-    PartKind("user", IDENTIFIER, r"[\w.@+-]+", f"(?i:user(?:_?name)?|login|(?:client|account|app|key)_?s?id){_IS}", 2),
+    PartKind("url_password", SECRET, r"[^\s/@]{1,256}+(?=@)", lead=r"://[^\s/:@]{0,64}+:", clues=_URL),
+    PartKind("url_user", IDENTIFIER, r"[^\s/:@]{1,64}+(?=:[^\s/@]{1,256}+@)", lead="://", clues=_URL),
+    PartKind(
+        "user",
+        IDENTIFIER,
+        r"[\w.@+-]+",
+        lead=f"(?i:user(?:_?name)?|login|(?:client|account|app|key)_?s?id){_IS}",
+        shortest=2,
+        clues=_SIGNS,
+    ),
     PartKind(
         "host",
         ENDPOINT,
         r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?",
-        rf"://(?:[^\s/@]{{1,321}}+@)?|(?i:host(?:name)?|server|endpoint){_IS}(?![A-Za-z0-9+]{{1,32}}://)",
+        lead=rf"://(?:[^\s/@]{{1,321}}+@)?|(?i:host(?:name)?|server|endpoint){_IS}(?![A-Za-z0-9+]{{1,32}}://)",
+        clues=_SIGNS,
     ),
-    PartKind("address", ENDPOINT, r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?::[0-9]+)?(?!\w|\.[0-9])"),
+    PartKind("address", ENDPOINT, r"[0-9](?<![\w.].)[0-9]{0,2}(?:\.[0-9]{1,3}){3}(?::[0-9]+)?(?!\w|\.[0-9])"),
 )
 _SCOPE_BREAK = PartKind("break", "break", r"\n(?=[ \t\r]*+\n|\[[^\]\n]{1,80}\])")
 
@@ -119,10 +151,13 @@ def redact(text: ColumnOrName, spans: ColumnOrName, placeholder: str = "<SECRET>
 
 
 def _parts(texts: DataFrame, kinds: Sequence[PartKind]) -> DataFrame:
-    """All candidates, with their scope, in the distinct texts that hold a strong part or any secret."""
-    alarming = "|".join(kind.pattern for kind in kinds if kind.strong or kind.role == SECRET)
+    """All candidates, with their scope, in the distinct texts that hold a strong part or two complementary ones."""
+    text, weak = F.col("text"), [kind for kind in kinds if not kind.strong]
+    has_strong = _any(kind.occurs_in(text) for kind in kinds if kind.strong)
+    has_context = _any(kind.occurs_in(text) for kind in weak if kind.role != SECRET)
+    has_secret = _any(kind.occurs_in(text) for kind in weak if kind.role == SECRET)
     matches = F.concat(*(_matches(kind, rank) for rank, kind in enumerate([*kinds, _SCOPE_BREAK])))
-    suspects = texts.where(F.col("text").rlike(alarming)).select("key", matches.alias("matches"))
+    suspects = texts.where(has_strong | has_context & has_secret).select("key", matches.alias("matches"))
     distinct = suspects.groupBy("key").agg(F.expr("count(*) AS n_rows"), F.first("matches").alias("matches"))
 
     def of_kind(values: list) -> Column:
@@ -152,8 +187,9 @@ def _matches(kind: PartKind, rank: int) -> Column:
     """Spark's patterns give no positions, but the stretches from one match's end to the next add up to them."""
     stretches = F.regexp_extract_all("text", F.lit(rf"\G(?s:.*?){kind.pattern}"), 0)
     values = F.regexp_extract_all("text", F.lit(kind.pattern), 1)
+    found = F.arrays_zip(stretches.alias("stretch"), values.alias("value"))
     return F.transform(
-        F.arrays_zip(stretches.alias("stretch"), values.alias("value")),
+        F.when(kind.occurs_in(F.col("text")), found).otherwise(F.array()),
         lambda match, number: F.struct(
             F.lit(rank).alias("rank"),
             number.alias("number"),
@@ -163,6 +199,10 @@ def _matches(kind: PartKind, rank: int) -> Column:
     )
 
 
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
+
+
 def _linked(parts: DataFrame, reach: int) -> DataFrame:
     """The weak parts with a complementary part nearby: an interval join, keyed by cells of ``reach`` characters."""
 
