@@ -79,6 +79,8 @@ def pack_pieces(
     Pieces of equal length are placed in ``order``; repeated rows each get a place. A null length,
     or one outside 1 to ``capacity``, gives a null sequence and offset. No pieces give no sequences.
     """
+    if n_groups < 1 or not 0.01 <= small_share <= 1:
+        raise ValueError("n_groups must be positive, and small_share lie in [0.01, 1]")
     ranking = F.struct(*map(as_column, order), F.monotonically_increasing_id().alias("tie"))
     rows = stash(wrap(pieces, length=as_column(length).cast("bigint"), ranking=ranking))
     histogram = dict(rows.where(F.col("length").between(1, capacity)).groupBy("length").count().collect())

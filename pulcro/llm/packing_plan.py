@@ -6,19 +6,18 @@ not on the number of pieces.
 
 from __future__ import annotations
 
-from bisect import bisect_left, insort
-from collections import Counter, deque
+from bisect import bisect_left, bisect_right, insort
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 
-_GAP = 5e-4
-_MAX_PRICINGS = 2000
+# The simplex method stops this close to the optimum, or after so many knapsacks. Every basis is a valid packing.
+_GAP, _MAX_PRICINGS = 5e-4, 2000
 _TINY = 1e-7
 
-Runs = deque[tuple[int, int]]
-
 
 @dataclass(frozen=True)
 class Shelf:
@@ -36,36 +35,42 @@ class Shelf:
 def plan_shelves(histogram: dict[int, int], capacity: int, n_groups: int, small_share: float) -> list[Shelf]:
     """Sequences that hold exactly the pieces in ``histogram``, which counts them by length."""
     large = {length: n for length, n in histogram.items() if small_share * capacity < length < capacity}
-    groups = linear_groups(large, n_groups)
-    shelves = []
-    if groups:
-        rounded_up = np.array([group[0][0] for group in groups])
-        demand = np.array([sum(n for _, n in group) for group in groups])
-        for configuration, uses in best_configurations(rounded_up, demand, capacity):
-            filled = [Shelf((), uses, capacity)]
-            for slot in configuration:
-                filled = [s.plus(length, 1, n) for s in filled for length, n in _take(groups[slot], s.count)]
-            shelves += filled
-
-    rest = Counter({length: n for length, n in histogram.items() if length not in large})
-    for group in groups:
-        rest.update(dict(group))
-    return best_fit(shelves, rest, capacity)
-
-
-def linear_groups(histogram: dict[int, int], n_groups: int) -> list[Runs]:
-    """Groups of equally many pieces, longest first, as runs of (length, count).
-
-    Neighbours that start with the same length would be rounded up alike, and are made one. If there
-    are no more lengths than groups, nothing needs rounding and each length is a group.
+    shelves, waiting = [], sorted(large.items())
+    if groups := linear_groups(large, n_groups):
+        sizes, demand = np.array(list(groups.items())).T
+        configurations = best_configurations(sizes, demand, capacity)
+        for slots, uses in sorted((sorted(sizes[indexes].tolist()), uses) for indexes, uses in configurations):
+            shelves += _substitute(Shelf((), uses, capacity), slots, waiting)
+    rest = {length: n for length, n in histogram.items() if length not in large} | dict(waiting)
+    return best_fit([shelf for shelf in shelves if shelf.content], rest, capacity)
+
+
+def _substitute(shelf: Shelf, slots: list[int], waiting: list[tuple[int, int]]) -> Iterator[Shelf]:
+    """Give each slot the longest ``waiting`` piece that fits. What rounding left unused passes to the next slot."""
+    count = shelf.count
+    while slots and count and (at := bisect_left(waiting, (shelf.room - sum(slots[1:]) + 1,))):
+        length, available = waiting[at - 1]
+        taken = min(available, count)
+        waiting[at - 1 : at] = [(length, available - taken)] if taken < available else []
+        count -= taken
+        yield from _substitute(shelf.plus(length, 1, taken), slots[1:], waiting)
+    if count:
+        yield Shelf(shelf.content, count, shelf.room)
+
+
+def linear_groups(histogram: dict[int, int], n_groups: int) -> dict[int, int]:
+    """The histogram after cutting it into equally large groups, and rounding each up to its longest length.
+
+    If there are no more lengths than groups, nothing needs rounding.
     """
-    runs, groups = deque(sorted(histogram.items(), reverse=True)), {}
-    if len(runs) <= n_groups:
-        return [deque([run]) for run in runs]
-    per_group = -(-sum(histogram.values()) // n_groups)
-    while runs:
-        groups.setdefault(runs[0][0], Counter()).update(dict(_take(runs, per_group)))
-    return [deque(group.items()) for group in groups.values()]
+    if len(histogram) <= n_groups:
+        return dict(sorted(histogram.items(), reverse=True))
+    lengths = sorted(histogram, reverse=True)
+    ends = list(accumulate(map(histogram.get, lengths)))
+    per_group, rounded = -(-ends[-1] // n_groups), Counter()
+    for start in range(0, ends[-1], per_group):
+        rounded[lengths[bisect_right(ends, start)]] += min(per_group, ends[-1] - start)
+    return rounded
 
 
 def best_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> Iterator[tuple[list[int], int]]:
@@ -145,15 +150,3 @@ def best_fit(shelves: list[Shelf], histogram: dict[int, int], capacity: int) ->
 
 def _room(shelf: Shelf) -> int:
     return shelf.room
-
-
-def _take(runs: Runs, wanted: int) -> list[tuple[int, int]]:
-    """Remove up to ``wanted`` pieces from the front of ``runs``."""
-    taken = []
-    while runs and wanted:
-        length, count = runs.popleft()
-        if count > wanted:
-            runs.appendleft((length, count - wanted))
-        taken.append((length, min(count, wanted)))
-        wanted -= taken[-1][1]
-    return taken

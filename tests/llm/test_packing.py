@@ -38,8 +38,7 @@ def test_a_plan_holds_exactly_the_given_pieces(histogram, n_groups):
 
 
 def test_groups_have_equally_many_pieces():
-    groups = linear_groups({90: 1, 80: 4, 70: 1, 60: 2, 50: 1}, 3)
-    assert list(map(list, groups)) == [[(90, 1), (80, 2)], [(80, 2), (70, 1)], [(60, 2), (50, 1)]]
+    assert linear_groups({90: 1, 80: 4, 70: 1, 60: 2, 50: 1}, 3) == {90: 3, 80: 3, 60: 3}
 
 
 def test_configurations_beat_best_fit_on_its_worst_case():
