@@ -13,13 +13,18 @@ from pulcro.functions.arrow import text_bytes
 
 def slices(texts: pa.Array, max_bytes: int, max_rows: int = 1 << 30) -> Iterator[pa.Array]:
     """``texts`` in consecutive parts, with null as the empty text. A longer text is a part of its own."""
+    return (part for _, part in numbered_slices(texts, max_bytes, max_rows))
+
+
+def numbered_slices(texts: pa.Array, max_bytes: int, max_rows: int = 1 << 30) -> Iterator[tuple[slice, pa.Array]]:
+    """:func:`slices`, each with the rows that it covers."""
     texts = texts.fill_null("")
     _, offsets = text_bytes(texts)
     start = 0
     while start < len(texts):
         fitting = int(np.searchsorted(offsets, offsets[start] + max_bytes, "right")) - 1
         stop = max(start + 1, min(fitting, start + max_rows))
-        yield texts[start:stop]
+        yield slice(start, stop), texts[start:stop]
         start = stop
 
 

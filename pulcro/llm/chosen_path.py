@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from pulcro.functions.columns import ColumnOrName, as_column
 from pulcro.llm import tiles
-from pulcro.llm.batches import lists, offsets_of, slices, split, unlist
+from pulcro.llm.batches import lists, numbered_slices, offsets_of, slices, split, unlist
 from pulcro.llm.frames import identity, unwrap, with_facts
 from pulcro.llm.words import SLICE_BYTES, scramble, shingle_sets
 from pulcro.operators.lookup import attach, broadcast_if_small
@@ -133,8 +133,7 @@ def _sketch(rows: DataFrame, join: JaccardJoin) -> DataFrame:
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            done = 0
-            for texts in slices(batch["text"], SLICE_BYTES, max_rows=4096):
+            for covered, texts in numbered_slices(batch["text"], SLICE_BYTES, max_rows=4096):
                 shingles, offsets = shingle_sets(texts, join.words)
                 sizes = np.diff(offsets)
                 least = [np.minimum.reduceat(shingles * factor, offsets[:-1][sizes > 0]) for factor in multipliers]
@@ -142,15 +141,15 @@ def _sketch(rows: DataFrame, join: JaccardJoin) -> DataFrame:
                 digests = [xxh3_128_digest(members) if len(members) else None for members in split(shingles, offsets)]
                 yield pa.record_batch(
                     {
-                        "identity": batch["identity"][done : (done := done + len(texts))],
+                        "identity": batch["identity"][covered],
                         "key": pa.array(digests, pa.binary()),
                         "size": sizes,
                         "samples": lists(samples, offsets_of((sizes > 0) * _SAMPLES)),
                     }
                 )
 
-    identity = rows.schema["identity"].dataType.simpleString()
-    return rows.mapInArrow(sketch, f"identity {identity}, key binary, size bigint, samples array<int>")
+    passed = rows.schema["identity"].dataType.simpleString()
+    return rows.mapInArrow(sketch, f"identity {passed}, key binary, size bigint, samples array<int>")
 
 
 def _small_buckets(sets: DataFrame, join: JaccardJoin) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pulcro.functions.arrow import text_bytes
 from pulcro.functions.columns import ColumnOrName, as_column
-from pulcro.llm.batches import lists, offsets_of, slices, split
+from pulcro.llm.batches import lists, numbered_slices, offsets_of, split
 from pulcro.llm.byte_bpe import DEFAULT_FILE, SLICE_BYTES, load_byte_bpe
 from pulcro.llm.frames import unwrap, wrap
 from pulcro.llm.packing_plan import Shelf, plan_shelves
@@ -49,10 +49,8 @@ def cut_documents(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = load_byte_bpe(vocabulary.value)
         for batch in batches:
-            done = 0
-            for texts in slices(batch["text"], SLICE_BYTES):
-                keys = batch["doc_id"][done : (done := done + len(texts))]
-                pieces = _pieces(keys, encoder.encode(*text_bytes(texts)), capacity, end_id)
+            for covered, texts in numbered_slices(batch["text"], SLICE_BYTES):
+                pieces = _pieces(batch["doc_id"][covered], encoder.encode(*text_bytes(texts)), capacity, end_id)
                 yield pieces if with_ids else pieces.drop_columns("ids")
 
     rows = docs.select(as_column(key).cast("bigint").alias("doc_id"), as_column(text).alias("text"))

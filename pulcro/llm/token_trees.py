@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pulcro.functions.arrow import text_bytes
 from pulcro.functions.columns import as_column
-from pulcro.llm.batches import lists, offsets_of, slices, split, unlist
+from pulcro.llm.batches import lists, numbered_slices, offsets_of, slices, split, unlist
 from pulcro.llm.byte_bpe import DEFAULT_FILE, SLICE_BYTES, load_byte_bpe
 from pulcro.llm.frames import unwrap, with_facts, wrap
 from pulcro.llm.vocabularies import WordEncoder, share_vocabulary
@@ -64,9 +64,7 @@ def apply_edits(
     @F.arrow_udf(f"struct<text: string, tree: {_TREE}, n_reencoded: bigint>")
     def patch_trees(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, sums, patches in batches:
-            done = 0
-            for part in slices(texts, SLICE_BYTES):
-                rows = slice(done, done := done + len(part))
+            for rows, part in numbered_slices(texts, SLICE_BYTES):
                 yield _patch(load_byte_bpe(vocabulary.value), part, sums[rows], patches[rows])
 
     joined = with_facts(trees, as_column(key), _patches(trees, edits, text, key))
