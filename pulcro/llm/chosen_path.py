@@ -26,8 +26,9 @@ from pulcro.llm import tiles
 from pulcro.llm.batches import lists, numbered_slices, offsets_of, slices, split, unlist
 from pulcro.llm.frames import identity, unwrap, with_facts
 from pulcro.llm.words import SLICE_BYTES, scramble, shingle_sets
+from pulcro.llm.workers import prepare_workers
 from pulcro.operators.lookup import attach, broadcast_if_small
-from pulcro.session import ship_package, stash
+from pulcro.session import stash
 
 _SAMPLES = 128
 _DENSITY_SAMPLES = 32
@@ -128,7 +129,7 @@ def _identity(key: ColumnOrName, text: ColumnOrName) -> Column:
 
 def _sketch(rows: DataFrame, join: JaccardJoin) -> DataFrame:
     """The ``size`` of each row's set, a 128-bit digest of it as ``key``, and its ``samples``."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     multipliers = scramble(np.arange(1, _SAMPLES + 1, dtype=np.uint64) + np.uint64(join.seed * _SAMPLES)) | 1
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

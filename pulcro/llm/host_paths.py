@@ -13,8 +13,9 @@ from pulcro.functions.columns import ColumnOrName, as_column
 from pulcro.llm.frames import unwrap, with_facts
 from pulcro.llm.page_outline import Element, Outline, outline_of
 from pulcro.llm.urls import url_host
+from pulcro.llm.workers import prepare_workers
 from pulcro.operators.lookup import attach
-from pulcro.session import ship_package, stash
+from pulcro.session import stash
 
 # Text counts fully for the container around it, and by this factor less for each one further out.
 _DECAY = 0.6
@@ -39,7 +40,7 @@ def vote_host_paths(
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must lie in (0, 1]")
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
 
     @F.arrow_udf("struct<path_id: bigint, path: string>")
     def best_path(markup: pa.Array) -> pa.Array:
@@ -68,7 +69,7 @@ def extract_main_text(
     are left out. References are decoded, white space within a block becomes one space, and blocks are
     joined by line feeds. Null or empty markup gives an empty text; nothing is cut for its length.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     host_paths = vote_host_paths(pages, url=url, html=html) if host_paths is None else host_paths
 
     @F.arrow_udf("struct<text: string, by_consensus: boolean>")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pulcro.functions.columns import ColumnOrName, as_column
 from pulcro.llm.batches import offsets_of, run_offsets, slices
 from pulcro.llm.frames import unwrap, wrap
-from pulcro.session import ship_package
+from pulcro.llm.workers import prepare_workers
 
 UNDETERMINED = "und"
 
@@ -66,7 +66,7 @@ def fit_language_model(
     and only sums per language and bucket are shuffled, so a dominant language is no hot key. The
     model takes 1 MB per language; more than ``max_languages`` labels are an error.
     """
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     rows = labelled.select(as_column(text).alias("text"), as_column(label).cast("string").alias("label"))
     rows = rows.where(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = dict(sorted(rows.groupBy("label").count().take(max_languages + 1)))
@@ -104,7 +104,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: ColumnOrName
     A text that is null or has no letter gives ``und`` and 0, as does every text if the model knows
     no language. Of equally likely languages the first by name wins. Nothing is shuffled.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")

@@ -22,10 +22,11 @@ from pulcro.functions.columns import ColumnOrName, as_column, let
 from pulcro.llm import tiles
 from pulcro.llm.batches import lists, unlist
 from pulcro.llm.frames import identity
+from pulcro.llm.workers import prepare_workers
 from pulcro.operators.graph import connected_groups
 from pulcro.operators.lookup import attach
 from pulcro.operators.ordering import number_rows
-from pulcro.session import ship_package, stash
+from pulcro.session import stash
 
 _KEY_BITS = 64
 _WINDOWS_PER_BLOCK = 128
@@ -112,7 +113,7 @@ def near_duplicate_vectors(
 
 def _sorted_blocks(points: DataFrame, search: ProjectionPasses) -> DataFrame:
     """Every node's ``position`` in every pass, cut into blocks that overlap by one window."""
-    ship_package(points.sparkSession)
+    prepare_workers(points.sparkSession)
     passes = search.passes_for(points.groupBy("space").count().agg(F.max("count")).first()[0] or 0)
 
     @F.arrow_udf("array<bigint>")

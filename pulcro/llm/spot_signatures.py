@@ -22,8 +22,9 @@ from pulcro.llm import tiles
 from pulcro.llm.batches import lists, slices, unlist
 from pulcro.llm.frames import identity
 from pulcro.llm.words import SLICE_BYTES, extend, hash_each, hashed_words, scramble, sort_lists
+from pulcro.llm.workers import prepare_workers
 from pulcro.operators.lookup import attach
-from pulcro.session import ship_package, stash
+from pulcro.session import stash
 
 # Articles, conjunctions and forms of the auxiliary verbs, in English, German, French and Spanish.
 ANCHORS = (
@@ -84,7 +85,7 @@ def spot_fingerprint(text: ColumnOrName, rules: SpotRules = SpotRules()) -> Colu
     text. A text without any anchor takes every word as one, so that it still has a fingerprint of its
     own. A text that is null or has no word gives an empty array.
     """
-    ship_package()
+    prepare_workers()
 
     @F.arrow_udf("array<bigint>")
     def spot_signatures(texts: pa.Array) -> pa.Array:

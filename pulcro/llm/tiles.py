@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from pulcro.llm.batches import offsets_of, run_offsets, unlist, whole_groups
 from pulcro.llm.frames import unwrap, with_facts
+from pulcro.llm.workers import prepare_workers
 from pulcro.operators.graph import connected_groups
 from pulcro.operators.lookup import attach
-from pulcro.session import ship_package, stash
+from pulcro.session import stash
 from pulcro.settings import Setting
 
 # A block holds about this many nodes, or this many set elements or vector components if that is less.
@@ -47,7 +48,7 @@ def map_groups(
 
     Unlike ``applyInArrow``, this costs no call between the JVM and Python per group.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (function(batch, groups) for batch, groups in whole_groups(batches, keys))

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 from pulcro import storage
 from pulcro.functions.arrow import text_bytes
 from pulcro.llm.batches import lists, offsets_of, strings, unlist
-from pulcro.session import ship_package
+from pulcro.llm.workers import prepare_workers
 
 _WORDS_PER_CALL = 64
 
@@ -26,7 +26,7 @@ def share_vocabulary(path: str | None, default_name: str) -> Broadcast[bytes]:
     """
     if path is None and "TOKENIZER_DIR" not in os.environ:
         raise ValueError(f"give the path of a tokenizer, or set TOKENIZER_DIR to the folder with {default_name}")
-    ship_package()
+    prepare_workers()
     with storage.open_reader(str(path or os.path.join(os.environ["TOKENIZER_DIR"], default_name))) as file:
         return SparkSession.active().sparkContext.broadcast(file.read())
 
