@@ -25,13 +25,13 @@ from pulcro.llm.frames import identity
 from pulcro.llm.workers import prepare_workers
 from pulcro.operators.graph import connected_groups
 from pulcro.operators.lookup import attach
-from pulcro.operators.ordering import number_rows
 from pulcro.session import stash
 
 _KEY_BITS = 64
 _WINDOWS_PER_BLOCK = 128
 _KEY_FILTER_RECALL = 0.995
 _ROUNDING_MARGIN = 1e-9
+_ORDER = ("sweep", "space", "bits", "node")
 _BLOCK = ("sweep", "block", "space")
 
 
@@ -101,7 +101,7 @@ def near_duplicate_vectors(
     digest = F.when(usable, F.struct(F.xxhash64(space, components), F.xxhash64(F.bitwise_not(space), components)))
     rows = embeddings.select(identity(key), digest, space, components).toDF("identity", "key", "space", "vector")
     points = tiles.merge_copies(rows, "space", "vector")
-    groups = connected_groups(_verified_neighbours(points, _sorted_blocks(points, search), search))
+    groups = connected_groups(_verified_neighbours(points, _sort_and_thin(_sign_keys(points, search), search), search))
     grouped = stash(points.join(groups, "node").selectExpr("root AS bucket", "node", "n_rows", "vector"))
     members = stash(_mark_cores(grouped, search.threshold).withColumn("size", F.size("vector")))
     by_cosine = partial(_by_cosine, threshold=search.threshold)
@@ -111,8 +111,8 @@ def near_duplicate_vectors(
     )
 
 
-def _sorted_blocks(points: DataFrame, search: ProjectionPasses) -> DataFrame:
-    """Every node's ``position`` in every pass, cut into blocks that overlap by one window."""
+def _sign_keys(points: DataFrame, search: ProjectionPasses) -> DataFrame:
+    """Every node's key, ``bits``, in every pass."""
     prepare_workers(points.sparkSession)
     passes = search.passes_for(points.groupBy("space").count().agg(F.max("count")).first()[0] or 0)
 
@@ -127,22 +127,45 @@ def _sorted_blocks(points: DataFrame, search: ProjectionPasses) -> DataFrame:
         return lists(keys.ravel(), np.arange(len(vectors) + 1) * passes)
 
     keyed = stash(points.select("node", "space", sign_keys("vector").alias("keys")))
-    entries = keyed.selectExpr("node", "space", "posexplode(keys) AS (sweep, bits)")
-    size = search.window * _WINDOWS_PER_BLOCK
-    blocks = f"sequence(greatest(position - {search.window}, 0) DIV {size}, position DIV {size})"
-    numbered = number_rows(entries, ["sweep"], ["space", "bits", "node"], "position")
-    return numbered.withColumn("block", F.explode(F.expr(blocks)))
+    return keyed.selectExpr("node", "space", "posexplode(keys) AS (sweep, bits)")
+
 
+def _sort_and_thin(entries: DataFrame, search: ProjectionPasses) -> DataFrame:
+    """Sort the keys in range slices, and keep those with a similar key in their window, with their ``place``.
 
-def _verified_neighbours(points: DataFrame, blocks: DataFrame, search: ProjectionPasses) -> DataFrame:
-    """Links that span the verified pairs. Vectors are fetched only for rows with a similar key in their window."""
+    The rows at both ends of a batch stay too, since their windows reach beyond it.
+    """
     window, most_flips = search.window, search.most_flips
 
-    def with_similar_key(batch: pa.RecordBatch, groups: list[slice]) -> pa.RecordBatch:
-        wanted = np.zeros(len(batch), bool)
-        for first, second in _window_pairs(batch, groups, window, most_flips):
-            wanted[first] = wanted[second] = True
-        return batch.filter(wanted)
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits, wanted = batch["bits"].to_numpy().view(np.uint64), np.zeros(len(batch), bool)
+            wanted[:window] = wanted[-window:] = True
+            for shift in range(1, min(window + 1, len(batch))):
+                similar = np.bitwise_count(bits[shift:] ^ bits[:-shift]) <= most_flips
+                wanted[shift:] |= similar
+                wanted[:-shift] |= similar
+            yield batch.filter(wanted)
+
+    in_order = entries.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
+    placed = in_order.withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+    return stash(placed.mapInArrow(thin, placed.schema.simpleString()))
+
+
+def _in_blocks(thinned: DataFrame, window: int) -> DataFrame:
+    """Each row's ``position`` in the whole sort order, cut into blocks that overlap by one window."""
+    # One row per slice, whose first and last rows are never thinned out.
+    slices = thinned.groupBy("slice").agg(F.expr("min(place) AS first"), F.expr("max(place) - min(place) + 1 AS n"))
+    shifts = slices.selectExpr("slice", "sum(n) OVER (ORDER BY slice) - n - first AS shift")
+    numbered = thinned.join(F.broadcast(shifts), "slice").selectExpr(*_ORDER, "place + shift AS position")
+    size = window * _WINDOWS_PER_BLOCK
+    blocks = f"sequence(greatest(position - {window}, 0) DIV {size}, position DIV {size})"
+    return numbered.withColumn("block", F.explode(F.expr(blocks)))
+
+
+def _verified_neighbours(points: DataFrame, thinned: DataFrame, search: ProjectionPasses) -> DataFrame:
+    """Links that span the verified pairs. Vectors are fetched only for the rows that thinning left."""
+    window, most_flips = search.window, search.most_flips
 
     def verify(batch: pa.RecordBatch, groups: list[slice]) -> pa.RecordBatch:
         values, offsets = unlist(batch["vector"])
@@ -157,8 +180,7 @@ def _verified_neighbours(points: DataFrame, blocks: DataFrame, search: Projectio
         links = pa.record_batch({"node": batch["node"], "target": batch["node"].take(roots)})
         return links.filter(roots != np.arange(len(batch)))
 
-    candidates = tiles.map_groups(blocks, _BLOCK, ["position"], with_similar_key, blocks.schema.simpleString())
-    loaded = candidates.join(points.select("node", "vector"), "node")
+    loaded = _in_blocks(thinned, window).join(points.select("node", "vector"), "node")
     return tiles.map_groups(loaded, _BLOCK, ["position"], verify, "node bigint, target bigint")
 
 
