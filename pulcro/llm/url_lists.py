@@ -59,7 +59,8 @@ def judge_captures(
     ``intervals`` come from :func:`validity_intervals`. An entry covers its domain and all subdomains,
     and paths that start with its whole segments. Of the entries active at fetch time, the one with the
     longest path decides, then the longest domain, then an allowing one, then the last list by name.
-    Every list blocks, except the ``allow_lists``.
+    Every list blocks, except the ``allow_lists``. Percent escapes, backslashes and ``..`` are resolved
+    on both sides first, so spelling an address in those ways does not get it past a list.
 
     A capture that no active entry covers, or whose URL or time is null, is not blocked and has no
     deciding entry. Repeated captures are judged once and all get the result.

@@ -2,7 +2,7 @@ import random
 from datetime import datetime, timedelta
 
 from pulcro.llm.url_lists import judge_captures, validity_intervals
-from pulcro.llm.urls import url_host
+from pulcro.llm.urls import url_host, url_segments
 from pulcro.settings import BROADCAST_BYTES, ROWS_PER_SALT
 from tests.helpers import assert_rows, evaluate, plan_of
 from tests.llm.samples import frame, with_clashes
@@ -21,6 +21,8 @@ def test_hosts(spark):
         " example.com/path": "example.com",
         "//example.com?x=a@other.test": "example.com",
         "http://good.test@evil.test/": "evil.test",
+        r"http://evil.test\@good.test/": "evil.test",
+        "http://%45vil%2etest/": "evil.test",
         "http://[::1]:80/": "[::1]",
         "/only/a/path": None,
         "": None,
@@ -29,6 +31,22 @@ def test_hosts(spark):
     assert evaluate(spark, url_host, list(hosts)) == list(hosts.values())
 
 
+def test_every_spelling_of_a_path_gives_the_same_segments(spark):
+    paths = {
+        "/a//b/?c/../d": ["a", "b"],
+        "/docs/./old/../../admin": ["admin"],
+        "/../../a/%2E%2e/b/...": ["b", "..."],
+        "/a//../b": ["a", "b"],
+        r"\a\b": ["a", "b"],
+        "/%61dmin/caf%C3%A9/c++%20": ["admin", "café", "c++ "],
+        "/a%2fb/100%/%zz%41/%E9/%61": ["a%2Fb", "100%", "%zzA", "%E9", "a"],
+        "/a/.." * 20_000 + "/b": ["b"],
+        "": [],
+    }
+    urls = [f"http://example.test{path}" for path in paths]
+    assert evaluate(spark, url_segments, [*urls, None]) == [*paths.values(), None]
+
+
 def test_changes_become_intervals(spark):
     history = [("remove", 0), ("add", 1), ("add", 1), ("add", 2), ("remove", 3), ("remove", 4), ("add", 5)]
     history += [("remove", 5), ("add", 6)]
@@ -66,6 +84,8 @@ def test_boundaries_precedence_and_odd_captures(spark):
         ("http://a.b.BAD.test:81/docs", day(1), True, "bad.test"),
         ("http://a.bad.test/docs/x?y", day(2), False, "bad.test/docs"),
         ("http://bad.test/docsx", day(2), True, "bad.test"),
+        ("http://bad.test/docs/../shop", day(2), True, "bad.test"),
+        ("http://b%61d.test/%64ocs", day(2), False, "bad.test/docs"),
         ("http://notbad.test/", day(2), False, None),
         ("http://both.test/", day(2), False, "both.test"),
         ("http://" + "a." * 50_000 + "bad.test" + "/b" * 50_000, day(2), True, "bad.test"),
