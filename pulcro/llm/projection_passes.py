@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache, partial, reduce
 from itertools import accumulate
 
 import numpy as np
@@ -32,6 +32,7 @@ _WINDOWS_PER_BLOCK = 128
 _KEY_FILTER_RECALL = 0.995
 _ROUNDING_MARGIN = 1e-9
 _ORDER = ("sweep", "space", "bits", "node")
+_PLACED = "node bigint, space bigint, sweep int, bits bigint, slice int, place bigint"
 _BLOCK = ("sweep", "block", "space")
 
 
@@ -40,8 +41,8 @@ class ProjectionPasses:
     """The settings of the search.
 
     Unless ``passes`` is given, there are as many as it takes to find a pair at the ``threshold`` with
-    the chance ``recall``, which grows slowly with the number of vectors. That estimate assumes that
-    the vectors point in all directions; those that crowd into a narrow cone need a wider ``window``.
+    the chance ``recall``. The first passes are enough for vectors that point in all directions. Their
+    windows show which labels crowd into a narrow cone instead, and those labels get further passes.
     """
 
     threshold: float = 0.98
@@ -101,7 +102,7 @@ def near_duplicate_vectors(
     digest = F.when(usable, F.struct(F.xxhash64(space, components), F.xxhash64(F.bitwise_not(space), components)))
     rows = embeddings.select(identity(key), digest, space, components).toDF("identity", "key", "space", "vector")
     points = tiles.merge_copies(rows, "space", "vector")
-    groups = connected_groups(_verified_neighbours(points, _sort_and_thin(_sign_keys(points, search), search), search))
+    groups = _linked_groups(points, search)
     grouped = stash(points.join(groups, "node").selectExpr("root AS bucket", "node", "n_rows", "vector"))
     members = stash(_mark_cores(grouped, search.threshold).withColumn("size", F.size("vector")))
     by_cosine = partial(_by_cosine, threshold=search.threshold)
@@ -111,10 +112,42 @@ def near_duplicate_vectors(
     )
 
 
-def _sign_keys(points: DataFrame, search: ProjectionPasses) -> DataFrame:
-    """Every node's key, ``bits``, in every pass."""
+def _linked_groups(points: DataFrame, search: ProjectionPasses) -> DataFrame:
+    """``node`` and ``root`` of the points that verified pairs connect. Several passes go through Spark together."""
+    spaces = points.groupBy("space").agg(F.expr("count(*) AS n_points"))
+    at_once = search.passes_for(spaces.agg(F.max("n_points")).first()[0] or 0)
+    thinned = _sort_and_thin(_sign_keys(points, range(at_once), search), search)
+    groups = connected_groups(_verified_neighbours(points, thinned, search))
+    if search.passes:
+        return groups
+
+    needs = stash(_passes_needed(thinned, groups, search))
+    most, links = needs.agg(F.max("passes")).first()[0] or 0, []
+    for done in range(at_once, most, at_once):
+        unfinished = needs.where(F.col("passes") > done).join(spaces, "space")
+        crowded = attach(points, unfinished, ["space"], weight="n_points", spread_by=["node"], how="inner")
+        keys = _sign_keys(crowded, range(done, min(done + at_once, most)), search)
+        links.append(stash(_verified_neighbours(crowded, _sort_and_thin(keys, search), search)))
+    return connected_groups(reduce(DataFrame.union, [*links, groups])) if links else groups
+
+
+def _passes_needed(thinned: DataFrame, groups: DataFrame, search: ProjectionPasses) -> DataFrame:
+    """The ``passes`` that each ``space`` needs, judged by the key prefixes that the ends of its windows share.
+
+    A pair meets if it shares about two bits more. Windows within one group say nothing about missed
+    pairs, because a group's links are counted exactly.
+    """
+    windows = thinned.where("far IS NOT NULL").join(groups, "node", "left")
+    apart = windows.join(groups.toDF("far", "far_root"), "far", "left").where("nvl(root <> far_root, true)")
+    prefix = _KEY_BITS - F.length(F.bin(F.col("bits").bitwiseXOR(F.col("far_bits")))) + 2
+    meeting = F.avg(F.pow(1 - search.flip_chance, prefix)) * _KEY_FILTER_RECALL
+    return apart.groupBy("space").agg(F.ceil(math.log(1 - search.recall) / F.log1p(-meeting)).alias("passes"))
+
+
+def _sign_keys(points: DataFrame, sweeps: range, search: ProjectionPasses) -> DataFrame:
+    """Every node's key, ``bits``, in each of these passes."""
     prepare_workers(points.sparkSession)
-    passes = search.passes_for(points.groupBy("space").count().agg(F.max("count")).first()[0] or 0)
+    passes = len(sweeps)
 
     @F.arrow_udf("array<bigint>")
     def sign_keys(vectors: pa.Array) -> pa.Array:
@@ -122,7 +155,7 @@ def _sign_keys(points: DataFrame, search: ProjectionPasses) -> DataFrame:
         sizes, keys = np.diff(offsets), np.zeros((len(vectors), passes), np.int64)
         for size in np.unique(sizes).tolist():
             matrix = _unit_rows(values[np.repeat(sizes == size, sizes)].reshape(-1, size))
-            for sweep, planes in enumerate(_hyperplanes(size, passes, search.seed)):
+            for sweep, planes in enumerate(_hyperplanes(size, sweeps, search.seed)):
                 keys[sizes == size, sweep] = np.packbits(matrix @ planes > 0, axis=1).view(">i8")[:, 0]
         return lists(keys.ravel(), np.arange(len(vectors) + 1) * passes)
 
@@ -131,9 +164,10 @@ def _sign_keys(points: DataFrame, search: ProjectionPasses) -> DataFrame:
 
 
 def _sort_and_thin(entries: DataFrame, search: ProjectionPasses) -> DataFrame:
-    """Sort the keys in range slices, and keep those with a similar key in their window, with their ``place``.
+    """Sort the keys in range slices, and keep as ``wanted`` those with a similar key in their window.
 
-    The rows at both ends of a batch stay too, since their windows reach beyond it.
+    The rows at both ends of a batch are wanted too, since their windows reach beyond it. One row per
+    window also stays to report the window's other end, as ``far`` and ``far_bits``.
     """
     window, most_flips = search.window, search.most_flips
 
@@ -145,11 +179,18 @@ def _sort_and_thin(entries: DataFrame, search: ProjectionPasses) -> DataFrame:
                 similar = np.bitwise_count(bits[shift:] ^ bits[:-shift]) <= most_flips
                 wanted[shift:] |= similar
                 wanted[:-shift] |= similar
-            yield batch.filter(wanted)
+            ends = np.arange(len(batch)) + window
+            reports = (ends % window == 0) & (ends < len(batch))
+            for name in ("sweep", "space"):
+                values = batch[name].to_numpy()
+                reports &= values == values.take(ends, mode="clip")
+            far = pa.array(ends, mask=~reports)
+            added = {"wanted": pa.array(wanted), "far": batch["node"].take(far), "far_bits": batch["bits"].take(far)}
+            yield pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | added).filter(wanted | reports)
 
     in_order = entries.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
     placed = in_order.withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
-    return stash(placed.mapInArrow(thin, placed.schema.simpleString()))
+    return stash(placed.mapInArrow(thin, f"{_PLACED}, wanted boolean, far bigint, far_bits bigint"))
 
 
 def _in_blocks(thinned: DataFrame, window: int) -> DataFrame:
@@ -164,7 +205,7 @@ def _in_blocks(thinned: DataFrame, window: int) -> DataFrame:
 
 
 def _verified_neighbours(points: DataFrame, thinned: DataFrame, search: ProjectionPasses) -> DataFrame:
-    """Links that span the verified pairs. Vectors are fetched only for the rows that thinning left."""
+    """Links that span the verified pairs. Vectors are fetched only for the wanted rows."""
     window, most_flips = search.window, search.most_flips
 
     def verify(batch: pa.RecordBatch, groups: list[slice]) -> pa.RecordBatch:
@@ -180,7 +221,7 @@ def _verified_neighbours(points: DataFrame, thinned: DataFrame, search: Projecti
         links = pa.record_batch({"node": batch["node"], "target": batch["node"].take(roots)})
         return links.filter(roots != np.arange(len(batch)))
 
-    loaded = _in_blocks(thinned, window).join(points.select("node", "vector"), "node")
+    loaded = _in_blocks(thinned.where("wanted"), window).join(points.select("node", "vector"), "node")
     return tiles.map_groups(loaded, _BLOCK, ["position"], verify, "node bigint, target bigint")
 
 
@@ -233,5 +274,5 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _hyperplanes(size: int, passes: int, seed: int) -> np.ndarray:
-    return np.random.default_rng([seed, size]).standard_normal((passes, size, _KEY_BITS))
+def _hyperplanes(size: int, sweeps: range, seed: int) -> np.ndarray:
+    return np.random.default_rng([seed, size, sweeps.start]).standard_normal((len(sweeps), size, _KEY_BITS))

@@ -47,6 +47,26 @@ def test_windows_reach_across_blocks(spark, many_partitions):
     assert_rows(result, [(key, 1, key - key % 2, key % 2 == 0) for key in range(800)])
 
 
+def test_windows_reach_across_batches_and_slices(spark, configure, many_partitions):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    base = np.random.default_rng(6).standard_normal((600, 32))
+    rows = [(i, vector.tolist(), "a") for i, vector in enumerate([*base, *base[:200] * 2])]
+    result = near_duplicate_vectors(frame(spark, rows, SCHEMA), ProjectionPasses(window=1, passes=1))
+    assert_rows(result, [(key, int(key % 600 < 200), key % 600, key < 600) for key in range(800)])
+
+
+def test_pairs_are_found_among_vectors_in_a_narrow_cone(spark):
+    dice = np.random.default_rng(7)
+    vectors = [turned(np.full(64, 1 / 8), 0.96, dice) for _ in range(5000)]
+    vectors += [turned(vector, 0.9805, dice) for vector in vectors[:500]]
+    units = np.array(vectors)
+    n_links = ((units @ units.T >= 0.98).sum(axis=1) - 1).tolist()
+    rows = [(i, vector.tolist(), "cone") for i, vector in enumerate(vectors)]
+    rows += [(-1 - i, vector.tolist(), "spread") for i, vector in enumerate(dice.standard_normal((500, 64)))]
+    result = near_duplicate_vectors(frame(spark, rows, SCHEMA)).where("n_links > 0")
+    assert_rows(result.select("vec_id", "n_links"), [(i, n) for i, n in enumerate(n_links) if n])
+
+
 def test_odd_rows(spark):
     loners = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(key, vector, "a") for key, vector in enumerate(loners * 2)] + [
