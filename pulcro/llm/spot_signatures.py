@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from pulcro.functions.columns import ColumnOrName, as_column, let
 from pulcro.llm import tiles
-from pulcro.llm.batches import lists, slices, unlist
+from pulcro.llm.batches import lists, offsets_of, slices, unlist
 from pulcro.llm.frames import identity
 from pulcro.llm.words import SLICE_BYTES, extend, hash_each, hashed_words, scramble, sort_lists
 from pulcro.llm.workers import prepare_workers
+from pulcro.operators.graph import connected_groups
 from pulcro.operators.lookup import attach
 from pulcro.session import stash
 
@@ -44,6 +45,9 @@ FILLERS = (
 
 _PUNCTUATION = string.punctuation + "¡¿«»‘’‚“”„–—…·•"
 
+# A bitmap has at least this many bits for each signature in which two matching fingerprints may differ.
+_BITS_PER_DIFFERENCE = 4
+
 
 @dataclass(frozen=True)
 class SpotRules:
@@ -127,7 +131,9 @@ def match_fingerprints(
     null id sorts after all others.
 
     There is an inverted index per length partition. A fingerprint enters it only with its rarest
-    signatures, as many as leave too few others for a match. Long lists are compared in tiles.
+    signatures, as many as leave too few others for a match. The lists are compared in tiles by short
+    bitmaps alone, and whole fingerprints only within the groups that the remaining candidates form.
+    A tight crowd forms a core, whose links are counted without comparing.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie in (0, 1]")
@@ -141,15 +147,75 @@ def match_fingerprints(
         values, offsets = unlist(batch["signatures"])
         return lambda left, right: tiles.reach_jaccard(values, offsets, left, right, threshold)
 
-    nodes = sets.join(tiles.buckets_per_node(tiles.shared_buckets(_index_entries(sets, threshold))), "node")
-    members = nodes.selectExpr("*", "inline(buckets)").select(
-        "bucket", "n_blocks", "node", "n_rows", "signatures", tiles.earlier_buckets()
-    )
-    findings = tiles.compare_tiles(tiles.into_tiles(members), by_jaccard)
-    classes = tiles.link_classes(rows, sets, findings)
+    nodes = stash(_summaries(sets, threshold))
+    certain = tiles.links_within_cores(nodes)
+    candidates = _candidates(nodes, _index_entries(sets, threshold), threshold)
+    groups = connected_groups(candidates.union(certain.select("node", "target"))).toDF("node", "bucket")
+    members = stash(groups.join(nodes.drop("bitmap"), "node").join(sets.select("node", "signatures"), "node"))
+    tiled = tiles.into_tiles_around_cores(members).withColumn("earlier", F.expr("array_compact(array(core))"))
+    classes = tiles.link_classes(rows, sets, tiles.compare_tiles(tiled, by_jaccard), certain)
     return classes.selectExpr("identity.id AS doc_id", "leader.id AS class_id", "n_links")
 
 
+def _summaries(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each node's ``size``, its ``bitmap``, in which every signature flips one bit, and its ``core``, if any.
+
+    Sets with the same least and greatest signature are likely near copies. Those within half the
+    allowed distance of the first of them form a core.
+    """
+    bits_per_signature = _BITS_PER_DIFFERENCE * 2 * (1 - threshold) / (1 + threshold)
+
+    @F.arrow_udf("array<bigint>")
+    def bitmap(signatures: pa.Array) -> pa.Array:
+        values, offsets = unlist(signatures)
+        sizes = np.diff(offsets)
+        widths = 1 << np.ceil(np.log2(np.maximum(sizes * bits_per_signature / 64, 2))).astype(np.int64)
+        bounds, bits = offsets_of(widths), scramble(values.astype(np.uint64)).view(np.int64)
+        words = np.zeros(bounds[-1], np.int64)
+        places = np.repeat(bounds[:-1], sizes) + (bits >> 6) % np.repeat(widths, sizes)
+        np.bitwise_xor.at(words, places, 1 << (bits & 63))
+        return lists(words, bounds)
+
+    keyed = sets.withColumn("extremes", F.xxhash64(F.array_min("signatures"), F.array_max("signatures")))
+    alike = keyed.groupBy("extremes").agg(F.expr("count(*) AS n_alike"), F.min("node").alias("pivot"))
+    centres = alike.where("n_alike > 1").join(sets.selectExpr("node AS pivot", "signatures AS centre"), "pivot")
+    core = F.when(likeness("signatures", "centre") > (1 + threshold) / 2, F.col("pivot"))
+    return attach(keyed, centres, ["extremes"], weight="n_alike", spread_by=["node"]).select(
+        "node", "n_rows", F.size("signatures").alias("size"), bitmap("signatures").alias("bitmap"), core.alias("core")
+    )
+
+
+def _candidates(nodes: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
+    """Links that span the pairs in each list that neither their sizes nor their bitmaps rule out.
+
+    Two sets differ in at least as many signatures as their bitmaps do in bits (Sandes et al., 2017).
+    """
+    differing_share = (1 - threshold) / (1 + threshold)
+
+    def by_bitmaps(batch: pa.RecordBatch) -> Callable[[slice, slice], np.ndarray]:
+        (words, offsets), sizes = unlist(batch["bitmap"]), batch["size"].to_numpy()
+
+        def may_match(left: slice, right: slice) -> np.ndarray:
+            folded = _folded(words.view(np.uint64), offsets[left.start : right.stop + 1])
+            size_gaps = np.abs(sizes[left, None] - sizes[right])
+            flips = np.zeros_like(size_gaps)
+            for column in folded.T:
+                flips += np.bitwise_count(column[: len(flips), None] ^ column[right.start - left.start :])
+            return np.maximum(flips, size_gaps) <= differing_share * (sizes[left, None] + sizes[right]) + 1e-6
+
+        return may_match
+
+    listed = stash(nodes.join(tiles.buckets_per_node(tiles.shared_buckets(stash(entries))), "node"))
+    members = listed.withColumn("bucket", F.explode("buckets.bucket")).drop("buckets")
+    return tiles.compare_tiles(tiles.into_tiles_around_cores(members), by_bitmaps).select("node", "target")
+
+
+def _folded(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bitmaps between ``bounds`` as the rows of a matrix, each folded to the width of the narrowest."""
+    width = np.diff(bounds).min()
+    return np.bitwise_xor.reduceat(words[bounds[0] : bounds[-1]].reshape(-1, width), (bounds[:-1] - bounds[0]) // width)
+
+
 def _index_entries(sets: DataFrame, threshold: float) -> DataFrame:
     held = sets.selectExpr("node", "size(signatures) AS size", "explode(signatures) AS signature")
     frequencies = held.groupBy("signature").agg(F.expr("count(*) AS frequency")).where("frequency > 1")

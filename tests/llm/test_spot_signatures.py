@@ -1,3 +1,4 @@
+import random
 import string
 from collections import Counter
 from functools import cache
@@ -72,5 +73,20 @@ def test_the_matcher_against_all_pairs(spark, documents, configure, threshold):
     assert_rows(result, brute_force_classes(rows, lambda a, b: signatures(a) and jaccard(a, b) >= threshold))
 
 
+@pytest.mark.parametrize("threshold", [0.8, 1.0])
+def test_crowds_and_pairs_exactly_at_the_threshold(spark, configure, threshold):
+    configure(NODES_PER_BLOCK.key, 40)
+    dice, sets = random.Random(2), []
+    for n_changed in [1] * 150 + [dice.randrange(2, 25) for _ in range(100)]:
+        sets.append({*dice.sample(range(150), 150 - n_changed), *dice.sample(range(200, 900), n_changed)})
+    # Four fifths of a set, and one element less, at sizes on both sides of a change in the bitmaps' width.
+    for size in (5, 145, 160, 300, 4700):
+        sets += [set(range(1000 * size, 1000 * size + kept)) for kept in (size, size * 4 // 5, size * 4 // 5 - 1)]
+    rows = list(enumerate([*sets, sets[0]]))
+    prints = frame(spark, [(key, sorted(held)) for key, held in rows], "doc_id bigint, fingerprint array<bigint>")
+    expected = brute_force_classes(rows, lambda a, b: len(a & b) / len(a | b) >= threshold)
+    assert_rows(match_fingerprints(prints, threshold), expected)
+
+
 def test_no_documents(spark):
     assert match_fingerprints(texts_frame(spark, []), fingerprint=spot_fingerprint("text")).collect() == []
