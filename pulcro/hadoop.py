@@ -54,6 +54,11 @@ class SessionFiles:
         if not filesystem.rename(draft, place):
             raise OSError(f"could not create {path}")
 
+    def remove(self, path: str) -> None:
+        """Remove a scratch folder that this run made, with all that it holds."""
+        filesystem, place = self._locate(path)
+        filesystem.delete(place, True)
+
     def _locate(self, path: str) -> tuple[Any, Any]:
         place = self._java("org.apache.hadoop.fs.Path")(str(path))
         return place.getFileSystem(self.spark._jsc.hadoopConfiguration()), place

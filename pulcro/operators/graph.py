@@ -1,6 +1,6 @@
 """Chains and connected groups of linked keys, in a logarithmic number of passes.
 
-Each pass is stored in the shared folder. No node's neighbours are ever gathered in one task:
+Each pass is kept in the shared folder until the end. No node's neighbours are ever gathered in one task:
 minima are combined before the shuffle, and joins run against stored tables, so adaptive execution
 can split the partition of a much-linked node.
 """
@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulcro.session import stash
+from pulcro.session import stash, stashed
 
 _JUMPS_PER_PASS = 3
 
 
+@stashed
 def follow_links(links: DataFrame) -> DataFrame:
     """Follow ``links`` (``node``, ``target``; one per node) until a node without a link.
 
@@ -42,6 +43,7 @@ def _jump(paths: DataFrame, known: DataFrame) -> DataFrame:
     return paths
 
 
+@stashed
 def connected_groups(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node of its group, for both ends of undirected ``links``.
 
@@ -54,7 +56,7 @@ def connected_groups(links: DataFrame) -> DataFrame:
         roots = follow_links(edges.groupBy("high").agg(F.min("low")).toDF("node", "target"))
         members = _contract(members, "root", roots)
         edges = _edges(_contract(_contract(edges, "high", roots), "low", roots))
-    return stash(members)
+    return members
 
 
 def _contract(table: DataFrame, column: str, roots: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pulcro.plans.tickets import (
     own_group_without_id,
     ticket_mapping,
 )
-from pulcro.session import checkpoint, stash
+from pulcro.session import checkpoint, stash, temporary_stashes
 from pulcro.sinks.journal import Journal
 
 _UNLISTED_BATCH = 2**31 - 1
@@ -64,10 +64,11 @@ class CurrentTickets:
         batched = attach(rows, pending, SCOPE, weight="n_rows", spread_by=[ROW], how="inner").drop("n_rows")
         mapping = ticket_mapping(batched).derive("id").apply(DataFrame.withColumn, "alone", own_group_without_id())
         newest = mapping.apply(first_per_key, ["batch", "id", "alone"], newest_first()).finish().drop("alone")
-        candidates = stash(enforce_status(newest), "batch")
-        for batch in batches or [_UNLISTED_BATCH]:
-            in_batch = f"batch = {batch}"
-            self._merge_batch(candidates.where(in_batch).drop("batch"), pending.where(in_batch).drop("batch"))
+        with temporary_stashes():
+            candidates = stash(enforce_status(newest), "batch")
+            for batch in batches or [_UNLISTED_BATCH]:
+                in_batch = f"batch = {batch}"
+                self._merge_batch(candidates.where(in_batch).drop("batch"), pending.where(in_batch).drop("batch"))
 
     def _pending_exports(self, rows: DataFrame, register: DataFrame) -> DataFrame:
         values = ", ".join(f"{name}, {name} IS NULL" for name in (ROW, "exported_at", *RAW_COLUMNS))

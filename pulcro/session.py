@@ -8,7 +8,10 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 
 from pyspark import SparkContext
@@ -34,6 +37,7 @@ _SESSION_DEFAULTS = {
 
 _shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 _shipping = threading.Lock()
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -78,9 +82,36 @@ def stash(rows: DataFrame, *partition_by: str) -> DataFrame:
     Slower to write; in return readers skip columns and partitions, and the planner sees the true
     size instead of an estimate that compounds with every pass of a loop.
     """
+    return _stash(rows, partition_by, _removals.get())
+
+
+@contextmanager
+def temporary_stashes() -> Iterator[None]:
+    """Remove the stashes that this thread makes inside the block once it ends, even in an error."""
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield
+
+
+def stashed[**P](job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make ``job`` stash its result, and remove the stashes that it made on the way there."""
+
+    @wraps(job)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        outer_removals = _removals.get()
+        with temporary_stashes():
+            return _stash(job(*args, **kwargs), (), outer_removals)
+
+    return run
+
+
+def _stash(rows: DataFrame, partition_by: Sequence[str], removals: ExitStack | None) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "stash")
+    # The write fails if the folder exists, so only a folder made here is ever removed.
     rows.write.partitionBy(*partition_by).parquet(path)
+    if removals is not None:
+        removals.callback(SessionFiles(spark).remove, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
