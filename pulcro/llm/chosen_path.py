@@ -28,7 +28,7 @@ from pulcro.llm.frames import identity, unwrap, with_facts
 from pulcro.llm.words import SLICE_BYTES, scramble, shingle_sets
 from pulcro.llm.workers import prepare_workers
 from pulcro.operators.lookup import attach, broadcast_if_small
-from pulcro.session import stash
+from pulcro.session import stash, stashed
 
 _SAMPLES = 128
 _DENSITY_SAMPLES = 32
@@ -82,6 +82,7 @@ class JaccardJoin:
         return float(1 - self.agreement_odds @ missed)
 
 
+@stashed
 def jaccard_classes(
     docs: DataFrame, join: JaccardJoin = JaccardJoin(), *, text: ColumnOrName = "text", key: ColumnOrName = "doc_id"
 ) -> DataFrame:

@@ -25,7 +25,7 @@ from pulcro.llm.frames import identity
 from pulcro.llm.workers import prepare_workers
 from pulcro.operators.graph import connected_groups
 from pulcro.operators.lookup import attach
-from pulcro.session import stash
+from pulcro.session import stash, stashed
 
 _KEY_BITS = 64
 _WINDOWS_PER_BLOCK = 128
@@ -74,6 +74,7 @@ class ProjectionPasses:
         return self.passes or math.ceil(math.log(1 - self.recall) / math.log(1 - meeting))
 
 
+@stashed
 def near_duplicate_vectors(
     embeddings: DataFrame,
     search: ProjectionPasses = ProjectionPasses(),
@@ -126,11 +127,15 @@ def _linked_groups(points: DataFrame, search: ProjectionPasses) -> DataFrame:
     for done in range(at_once, most, at_once):
         unfinished = needs.where(F.col("passes") > done).join(spaces, "space")
         crowded = attach(points, unfinished, ["space"], weight="n_points", spread_by=["node"], how="inner")
-        keys = _sign_keys(crowded, range(done, min(done + at_once, most)), search)
-        links.append(stash(_verified_neighbours(crowded, _sort_and_thin(keys, search), search)))
+        links.append(_further_links(crowded, range(done, min(done + at_once, most)), search))
     return connected_groups(reduce(DataFrame.union, [*links, groups])) if links else groups
 
 
+@stashed
+def _further_links(points: DataFrame, sweeps: range, search: ProjectionPasses) -> DataFrame:
+    return _verified_neighbours(points, _sort_and_thin(_sign_keys(points, sweeps, search), search), search)
+
+
 def _passes_needed(thinned: DataFrame, groups: DataFrame, search: ProjectionPasses) -> DataFrame:
     """The ``passes`` that each ``space`` needs, judged by the key prefixes that the ends of its windows share.
 

@@ -25,7 +25,7 @@ from pulcro.llm.words import SLICE_BYTES, extend, hash_each, hashed_words, scram
 from pulcro.llm.workers import prepare_workers
 from pulcro.operators.graph import connected_groups
 from pulcro.operators.lookup import attach
-from pulcro.session import stash
+from pulcro.session import stash, stashed
 
 # Articles, conjunctions and forms of the auxiliary verbs, in English, German, French and Spanish.
 ANCHORS = (
@@ -117,6 +117,7 @@ def is_match(first: ColumnOrName, second: ColumnOrName, threshold: float = 0.8)
     return F.when(F.abs(high - low) > 1, False).otherwise(likeness(first, second) >= threshold)
 
 
+@stashed
 def match_fingerprints(
     fingerprinted: DataFrame,
     threshold: float = 0.8,

@@ -16,7 +16,7 @@ from pulcro.llm.credentials import redact, scan_secrets
 from pulcro.llm.language import UNDETERMINED, fit_language_model, identify_language
 from pulcro.llm.packing import cut_documents, pack_pieces
 from pulcro.llm.tables import DOCUMENT_COLUMNS, read_corpus
-from pulcro.session import spread, stash
+from pulcro.session import spread, stashed
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -57,8 +57,11 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def run_stages(spark: SparkSession, data_dir: str, stages: Iterable[tuple[str, Stage]]) -> DataFrame:
-    """Apply the stages to the documents table. Each result is written as Parquet in the shared folder and reread."""
+    """Apply the stages to the documents table.
+
+    Each result is written as Parquet in the shared folder and reread. The stage's working tables are then removed.
+    """
     docs = read_corpus(spark, data_dir)
     for _, stage in stages:
-        docs = stash(stage(spark, docs, data_dir))
+        docs = stashed(stage)(spark, docs, data_dir)
     return docs
