@@ -63,11 +63,11 @@ def test_crowds_are_split_and_tiled_without_losing_a_link(spark, configure):
 
 
 def test_a_tight_crowd_is_counted_without_being_compared(spark, monkeypatch):
-    compared, compare_tiles = [], tiles.compare_tiles
-    monkeypatch.setattr(tiles, "compare_tiles", lambda rows, how: compared.append(rows) or compare_tiles(rows, how))
+    compared, compare = [], tiles.compare_tiles
+    monkeypatch.setattr(tiles, "compare_tiles", lambda rows, how: compared.append(rows.count()) or compare(rows, how))
     crowd = spark.range(20_000).selectExpr("id AS doc_id", f"'{words(0, 60)} end' || id AS text")
     assert_rows(jaccard_classes(crowd).select("class_id", "n_links").distinct(), [(0, 19_999)])
-    assert sum(rows.count() for rows in compared) < 20_000
+    assert sum(compared) < 20_000
 
 
 ODD_ROWS = [
