@@ -2,7 +2,8 @@
 
 This follows Charikar (2002). Each pass sorts the vectors by a key of 64 sign bits and looks a
 bounded window ahead. The verified pairs of all passes are united into components. As a window cannot
-hold all partners of a vector in a large group, the links in each component are then counted exactly.
+hold all of a large group, a *crowd*, whatever sorts next to one is compared with the whole of it. The
+links in each component are then counted exactly.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ _KEY_BITS = 64
 _WINDOWS_PER_BLOCK = 128
 _KEY_FILTER_RECALL = 0.995
 _ROUNDING_MARGIN = 1e-9
+_ANGLE_MARGIN = 1e-6
 _ORDER = ("sweep", "space", "bits", "node")
 _PLACED = "node bigint, space bigint, sweep int, bits bigint, slice int, place bigint"
 _BLOCK = ("sweep", "block", "space")
@@ -41,8 +43,9 @@ class ProjectionPasses:
     """The settings of the search.
 
     Unless ``passes`` is given, there are as many as it takes to find a pair at the ``threshold`` with
-    the chance ``recall``. The first passes are enough for vectors that point in all directions. Their
-    windows show which labels crowd into a narrow cone instead, and those labels get further passes.
+    the chance ``recall``, on average over the vectors of its label. The first passes are enough for
+    vectors that point in all directions. Their windows show which labels crowd, wholly or in part,
+    into a narrow cone instead, and those labels get further passes.
     """
 
     threshold: float = 0.98
@@ -119,34 +122,116 @@ def _linked_groups(points: DataFrame, search: ProjectionPasses) -> DataFrame:
     at_once = search.passes_for(spaces.agg(F.max("n_points")).first()[0] or 0)
     thinned = _sort_and_thin(_sign_keys(points, range(at_once), search), search)
     groups = connected_groups(_verified_neighbours(points, thinned, search))
-    if search.passes:
-        return groups
-
-    needs = stash(_passes_needed(thinned, groups, search))
-    most, links = needs.agg(F.max("passes")).first()[0] or 0, []
-    for done in range(at_once, most, at_once):
-        unfinished = needs.where(F.col("passes") > done).join(spaces, "space")
-        crowded = attach(points, unfinished, ["space"], weight="n_points", spread_by=["node"], how="inner")
-        links.append(_further_links(crowded, range(done, min(done + at_once, most)), search))
-    return connected_groups(reduce(DataFrame.union, [*links, groups])) if links else groups
+    crowds = stash(_crowds(groups, search))
+    found = [_contacts(thinned, crowds, search)]
+    if not search.passes:
+        needs = stash(_passes_needed(thinned, crowds, search))
+        most = needs.agg(F.max("passes")).first()[0] or 0
+        for done in range(at_once, most, at_once):
+            unfinished = needs.where(F.col("passes") > done).join(spaces, "space")
+            crowded = attach(points, unfinished, ["space"], weight="n_points", spread_by=["node"], how="inner")
+            found.append(_further_pairs(crowded, crowds, range(done, min(done + at_once, most)), search))
+
+    pairs = stash(reduce(DataFrame.union, found).distinct())
+    links, contacts = (pairs.where(kind).drop("verified") for kind in ("verified", "NOT verified"))
+    if not contacts.isEmpty():
+        links = stash(links.union(_links_to_crowds(points, crowds, contacts, search.threshold)))
+    return groups if links.isEmpty() else connected_groups(links.union(groups))
 
 
 @stashed
-def _further_links(points: DataFrame, sweeps: range, search: ProjectionPasses) -> DataFrame:
-    return _verified_neighbours(points, _sort_and_thin(_sign_keys(points, sweeps, search), search), search)
+def _further_pairs(points: DataFrame, crowds: DataFrame, sweeps: range, search: ProjectionPasses) -> DataFrame:
+    """The ``verified`` links of these passes, and their :func:`_contacts`."""
+    thinned = _sort_and_thin(_sign_keys(points, sweeps, search), search)
+    links = _verified_neighbours(points, thinned, search).withColumn("verified", F.lit(True))
+    return links if crowds.isEmpty() else links.union(_contacts(thinned, crowds, search))
+
 
+def _crowds(groups: DataFrame, search: ProjectionPasses) -> DataFrame:
+    """Each ``node`` of the groups that fill more than half a window, with their root as ``crowd`` and ``n_nodes``."""
+    large = groups.groupBy("root").agg(F.expr("count(*) AS n_nodes")).where(F.col("n_nodes") > search.window / 2)
+    members = attach(groups, large, ["root"], weight="n_nodes", spread_by=["node"], how="inner")
+    return members.selectExpr("node", "root AS crowd", "n_nodes")
 
-def _passes_needed(thinned: DataFrame, groups: DataFrame, search: ProjectionPasses) -> DataFrame:
+
+def _passes_needed(thinned: DataFrame, crowds: DataFrame, search: ProjectionPasses) -> DataFrame:
     """The ``passes`` that each ``space`` needs, judged by the key prefixes that the ends of its windows share.
 
-    A pair meets if it shares about two bits more. Windows within one group say nothing about missed
-    pairs, because a group's links are counted exactly.
+    A pair meets if it shares about two bits more. A crowded place is crowded in every pass, so what is
+    averaged over the windows is the chance to miss in all passes, not the chance to meet in one.
+    Windows within one crowd are left out, because a crowd is compared as a whole.
     """
-    windows = thinned.where("far IS NOT NULL").join(groups, "node", "left")
-    apart = windows.join(groups.toDF("far", "far_root"), "far", "left").where("nvl(root <> far_root, true)")
+    windows = thinned.where("far IS NOT NULL").join(crowds, "node", "left")
+    windows = windows.join(crowds.selectExpr("node AS far", "crowd AS far_crowd"), "far", "left")
     prefix = _KEY_BITS - F.length(F.bin(F.col("bits").bitwiseXOR(F.col("far_bits")))) + 2
-    meeting = F.avg(F.pow(1 - search.flip_chance, prefix)) * _KEY_FILTER_RECALL
-    return apart.groupBy("space").agg(F.ceil(math.log(1 - search.recall) / F.log1p(-meeting)).alias("passes"))
+    counts = windows.where("nvl(crowd <> far_crowd, true)").groupBy("space", prefix.alias("prefix")).count()
+    miss = 1 - F.pow(1 - search.flip_chance, "prefix") * _KEY_FILTER_RECALL
+    histograms = counts.groupBy("space").agg(
+        F.sort_array(F.collect_list(F.struct(miss.alias("miss"), "count"))).alias("bins"),
+        (F.sum("count") * (1 - search.recall)).alias("allowed"),
+    )
+
+    def bisect(too_few: Column, step: Column) -> Column:
+        passes = too_few + step
+        missed = F.aggregate("bins", F.lit(0.0), lambda total, b: total + b["count"] * F.pow(b["miss"], passes))
+        return F.when(missed > F.col("allowed"), passes).otherwise(too_few)
+
+    steps = F.expr("transform(sequence(61, 0), bit -> shiftleft(1L, bit))")
+    return histograms.select("space", (F.aggregate(steps, F.expr("0L"), bisect) + 1).alias("passes"))
+
+
+def _contacts(thinned: DataFrame, crowds: DataFrame, search: ProjectionPasses) -> DataFrame:
+    """Each ``node`` that has a similar key of the crowd ``target`` in its window. These are not ``verified``.
+
+    Where two crowds touch, the root of the smaller one stands for all its members.
+    """
+    window, most_flips = search.window, search.most_flips
+
+    def touch(batch: pa.RecordBatch, groups: list[slice]) -> pa.RecordBatch:
+        roots, sizes = batch["root"].to_numpy(), batch["n_nodes"].to_numpy()
+        found = [np.empty((0, 2), np.int64)]
+        for pair in _window_pairs(batch, groups, window, most_flips):
+            for guest, host in (pair, pair[::-1]):
+                smaller = np.where(sizes[guest] == sizes[host], roots[guest] < roots[host], sizes[guest] < sizes[host])
+                visits = smaller & (sizes[host] > 1)
+                found.append(np.column_stack([roots[guest[visits]], roots[host[visits]]]))
+        return pa.record_batch(list(np.unique(np.concatenate(found), axis=0).T), names=["node", "target"])
+
+    placed = _with_roots(_in_blocks(thinned.where("wanted"), window), crowds)
+    contacts = tiles.map_groups(placed, _BLOCK, ["position"], touch, "node bigint, target bigint")
+    return contacts.withColumn("verified", F.lit(False))
+
+
+def _with_roots(rows: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Add the ``root`` and ``n_nodes`` of each node's crowd. A node outside the crowds stands for itself."""
+    own = {"root": F.expr("nvl(crowd, node)"), "n_nodes": F.expr("nvl(n_nodes, 1)")}
+    return rows.join(crowds, "node", "left").withColumns(own).drop("crowd")
+
+
+def _links_to_crowds(points: DataFrame, crowds: DataFrame, contacts: DataFrame, threshold: float) -> DataFrame:
+    """Links that span the pairs between each crowd and its guests, the vectors in contact with it.
+
+    By the triangle inequality, a guest can link only if it lies no further from the crowd's mean
+    direction than the outermost member does, plus the threshold's angle.
+    """
+    nodes = _with_roots(points.select("node", "n_rows", "vector"), crowds)
+    visited = contacts.groupBy(F.col("target").alias("node")).agg(F.expr("array(first(target)) AS buckets"))
+    visiting = contacts.groupBy("node").agg(F.expr("collect_set(target) AS buckets"))
+
+    def in_buckets(roots: DataFrame, side: int) -> DataFrame:
+        facts = _with_roots(roots, crowds).drop("node")
+        members = attach(nodes.drop("n_nodes"), facts, ["root"], weight="n_nodes", spread_by=["node"], how="inner")
+        return members.selectExpr("explode(buckets) AS bucket", f"{side} AS side", "node", "n_rows", "vector")
+
+    hosts, guests = stash(in_buckets(visited, -1)), in_buckets(visiting, 1)
+    centres, angle = stash(_centres(hosts)), F.acos(_cosine_to_centre())
+    radii = attach(hosts, centres, ["bucket"], weight="n", spread_by=["node"], stored=True).groupBy("bucket")
+    balls = centres.join(radii.agg(F.max(angle).alias("radius")), "bucket")
+    in_reach = angle <= F.col("radius") + math.acos(threshold) + _ANGLE_MARGIN
+    near = attach(guests, balls, ["bucket"], weight="n", spread_by=["node"]).where(in_reach).select(*hosts.columns)
+    members = hosts.union(stash(near)).withColumn("size", F.size("vector"))
+    compared = tiles.compare_tiles(tiles.into_tiles_across(members), partial(_by_cosine, threshold=threshold))
+    return compared.select("node", "target")
 
 
 def _sign_keys(points: DataFrame, sweeps: range, search: ProjectionPasses) -> DataFrame:
@@ -241,23 +326,35 @@ def _by_cosine(batch: pa.RecordBatch, threshold: float) -> Callable[[slice, slic
 
 def _mark_cores(members: DataFrame, threshold: float) -> DataFrame:
     """Give a ``core`` to the vectors within half the threshold's angle of their component's mean direction."""
+    in_core = _cosine_to_centre() > math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
+    centred = attach(members, _centres(members), ["bucket"], weight="n", spread_by=["node"])
+    return centred.select(*members.columns, F.when(in_core, F.col("bucket")).alias("core"))
 
-    def dot(first: Column, second: Column) -> Column:
-        return F.aggregate(F.zip_with(first, second, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
-
-    def scaled(vector: Column, divisor: Column) -> Column:
-        return let(divisor, lambda by: F.transform(vector, lambda x: x / by))
 
-    vector, unit, centre = map(F.col, ("vector", "unit", "centre"))
-    units = members.withColumn("unit", scaled(vector, F.greatest(F.array_max(vector), -F.array_min(vector))))
-    units = units.withColumn("unit", scaled(unit, F.sqrt(dot(unit, unit))))
-    sums = units.selectExpr("bucket", "posexplode(unit)").groupBy("bucket", "pos")
+def _centres(members: DataFrame) -> DataFrame:
+    """The mean direction, ``centre``, of the ``n`` vectors in each ``bucket``."""
+    sums = members.select("bucket", F.posexplode(_unit(F.col("vector")))).groupBy("bucket", "pos")
     centres = sums.agg(F.expr("sum(col) AS x"), F.expr("count(*) AS n")).groupBy("bucket", "n")
-    centres = centres.agg(F.expr("sort_array(collect_list(struct(pos, x))).x AS centre"))
-    least_cosine = math.cos(math.acos(threshold) / 2) + _ROUNDING_MARGIN
-    in_core = dot(unit, centre) > least_cosine * F.sqrt(dot(centre, centre))
-    centred = attach(units, centres, ["bucket"], weight="n", spread_by=["node"])
-    return centred.select(*members.columns, F.when(in_core, F.col("bucket")).alias("core"))
+    return centres.agg(F.expr("sort_array(collect_list(struct(pos, x))).x AS centre"))
+
+
+def _cosine_to_centre() -> Column:
+    """The cosine between ``vector`` and ``centre``, or -1 if the centre is zero."""
+    centre = F.col("centre")
+    cosine = F.try_divide(_dot(_unit(F.col("vector")), centre), F.sqrt(_dot(centre, centre)))
+    return F.least(F.greatest(cosine, F.lit(-1.0)), F.lit(1.0))
+
+
+def _unit(vector: Column) -> Column:
+    def scaled(values: Column, divisor: Column) -> Column:
+        return let(divisor, lambda by: F.transform(values, lambda x: x / by))
+
+    bounded = scaled(vector, F.greatest(F.array_max(vector), -F.array_min(vector)))
+    return let(bounded, lambda values: scaled(values, F.sqrt(_dot(values, values))))
+
+
+def _dot(first: Column, second: Column) -> Column:
+    return F.aggregate(F.zip_with(first, second, lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
 
 
 def _window_pairs(

@@ -109,6 +109,18 @@ def into_tiles_around_cores(members: DataFrame) -> DataFrame:
     return _tiles(attach(members, placed, ["bucket", "core"], weight="n_nodes", spread_by=["node"]).drop("n_nodes"))
 
 
+def into_tiles_across(members: DataFrame) -> DataFrame:
+    """:func:`into_tiles` for members with a ``size`` and a ``side`` of -1 or 1. Each meets only the other side."""
+    parts = members.groupBy("bucket", "side").agg(F.expr("count(*) AS n_nodes"), _blocks_needed(members.sparkSession))
+    parts = parts.selectExpr("*", "sum(n_blocks) OVER (PARTITION BY bucket) - n_blocks AS blocks_met")
+    placed = attach(members, parts, ["bucket", "side"], weight="n_nodes", spread_by=["node"])
+    blocks = placed.where("blocks_met > 0").selectExpr(
+        "*", "pmod(xxhash64(node), n_blocks) AS own", "explode(sequence(0L, blocks_met - 1)) AS other"
+    )
+    tile = F.expr("IF(side < 0, shiftleft(own, 32) + other, shiftleft(other, 32) + own) AS tile")
+    return blocks.select(*members.columns, tile)
+
+
 def links_within_cores(nodes: DataFrame) -> DataFrame:
     """The findings for the links that a shared ``core`` guarantees."""
     members = nodes.where("core IS NOT NULL").select("node", "n_rows", "core")

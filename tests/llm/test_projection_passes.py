@@ -18,6 +18,22 @@ def turned(vector, cosine, dice):
     return cosine * vector + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside)
 
 
+def beyond(vector, axis, cosine):
+    """The unit vector at this cosine from a unit ``vector``, straight away from ``axis``."""
+    away = vector @ axis * vector - axis
+    return cosine * vector + math.sqrt(1 - cosine**2) * away / np.linalg.norm(away)
+
+
+def assert_all_links_in_one_label(spark, vectors, search=ProjectionPasses()):
+    units = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    n_links = np.concatenate([(part @ units.T >= 0.98).sum(axis=1) - 1 for part in np.array_split(units, 50)])
+    rows = [(i, vector.tolist(), "a") for i, vector in enumerate(vectors)]
+    result = near_duplicate_vectors(frame(spark, rows, SCHEMA), search).select("vec_id", "n_links")
+    found, expected = sum(row.n_links for row in result.collect()) // 2, int(n_links.sum()) // 2
+    assert found == expected
+    assert_rows(result, enumerate(n_links.tolist()))
+
+
 def test_planted_pairs_crowds_and_chains_against_all_pairs(spark, small_dir, tmp_path, configure, many_partitions):
     configure(NODES_PER_BLOCK.key, 100)
     dice = np.random.default_rng(3)
@@ -67,6 +83,31 @@ def test_pairs_are_found_among_vectors_in_a_narrow_cone(spark):
     assert_rows(result.select("vec_id", "n_links"), [(i, n) for i, n in enumerate(n_links) if n])
 
 
+def test_pairs_are_found_in_a_cone_that_is_only_part_of_its_label(spark):
+    dice = np.random.default_rng(8)
+    vectors = [turned(np.full(64, 1 / 8), 0.96, dice) for _ in range(5000)]
+    vectors += [turned(vector, 0.9801, dice) for vector in vectors[:3000]]
+    assert_all_links_in_one_label(spark, [*vectors, *dice.standard_normal((16_000, 64))])
+
+
+def test_a_vector_finds_its_only_partner_in_a_crowd(spark, configure):
+    configure(NODES_PER_BLOCK.key, 500)
+    dice, axis = np.random.default_rng(9), np.full(64, 1 / 8)
+    crowd = [turned(axis, 0.9995, dice) for _ in range(3000)]
+    outsiders = [beyond(vector, axis, 0.9805) for vector in crowd[:40]]
+    assert_all_links_in_one_label(spark, [*crowd, *outsiders, *dice.standard_normal((3000, 64))])
+
+
+def test_crowds_are_joined_by_their_only_link(spark, configure):
+    configure(NODES_PER_BLOCK.key, 500)
+    dice, axis = np.random.default_rng(10), np.full(64, 1 / 8)
+    near_end = turned(axis, 0.99999, dice)
+    far_end = beyond(near_end, axis, 0.98001)
+    centres = (axis, beyond(far_end, axis, 0.99999))
+    vectors = [turned(centre, 0.99999, dice) for centre in centres for _ in range(1500)]
+    assert_all_links_in_one_label(spark, [*vectors, near_end, far_end], ProjectionPasses(passes=4))
+
+
 def test_odd_rows(spark):
     loners = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(key, vector, "a") for key, vector in enumerate(loners * 2)] + [
