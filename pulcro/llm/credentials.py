@@ -81,8 +81,9 @@ WEAK_KINDS = (
         SECRET,
         f"(?<!{_BASE64})(?={_BASE64}{{40}}(?!{_BASE64}))(?=.{{0,39}}[a-z])(?=.{{0,39}}[A-Z])(?=.{{0,39}}[0-9]).{{40}}",
     ),
-    PartKind("url_password", SECRET, r"[^\s/@]{1,256}+(?=@)", lead=r"://[^\s/:@]{0,64}+:", clues=_URL),
-    PartKind("url_user", IDENTIFIER, r"[^\s/:@]{1,64}+(?=:[^\s/@]{1,256}+@)", lead="://", clues=_URL),
+    # The runs after "://" never backtrack and end at the next slash, so they stay linear at any length.
+    PartKind("url_password", SECRET, r"[^\s/@]++(?=@)", lead=r"://[^\s/:@]*+:", clues=_URL),
+    PartKind("url_user", IDENTIFIER, r"[^\s/:@]++(?=:[^\s/@]++@)", lead="://", clues=_URL),
     PartKind(
         "user",
         IDENTIFIER,
@@ -95,7 +96,7 @@ WEAK_KINDS = (
         "host",
         ENDPOINT,
         r"[A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]+)?",
-        lead=rf"://(?:[^\s/@]{{1,321}}+@)?|(?i:host(?:name)?|server|endpoint){_IS}(?![A-Za-z0-9+]{{1,32}}://)",
+        lead=rf"://(?:[^\s/@]++@)?|(?i:host(?:name)?|server|endpoint){_IS}(?![A-Za-z0-9+]{{1,32}}://)",
         clues=_SIGNS,
     ),
     PartKind("address", ENDPOINT, r"[0-9](?<![\w.].)[0-9]{0,2}(?:\.[0-9]{1,3}){3}(?::[0-9]+)?(?!\w|\.[0-9])"),
