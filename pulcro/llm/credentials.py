@@ -111,8 +111,9 @@ def scan_secrets(
     *,
     text: ColumnOrName = "text",
 ) -> DataFrame:
-    """Add ``secrets`` to every row: an array of ``start``, ``rank``, ``end``, ``kind`` and ``strong``.
+    """Add ``secrets`` to every row: an array of ``start``, ``rank``, ``end``, ``kind``, ``strong``, ``match_start``.
 
+    ``start`` is where the value begins, and ``match_start`` where its lead does, such as ``token=``.
     Spans count code points from 0, exclude their end, and are sorted by start, then by the ``rank``
     of their kind in ``kinds``. A weak part is linked to a complementary one that does not overlap it
     and is at most ``reach`` characters away. A weak part inside another part is not reported.
@@ -128,7 +129,7 @@ def scan_secrets(
     parts = stash(_parts(docs.select(digest.alias("key"), content.alias("text")), kinds))
     spans = parts.where("strong").unionByName(_linked(parts, reach))
     facts = spans.groupBy("key", "n_rows").agg(
-        F.expr("sort_array(collect_set(struct(start, rank, end, kind, strong))) AS spans")
+        F.expr("sort_array(collect_set(struct(start, rank, end, kind, strong, match_start))) AS spans")
     )
     return unwrap(with_facts(docs, digest, facts), secrets=F.expr("nvl(spans, array())"))
 
@@ -170,6 +171,7 @@ def _parts(texts: DataFrame, kinds: Sequence[PartKind]) -> DataFrame:
         "n_rows",
         "rank",
         (end - F.col("length")).alias("start"),
+        (end - F.col("match_length")).alias("match_start"),
         end.alias("end"),
         of_kind([kind.name for kind in kinds]).alias("kind"),
         of_kind([kind.strong for kind in kinds]).alias("strong"),
@@ -188,7 +190,8 @@ def _matches(kind: PartKind, rank: int) -> Column:
     """Spark's patterns give no positions, but the stretches from one match's end to the next add up to them."""
     stretches = F.regexp_extract_all("text", F.lit(rf"\G(?s:.*?){kind.pattern}"), 0)
     values = F.regexp_extract_all("text", F.lit(kind.pattern), 1)
-    found = F.arrays_zip(stretches.alias("stretch"), values.alias("value"))
+    wholes = F.regexp_extract_all("text", F.lit(kind.pattern), 0)
+    found = F.arrays_zip(stretches.alias("stretch"), values.alias("value"), wholes.alias("whole"))
     return F.transform(
         F.when(kind.occurs_in(F.col("text")), found).otherwise(F.array()),
         lambda match, number: F.struct(
@@ -196,6 +199,7 @@ def _matches(kind: PartKind, rank: int) -> Column:
             number.alias("number"),
             F.length(match["stretch"]).alias("advance"),
             F.length(match["value"]).alias("length"),
+            F.length(match["whole"]).alias("match_length"),
         ),
     )
 

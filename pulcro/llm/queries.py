@@ -49,10 +49,18 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, counts and a digest of its strong findings, and all spans as ``kind:start:end``."""
+    """For every document, counts and a digest of its strong findings, and all spans as ``kind:start:end``.
+
+    A strong finding spans its whole match, so an assignment starts at its keyword. A weak one spans its value.
+    """
+
+    def placed(span: Column) -> Column:
+        start = F.when(span["strong"], span["match_start"]).otherwise(span["start"])
+        return span.withField("start", start)
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        in_order = F.sort_array(F.transform(spans, placed))
+        return F.array_join(F.transform(in_order, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     def number_of(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
