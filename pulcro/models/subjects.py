@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
@@ -10,7 +11,8 @@ from pyspark.ml.feature import IDF, HashingTF, Normalizer, StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pulcro.operators.lookup import attach
+from pulcro.functions.columns import let
+from pulcro.operators.lookup import attach, fits_broadcast
 from pulcro.session import checkpoint
 
 _SMOOTHING = 0.1
@@ -18,6 +20,11 @@ _CLUSTER_DIMENSIONS = 1 << 13
 _MIN_FILLER_USES = 10
 _WORDS_IN_NAME = 3
 
+# Band 0 has the common categories, 148 at most. Each further band has those that are e times rarer.
+_BAND = "int(greatest(ceil(-log_prior) - 5, 0))"
+_ROUNDING_MARGIN = 1e-6
+_MIN_FREQUENT_USES = 32
+
 
 def subject_words() -> Column:
     """The words of ``asunto``, without numbers; none for a null subject."""
@@ -47,12 +54,16 @@ class CategoryModel:
 
 def fit_category_model(tickets: DataFrame) -> CategoryModel | None:
     """Fit all words and word pairs of ``asunto`` to every ``known_category``; ``None`` without rows."""
-    labelled = _with_terms(tickets.select(F.expr("known_category AS category"), subject_words().alias("words")))
-    sizes = checkpoint(labelled.groupBy("category").agg(F.expr("count(*) AS n"), F.expr("sum(size(terms)) AS n_uses")))
+    # Every ticket also uses the empty term once, so that one pass counts both terms and tickets.
+    term = F.explode(F.array_append(_terms(subject_words()), "")).alias("term")
+    counts = checkpoint(tickets.select(F.expr("known_category AS category"), term).groupBy("term", "category").count())
+    sizes = counts.groupBy("category").agg(
+        F.expr("sum(IF(term = '', count, 0)) AS n"), F.expr("sum(IF(term = '', 0, count)) AS n_uses")
+    )
     n_tickets, commonest = sizes.selectExpr("sum(n)", "min(struct(-n, category)).category").first()
     if not n_tickets:
         return None
-    uses = checkpoint(labelled.select("category", F.explode("terms").alias("term")).groupBy("term", "category").count())
+    uses = counts.where("term <> ''")
     n_terms = uses.select("term").distinct().count()
     evidence = attach(uses, sizes, ["category"], weight="n_uses", spread_by=["term"]).selectExpr(
         "term",
@@ -69,25 +80,28 @@ def predict_category(model: CategoryModel, tickets: DataFrame) -> DataFrame:
     """Add ``predicted_category``: the likeliest one that shares a term with the subject, else the commonest.
 
     Each distinct wording is scored once, and frequent terms and wordings are salted in the joins.
+    Rare categories, such as mistyped ones, grow in number with the data. They are banded by size, and
+    a wording meets a band's categories only if the band's ceiling reaches its best common category.
+    The result is that of scoring every category.
     """
     worded = tickets.withColumn("words", subject_words()).withColumn("wording", _digest("words"))
-    wordings = checkpoint(_with_terms(worded.groupBy("wording", "words").agg(F.expr("count(*) AS n_tickets"))))
-    uses = wordings.selectExpr("wording", "n_tickets", "explode(array_append(terms, '')) AS term")
-    votes = model.evidence.groupBy("term").agg(
-        F.expr("collect_list(struct(category, log_prior, log_unseen, gain)) AS votes")
-    )
-    needed = uses.groupBy("term").count().join(votes, "term").selectExpr("term", "votes", "count * size(votes) AS work")
-    known = attach(uses, needed, ["term"], weight="work", spread_by=["wording"], how="inner")
-    counted = known.withColumn("n_known", F.count("*").over(Window.partitionBy("wording")) - 1)
-    scores = (
-        counted.where("term <> '' OR n_known = 0")
-        .selectExpr("wording", "n_tickets", "n_known", "inline(votes)")
-        .groupBy("wording", "n_tickets", "category")
-        .agg(F.expr("round(max(log_prior + n_known * log_unseen) + sum(gain), 9) AS score"))
-    )
-    best = scores.groupBy("wording", "n_tickets").agg(
-        F.expr("min(struct(-score, category)).category AS predicted_category")
+    wordings = checkpoint(_known_terms(worded, model.evidence))
+    evidence = model.evidence.withColumn("band", F.expr(_BAND))
+    common, rare = evidence.where("band = 0"), evidence.where("band > 0")
+    choice = "struct(-score AS loss, category)"
+
+    first_scores = _scores(wordings, common.unionByName(_ceilings(rare)), ["term"])
+    leaders = checkpoint(
+        first_scores.groupBy("wording", "n_tickets").agg(
+            F.expr(f"min({choice}) FILTER (WHERE band = 0) AS choice"),
+            F.expr("collect_list(struct(band, score)) FILTER (WHERE band > 0) AS ceilings"),
+        )
     )
+    bands = leaders.selectExpr("wording", "choice", "inline(ceilings)")
+    rivals = bands.where(f"choice IS NULL OR score + {_ROUNDING_MARGIN} >= -choice.loss").select("wording", "band")
+    rival_scores = _scores(checkpoint(wordings.join(rivals, "wording")), rare, ["term", "band"])
+    choices = leaders.drop("ceilings").union(rival_scores.selectExpr("wording", "n_tickets", choice))
+    best = choices.groupBy("wording", "n_tickets").agg(F.expr("min(choice).category AS predicted_category"))
     predicted = attach(worded, best, ["wording"], weight="n_tickets", spread_by=tickets.columns)
     return predicted.select(*tickets.columns, "predicted_category")
 
@@ -134,6 +148,44 @@ def cluster_subjects(
     return clustered.select(*tickets.columns, "cluster_no", "proposed_category")
 
 
+def _known_terms(worded: DataFrame, evidence: DataFrame) -> DataFrame:
+    """Each distinct ``wording`` with its ``n_tickets`` and the ``terms`` that the model knows, else the empty one."""
+    wordings = checkpoint(worded.groupBy("wording", "words").agg(F.expr("count(*) AS n_tickets")))
+    uses = wordings.select("wording", "n_tickets", F.explode(F.array_append(_terms(F.col("words")), "")).alias("term"))
+    vocabulary = uses.groupBy("term").count().join(evidence, "term", "left_semi")
+    known = attach(uses, vocabulary, ["term"], weight="count", spread_by=["wording"], how="inner")
+    terms = F.expr("IF(count(*) = 1, array(''), collect_list(nullif(term, ''))) AS terms")
+    return known.groupBy("wording", "n_tickets").agg(terms)
+
+
+def _ceilings(evidence: DataFrame) -> DataFrame:
+    """Evidence for one nameless category per ``band``, which scores at least as high as any category in it."""
+    bands = evidence.groupBy("band").agg(F.expr("max(log_prior) AS log_prior"), F.expr("max(log_unseen) AS log_unseen"))
+    terms = evidence.groupBy("term", "band").agg(F.expr("max(log_unseen + gain) AS log_seen"))
+    return terms.join(F.broadcast(bands), "band").selectExpr(
+        "* EXCEPT (log_seen)", "string(NULL) AS category", "greatest(log_seen - log_unseen, 0) AS gain"
+    )
+
+
+def _scores(wordings: DataFrame, evidence: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``score`` of each wording for every ``band`` and ``category`` whose evidence it meets on ``keys``."""
+    counted = wordings.repartition("wording").withColumn("n_known", F.size("terms"))
+    uses = counted.withColumn("term", F.explode("terms")).drop("terms")
+    vote = F.struct(*(name for name in evidence.columns if name not in keys))
+    votes = evidence.groupBy(*keys).agg(F.collect_list(vote).alias("votes"))
+    needed = checkpoint(uses.groupBy(*keys).count().join(votes, keys).selectExpr("*", "count * size(votes) AS work"))
+    # A few frequent terms cast most votes. Broadcast apart from the rest, theirs are summed before any shuffle.
+    is_frequent = F.col("count") >= _MIN_FREQUENT_USES
+    parts = [needed] if fits_broadcast(needed) else [needed.where(is_frequent), needed.where(~is_frequent)]
+    met = (attach(uses, part, keys, weight="work", spread_by=["wording"], how="inner", stored=True) for part in parts)
+    return (
+        reduce(DataFrame.unionByName, met)
+        .selectExpr("wording", "n_tickets", "n_known", *keys, "inline(votes)")
+        .groupBy("wording", "n_tickets", "band", "category")
+        .agg(F.expr("round(max(log_prior + n_known * log_unseen) + sum(gain), 9) AS score"))
+    )
+
+
 def _content_words(wordings: DataFrame, ignored: DataFrame | None) -> DataFrame:
     if ignored is None:
         return wordings.where("size(words) > 0")
@@ -157,6 +209,11 @@ def _digest(words: str) -> Column:
     return F.md5(F.array_join(words, " "))
 
 
-def _with_terms(worded: DataFrame) -> DataFrame:
-    pairs = "transform(slice(words, 2, size(words)), (word, before) -> words[before] || ' ' || word)"
-    return worded.withColumn("terms", F.expr(f"array_union(words, {pairs})"))
+def _terms(words: Column) -> Column:
+    """The distinct words and pairs of neighbours. ``words`` is bound once, or Spark may compute it anew per pair."""
+
+    def with_pairs(bound: Column) -> Column:
+        following = F.slice(bound, 2, F.size(bound))
+        return F.array_union(bound, F.transform(following, lambda word, at: F.concat_ws(" ", bound[at], word)))
+
+    return let(words, with_pairs)

@@ -2,22 +2,27 @@
 
 import json
 import math
+import random
 import re
 import statistics
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import pairwise
 
 import pytest
 from pyspark.ml import PipelineModel
 
+from pulcro.models import subjects as subject_models
 from pulcro.models.resolution import PREDICTORS, fit_resolution_model, predict_hours
 from pulcro.models.subjects import CategoryModel, cluster_subjects, filler_words, fit_category_model, predict_category
 from pulcro.models.tokens import predict_tokens
 from pulcro.plans.tickets import current_tickets
 from pulcro.queries import learning, links, sketches
+from pulcro.session import checkpoint
+from pulcro.settings import BROADCAST_BYTES, ROWS_PER_SALT
 from pulcro.sources.tables import read_table
 from tests import plain
-from tests.helpers import assert_rows, load, rows_of, store
+from tests.helpers import assert_rows, load, plan_of, rows_of, store
 
 CUT_OFF = datetime(2025, 7, 1)
 
@@ -164,6 +169,61 @@ def test_every_category_is_learned_however_many_there_are(spark):
     assert_rows(predict_category(model, spark.createDataFrame([row[:1] for row in rows], "asunto string")), rows)
 
 
+def likeliest_categories(training, subjects):
+    def terms(subject):
+        return {*subject.split(), *map(" ".join, pairwise(subject.split()))}
+
+    sizes, uses = Counter(category for _, category in training), defaultdict(Counter)
+    for subject, category in training:
+        uses[category].update(terms(subject))
+    vocabulary = set().union(*uses.values())
+
+    def loss(known, category):
+        total = uses[category].total() + 0.1 * len(vocabulary)
+        chances = [sizes[category] / len(training), *((uses[category][term] + 0.1) / total for term in known)]
+        return -round(math.fsum(map(math.log, chances)), 9), category
+
+    for subject in subjects:
+        known = terms(subject) & vocabulary
+        losses = [loss(known, category) for category in sizes if known & uses[category].keys()]
+        yield subject, min(losses)[1] if losses else sizes.most_common(1)[0][0]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [BROADCAST_BYTES.default, 0])
+def test_categories_equal_those_of_scoring_every_one(spark, configure, broadcast_bytes):
+    configure(BROADCAST_BYTES.key, broadcast_bytes)
+    configure(ROWS_PER_SALT.key, 500)
+    dice = random.Random(5)
+
+    def subject():
+        return " ".join(word_for(int(400 ** dice.random())) for _ in range(dice.choice([1, 2, 4, 12])))
+
+    training = [(subject(), f"category {n % 3 if n < 3001 else int(300 ** dice.random()) + 2}") for n in range(3600)]
+    subjects = [subject() for _ in range(300)] + [text for text, _ in training[-100:]] + ["", "nunca visto"]
+    expected = list(likeliest_categories(training, subjects))
+    assert len({category for _, category in expected}) > 20
+    model = fit_category_model(spark.createDataFrame(training, "asunto string, known_category string"))
+    assert_rows(predict_category(model, spark.createDataFrame(zip(subjects), "asunto string")), expected)
+
+
+def test_rare_categories_that_cannot_win_are_not_scored(spark, monkeypatch):
+    scored, scores = [], subject_models._scores
+    monkeypatch.setattr(subject_models, "_scores", lambda *args: scored.append(scores(*args)) or scored[-1])
+    training = [("sin red", "redes")] * 1000 + [("sin red", f"redes {n}") for n in range(300)]
+    model = fit_category_model(spark.createDataFrame(training, "asunto string, known_category string"))
+    assert_rows(predict_category(model, spark.sql("SELECT 'sin red' AS asunto")), [("sin red", "redes")])
+    assert {row.category for rows in scored for row in rows.collect()} == {"redes", None}
+
+
+def test_fitting_cuts_a_long_subject_into_words_once(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(subject_models, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows))
+    training = [(" ".join(map(word_for, range(1000))), "redes")]
+    model = fit_category_model(spark.createDataFrame(training, "asunto string, known_category string"))
+    assert model.evidence.where("term <> ''").count() == 1999
+    assert sum(plan.count("regexp_extract_all") for plan in plans) == 1
+
+
 def test_every_desk_is_learned_however_many_there_are(spark):
     others = [f"string(NULL) AS {name}" for name in ("asunto", *PREDICTORS[1:])]
     numbers = spark.range(12_000)
